@@ -1,0 +1,18 @@
+"""What the session's settings say about the size of the cluster."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks a shuffle should be able to keep busy."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

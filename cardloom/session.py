@@ -1,0 +1,22 @@
+"""A Spark session with settings that suit these jobs. Any other session works too."""
+
+from collections.abc import Mapping
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.app.name": "cardloom",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python call site of each column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session, or join the running one. `settings` override the defaults."""
+    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    return SparkSession.builder.config(conf=conf).getOrCreate()

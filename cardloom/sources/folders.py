@@ -1,0 +1,62 @@
+"""Folders on any Hadoop-compatible file system. The only module that calls into the JVM."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    spark: SparkSession
+    path: str
+
+    def child(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
+    def depth(self) -> int:
+        """How many names the absolute path has."""
+        return self._file_system.makeQualified(self._location).depth()
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._location)
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries, sorted."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        entries = self._file_system.listStatus(self._location)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class WorkFolder(Folder):
+    """A folder that this run made under a new random name: the only kind it moves or removes."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, parent.child(f"{prefix}-{uuid4().hex}").path)
+        self.create()
+
+    def publish_as(self, target: Folder) -> None:
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not publish {target.path}; is another writer at work?")
+
+    def discard(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
+def set_jvm_property(spark: SparkSession, name: str, value: str) -> None:
+    getattr(spark._jvm, "java.lang.System").setProperty(name, value)

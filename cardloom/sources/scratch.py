@@ -1,0 +1,58 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
+
+What is written there outlives any executor, so it is a safe place to cut a long lineage.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardloom.sources.folders import Folder, WorkFolder
+
+_application_folders: dict[str, WorkFolder] = {}
+_lock = Lock()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that every executor can reach."""
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _application_folders:
+            _application_folders[application] = WorkFolder(_shared_folder(spark), "cardloom")
+        return _application_folders[application].child(f"{purpose}-{uuid4().hex[:12]}").path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a Parquet table, and continue from that table."""
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that a block uses more than once. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove this application's intermediate results. Frames built on them become unreadable."""
+    with _lock:
+        folder = _application_folders.pop(spark.sparkContext.applicationId, None)
+    if folder:
+        folder.discard()
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not configured and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return Folder(spark, configured or tempfile.gettempdir())

@@ -79,7 +79,7 @@ def velocity_windows(
         "id",
         *[f"{within('rows', span)} AS count_{span}" for span in spans],
         *[
-            f"CAST(if({within('priced', span)} > 0, {within('spent', span)}, NULL)"
+            f"CAST(if({within('priced', span)} > 0, {within('cents', span)} * 0.01, NULL)"
             f" AS {MONEY_TOTAL}) AS amt_{span}"
             for span in spans
         ],
@@ -97,7 +97,7 @@ def history_features(transactions: DataFrame, keep: Sequence[str] = ("id",)) ->
     first_visits = (
         events.where("merchant IS NOT NULL").groupBy(*visit).agg(F.min("instant").alias("since"))
     )
-    usual_amt = measures.ratio(F.col("spent_before"), F.col("priced_before"))
+    usual_amt = measures.ratio(F.col("cents_before"), F.expr("100 * priced_before"))
     return HotKeys.find(events, visit).join(history, first_visits, "left").select(
         *keep,
         F.zeroifnull("rows_before").alias("prior_count"),
@@ -192,8 +192,9 @@ def _events(transactions: DataFrame, *columns: str) -> DataFrame:
 
 
 def _spending() -> dict[str, Running]:
+    """Amounts are summed as whole cents, which is exact and much faster than wide decimals."""
     return {
         "rows": running_sum(F.lit(1)),
         "priced": running_sum(F.expr("int(amt IS NOT NULL)")),
-        "spent": running_sum(F.col("amt")),
+        "cents": running_sum(F.expr("bigint(amt * 100)")),
     }

@@ -1,8 +1,4 @@
-"""Cards connected through merchants, holders and addresses.
-
-Cards that share something are never paired with each other. Each is linked to the least card that
-shares it, so a merchant with millions of cards adds millions of links and not trillions.
-"""
+"""Cards connected through merchants, holders and addresses."""
 
 from functools import reduce
 from operator import and_
@@ -23,12 +19,12 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
     """Each defrauded card with its ring: the cards reachable through merchants of their frauds."""
     frauds = _purchases(transactions).where("is_fraud = 1")
     ties = materialize(totals(frauds, ["cc_num", F.col("merchant").alias("shared")], ["amt"]))
-    # A merchant is counted at its anchor card, which is in the same ring.
+    # A merchant is counted once, at the least of its cards; they are all in the same ring.
+    merchants = ties.groupBy("shared").agg(F.min("cc_num").alias("cc_num"))
     cards = (
-        ties.selectExpr("cc_num", "amt_sum", "0 AS merchants")
-        .unionByName(_anchors(ties).selectExpr("anchor AS cc_num", "NULL AS amt_sum", "1 AS merchants"))
+        union_all([ties.select("cc_num", "amt_sum"), merchants])
         .groupBy("cc_num")
-        .agg(F.sum("amt_sum").alias("amt_sum"), F.sum("merchants").alias("merchants"))
+        .agg(F.sum("amt_sum").alias("amt_sum"), F.count("shared").alias("merchants"))
     )
     return _with_group_figures(
         cards,
@@ -125,14 +121,9 @@ def _as_nodes(rows: DataFrame, risk: Column) -> DataFrame:
     )
 
 
-def _anchors(ties: DataFrame) -> DataFrame:
-    return ties.groupBy("shared").agg(F.min("cc_num").alias("anchor"))
-
-
 def _with_group_figures(cards: DataFrame, ties: DataFrame, *figures: Column) -> DataFrame:
     """Each card with aggregates of `cards` over all cards that distinct `ties` connect to it."""
-    anchored = join_skewed(ties.select("cc_num", "shared"), _anchors(ties), ["shared"])
-    labels = connected_components(anchored.selectExpr("cc_num AS node", "anchor AS neighbour"))
+    labels = connected_components(ties.selectExpr("cc_num AS node", "shared"))
     members = materialize(
         cards.join(labels.withColumnRenamed("node", "cc_num"), "cc_num", "left").withColumn(
             "component", F.coalesce("component", "cc_num")

@@ -21,16 +21,16 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
 def csv_cells(record: Column) -> Column:
-    """Split a record at the commas outside quotes. The cells keep their quotes."""
+    """Split a record at the commas outside quotes, and unquote the cells."""
     cell = F.lit(rf",({_CELL}|(?s:.*))")
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), cell, 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    cells = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), cell, 1), _unquote)
+    return F.when(record.contains('"'), cells).otherwise(F.split(record, ","))
 
 
-def csv_value(cell: Column) -> Column:
-    """A cell's text, without its enclosing quotes and with doubled quotes made single."""
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(F.like(cell, F.lit('"%"')), inner).otherwise(cell)
+def _unquote(cell: Column) -> Column:
+    quote = F.lit('"')
+    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), quote)
+    return F.when(F.startswith(cell, quote) & F.endswith(cell, quote), inner).otherwise(cell)
 
 
 def has_odd_quotes(line: Column) -> Column:
@@ -64,4 +64,4 @@ def _quote_numbers(payload: Column, members: Sequence[str]) -> Column:
     """Keep bare numbers as they were written; the parser would turn 12.50 into '12.5'."""
     name = rf'"(?:{"|".join(members)})"{_JSON_SPACE}:{_JSON_SPACE}'
     quoted = F.regexp_replace(payload, f"({name})({_JSON_NUMBER})", '$1"$2"')
-    return F.when(payload.rlike(rf'"{_JSON_SPACE}:{_JSON_SPACE}[-0-9]'), quoted).otherwise(payload)
+    return F.when(payload.rlike(rf":(?<![0-9]:){_JSON_SPACE}[-0-9]"), quoted).otherwise(payload)

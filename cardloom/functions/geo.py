@@ -11,7 +11,7 @@ DEGREES_FROM_HOME = "(abs(lat - merch_lat) + abs(`long` - merch_long))"
 
 def on_globe(latitude: str, longitude: str) -> Column:
     """False if a coordinate is out of range; otherwise null if one is missing."""
-    return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+    return F.expr(f"`{latitude}` BETWEEN -90 AND 90 AND `{longitude}` BETWEEN -180 AND 180")
 
 
 def great_circle_km(lat_a: Column, long_a: Column, lat_b: Column, long_b: Column) -> Column:

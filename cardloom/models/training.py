@@ -53,11 +53,10 @@ def default_candidates() -> list[Candidate]:
         for penalty in (0.001, 0.03):
             linear = logistic_regression(penalty)
             candidates.append(Candidate("logistic", f"penalty={penalty}", name, linear, inputs))
-        for depth in (4, 7):
-            forest = RandomForestClassifier(
-                numTrees=20, maxDepth=depth, minInstancesPerNode=10, impurity="entropy", seed=1
-            )
-            candidates.append(Candidate("forest", f"depth={depth}", name, forest, inputs))
+        forest = RandomForestClassifier(
+            numTrees=15, maxDepth=6, minInstancesPerNode=10, impurity="entropy", seed=1
+        )
+        candidates.append(Candidate("forest", "trees=15,depth=6", name, forest, inputs))
     return candidates
 
 

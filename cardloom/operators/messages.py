@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.formats import json_object, parse_json_envelope
-from cardloom.operators.projection import text_fields, with_computed_once
+from cardloom.operators.projection import fenced, text_fields
 from cardloom.schemas import FIELDS
 
 
@@ -17,9 +17,9 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> Data
     all null unless the payload is exactly one well-formed JSON object.
     """
     envelope = parse_json_envelope(F.col("payload"), fields)
-    parsed = with_computed_once(messages, {"_envelope": envelope})
-    parsed = with_computed_once(parsed, {"_object": json_object(F.col("_envelope"))})
-    return parsed.select(*messages.columns, F.isnotnull("_object").alias("is_object"), "_object.*")
+    parsed = fenced(messages.withColumn("_parsed", envelope), "_parsed")
+    parsed = fenced(parsed.withColumn("_parsed", json_object(F.col("_parsed"))), "_parsed")
+    return parsed.select(*messages.columns, F.isnotnull("_parsed").alias("is_object"), "_parsed.*")
 
 
 def encode_messages(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Projections that shape rows for the next step or for a table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
@@ -12,14 +12,13 @@ from cardloom.functions.times import timestamp
 from cardloom.schemas import FIELDS, Columns
 
 
-def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns behind a one-row generator.
+def fenced(rows: DataFrame, costly: str) -> DataFrame:
+    """The same rows, but with the `costly` column computed only once.
 
-    Spark pushes a later filter below an ordinary projection by copying the projection's
-    expressions into it, which here would parse each payload dozens of times.
+    Spark pushes a filter below a projection by copying the projection's expressions into it,
+    which can parse one payload dozens of times. It does not push through a one-row generator.
     """
-    named = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+    return rows.withColumn(costly, F.explode(F.array(costly)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.formats import csv_cells, csv_value
-from cardloom.operators.projection import with_computed_once
+from cardloom.functions.formats import csv_cells
+from cardloom.operators.projection import fenced
 from cardloom.operators.totals import best_rows
 from cardloom.scaling.joins import join_dimension
 from cardloom.schemas import CSV_RECORDS, FIELDS
@@ -22,11 +22,8 @@ def parse_records(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFra
     Unknown columns and surplus cells are dropped.
     """
     layouts = _headers(records).select("file_name", "header_no", _slots(F.lit(list(fields))))
-    cells = with_computed_once(
-        _data_records(records, layouts),
-        {name: F.expr(f"get(cells, slots[{number}])") for number, name in enumerate(fields)},
-    )
-    return cells.select(*CSV_RECORDS, *[csv_value(cells[name]).alias(name) for name in fields])
+    values = [f"get(cells, slots[{number}]) AS `{name}`" for number, name in enumerate(fields)]
+    return _data_records(records, layouts).selectExpr(*CSV_RECORDS, *values)
 
 
 def encode_records(records: DataFrame) -> DataFrame:
@@ -35,14 +32,14 @@ def encode_records(records: DataFrame) -> DataFrame:
     layouts = _headers(records).select(
         "file_name", "header_no", members.alias("members"), _slots(members)
     )
-    values = F.transform("slots", lambda slot: csv_value(F.get("cells", slot)))
+    values = F.transform("slots", lambda slot: F.get("cells", slot))
     payload = F.to_json(F.map_from_arrays("members", values))
     return _data_records(records, layouts).select(*CSV_RECORDS, payload.alias("payload"))
 
 
 def _headers(records: DataFrame) -> DataFrame:
     first = best_rows(records, ["file_name"], ["record_no"], F.min_by)
-    names = F.transform(csv_cells(F.col("record_text")), csv_value)
+    names = csv_cells(F.col("record_text"))
     return first.select("file_name", F.col("record_no").alias("header_no"), names.alias("names"))
 
 
@@ -59,4 +56,4 @@ def _slots(wanted: Column) -> Column:
 def _data_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
     filled = records.where("record_text <> ''")
     bound = join_dimension(filled, layouts, ["file_name"], where=F.expr("record_no > header_no"))
-    return with_computed_once(bound, {"cells": csv_cells(F.col("record_text"))})
+    return fenced(bound.withColumn("cells", csv_cells(F.col("record_text"))), "cells")

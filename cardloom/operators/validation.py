@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions import parsing
 from cardloom.operators.messages import decode_messages
-from cardloom.operators.projection import with_computed_once
+from cardloom.operators.projection import fenced
 from cardloom.schemas import FIELDS, PROFILE_A, REPAIRED_INTEGERS, Profile
 
 
@@ -112,11 +112,14 @@ def _code(text: Column, max_length: int) -> Column:
 def _convert(
     rows: DataFrame, conversions: Mapping[str, _Conversion], profile: Profile
 ) -> DataFrame:
-    typed = with_computed_once(rows, {f"_{name}": c.value for name, c in conversions.items()})
     failures = []
-    for name in sorted(conversions):
-        expected = F.lit(True) if name in profile.required else F.isnotnull(conversions[name].offered)
-        failures.append(F.when(F.isnull(f"_{name}") & expected, name))
-    kept = [f"`_{name}` AS `{name}`" if name in conversions else f"`{name}`" for name in rows.columns]
-    judged = typed.withColumn("reasons", F.concat_ws(",", *failures))
-    return judged.selectExpr(*kept, "reasons", "reasons = '' AS valid")
+    for name, (value, offered) in sorted(conversions.items()):
+        failed = F.isnull(value) if name in profile.required else F.isnull(value) & F.isnotnull(offered)
+        failures.append(F.when(failed, name))
+    # Within one projection Spark computes each repeated expression once, in a method of its own.
+    # Spread over several, they would end up in one method too long for the JVM to compile.
+    values = {name: conversion.value for name, conversion in conversions.items()}
+    reasons = F.concat_ws(",", *failures)
+    verdict = F.struct(reasons.alias("reasons"), (reasons == "").alias("valid"))
+    judged = fenced(rows.withColumns({**values, "_verdict": verdict}), "_verdict")
+    return judged.select(*rows.columns, "_verdict.*")

@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.times import quarter_label, timestamp, utc_now
+from cardloom.functions.times import timestamp, utc_now
 from cardloom.operators import arrivals
 from cardloom.operators.dedup import new_transactions
 from cardloom.operators.projection import add_audit_columns
@@ -97,29 +97,24 @@ def quarantine(rejects: DataFrame, table: FolderTable, name: str) -> None:
 
 
 def append_transactions(rows: DataFrame, table: Table, name: str) -> None:
-    """Append typed rows under new ids.
+    """Append typed rows under new ids. They are read twice, so cache them if they are costly.
 
-    Ids are drawn after the last shuffle, so a recomputed partition cannot hand one out twice.
+    Tasks get equal stretches of event time, which gives few files per quarter however the rows
+    are spread. Ids are drawn after that shuffle, so a recomputed task cannot repeat one.
     """
-    stamped = add_audit_columns(_by_quarter(rows), table.last_id(), "ingested_at", utc_now())
-    table.append(stamped, name)
+    by_time = rows.repartitionByRange(F.col(EVENT_TIME), F.hash(*rows.columns))
+    table.append(add_audit_columns(by_time, table.last_id(), "ingested_at", utc_now()), name)
 
 
 def import_transactions(stored: DataFrame, table: Table, name: str = "import") -> None:
     """Copy rows that are already stored somewhere, with their ids and ingest times."""
-    table.create().append(_by_quarter(stored), name)
+    table.create().append(stored, name)
 
 
 def new_name(prefix: str) -> str:
     return f"{prefix}-{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
 
 
-def _by_quarter(rows: DataFrame) -> DataFrame:
-    """Gather each quarter into few files; Spark splits a large quarter over many tasks."""
-    labelled = rows.withColumn("event_quarter", quarter_label(EVENT_TIME))
-    return labelled.hint("rebalance", "event_quarter")
-
-
 def _load_counts(batch: DataFrame, fresh: DataFrame, name: str) -> DataFrame:
     received = batch.selectExpr("source", "position", "valid")
     inserted = fresh.selectExpr("source", "true AS is_inserted")

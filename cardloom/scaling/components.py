@@ -5,43 +5,49 @@ shrinks by a constant factor per step in expectation, so long chains need only a
 number of steps, and each step reads less than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.scaling.joins import HotKeys, join_skewed
 from cardloom.sources.scratch import materialize
 
+# A node that has absorbed others keeps its low hash for a while, so stars collapse in one step.
+_STEPS_PER_HASH = 6
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of undirected (node, neighbour) links of bigints, as (node, component).
 
-    A component is named after one of its nodes. Nodes linked only to themselves are left out.
+def connected_components(ties: DataFrame) -> DataFrame:
+    """Group the nodes of (node, shared) rows that share a value, directly or through others.
+
+    Returns (node, component), naming each component after one of its nodes. Nodes that share
+    nothing are left out. Nodes with a common value are never paired with each other; each is
+    linked to one of them, so a value shared by millions adds millions of links and not trillions.
     """
-    edges = materialize(_proper(links.unionByName(_reversed(links))))
+    anchors = ties.groupBy("shared").agg(F.min_by("node", _rank("node", 0)).alias("neighbour"))
+    links = join_skewed(ties, anchors, ["shared"]).where("node <> neighbour")
+    both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    edges = materialize(both_ways.distinct())
+
     steps = []
     while not edges.isEmpty():
-        merges = materialize(_choose_merges(edges, seed=len(steps)))
-        edges = materialize(_contract(edges, merges))
-        steps.append(merges)
+        steps.append(materialize(_choose_merges(edges, step=len(steps))))
+        edges = materialize(_contract(edges, steps[-1]))
 
     labels = steps.pop() if steps else edges.withColumnRenamed("neighbour", "component")
     for merges in reversed(steps):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = materialize(
-            join_skewed(merges, later, ["component"], "left").select(
-                "node", F.coalesce("final", "component").alias("component")
-            )
-        )
+        later = labels.selectExpr("node AS component", "component AS final")
+        followed = join_skewed(merges, later, ["component"], "left")
+        labels = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
-        return F.xxhash64(F.lit(seed), node)
+def _rank(node: str, step: int) -> Column:
+    return F.xxhash64(F.lit(step // _STEPS_PER_HASH), node)
 
-    best = edges.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("neighbour"))
-    lowest = F.when(rank("neighbour") < rank("node"), F.col("neighbour")).otherwise(F.col("node"))
-    return best.select("node", lowest.alias("component"))
+
+def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
+    lowest = edges.groupBy("node").agg(F.min_by("neighbour", _rank("neighbour", step)).alias("low"))
+    chosen = F.when(_rank("low", step) < _rank("node", step), F.col("low")).otherwise(F.col("node"))
+    return lowest.select("node", chosen.alias("component"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
@@ -49,12 +55,4 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     hubs = HotKeys.find(edges, ["node"])
     for _ in range(2):
         edges = hubs.join(edges, merges).selectExpr("neighbour AS node", "component AS neighbour")
-    return _proper(edges)
-
-
-def _reversed(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("neighbour AS node", "node AS neighbour")
-
-
-def _proper(edges: DataFrame) -> DataFrame:
     return edges.where("node <> neighbour").distinct()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.scaling.sizing import broadcast_limit, shuffle_width
+from cardloom.scaling.sizing import FEW_ROWS, broadcast_limit, shuffle_width
 from cardloom.sources.scratch import materialize
 
 SALT = "_salt"
@@ -34,10 +34,12 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        width = shuffle_width(rows.sparkSession)
+        width, total = shuffle_width(rows.sparkSession), rows.count()
+        if total <= FEW_ROWS:
+            return cls(tuple(keys), (), width)
         probes = width * _PROBES_PER_PARTITION
         hashes = rows.select(F.xxhash64(*keys))
-        probe = hashes.sample(min(1.0, probes / max(rows.count(), 1)), seed=1).limit(2 * probes)
+        probe = hashes.sample(min(1.0, probes / total), seed=1).limit(2 * probes)
         seen = Counter(row[0] for row in probe.collect())
         return cls(tuple(keys), tuple(key for key, n in seen.items() if n >= _HOT_PROBES), width)
 

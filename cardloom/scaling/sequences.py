@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardloom.scaling.joins import HotKeys, join_null_safe
-from cardloom.scaling.sizing import shuffle_width
+from cardloom.scaling.sizing import FEW_ROWS, shuffle_width
 from cardloom.sources.scratch import materialize
 
 MIN_SLICE_ROWS = 1_000
@@ -145,7 +145,7 @@ def _lagged_on_timeline(
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Sorted cut positions for each large key, or None if the whole input is small."""
     total = rows.count()
-    if total <= MIN_SLICE_ROWS * _MIN_CUTS_PER_KEY:
+    if total <= FEW_ROWS:
         return None
     limit = _cut_limit(rows)
     slice_rows = max(MIN_SLICE_ROWS, 2 * total // limit)

@@ -2,7 +2,10 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# So few rows are not worth dividing, however they are spread over keys.
+FEW_ROWS = 3_000
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -16,3 +19,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Deal a file scan's rows over the cores if it is too small to keep them busy by itself.
+
+    This pays before parsing, which costs much more per row than a shuffle.
+    """
+    one_wave = scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if one_wave else scan

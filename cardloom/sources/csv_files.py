@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.formats import ends_inside_quotes, has_odd_quotes
 from cardloom.scaling.joins import join_dimension
 from cardloom.scaling.sequences import running_sum, with_preceding, with_previous
+from cardloom.scaling.sizing import spread_scan
 from cardloom.schemas import CSV_RECORDS, ddl
 from cardloom.sources.folders import Folder
 from cardloom.sources.scratch import materialize
@@ -24,7 +25,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"no delivery found at {path}")
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(ddl(CSV_RECORDS)).parquet(path)
+        return spread_scan(spark.read.schema(ddl(CSV_RECORDS)).parquet(path))
     return _assemble_records(_with_quote_turns(_read_lines(spark, path)))
 
 

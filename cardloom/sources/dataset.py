@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom import schemas
+from cardloom.scaling.sizing import spread_scan
 
 TABLES = {
     "raw_transactions": schemas.PROFILE_A.columns,
@@ -13,6 +14,7 @@ TABLES = {
     "quarter_feature_history": schemas.QUARTERLY.columns,
     "feature_requests": schemas.FEATURE_REQUESTS,
 }
+_UNPARSED = ("topic_messages", "csv_records")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,4 +22,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    scan = spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return spread_scan(scan) if name in _UNPARSED else scan

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import timestamp, utc_now
-from cardloom.schemas import MESSAGES
+from cardloom.schemas import MESSAGE_POSITION, MESSAGES
 from cardloom.sources.tables import FolderTable
 
 
 class Topic(Protocol):
     def stream(self) -> DataFrame:
-        """All messages from the earliest on. A stream's checkpoint keeps its position."""
+        """All messages from the earliest on. A stream's checkpoint keeps its position.
+
+        Each batch is dealt evenly over the tasks, however uneven the topic's partitions are.
+        """
 
     def publish(self, messages: DataFrame, order: Sequence[str], name: str) -> None:
         """Send each row's `payload` as one unkeyed message, sorted by the `order` columns."""
@@ -26,6 +29,9 @@ class FolderTopic(FolderTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, MESSAGES)
 
+    def stream(self) -> DataFrame:
+        return super().stream().repartition(*MESSAGE_POSITION)
+
     def publish(self, messages: DataFrame, order: Sequence[str], name: str) -> None:
         """Offsets ascend through all tasks of the sort, with gaps, which keeps the total order."""
         last = self.create().read().agg(F.max("msg_offset")).first()[0]
@@ -50,7 +56,8 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         settings = {"subscribe": self.topic, "startingOffsets": "earliest", **self._settings()}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**settings).load())
+        records = self.spark.readStream.format("kafka").options(**settings).load()
+        return from_kafka_records(records).repartition(*MESSAGE_POSITION)
 
     def publish(self, messages: DataFrame, order: Sequence[str], name: str) -> None:
         """Delivery is at least once. Each task sends its stretch of the messages in order."""

@@ -1,8 +1,6 @@
 """The fraud measures cut in other ways than the snapshots cut them."""
 
-from functools import reduce
 from itertools import combinations
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,14 +84,13 @@ def amount_drift(transactions: DataFrame) -> DataFrame:
         F.expr(" + ".join(f"int(amt >= {cut})" for cut in AMOUNT_CUTS)).alias("band"),
     )
     # Half a row is added to each band, so that an empty one has a finite logarithm.
-    shares = [F.expr(f"(count_if(band = {b}) + 0.5d) / (count(1) + {len(bands) / 2}d)") for b in bands]
+    padded_rows = F.count("*") + len(bands) / 2
+    shares = [(F.count_if(F.col("band") == band) + 0.5) / padded_rows for band in bands]
     quarters = banded.groupBy("category", "quarter").agg(
         F.count("*").alias("row_count"), F.array(*shares).alias("shares")
     )
     before = F.lag(F.struct("quarter", "row_count", "shares"))
-    shifts = [
-        F.expr(f"(shares[{b}] - was.shares[{b}]) * ln(shares[{b}] / was.shares[{b}])") for b in bands
-    ]
+    shifts = F.zip_with("shares", "was.shares", lambda now, was: (now - was) * F.log(now / was))
     return (
         quarters.withColumn("was", before.over(Window.partitionBy("category").orderBy("quarter")))
         .where("was.quarter = quarter - 1")
@@ -102,7 +99,7 @@ def amount_drift(transactions: DataFrame) -> DataFrame:
             times.quarter_label(times.quarter_start(F.col("quarter"))).alias("event_quarter"),
             "row_count",
             F.col("was.row_count").alias("previous_row_count"),
-            reduce(add, shifts).alias("stability_index"),
+            F.aggregate(shifts, F.lit(0.0), lambda total, x: total + x).alias("stability_index"),
         )
     )
 

@@ -10,7 +10,7 @@ from cardloom.functions.measures import MONEY_TOTAL
 from cardloom.functions.times import epoch_micros, from_epoch_micros, period_number
 from cardloom.operators.projection import cast_to
 from cardloom.operators.totals import summed_columns, total_columns, totals
-from cardloom.schemas import EVENT_TIME, Columns
+from cardloom.schemas import EVENT_TIME, HAS_CARD_AND_TIME, Columns
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -39,7 +39,7 @@ def velocity_alerts(
     max_lateness: str | None = None,
 ) -> DataFrame:
     """The sliding windows in which a card has `min_transactions` or more; batch or stream."""
-    events = transactions.dropna(subset=["cc_num", EVENT_TIME]).select(
+    events = transactions.where(HAS_CARD_AND_TIME).select(
         "cc_num", "amt", F.timestamp_micros(epoch_micros(EVENT_TIME)).alias("instant")
     )
     if max_lateness:
@@ -59,7 +59,7 @@ def session_parts(transactions: DataFrame) -> DataFrame:
     After this step even the busiest card has at most 48 rows per day.
     """
     slots = (
-        transactions.dropna(subset=["cc_num", EVENT_TIME])
+        transactions.where(HAS_CARD_AND_TIME)
         .groupBy("cc_num", period_number(EVENT_TIME, SESSION_GAP))
         .agg(
             F.min(EVENT_TIME).alias("session_start"),
@@ -82,10 +82,8 @@ def extend_sessions(sessions: DataFrame, parts: DataFrame) -> tuple[DataFrame, D
     in_order = Window.partitionBy("cc_num").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("session_start") <= reached + F.lit(SESSION_GAP)
-    placed = (
-        spans.withColumn("opening", F.when(continues, None).otherwise(F.col("session_start")))
-        .withColumn("merged_start", F.max("opening").over(in_order))
-    )
+    opened = spans.withColumn("opening", F.when(continues, None).otherwise(F.col("session_start")))
+    placed = opened.withColumn("merged_start", F.max("opening").over(in_order))
     changed = (
         placed.groupBy("cc_num", F.col("merged_start").alias("session_start"))
         .agg(

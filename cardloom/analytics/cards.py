@@ -15,6 +15,7 @@ from cardloom.functions.geo import great_circle_km, on_globe
 from cardloom.functions.measures import MONEY_TOTAL
 from cardloom.functions.times import epoch_micros, micros, quarter_label
 from cardloom.operators.totals import summed_columns, total_columns
+from cardloom.runtime.scratch import materialize
 from cardloom.scaling.joins import HotKeys
 from cardloom.scaling.sequences import (
     Running,
@@ -24,8 +25,7 @@ from cardloom.scaling.sequences import (
     with_preceding,
     with_previous,
 )
-from cardloom.schemas import EVENT_TIME
-from cardloom.sources.scratch import materialize
+from cardloom.schemas import EVENT_TIME, HAS_CARD_AND_TIME
 
 VELOCITY_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24), "7d": timedelta(days=7)}
 ADDRESS = ("street", "city", "state", "zip")
@@ -38,8 +38,11 @@ _GAP_SECONDS = "(instant - previous.instant) / 1e6 AS gap_seconds"
 def quarterly_profiles(transactions: DataFrame) -> DataFrame:
     """Per card and quarter: volume, spend, fraud, spread, and the favourite category."""
     keys = ["cc_num", "event_quarter"]
-    rows = _placed(transactions).withColumn("event_quarter", quarter_label(EVENT_TIME))
-    categories = rows.groupBy(*keys, "category").agg(*total_columns(), F.max("amt").alias("max_amt"))
+    rows = transactions.where(HAS_CARD_AND_TIME)
+    rows = rows.withColumn("event_quarter", quarter_label(EVENT_TIME))
+    categories = rows.groupBy(*keys, "category").agg(
+        *total_columns(), F.max("amt").alias("max_amt")
+    )
     popularity = F.expr("if(category IS NULL, NULL, struct(-row_count, category))")
     profiles = categories.groupBy(*keys).agg(
         *summed_columns(),
@@ -173,22 +176,21 @@ def double_charges(transactions: DataFrame, within: timedelta = timedelta(minute
     events = _events(charges, "merchant", "amt", "trans_num")
     return (
         with_previous(events, ["cc_num", "merchant", "amt"], _IN_TIME, ["trans_num"])
-        .where(f"trans_num <> previous.trans_num AND instant - previous.instant <= {micros(within)}")
+        .where("trans_num <> previous.trans_num")
+        .where(f"instant - previous.instant <= {micros(within)}")
         .selectExpr("id", "previous.id AS previous_id", "cc_num", "amt", _GAP_SECONDS)
     )
 
 
-def _placed(transactions: DataFrame) -> DataFrame:
-    return transactions.where(f"cc_num IS NOT NULL AND {EVENT_TIME} IS NOT NULL")
-
-
 def _unplaced(transactions: DataFrame) -> DataFrame:
-    return transactions.where(f"cc_num IS NULL OR {EVENT_TIME} IS NULL")
+    return transactions.where(f"NOT ({HAS_CARD_AND_TIME})")
 
 
 def _events(transactions: DataFrame, *columns: str) -> DataFrame:
-    instant = epoch_micros(EVENT_TIME).alias("instant")
-    return _placed(transactions).select(instant, *dict.fromkeys(["id", "cc_num", *columns]))
+    """The rows with a card and a time, which `instant` gives in microseconds."""
+    return transactions.where(HAS_CARD_AND_TIME).select(
+        epoch_micros(EVENT_TIME).alias("instant"), *dict.fromkeys(["id", "cc_num", *columns])
+    )
 
 
 def _spending() -> dict[str, Running]:

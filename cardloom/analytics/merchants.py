@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardloom.functions import measures
 from cardloom.operators.totals import totals
 from cardloom.scaling.joins import join_skewed
-from cardloom.schemas import EVENT_TIME
+from cardloom.schemas import EVENT_TIME, HAS_CARD_AND_TIME
 
 
 def risk_ranking(transactions: DataFrame, top: int = 10, min_labelled: int = 10) -> DataFrame:
@@ -36,7 +36,7 @@ def points_of_compromise(
     transactions: DataFrame, look_back: timedelta = timedelta(days=14)
 ) -> DataFrame:
     """Merchants where cards were used within `look_back` before their first fraud."""
-    rows = transactions.where(f"cc_num IS NOT NULL AND {EVENT_TIME} IS NOT NULL")
+    rows = transactions.where(HAS_CARD_AND_TIME)
     first_frauds = (
         rows.where("is_fraud = 1").groupBy("cc_num").agg(F.min(EVENT_TIME).alias("first_fraud"))
     )

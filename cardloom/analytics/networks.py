@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cardloom.functions.measures import MONEY_TOTAL
 from cardloom.operators.projection import union_all
 from cardloom.operators.totals import totals
+from cardloom.runtime.scratch import materialize, persisted
 from cardloom.scaling.components import connected_components
 from cardloom.scaling.joins import SALT, HotKeys, join_skewed
-from cardloom.sources.scratch import materialize, persisted
 
 
 def fraud_rings(transactions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.geo import on_globe
 from cardloom.functions.times import epoch_seconds, month_label
 from cardloom.operators.messages import decode_messages
+from cardloom.operators.projection import union_all
 from cardloom.operators.records import parse_records
 from cardloom.scaling.quantiles import exact_percentiles
 from cardloom.schemas import EVENT_TIME, FIELDS, TRANSACTION_KEY
@@ -21,7 +22,8 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = FIELDS) -> DataFram
     All columns share one scan and one shuffle of (column, value) counts.
     """
     values = F.array(*[F.expr(f"CAST(`{name}` AS string)") for name in columns])
-    counts = rows.select(F.posexplode(values).alias("place", "value")).groupBy("place", "value").count()
+    cells = rows.select(F.posexplode(values).alias("place", "value"))
+    counts = cells.groupBy("place", "value").count()
     profiles = counts.groupBy("place").agg(
         F.expr("sum(`count`) AS row_count"),
         F.expr("sum(if(value IS NULL, `count`, 0)) AS null_count"),
@@ -78,22 +80,24 @@ def ingest_lag(transactions: DataFrame) -> DataFrame:
         F.expr("max(`lag`) AS max_lag"),
     )
     percents = {"median_lag": 50, "p99_lag": 99}
-    return months.join(exact_percentiles(lags, ["event_month"], "lag", percents), "event_month").select(
+    percentiles = exact_percentiles(lags, ["event_month"], "lag", percents)
+    return months.join(percentiles, "event_month").select(
         "event_month", "row_count", "early_rows", "after_month_rows", *percents, "max_lag"
     )
 
 
 def reconcile_sources(records: DataFrame, messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Count transaction numbers by where they occur: in the files, on the topic, in the store."""
-
-    def occurrences(rows: DataFrame, source: str) -> DataFrame:
-        return rows.where(F.isnotnull(TRANSACTION_KEY)).select(TRANSACTION_KEY, F.lit(source).alias("source"))
-
-    sources = ("file_records", "messages", "stored_rows")
+    sources = {
+        "file_records": parse_records(records, [TRANSACTION_KEY]),
+        "messages": decode_messages(messages, [TRANSACTION_KEY]),
+        "stored_rows": stored,
+    }
+    occurrences = union_all(
+        rows.select(TRANSACTION_KEY, F.lit(name).alias("source")) for name, rows in sources.items()
+    )
     keys = (
-        occurrences(parse_records(records, [TRANSACTION_KEY]), "file_records")
-        .unionByName(occurrences(decode_messages(messages, [TRANSACTION_KEY]), "messages"))
-        .unionByName(occurrences(stored, "stored_rows"))
+        occurrences.where(F.isnotnull(TRANSACTION_KEY))
         .groupBy(TRANSACTION_KEY)
         .agg(*[F.expr(f"count_if(source = '{name}') AS {name}") for name in sources])
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import quarter_label
-from cardloom.schemas import EVENT_TIME, GROUP
+from cardloom.schemas import EVENT_TIME, GROUP, HAS_CARD_AND_TIME
 from cardloom.sources.tables import FolderTable
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8 percent.
@@ -34,7 +34,7 @@ def card_summary_table(spark: SparkSession, path: str) -> FolderTable:
 def summarise_cards(transactions: DataFrame) -> DataFrame:
     """Per category and quarter, the row count and a sketch of the cards."""
     return (
-        transactions.where(f"cc_num IS NOT NULL AND {EVENT_TIME} IS NOT NULL")
+        transactions.where(HAS_CARD_AND_TIME)
         .groupBy("category", quarter_label(EVENT_TIME).alias("event_quarter"))
         .agg(F.count("*").alias("rows"), _card_sketch().alias("cards"))
     )
@@ -88,12 +88,10 @@ def heavy_hitters(transactions: DataFrame, min_share: float = 0.009) -> DataFram
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"),
         F.sum("rows").alias("counted_rows"),
     )
-    candidates = min(TRACKED_ITEMS, int(2 / min_share))
-    return (
-        merged.selectExpr("kind", "counted_rows", f"inline(approx_top_k_estimate(sketch, {candidates}))")
-        .where(F.col("count") >= F.col("counted_rows") * min_share)
-        .selectExpr("kind", "item AS name", "`count` AS approx_count", "counted_rows")
-    )
+    enough = min(TRACKED_ITEMS, int(2 / min_share))
+    commonest = merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {enough}))")
+    heavy = commonest.where(F.col("count") >= F.col("counted_rows") * min_share)
+    return heavy.selectExpr("kind", "item AS name", "`count` AS approx_count", "counted_rows")
 
 
 def _card_sketch() -> Column:

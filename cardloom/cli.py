@@ -13,14 +13,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardloom import end_to_end
 from cardloom.functions.times import Quarter, as_utc, utc_now
 from cardloom.operators import checks, serving
-from cardloom.plans import end_to_end, feature_runs, ingest
+from cardloom.plans import feature_runs, ingest
 from cardloom.queries.catalog import all_queries
+from cardloom.runtime.scratch import scratch_scope
+from cardloom.runtime.session import build_session
 from cardloom.schemas import CUMULATIVE, PROFILES, QUARTERLY, SnapshotKind
-from cardloom.session import build_session
 from cardloom.sources.database import Database
-from cardloom.sources.scratch import release_scratch
 from cardloom.sources.tables import Table, snapshot_table
 from cardloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from cardloom.streaming.consumer import progress_table, start_consumer
@@ -171,12 +172,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = build_session()
     try:
-        args.run(spark, args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except (checks.CheckFailed, FileNotFoundError, ValueError) as problem:
         log.error("%s", problem)
         return 1
-    finally:
-        release_scratch(spark)
     return 0
 
 
@@ -187,8 +187,12 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
-    given = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return Database(spark, args.database, given, generates_ids=args.generated_ids)
+    credentials = {
+        option: os.environ[variable]
+        for option, variable in CREDENTIAL_VARIABLES.items()
+        if variable in os.environ
+    }
+    return Database(spark, args.database, credentials, generates_ids=args.generated_ids)
 
 
 def _store(spark: SparkSession, args: Namespace) -> ingest.Store:

@@ -8,8 +8,8 @@ from cardloom.operators.projection import union_all
 from cardloom.operators.serving import latest_features
 from cardloom.plans.feature_runs import RunReport, run_cumulative, run_quarter
 from cardloom.plans.ingest import Store, publish_files
+from cardloom.runtime.folders import Folder
 from cardloom.schemas import CUMULATIVE, PROFILE_A, PROFILE_B, QUARTERLY, Profile
-from cardloom.sources.folders import Folder
 from cardloom.sources.tables import snapshot_table
 from cardloom.sources.topics import FolderTopic, Topic
 from cardloom.streaming.consumer import start_consumer

@@ -30,9 +30,9 @@ def parse_integer(text: Column, kind: str) -> Column:
 def parse_decimal(text: Column, kind: str) -> Column:
     """A decimal number, rounded half away from zero before its range is checked."""
     number = _matching(text, _NUMBER)
-    # An extreme exponent, as in '0e99' or '1e-999999999', defeats the decimal cast.
-    vanishing = F.lower(text).contains("e") & (F.abs(number.try_cast("double")) < 1e-30)
-    return F.when(vanishing, "0").otherwise(number).try_cast(kind)
+    # Exponents as in '0e99' or '1e2147483647' fail or even crash the decimal cast.
+    size = F.when(F.lower(text).contains("e"), F.abs(number.try_cast("double")))
+    return F.when(size < 1e-38, "0").when(size > 1e38, None).otherwise(number).try_cast(kind)
 
 
 def parse_double(text: Column) -> Column:

@@ -98,6 +98,12 @@ def is_night(time: str) -> Column:
     return F.hour(time).isin(*NIGHT_HOURS)
 
 
+def iso_text(time: str) -> Column:
+    """ISO 8601, with six digits of fraction or none."""
+    text = F.replace(F.col(time).cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
+
+
 def month_label(time: str) -> Column:
     return F.concat(_padded(F.year(time), 4), F.lit("-"), _padded(F.month(time), 2))
 

@@ -3,15 +3,15 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.analytics.cards import with_card_history
 from cardloom.functions.geo import DEGREES_FROM_HOME
 from cardloom.models.classifier import OWN_FIELDS
+from cardloom.runtime.scratch import materialize
 from cardloom.scaling.joins import join_dimension
 from cardloom.schemas import EVENT_TIME
-from cardloom.sources.scratch import materialize
 
 # How a row's band is found for each trait. The logarithms keep the bands to a few dozen.
 TRAIT_BANDS = {
@@ -36,10 +36,13 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
         )
     )
     surprises = {
-        name: F.expr(f"coalesce(try_element_at({name}_surprise, {name}), 0)") for name in TRAIT_BANDS
+        name: F.zeroifnull(F.try_element_at(f"{name}_surprise", name)) for name in TRAIT_BANDS
     }
     strongest = F.greatest(
-        *[F.struct(value.alias("surprise"), F.lit(n).alias("trait")) for n, value in surprises.items()]
+        *[
+            F.struct(surprise.alias("surprise"), F.lit(name).alias("trait"))
+            for name, surprise in surprises.items()
+        ]
     )
     return join_dimension(banded, _surprise_per_band(banded), ["category"], "left").select(
         "id",
@@ -59,9 +62,9 @@ def _surprise_per_band(banded: DataFrame) -> DataFrame:
     )
     commonest = F.max("count").over(Window.partitionBy("category", "trait"))
     entries = histograms.withColumn("entry", F.struct("band", F.log(commonest / F.col("count"))))
-    return entries.groupBy("category").agg(
-        *[
-            F.expr(f"map_from_entries(collect_list(if(trait = '{n}', entry, NULL))) AS {n}_surprise")
-            for n in TRAIT_BANDS
-        ]
-    )
+
+    def surprises_of(trait: str) -> Column:
+        own_entries = F.collect_list(F.when(F.col("trait") == trait, F.col("entry")))
+        return F.map_from_entries(own_entries).alias(f"{trait}_surprise")
+
+    return entries.groupBy("category").agg(*map(surprises_of, TRAIT_BANDS))

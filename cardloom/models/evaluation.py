@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cardloom.models.classifier import labelled
 from cardloom.operators.versions import with_features_as_of
+from cardloom.runtime.scratch import materialize
 from cardloom.scaling.sequences import running_sum, with_preceding
 from cardloom.schemas import EVENT_TIME, GROUP
-from cardloom.sources.scratch import materialize
 
 
 def roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

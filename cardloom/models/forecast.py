@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import Quarter, timestamp
+from cardloom.runtime.scratch import materialize
 from cardloom.scaling.joins import join_null_safe
 from cardloom.schemas import EVENT_TIME
-from cardloom.sources.scratch import materialize
 
 # 52 weeks, so that a day and its counterpart a year earlier share their weekday.
 YEAR = timedelta(days=364)
@@ -46,7 +46,8 @@ def forecast_volume(transactions: DataFrame, quarter: Quarter) -> DataFrame:
     )
     factors = _day_factors(calendar, in_last_year=F.col("day") >= year_start)
     days = levels.withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-    return join_null_safe(days.join(factors, "day"), counts, ["category", "day"], "left").selectExpr(
+    compared = join_null_safe(days.join(factors, "day"), counts, ["category", "day"], "left")
+    return compared.selectExpr(
         "category",
         "day AS forecast_date",
         "coalesce(`count`, 0) AS actual_count",
@@ -56,7 +57,7 @@ def forecast_volume(transactions: DataFrame, quarter: Quarter) -> DataFrame:
 
 def _day_factors(calendar: DataFrame, in_last_year: Column) -> DataFrame:
     """The combined factor of each day, given the `rows` per day, which are null in the future."""
-    year_before = calendar.select(F.date_add("day", YEAR.days).alias("day"), F.col("rows").alias("was"))
+    year_before = calendar.selectExpr(f"date_add(day, {YEAR.days}) AS day", "rows AS was")
     compared = calendar.where("rows IS NOT NULL").join(year_before, "day")
     growth = compared.agg(_shrunk_ratio(F.sum("rows"), F.sum("was"))).scalar()
 
@@ -65,7 +66,8 @@ def _day_factors(calendar: DataFrame, in_last_year: Column) -> DataFrame:
     for season in (F.weekday("day"), F.month("day")):
         alike = Window.partitionBy(season)
         expected = F.sum(F.expr("if(rows IS NULL, NULL, mean * factor)")).over(alike)
-        days = days.withColumn("factor", F.col("factor") * _shrunk_ratio(F.sum("rows").over(alike), expected))
+        observed = F.sum("rows").over(alike)
+        days = days.withColumn("factor", F.col("factor") * _shrunk_ratio(observed, expected))
     return days.select("day", (F.col("factor") * growth).alias("factor"))
 
 

@@ -2,17 +2,15 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.geo import DEGREES_FROM_HOME
 from cardloom.functions.times import is_night
 from cardloom.models.classifier import OWN_FIELDS, labelled
 from cardloom.operators.versions import with_features_as_of
+from cardloom.runtime.scratch import persisted
 from cardloom.schemas import EVENT_TIME
-from cardloom.sources.scratch import persisted
-
-_SCHEMA = "term string, weight double, train_rows bigint"
 
 
 def risk_factors(transactions: DataFrame, history: DataFrame, penalty: float = 0.0005) -> DataFrame:
@@ -34,10 +32,17 @@ def risk_factors(transactions: DataFrame, history: DataFrame, penalty: float = 0
     with persisted(examples.dropna()) as complete:
         count, frauds = complete.agg(F.count("*"), F.count_if(F.expr("is_fraud = 1"))).first()
         if frauds in (0, count):
-            return spark.createDataFrame([], _SCHEMA)
+            return _weight_table(spark, {}, count)
         # Spark's penalty is half of `regParam` times the squared weights.
         model = LogisticRegression(
             labelCol="is_fraud", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=200
         ).fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(complete))
     weights = {**dict(zip(inputs, model.coefficients)), "intercept": model.intercept}
-    return spark.createDataFrame([(term, float(w), count) for term, w in weights.items()], _SCHEMA)
+    return _weight_table(spark, weights, count)
+
+
+def _weight_table(spark: SparkSession, weights: dict[str, float], train_rows: int) -> DataFrame:
+    terms = F.lit(list(weights)).cast("array<string>")
+    values = F.lit([float(weight) for weight in weights.values()]).cast("array<double>")
+    table = spark.tvf.explode(F.map_from_arrays(terms, values)).toDF("term", "weight")
+    return table.withColumn("train_rows", F.lit(train_rows).cast("bigint"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import is_night
-from cardloom.schemas import EVENT_TIME
-from cardloom.sources.scratch import materialize
+from cardloom.runtime.scratch import materialize
+from cardloom.schemas import EVENT_TIME, HAS_CARD_AND_TIME
 
 TRAITS = ("log_count", "log_amt", "night_share")
 
@@ -23,7 +23,7 @@ def card_segments(transactions: DataFrame, segments: int = 5) -> DataFrame:
     # Summed as decimals, the logarithms give equal cards exactly equal means in any order.
     log_amt = F.sum(F.log1p("amt").cast("decimal(18,15)")).cast("double") / F.count("*")
     cards = materialize(
-        transactions.where(f"cc_num IS NOT NULL AND {EVENT_TIME} IS NOT NULL AND amt > 0")
+        transactions.where(f"{HAS_CARD_AND_TIME} AND amt > 0")
         .groupBy("cc_num")
         .agg(
             F.log(F.count("*")).alias("log_count"),

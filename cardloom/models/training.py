@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.analytics.cards import with_card_history
-from cardloom.functions.times import Quarter, quarter_index, quarter_label, timestamp
+from cardloom.functions.times import Quarter, quarter_index, timestamp
 from cardloom.models.classifier import (
     CARD_INPUTS,
     OWN_FIELDS,
@@ -25,8 +25,8 @@ from cardloom.models.classifier import (
 from cardloom.models.evaluation import roc_auc
 from cardloom.operators.projection import union_all
 from cardloom.operators.versions import with_features_as_of
+from cardloom.runtime.scratch import materialize
 from cardloom.schemas import EVENT_TIME
-from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import FolderTable
 
 # Fitting runs many short jobs in turn, so a few models at a time use a cluster better than one.
@@ -81,7 +81,8 @@ def backtest(transactions: DataFrame, quarters: Sequence[Quarter], scores_path:
     A quarter whose training rows lack one of the labels gets no model and a null `roc_auc`.
     """
     spark = transactions.sparkSession
-    rows = labelled(transactions).where(F.isnotnull(EVENT_TIME)).select("id", "is_fraud", *OWN_FIELDS)
+    timed = transactions.where(F.isnotnull(EVENT_TIME))
+    rows = labelled(timed).select("id", "is_fraud", *OWN_FIELDS)
     sizes = materialize(_split_sizes(rows, quarters))
     learnable = sizes.where("train_frauds BETWEEN 1 AND train_rows - 1").collect()
 
@@ -111,23 +112,22 @@ def select_model(
     candidates = candidates or default_candidates()
     fields = transactions.select("id", "is_fraud", "cc_num", "merchant", "state", *OWN_FIELDS)
     rows = materialize(with_features_as_of(labelled(with_card_history(fields)), history))
+    past = _before(rows, validation.start)
+    models = _in_parallel(
+        spark, lambda tried: FraudModel.train(past, tried.inputs, tried.classifier), candidates
+    )
 
-    def train(candidate: Candidate) -> FraudModel:
-        return FraudModel.train(_before(rows, validation.start), candidate.inputs, candidate.classifier)
-
-    models = _in_parallel(spark, train, candidates)
     held_out = _during(rows, validation, validation.following)
     scores = union_all(
         model.score(held_out).select(
-            F.lit(number).alias("candidate"), quarter_label(EVENT_TIME).alias("quarter"), *_SCORES
+            F.lit(number).alias("candidate"), quarter_index(EVENT_TIME).alias("quarter"), *_SCORES
         )
         for number, model in enumerate(models)
     )
-    measured = roc_auc(scores, ["candidate", "quarter"]).groupBy("candidate").agg(
-        *[
-            F.max(F.when(F.col("quarter") == quarter.label, F.col("roc_auc"))).alias(name)
-            for name, quarter in (("validation_auc", validation), ("test_auc", validation.following))
-        ]
+    areas = roc_auc(scores, ["candidate", "quarter"])
+    measured = areas.groupBy("candidate").agg(
+        F.expr(f"max(if(quarter = {validation.index}, roc_auc, NULL)) AS validation_auc"),
+        F.expr(f"max(if(quarter > {validation.index}, roc_auc, NULL)) AS test_auc"),
     )
     report = materialize(_describe(spark, candidates).join(measured, "candidate", "left"))
     best = report.orderBy(F.desc_nulls_last("validation_auc"), "candidate").first().candidate
@@ -145,7 +145,7 @@ def _during(rows: DataFrame, first: Quarter, last: Quarter | None = None) -> Dat
 
 
 def _split_sizes(rows: DataFrame, quarters: Sequence[Quarter]) -> DataFrame:
-    def sizes(quarter: Quarter):
+    def sizes(quarter: Quarter) -> Column:
         return F.struct(
             F.lit(quarter.label).alias("test_quarter"),
             F.expr(f"count_if(quarter < {quarter.index}) AS train_rows"),
@@ -160,7 +160,10 @@ def _split_sizes(rows: DataFrame, quarters: Sequence[Quarter]) -> DataFrame:
 
 def _describe(spark: SparkSession, candidates: Sequence[Candidate]) -> DataFrame:
     names = ("family", "setting", "feature_set")
-    described = [F.struct(*[F.lit(getattr(c, name)).alias(name) for name in names]) for c in candidates]
+    described = [
+        F.struct(*[F.lit(getattr(candidate, name)).alias(name) for name in names])
+        for candidate in candidates
+    ]
     return spark.tvf.posexplode(F.array(*described)).selectExpr("pos AS candidate", "col.*")
 
 

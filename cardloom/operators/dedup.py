@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.totals import best_rows
+from cardloom.runtime.scratch import materialize
 from cardloom.scaling.joins import join_skewed, narrow_to
 from cardloom.schemas import FIELDS
 from cardloom.schemas import TRANSACTION_KEY as KEY
-from cardloom.sources.scratch import materialize
 
 
 def first_per_transaction(valid: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def text_fields(rows: DataFrame) -> list[Column]:
 
 def cast_to(rows: DataFrame, columns: Columns) -> DataFrame:
     """Select the given columns in their order and types, where values are known to fit."""
-    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()])
+    casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()]
+    return rows.selectExpr(*casts)
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:

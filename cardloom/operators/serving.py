@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardloom.functions.times import epoch_micros
+from cardloom.functions.times import epoch_micros, iso_text
+from cardloom.runtime.scratch import materialize
 from cardloom.scaling.joins import join_dimension
 from cardloom.scaling.sequences import running_sum, with_preceding, with_row_number
 from cardloom.schemas import CUMULATIVE, GROUP
-from cardloom.sources.scratch import materialize
 
 DEFAULT_LIMIT = 500
 MAX_LIMIT = 5000
@@ -87,9 +87,8 @@ def preview_features(
 
 def result_document(answer: DataFrame, with_quarter: bool = False) -> DataFrame:
     """Wrap a numbered answer as one JSON `document` with `count`, `data` and maybe `quarter`."""
-    iso_time = F.expr("replace(CAST(batch_run_ts AS string), ' ', 'T')")
     entry = F.struct("row_no", F.struct(*CUMULATIVE.served_columns).alias("row"))
-    gathered = answer.withColumn("batch_run_ts", iso_time).agg(
+    gathered = answer.withColumn("batch_run_ts", iso_text("batch_run_ts")).agg(
         F.count("*").alias("count"), F.sort_array(F.collect_list(entry))["row"].alias("data")
     )
     quarter = F.get("data", 0)["quarter_label"] if with_quarter else F.lit(None).cast("string")

@@ -114,8 +114,8 @@ def _convert(
 ) -> DataFrame:
     failures = []
     for name, (value, offered) in sorted(conversions.items()):
-        failed = F.isnull(value) if name in profile.required else F.isnull(value) & F.isnotnull(offered)
-        failures.append(F.when(failed, name))
+        expected = F.lit(True) if name in profile.required else F.isnotnull(offered)
+        failures.append(F.when(F.isnull(value) & expected, name))
     # Within one projection Spark computes each repeated expression once, in a method of its own.
     # Spread over several, they would end up in one method too long for the JVM to compile.
     values = {name: conversion.value for name, conversion in conversions.items()}

@@ -3,8 +3,6 @@
 Where a run wrote a group twice, the row with the higher id counts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -7,9 +7,9 @@ from cardloom.operators import features
 from cardloom.operators.projection import conform
 from cardloom.operators.totals import TOTALS, best_rows, summed_columns, totals
 from cardloom.plans.ingest import new_name
+from cardloom.runtime.folders import Folder
 from cardloom.scaling.joins import join_null_safe
 from cardloom.schemas import CUMULATIVE, GROUP
-from cardloom.sources.folders import Folder
 from cardloom.sources.tables import FolderTable
 from cardloom.sources.upserts import UpsertTable
 
@@ -35,8 +35,9 @@ class FeatureTotals:
 
         added = totals(increment, GROUP).withColumn("added_rows", F.col("row_count"))
         stored = self._groups.read().drop("added_by").withColumn("added_rows", F.lit(0))
-        merged = added.unionByName(stored).groupBy(*GROUP).agg(*summed_columns([*TOTALS, "added_rows"]))
-        self._groups.upsert(merged.where("added_rows > 0").withColumn("added_by", F.lit(name)), name)
+        sums = summed_columns([*TOTALS, "added_rows"])
+        changed = added.unionByName(stored).groupBy(*GROUP).agg(*sums).where("added_rows > 0")
+        self._groups.upsert(changed.withColumn("added_by", F.lit(name)), name)
         return True
 
     def features(self) -> DataFrame:

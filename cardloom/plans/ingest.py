@@ -15,10 +15,10 @@ from cardloom.operators.dedup import new_transactions
 from cardloom.operators.projection import add_audit_columns
 from cardloom.operators.records import encode_records
 from cardloom.operators.validation import split_rejects
+from cardloom.runtime.folders import Folder
+from cardloom.runtime.scratch import persisted, scratch_scope
 from cardloom.schemas import EVENT_TIME, LOAD_LEDGER, PROFILE_A, QUARANTINE, RECORD_ORDER, Profile
 from cardloom.sources.csv_files import read_deliveries
-from cardloom.sources.folders import Folder
-from cardloom.sources.scratch import persisted
 from cardloom.sources.tables import FolderTable, Table, transaction_table
 from cardloom.sources.topics import Topic
 
@@ -75,14 +75,16 @@ def load(batch: DataFrame, store: Store, name: str) -> None:
 def load_files(spark: SparkSession, path: str, store: Store, name: str | None = None) -> str:
     """Load CSV deliveries in order of file name and record. Returns the name of the load."""
     name = name or new_name("files")
-    load(arrivals.from_records(read_deliveries(spark, path), store.profile), store, name)
+    with scratch_scope(spark):
+        load(arrivals.from_records(read_deliveries(spark, path), store.profile), store, name)
     return name
 
 
 def publish_files(spark: SparkSession, path: str, topic: Topic, name: str | None = None) -> None:
     """Send every data record of the deliveries, in order and unchecked, as one JSON message."""
-    messages = encode_records(read_deliveries(spark, path))
-    topic.publish(messages, RECORD_ORDER, name or new_name("files"))
+    with scratch_scope(spark):
+        messages = encode_records(read_deliveries(spark, path))
+        topic.publish(messages, RECORD_ORDER, name or new_name("files"))
 
 
 def migrate(rows: DataFrame, profile: Profile, store: Store, name: str | None = None) -> str:

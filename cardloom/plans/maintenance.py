@@ -8,8 +8,8 @@ from cardloom.functions.times import Quarter
 from cardloom.operators.dedup import keyless_copies
 from cardloom.operators.totals import total_columns
 from cardloom.plans.ingest import import_transactions
+from cardloom.runtime.scratch import materialize
 from cardloom.schemas import EVENT_TIME
-from cardloom.sources.scratch import materialize
 from cardloom.sources.tables import FolderTable, Table
 
 

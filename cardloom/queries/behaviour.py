@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.analytics import breakdowns, cards, merchants, networks, sketches
 from cardloom.operators import features
+from cardloom.runtime.scratch import scratch_path
 from cardloom.sources.dataset import read_table
-from cardloom.sources.scratch import scratch_path
 
 
 def card_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,7 @@
 """The exact results of `behaviour` in DuckDB SQL."""
 
-from cardloom.queries.shared_sql import (
-    CARDS,
-    EVENT_QUARTER,
-    HAS_CARD_AND_TIME,
-    RATE_LABELLED,
-    VELOCITY,
-)
+from cardloom.queries.shared_sql import CARDS, EVENT_QUARTER, RATE_LABELLED, VELOCITY
+from cardloom.schemas import HAS_CARD_AND_TIME
 
 CARD_TRANSACTION_COUNTS = f"""
 SELECT cc_num, count(*) AS card_txn_count,
@@ -33,7 +28,8 @@ def _past_hours(hours: int) -> str:
 
 CARD_VELOCITY_WINDOWS = f"""
 WITH windows AS (
-    SELECT id, count(*) OVER h AS count_1h, count(*) OVER d AS count_24h, count(*) OVER w AS count_7d,
+    SELECT id,
+        count(*) OVER h AS count_1h, count(*) OVER d AS count_24h, count(*) OVER w AS count_7d,
         sum(amt) OVER h AS amt_1h, sum(amt) OVER d AS amt_24h, sum(amt) OVER w AS amt_7d
     FROM raw_transactions WHERE {HAS_CARD_AND_TIME}
     WINDOW h AS {_past_hours(1)}, d AS {_past_hours(24)}, w AS {_past_hours(168)})
@@ -56,7 +52,8 @@ CARDHOLDER_ADDRESS_HISTORY = f"""
 WITH placed AS (
     SELECT *, row_number() OVER (PARTITION BY cc_num ORDER BY trans_date_trans_time, id) AS place,
         place - row_number() OVER (
-            PARTITION BY cc_num, street, city, state, zip ORDER BY trans_date_trans_time, id) AS stay
+            PARTITION BY cc_num, street, city, state, zip
+            ORDER BY trans_date_trans_time, id) AS stay
     FROM raw_transactions
     WHERE {HAS_CARD_AND_TIME} AND street || city || state || zip IS NOT NULL)
 SELECT cc_num, row_number() OVER stays AS period_no, street, city, state, zip,

@@ -74,8 +74,8 @@ FROM raw_transactions GROUP BY category, state"""
 
 LATE_ROW_RESTATEMENT = f"""
 WITH marked AS (
-    SELECT *, coalesce(
-        ingested_at >= date_trunc('quarter', trans_date_trans_time) + INTERVAL 3 MONTH, false) AS late
+    SELECT *, date_trunc('quarter', trans_date_trans_time) + INTERVAL 3 MONTH AS closed_at,
+        coalesce(ingested_at >= closed_at, false) AS late
     FROM raw_transactions)
 SELECT {EVENT_QUARTER} AS batch_quarter, category, count(*) FILTER (late) AS late_rows,
     count(*) FILTER (NOT late) AS closed_transactions, count(*) AS restated_transactions,

@@ -11,10 +11,10 @@ from cardloom.operators import arrivals, dedup, messages, records, validation
 from cardloom.operators.projection import union_all
 from cardloom.plans import ingest
 from cardloom.queries import sandbox
+from cardloom.runtime.scratch import materialize, scratch_path
 from cardloom.schemas import FIELDS, MESSAGE_POSITION, PROFILE_A, PROFILE_B, QUARANTINE
 from cardloom.sources.csv_files import read_deliveries
 from cardloom.sources.dataset import read_table, table_path
-from cardloom.sources.scratch import materialize, scratch_path
 from cardloom.sources.tables import FolderTable
 from cardloom.sources.upserts import UpsertTable
 from cardloom.streaming.consumer import progress_table, start_consumer

@@ -82,7 +82,9 @@ SELECT o.msg_partition, o.msg_offset, o.trans_num, o.outcome,
 FROM outcomes o
 LEFT JOIN messages f ON f.arrival = if(o.outcome = 'duplicate', o.first_arrival, NULL)"""
 
-_CHANGED = ", ".join(f"""if(s."{n}" IS DISTINCT FROM k."{n}", '{n}', NULL)""" for n in sorted(FIELDS))
+_CHANGED = ", ".join(
+    f"""if(s."{name}" IS DISTINCT FROM k."{name}", '{name}', NULL)""" for name in sorted(FIELDS)
+)
 
 CONFLICTING_REDELIVERIES = f"""{TOPIC_LOAD},
 copies AS (

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardloom.models.classifier import FraudModel
 from cardloom.queries import sandbox
+from cardloom.runtime.scratch import scratch_path
 from cardloom.schemas import CUMULATIVE, EVENT_TIME, GROUP, PROFILE_A
 from cardloom.sources.dataset import read_table
-from cardloom.sources.scratch import scratch_path
 from cardloom.sources.tables import FolderTable
 from cardloom.streaming import enrichment, monitors
 from cardloom.streaming.replay import instalments, replay

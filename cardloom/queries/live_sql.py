@@ -2,7 +2,8 @@
 
 from cardloom.queries.ingest_sql import FIRST_TOPIC_LOAD
 from cardloom.queries.serving_sql import IS_LATEST
-from cardloom.queries.shared_sql import GROUP_MEASURES, HAS_CARD_AND_TIME, same_group
+from cardloom.queries.shared_sql import GROUP_MEASURES, same_group
+from cardloom.schemas import HAS_CARD_AND_TIME
 
 STREAM_CUMULATIVE_FEATURES = f"""
 SELECT category, state, {GROUP_MEASURES} FROM raw_transactions GROUP BY category, state"""
@@ -23,7 +24,8 @@ WITH marked AS (
 numbered AS (
     SELECT *, sum(opens::INTEGER) OVER (PARTITION BY cc_num ORDER BY trans_date_trans_time) AS burst
     FROM marked)
-SELECT cc_num, min(trans_date_trans_time) AS session_start, max(trans_date_trans_time) AS session_end,
+SELECT cc_num,
+    min(trans_date_trans_time) AS session_start, max(trans_date_trans_time) AS session_end,
     count(*) AS txn_count, sum(amt) AS total_amt, sum(is_fraud)::BIGINT AS fraud_count
 FROM numbered GROUP BY cc_num, burst"""
 

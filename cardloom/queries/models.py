@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.functions.times import Quarter
 from cardloom.models import anomalies, evaluation, forecast, risk_factors, segments, training
+from cardloom.runtime.scratch import scratch_path
 from cardloom.sources.dataset import read_table
-from cardloom.sources.scratch import scratch_path
 
 TRAINING_CUTOFF = datetime(2024, 7, 1)
 

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.plans.ingest import Store, import_transactions
+from cardloom.runtime.scratch import scratch_path
 from cardloom.schemas import CUMULATIVE, FIELDS, PROFILE_A, Profile, SnapshotKind
 from cardloom.sources.dataset import read_table
-from cardloom.sources.scratch import scratch_path
 from cardloom.sources.tables import FolderTable, snapshot_table
 from cardloom.sources.topics import FolderTopic
 

@@ -9,9 +9,9 @@ from cardloom.functions.times import timestamp
 from cardloom.operators import serving, versions
 from cardloom.operators.projection import union_all
 from cardloom.plans.incremental import ServingTable
+from cardloom.runtime.scratch import scratch_path
 from cardloom.schemas import EVENT_TIME, GROUP
 from cardloom.sources.dataset import read_table
-from cardloom.sources.scratch import scratch_path
 
 
 def feature_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB fragments that several of the `*_sql` modules use. Spark never runs any of them."""
 
-from cardloom.schemas import FIELDS, PROFILE_A, REPAIRED_INTEGERS, Profile
+from cardloom.schemas import FIELDS, GROUP, PROFILE_A, REPAIRED_INTEGERS, Profile
 
 FIELD_LIST = ", ".join(f'"{name}"' for name in FIELDS)
 SERVED = """quarter_label, batch_run_ts, category, state, avg_amt, total_transactions,
@@ -9,7 +9,6 @@ BY_GROUP = "category NULLS LAST, state NULLS LAST, id"
 NEWEST_FIRST = f"batch_run_ts DESC, quarter_label, {BY_GROUP}"
 EVENT_QUARTER = "strftime(trans_date_trans_time, '%Y-Q') || quarter(trans_date_trans_time)"
 IN_LAST_QUARTER = "trans_date_trans_time BETWEEN '2024-10-01' AND '2024-12-31 23:59:59'"
-HAS_CARD_AND_TIME = "cc_num IS NOT NULL AND trans_date_trans_time IS NOT NULL"
 
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _DATE = r"(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})"
@@ -150,4 +149,4 @@ FROM feature_history WHERE {condition} ORDER BY row_no {f"LIMIT {limit}" if limi
 
 
 def same_group(left: str, right: str) -> str:
-    return " AND ".join(f"{left}.{k} IS NOT DISTINCT FROM {right}.{k}" for k in ("category", "state"))
+    return " AND ".join(f"{left}.{key} IS NOT DISTINCT FROM {right}.{key}" for key in GROUP)

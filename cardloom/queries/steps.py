@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.end_to_end import Warehouse
 from cardloom.functions import measures, times
 from cardloom.functions.times import Quarter
 from cardloom.operators import (
@@ -22,12 +23,11 @@ from cardloom.operators import (
 )
 from cardloom.operators.totals import totals
 from cardloom.plans import feature_runs, ingest
-from cardloom.plans.end_to_end import Warehouse
 from cardloom.queries import sandbox
 from cardloom.queries.sandbox import CUMULATIVE_RUN_TIME, QUARTER_RUN_TIME
+from cardloom.runtime.scratch import materialize, scratch_path
 from cardloom.schemas import CUMULATIVE, EVENT_TIME, FIELDS, GROUP, MESSAGES, QUARTERLY
 from cardloom.sources.dataset import read_table
-from cardloom.sources.scratch import materialize, scratch_path
 from cardloom.sources.tables import FolderTable
 from cardloom.streaming.consumer import start_consumer
 from cardloom.streaming.runner import start_stream

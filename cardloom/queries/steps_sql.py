@@ -32,18 +32,21 @@ _AS_MEMBERS = ", ".join(f"'{name}', \"{name}\"" for name in FIELDS)
 
 PROJECT_FIELDS = f"SELECT id, {_AS_TEXT} FROM raw_transactions"
 
-ENCODE_MESSAGES = f"SELECT id, json_object({_AS_MEMBERS})::VARCHAR AS payload FROM ({PROJECT_FIELDS})"
+ENCODE_MESSAGES = f"""
+SELECT id, json_object({_AS_MEMBERS})::VARCHAR AS payload FROM ({PROJECT_FIELDS})"""
 
 PUBLISH_MESSAGES = f"SELECT payload FROM ({ENCODE_MESSAGES})"
 
 READ_MESSAGES = "FROM topic_messages"
 
-CAST_FIELDS = f"{FILE_LOAD} SELECT file_name, record_no, {FIELD_LIST} FROM checked WHERE reasons = ''"
+CAST_FIELDS = f"""{FILE_LOAD}
+SELECT file_name, record_no, {FIELD_LIST} FROM checked WHERE reasons = ''"""
 
 SPLIT_REJECTS = f"""{FILE_LOAD}
 SELECT file_name, record_no, record_text AS payload, reasons FROM checked WHERE reasons <> ''"""
 
-FIRST_PER_TRANSACTION = f"{FIRST_TOPIC_LOAD} SELECT msg_partition, msg_offset, trans_num FROM inserted"
+FIRST_PER_TRANSACTION = f"""{FIRST_TOPIC_LOAD}
+SELECT msg_partition, msg_offset, trans_num FROM inserted"""
 
 NEW_TRANSACTIONS = f"{TOPIC_LOAD} SELECT msg_partition, msg_offset, trans_num FROM inserted"
 
@@ -91,7 +94,8 @@ AVG_CARD_VELOCITY = f"SELECT {VELOCITY} AS avg_velocity_per_card FROM raw_transa
 
 ATTACH_VELOCITY = _per_group(f"{GROUP_MEASURES}, ({AVG_CARD_VELOCITY}) AS avg_velocity_per_card")
 
-CATEGORY_QUARTER_FEATURES = f"SELECT category, {QUARTER_MEASURES} {FILTER_QUARTER} GROUP BY category"
+CATEGORY_QUARTER_FEATURES = f"""
+SELECT category, {QUARTER_MEASURES} {FILTER_QUARTER} GROUP BY category"""
 
 CONFORM_SNAPSHOT = quarter_snapshot("raw_transactions")
 

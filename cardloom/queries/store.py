@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardloom.analytics import quality
 from cardloom.plans import maintenance
 from cardloom.plans.ingest import import_transactions
+from cardloom.runtime.scratch import scratch_path
 from cardloom.sources.dataset import read_table
-from cardloom.sources.scratch import scratch_path
 from cardloom.sources.tables import transaction_table
 
 

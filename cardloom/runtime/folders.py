@@ -20,6 +20,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def depth(self) -> int:
         """How many names the absolute path has."""
         return self._file_system.makeQualified(self._location).depth()

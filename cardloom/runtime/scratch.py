@@ -6,24 +6,36 @@ What is written there outlives any executor, so it is a safe place to cut a long
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from threading import Lock
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.sources.folders import Folder, WorkFolder
+from cardloom.runtime.folders import Folder, WorkFolder
 
-_application_folders: dict[str, WorkFolder] = {}
-_lock = Lock()
+_scope: ContextVar[WorkFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove a block's intermediate results when it ends. Frames built on them end with it.
+
+    Outside a scope they stay in `cardloom-<application id>`, since a caller may still read them.
+    """
+    folder = WorkFolder(_shared_folder(spark), "cardloom")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _application_folders:
-            _application_folders[application] = WorkFolder(_shared_folder(spark), "cardloom")
-        return _application_folders[application].child(f"{purpose}-{uuid4().hex[:12]}").path
+    application = f"cardloom-{spark.sparkContext.applicationId}"
+    folder = _scope.get() or _shared_folder(spark).child(application)
+    return folder.child(f"{purpose}-{uuid4().hex[:12]}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,17 +54,13 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove this application's intermediate results. Frames built on them become unreadable."""
-    with _lock:
-        folder = _application_folders.pop(spark.sparkContext.applicationId, None)
-    if folder:
-        folder.discard()
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def _shared_folder(spark: SparkSession) -> Folder:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not configured and not context.master.startswith("local"):
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = configured or spark.sparkContext.getCheckpointDir()
+    if not configured and not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return Folder(spark, configured or tempfile.gettempdir())

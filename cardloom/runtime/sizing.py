@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # So few rows are not worth dividing, however they are spread over keys.
 FEW_ROWS = 3_000
@@ -16,15 +16,15 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
 
+def scan_capacity(spark: SparkSession) -> int:
+    """How many bytes of files the cluster reads with one task per core."""
+    per_task = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return per_task * spark.sparkContext.defaultParallelism
 
-def spread_scan(scan: DataFrame) -> DataFrame:
-    """Deal a file scan's rows over the cores if it is too small to keep them busy by itself.
 
-    This pays before parsing, which costs much more per row than a shuffle.
-    """
-    one_wave = scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if one_wave else scan
+def _bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

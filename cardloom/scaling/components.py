@@ -8,8 +8,8 @@ number of steps, and each step reads less than the one before.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.runtime.scratch import materialize
 from cardloom.scaling.joins import HotKeys, join_skewed
-from cardloom.sources.scratch import materialize
 
 # A node that has absorbed others keeps its low hash for a while, so stars collapse in one step.
 _STEPS_PER_HASH = 6

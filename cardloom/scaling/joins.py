@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.scaling.sizing import FEW_ROWS, broadcast_limit, shuffle_width
-from cardloom.sources.scratch import materialize
+from cardloom.runtime.scratch import materialize
+from cardloom.runtime.sizing import FEW_ROWS, broadcast_limit, shuffle_width
 
 SALT = "_salt"
 

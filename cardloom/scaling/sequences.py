@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardloom.runtime.scratch import materialize
+from cardloom.runtime.sizing import FEW_ROWS, shuffle_width
 from cardloom.scaling.joins import HotKeys, join_null_safe
-from cardloom.scaling.sizing import FEW_ROWS, shuffle_width
-from cardloom.sources.scratch import materialize
 
 MIN_SLICE_ROWS = 1_000
 # Bounds both broadcasts below: the cuts, and the summaries, of which there is one per slice.

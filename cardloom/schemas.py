@@ -9,6 +9,9 @@ EVENT_TIME = "trans_date_trans_time"
 TRANSACTION_KEY = "trans_num"
 COORDINATES = ("lat", "long", "merch_lat", "merch_long")
 
+# The rows that have a place in a card's history, as a SQL condition.
+HAS_CARD_AND_TIME = f"cc_num IS NOT NULL AND {EVENT_TIME} IS NOT NULL"
+
 # Whole numbers that spreadsheets tend to export in scientific notation.
 REPAIRED_INTEGERS = ("cc_num", "unix_time")
 

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.formats import ends_inside_quotes, has_odd_quotes
+from cardloom.runtime.folders import Folder
+from cardloom.runtime.scratch import materialize
 from cardloom.scaling.joins import join_dimension
 from cardloom.scaling.sequences import running_sum, with_preceding, with_previous
-from cardloom.scaling.sizing import spread_scan
-from cardloom.schemas import CSV_RECORDS, ddl
-from cardloom.sources.folders import Folder
-from cardloom.sources.scratch import materialize
+from cardloom.schemas import CSV_RECORDS
+from cardloom.sources.dataset import read_for_parsing
 
 # A longer record means that a quote was left open and is swallowing the rest of its file.
 MAX_RECORD_BYTES = 16 * 1024 * 1024
@@ -25,7 +25,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"no delivery found at {path}")
     if path.rstrip("/").endswith(".parquet"):
-        return spread_scan(spark.read.schema(ddl(CSV_RECORDS)).parquet(path))
+        return read_for_parsing(spark, path, CSV_RECORDS)
     return _assemble_records(_with_quote_turns(_read_lines(spark, path)))
 
 
@@ -77,7 +77,8 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
         F.expr(f"count_if(turns) < 2 OR sum(octet_length(line) + 1) > {MAX_RECORD_BYTES} AS open"),
     ).where("open")
     if first := unclosed.first():
-        raise ValueError(f"{first.file_name}: the quote on line {first.record_no + 1} is not closed")
+        line_no = first.record_no + 1
+        raise ValueError(f"{first.file_name}: the quote on line {line_no} is not closed")
 
     in_order = F.sort_array(F.collect_list(F.struct("record_no", "line")))
     joined = parts.agg(

@@ -9,9 +9,9 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from cardloom.operators.projection import cast_to
+from cardloom.runtime.folders import Folder, set_jvm_property
+from cardloom.runtime.scratch import runs_in_one_process, scratch_path
 from cardloom.schemas import PROFILE_A, Columns, Profile, SnapshotKind
-from cardloom.sources.folders import Folder, set_jvm_property
-from cardloom.sources.scratch import scratch_path
 
 _JDBC_DEFAULTS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
@@ -33,7 +33,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database inside Spark's own process, for trying the jobs in local mode."""
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not runs_in_one_process(spark):
             raise RuntimeError("executors cannot share an embedded database; pass a JDBC URL")
         folder = Folder(spark, scratch_path(spark, "database"))
         folder.create()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom import schemas
-from cardloom.scaling.sizing import spread_scan
+from cardloom.runtime.folders import Folder
+from cardloom.runtime.sizing import scan_capacity
 
 TABLES = {
     "raw_transactions": schemas.PROFILE_A.columns,
@@ -22,5 +23,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    scan = spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
-    return spread_scan(scan) if name in _UNPARSED else scan
+    path, columns = table_path(data_dir, name), TABLES[name]
+    if name in _UNPARSED:
+        return read_for_parsing(spark, path, columns)
+    return spark.read.schema(schemas.ddl(columns)).parquet(path)
+
+
+def read_for_parsing(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
+    """Read Parquet, and deal the rows over the cores if the files are too small to occupy them.
+
+    Parsing text costs much more per row than this shuffle.
+    """
+    scan = spark.read.schema(schemas.ddl(columns)).parquet(path)
+    return scan.hint("rebalance") if Folder(spark, path).size() < scan_capacity(spark) else scan

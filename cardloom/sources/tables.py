@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.times import quarter_label
 from cardloom.operators.projection import cast_to
+from cardloom.runtime.folders import Folder, WorkFolder
 from cardloom.schemas import EVENT_TIME, PROFILE_A, Columns, Profile, SnapshotKind, ddl
-from cardloom.sources.folders import Folder, WorkFolder
 
 _COMMIT_NAME = r"[A-Za-z0-9_.-]+"
 _COMMIT_FOLDER = re.compile(rf"commit=\d+-({_COMMIT_NAME})")
@@ -98,7 +98,12 @@ class FolderTable:
             raise
 
     def last_id(self) -> int:
-        return max(self.read().agg(F.max("id")).first()[0] or 0, 0) if self.commits() else 0
+        """Asks the newest write first, so that file statistics let Spark skip the older ones."""
+        commits, highest = self.commits(), 0
+        for names in filter(None, (commits[-1:], commits[:-1])):
+            higher = self.read(names).where(f"id > {highest}")
+            highest = higher.agg(F.max("id")).first()[0] or highest
+        return highest
 
     def _publish(self, staging: WorkFolder, target: Folder) -> None:
         staging.publish_as(target)

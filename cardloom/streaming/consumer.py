@@ -36,19 +36,21 @@ def start_consumer(
     def write(batch: DataFrame, name: str) -> None:
         load(batch, store, name)
         if progress:
-            progress.upsert(_totals_so_far(store, name), name)
+            progress.upsert(_advanced(progress.read(), store.ledger.read([name])), name)
 
     messages = arrivals.from_messages(topic.stream(), store.profile)
     return start_stream(messages, checkpoint, write, interval)
 
 
-def _totals_so_far(store: Store, batch_name: str) -> DataFrame:
-    """Sum the ledger over this stream's batches. It holds each once, however often it ran."""
-    stream_name = batch_name.rpartition("-")[0]
-    batches = [name for name in store.ledger.commits() if name.startswith(f"{stream_name}-")]
-    partitions = store.ledger.read(batches).groupBy(F.expr("bigint(source) AS msg_partition"))
-    return partitions.agg(
-        *summed_columns(_COUNTS),
-        F.expr("sum(duplicate + inserted) AS handled"),
-        F.expr("max(last_position) + 1 AS next_offset"),
+def _advanced(totals: DataFrame, load_counts: DataFrame) -> DataFrame:
+    added = load_counts.selectExpr(
+        "bigint(source) AS msg_partition",
+        *_COUNTS,
+        "duplicate + inserted AS handled",
+        "last_position + 1 AS next_offset",
+    )
+    return (
+        totals.unionByName(added)
+        .groupBy("msg_partition")
+        .agg(*summed_columns([*_COUNTS, "handled"]), F.max("next_offset").alias("next_offset"))
     )

@@ -36,7 +36,8 @@ def start_enrichment(
 
 
 def scores_table(spark: SparkSession, path: str) -> FolderTable:
-    return FolderTable(spark, path, {**_IDENTITY, "is_fraud": "smallint", "score": "double"}).create()
+    columns = {**_IDENTITY, "is_fraud": "smallint", "score": "double"}
+    return FolderTable(spark, path, columns).create()
 
 
 def start_scoring(

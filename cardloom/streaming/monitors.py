@@ -6,7 +6,6 @@ Each job upserts the groups that a batch changed into the table that its `*_tabl
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardloom.analytics import bursts
@@ -18,9 +17,9 @@ from cardloom.operators.dedup import new_transactions
 from cardloom.operators.features import category_state_features
 from cardloom.operators.projection import conform
 from cardloom.operators.totals import summed_columns, totals
+from cardloom.runtime.folders import Folder
+from cardloom.runtime.scratch import persisted
 from cardloom.schemas import EVENT_TIME, GROUP, TRANSACTION_KEY
-from cardloom.sources.folders import Folder
-from cardloom.sources.scratch import persisted
 from cardloom.sources.tables import FolderTable
 from cardloom.sources.upserts import UpsertTable
 from cardloom.streaming.runner import start_stream, start_upserts

@@ -9,12 +9,14 @@ what is available and ends.
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardloom.sources.folders import Folder
+from cardloom.runtime.folders import Folder
+from cardloom.runtime.scratch import scratch_scope
 from cardloom.sources.upserts import UpsertTable
 
 # Without a watermark state only grows, so it is kept on disk and not on the executors' heaps.
@@ -25,6 +27,7 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = Lock()
 
 
 def start_stream(
@@ -36,12 +39,17 @@ def start_stream(
 ) -> StreamingQuery:
     """Call `write(batch, name)` for each batch after the position saved in `checkpoint`."""
     stream_name = _stream_name(Folder(rows.sparkSession, checkpoint))
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            write(batch, f"{stream_name}-{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, number: write(batch, f"{stream_name}-{number}"))
+        .foreachBatch(write_batch)
         .start()
     )
 
@@ -58,7 +66,7 @@ def start_upserts(
         else:
             table.upsert(changed, name)
 
-    with _settings(aggregate.sparkSession, _DISK_STATE):
+    with _settings_lock, _settings(aggregate.sparkSession, _DISK_STATE):
         return start_stream(aggregate, checkpoint, write, interval, output_mode="update")
 
 

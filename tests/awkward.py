@@ -33,7 +33,14 @@ MOMENTS = [
     datetime(2025, 1, 1),
 ]
 DAMAGE = {
-    EVENT_TIME: ["", "2024", "2024-02-30", "6/21/2024 9:14", "2024-03-10T02:30:00.25", " 2024-12-01 "],
+    EVENT_TIME: [
+        "",
+        "2024",
+        "2024-02-30",
+        "6/21/2024 9:14",
+        "2024-03-10T02:30:00.25",
+        " 2024-12-01 ",
+    ],
     "cc_num": ["", "nan", "inf", "1e22", "-1e30", "7.12345E+15", " 12 ", "1700000000000000123"],
     "amt": ["", "bad", "NaN", "1.005", "-1.005", "1.5E+2", ".5", "+8", "99999999999"],
     "gender": ["", "M  ", "Female", "É"],
@@ -71,28 +78,34 @@ def _moment(random):
 
 def _transaction(random):
     card = HOT_CARD if random.random() < 0.4 else random.choice([None, -5, 0, *range(100, 160)])
-    row = {
-        EVENT_TIME: _moment(random),
-        "cc_num": card,
-        "merchant": random.choice(["Hub", "Hub", "", None, 'The "A", Ltd', f"shop {card}", "a\\b\nc"]),
-        "category": random.choice(CATEGORIES),
-        "amt": random.choice([None, "10.00", "10.00", "-30.00", "0.00", "0.01", "25.00", "1000.00"]),
-        "first": random.choice([f"Ann{(card or 0) // 2}", f" ANN{(card or 0) // 2} ", "", None]),
-        "last": random.choice(["Élan", "Élan", "élan"]),
-        "gender": random.choice(["F", "", None]),
-        "street": random.choice([f"{(card or 0) // 3} Elm Row"] * 8 + [f"{card} Oak Way", " ", None]),
-        "city": "Wick 🏠",
-        "state": random.choice(STATES),
-        "zip": "00501",
-        "city_pop": random.choice([None, -1, 0, 9, 10, 2147483647]),
-        "job": random.choice(["null", "Buyer, fleet", None]),
-        "dob": random.choice([None, date(1984, 2, 29), date(2004, 2, 29), date(2024, 7, 1)]),
-        "trans_num": random.choice([None, "", f"k{random.randrange(9000)}", f"K{random.randrange(9000)}"]),
-        "unix_time": random.choice([None, 1719792059, 1719792060, -(2**63), -60]),
-        "is_fraud": random.choice([0] * 12 + [1, 2, -1, None]),
-    }
+    holder, home, number = (card or 0) // 2, (card or 0) // 3, random.randrange(9000)
     places = [None, "40.500000", "40.500000", "-33.000001", "90.000000", "180.000001"]
-    return row | {name: random.choice(places) for name in COORDINATES}
+    choices = {
+        EVENT_TIME: [_moment(random)],
+        "cc_num": [card],
+        "merchant": ["Hub", "Hub", "", None, 'The "A", Ltd', f"shop {card}", "a\\b\nc"],
+        "category": CATEGORIES,
+        "amt": [None, "10.00", "10.00", "-30.00", "0.00", "0.01", "25.00", "1000.00"],
+        "first": [f"Ann{holder}", f" ANN{holder} ", "", None],
+        "last": ["Élan", "Élan", "élan"],
+        "gender": ["F", "", None],
+        "street": [f"{home} Elm Row"] * 8 + [f"{card} Oak Way", " ", None],
+        "city": ["Wick 🏠"],
+        "state": STATES,
+        "zip": ["00501"],
+        "city_pop": [None, -1, 0, 9, 10, 2147483647],
+        "job": ["null", "Buyer, fleet", None],
+        "dob": [None, date(1984, 2, 29), date(2004, 2, 29), date(2024, 7, 1)],
+        "trans_num": [None, "", f"k{number}", f"K{number}"],
+        "unix_time": [None, 1719792059, 1719792060, -(2**63), -60],
+        "is_fraud": [0] * 12 + [1, 2, -1, None],
+        **dict.fromkeys(COORDINATES, places),
+    }
+    return {name: random.choice(values) for name, values in choices.items()}
+
+
+def _now_and_then(choices, chance, random):
+    return {name: random.choice(of) for name, of in choices.items() if random.random() < chance}
 
 
 def _with_audit(rows, random):
@@ -102,7 +115,8 @@ def _with_audit(rows, random):
 def _store(random):
     """Over half of the rows are one card's, and a third are copies of one of its purchases."""
     purchase = _transaction(random) | {EVENT_TIME: HOT_INSTANT, "cc_num": HOT_CARD, "amt": "10.00"}
-    purchase |= {"merchant": "Hub", "street": "1 Depot", "state": "TX", "merch_lat": 1, "merch_long": 2}
+    purchase |= {"merchant": "Hub", "street": "1 Depot", "state": "TX"}
+    purchase |= dict.fromkeys(COORDINATES, "1.000000")
     copies = [purchase | {"trans_num": random.choice([None, None, f"c{n}"])} for n in range(4000)]
     return _with_audit([_transaction(random) for _ in range(8000)] + copies, random)
 
@@ -119,15 +133,16 @@ def _second_store(random):
     for _ in range(300):
         row = _transaction(random) | {"cc_num": "100"}
         row |= {name: row[name] and float(row[name]) for name in COORDINATES}
-        row |= {name: random.choice(values) for name, values in loose.items() if random.random() < 0.1}
+        row |= _now_and_then(loose, 0.1, random)
         rows.append(row | {EVENT_TIME: row[EVENT_TIME] or HOT_INSTANT})
     return _with_audit(rows, random)
 
 
 def _sent_fields(random):
-    row = {name: None if value is None else str(value) for name, value in _transaction(random).items()}
+    typed = _transaction(random)
+    row = {name: None if value is None else str(value) for name, value in typed.items()}
     row["trans_num"] = random.choice(["hot", None, "", f"k{random.randrange(200)}", " k1"])
-    return row | {name: random.choice(bad) for name, bad in DAMAGE.items() if random.random() < 0.06}
+    return row | _now_and_then(DAMAGE, 0.06, random)
 
 
 def _messages(random):
@@ -137,7 +152,7 @@ def _messages(random):
             "msg_partition": number % 3,
             "msg_offset": number // 3 + 5,
             "published_at": datetime(2024, 12, 26) + timedelta(hours=random.randrange(96)),
-            "payload": random.choice(junk) if number % 15 == 0 else json.dumps(_sent_fields(random)),
+            "payload": json.dumps(_sent_fields(random)) if number % 15 else random.choice(junk),
         }
         for number in range(900)
     ]

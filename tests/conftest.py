@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from cardloom.session import build_session
-from cardloom.sources.scratch import release_scratch
+from cardloom.runtime.scratch import scratch_scope
+from cardloom.runtime.session import build_session
 from tests.awkward import write_awkward_tables
 
 
@@ -21,8 +21,8 @@ def spark():
         }
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    release_scratch(session)
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,10 @@
 """Builders for small tables, and comparisons of results."""
 
+import io
 import json
 import math
 import re
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -84,6 +86,12 @@ def column(result, name, *order):
     return [row[name] for row in dicts(result, *order)]
 
 
+def physical_plan(result, mode="formatted"):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def stored_rows(data_dir, table):
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 

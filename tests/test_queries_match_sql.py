@@ -1,8 +1,11 @@
 """Every query that has a statement in DuckDB SQL returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardloom.queries.catalog import all_queries, sql_for
+from cardloom.runtime.scratch import scratch_scope
 from tests.support import assert_matches_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_for(query)}
@@ -20,14 +23,33 @@ JOINING_QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, any_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, any_dir), any_dir, sql_for(query))
+def compare(spark, name, folder):
+    with scratch_scope(spark):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, sql_for(QUERIES[name]))
+
+
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """Runs the selected comparisons a few at a time, since each leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["folder"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_it_matches_its_sql(self, comparisons, name, folder):
+        comparisons[name, folder].result()
 
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("name", JOINING_QUERIES)
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_for(query))
+    compare(spark, name, awkward_dir)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cardloom.schemas import ddl
 
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-# Only a quote at the start of a cell opens a quoted section; any other is an ordinary character.
-_CELL = rf'(?:{_OPEN_QUOTE}"|(?!"))[^,]*+'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+# A comma and the cell after it. The group leaves out the quotes of a properly quoted cell; any
+# other quote is an ordinary character.
+_CELL = rf',"?((?<="){_INSIDE_QUOTES}(?="(?:,|\z))|(?<=,)[^,]*+)'
+_UNFINISHED_RECORD = rf'^(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -21,16 +23,14 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
 def csv_cells(record: Column) -> Column:
-    """Split a record at the commas outside quotes, and unquote the cells."""
-    cell = F.lit(rf",({_CELL}|(?s:.*))")
-    cells = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), cell, 1), _unquote)
-    return F.when(record.contains('"'), cells).otherwise(F.split(record, ","))
+    """Split a record at the commas outside quotes. Inner quotes stay doubled until `csv_values`."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
 
 
-def _unquote(cell: Column) -> Column:
-    quote = F.lit('"')
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), quote)
-    return F.when(F.startswith(cell, quote) & F.endswith(cell, quote), inner).otherwise(cell)
+def csv_values(record: Column, cells: Column) -> Column:
+    """The text of a record's cells."""
+    unescaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
+    return F.when(record.contains('""'), unescaped).otherwise(cells)
 
 
 def has_odd_quotes(line: Column) -> Column:
@@ -39,7 +39,7 @@ def has_odd_quotes(line: Column) -> Column:
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a record that starts with this line continues on the next."""
-    return line.rlike(rf"^(?:{_CELL},)*+{_OPEN_QUOTE}\z")
+    return line.rlike(_UNFINISHED_RECORD)
 
 
 def parse_json_envelope(payload: Column, members: Sequence[str]) -> Column:

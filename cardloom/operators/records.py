@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.formats import csv_cells
+from cardloom.functions.formats import csv_cells, csv_values
 from cardloom.operators.projection import fenced
 from cardloom.operators.totals import best_rows
 from cardloom.scaling.joins import join_dimension
@@ -38,9 +38,11 @@ def encode_records(records: DataFrame) -> DataFrame:
 
 
 def _headers(records: DataFrame) -> DataFrame:
-    first = best_rows(records, ["file_name"], ["record_no"], F.min_by)
-    names = csv_cells(F.col("record_text"))
-    return first.select("file_name", F.col("record_no").alias("header_no"), names.alias("names"))
+    """Each file's first record. Bounding its number beforehand saves sorting all of the text."""
+    numbers = records.groupBy("file_name").agg(F.min("record_no").alias("header_no"))
+    early = records.where(F.col("record_no") <= numbers.agg(F.max("header_no")).scalar())
+    first = best_rows(early, ["file_name"], ["record_no"], F.min_by)
+    return _with_cells(first).selectExpr("file_name", "record_no AS header_no", "cells AS names")
 
 
 def _slots(wanted: Column) -> Column:
@@ -56,4 +58,10 @@ def _slots(wanted: Column) -> Column:
 def _data_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
     filled = records.where("record_text <> ''")
     bound = join_dimension(filled, layouts, ["file_name"], where=F.expr("record_no > header_no"))
-    return fenced(bound.withColumn("cells", csv_cells(F.col("record_text"))), "cells")
+    return _with_cells(bound)
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    text = F.col("record_text")
+    split = fenced(records.withColumn("cells", csv_cells(text)), "cells")
+    return split.withColumn("cells", csv_values(text, F.col("cells")))

@@ -16,7 +16,7 @@ from cardloom.operators.projection import add_audit_columns
 from cardloom.operators.records import encode_records
 from cardloom.operators.validation import split_rejects
 from cardloom.runtime.folders import Folder
-from cardloom.runtime.scratch import persisted, scratch_scope
+from cardloom.runtime.scratch import materialize, scratch_scope
 from cardloom.schemas import EVENT_TIME, LOAD_LEDGER, PROFILE_A, QUARANTINE, RECORD_ORDER, Profile
 from cardloom.sources.csv_files import read_deliveries
 from cardloom.sources.tables import FolderTable, Table, transaction_table
@@ -63,12 +63,13 @@ def load(batch: DataFrame, store: Store, name: str) -> None:
     if name in store.ledger.commits():
         log.info("load %s was completed before", name)
         return
-    with persisted(batch):
-        valid, rejects = split_rejects(batch)
-        with persisted(new_transactions(valid, store.transactions.read_before(name))) as fresh:
-            quarantine(rejects, store.quarantine, name)
-            append_transactions(fresh, store.transactions, name)
-            store.ledger.append(_load_counts(batch, fresh, name), name)
+    with scratch_scope(batch.sparkSession):
+        checked = materialize(batch)
+        valid, rejects = split_rejects(checked)
+        fresh = materialize(new_transactions(valid, store.transactions.read_before(name)))
+        quarantine(rejects, store.quarantine, name)
+        append_transactions(fresh, store.transactions, name)
+        store.ledger.append(_load_counts(checked, fresh, name), name)
     log.info("load %s is complete", name)
 
 
@@ -99,7 +100,7 @@ def quarantine(rejects: DataFrame, table: FolderTable, name: str) -> None:
 
 
 def append_transactions(rows: DataFrame, table: Table, name: str) -> None:
-    """Append typed rows under new ids. They are read twice, so cache them if they are costly.
+    """Append typed rows under new ids. They are read twice, so materialize costly ones first.
 
     Tasks get equal stretches of event time, which gives few files per quarter however the rows
     are spread. Ids are drawn after that shuffle, so a recomputed task cannot repeat one.

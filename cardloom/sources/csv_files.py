@@ -2,87 +2,109 @@
 
 Spark's CSV source cannot do this job. It applies one header to all files, cannot tell an empty
 field from a missing one, and reads a whole file in one task once quoted line breaks are allowed.
-Here files are read as lines, in parallel, and the lines inside quotes are joined afterwards.
+Here files are read as lines, in parallel. Only the lines of records that span several are shuffled
+to be joined again. A record's number is that of its first line, counted from 0.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.formats import ends_inside_quotes, has_odd_quotes
+from cardloom.operators.projection import union_all
 from cardloom.runtime.folders import Folder
 from cardloom.runtime.scratch import materialize
 from cardloom.scaling.joins import join_dimension
-from cardloom.scaling.sequences import running_sum, with_preceding, with_previous
-from cardloom.schemas import CSV_RECORDS
+from cardloom.scaling.sequences import with_previous, with_row_number
+from cardloom.schemas import CSV_RECORDS, RECORD_ORDER
 from cardloom.sources.dataset import read_for_parsing
 
-# A longer record means that a quote was left open and is swallowing the rest of its file.
-MAX_RECORD_BYTES = 16 * 1024 * 1024
+# A longer record means that a quote was left open and is swallowing the records after it.
+MAX_RECORD_LINES = 10_000
+
+_FILE = ["file_name"]
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, a folder of them, or a `.parquet` table that already holds records."""
-    if not Folder(spark, path).exists():
+    root = Folder(spark, path)
+    if not root.exists():
         raise FileNotFoundError(f"no delivery found at {path}")
     if path.rstrip("/").endswith(".parquet"):
         return read_for_parsing(spark, path, CSV_RECORDS)
-    return _assemble_records(_with_quote_turns(_read_lines(spark, path)))
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with a `place` that sorts in file order; written out so that it cannot change."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        _name_below(Folder(spark, path)).alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("line"),
-        has_odd_quotes(F.col("value")).alias("odd_quotes"),
+    return _assemble_records(_numbered_lines(root))
+
+
+def _numbered_lines(root: Folder) -> DataFrame:
+    """Lines are written out first, so that their numbers cannot change if a task is rerun."""
+    lines = materialize(
+        root.spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+            has_odd_quotes(F.col("value")).alias("odd_quotes"),
+        )
+    )
+    blocks = lines.groupBy("path", "block").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    )
+    last_line = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - 1
+    shifts = blocks.select(
+        "path",
+        "block",
+        _name_below(root).alias("file_name"),
+        (last_line - F.col("last_serial")).alias("shift"),
+    )
+    return join_dimension(lines, shifts, ["path", "block"]).selectExpr(
+        "file_name", "serial + shift AS record_no", "line", "odd_quotes"
     )
-    return materialize(lines)
 
 
 def _name_below(root: Folder) -> Column:
     """A file's path within `root`, or its own name if `root` is that file."""
     prefix = rf"^[^/]*(?://[^/]*)?/(?:[^/]+/){{0,{root.depth()}}}"
-    encoded = F.regexp_replace("_metadata.file_path", prefix, "")
+    encoded = F.regexp_replace("path", prefix, "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _with_quote_turns(lines: DataFrame) -> DataFrame:
-    """Mark in `turns` the lines that begin or end a record of several lines.
-
-    These have an odd number of quotes. So has a line with a stray quote, as in 5" pipe, which
-    is recognised because it neither opens a quoted cell nor comes after a line that does.
-    """
-    odd = lines.where("odd_quotes").select(
-        "file_name", "place", ends_inside_quotes(F.col("line")).alias("opens")
+def _assemble_records(lines: DataFrame) -> DataFrame:
+    """A record of several lines begins and ends with a line that has an odd number of quotes."""
+    odd, even = materialize(lines.where("odd_quotes")), lines.where("NOT odd_quotes")
+    spans = _quoted_spans(odd)
+
+    def lines_of_spans(numbers: str) -> DataFrame:
+        return spans.selectExpr("file_name", "first_line", f"explode({numbers}) AS record_no")
+
+    outer = lines_of_spans("array(first_line, last_line)")
+    inner = lines_of_spans("slice(sequence(first_line, last_line), 2, last_line - first_line - 1)")
+    marked = join_dimension(even, inner, RECORD_ORDER, "left")
+    parts = union_all(
+        [odd.join(outer, list(RECORD_ORDER), "left"), marked.where("first_line IS NOT NULL")]
     )
-    strays = (
-        with_previous(odd, ["file_name"], ["place"], ["opens"])
-        .where("NOT opens AND previous.opens IS NOT TRUE")
-        .selectExpr("file_name", "place", "true AS stray")
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", "line")))
+    joined = parts.groupBy("file_name", F.expr("coalesce(first_line, record_no) AS record_no")).agg(
+        F.array_join(in_order["line"], "\n").alias("line")
     )
-    marked = join_dimension(lines, strays, ["file_name", "place"], "left")
-    return marked.selectExpr("file_name", "place", "line", "odd_quotes AND stray IS NULL AS turns")
+    records = union_all([marked.where("first_line IS NULL"), materialize(joined)])
+    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    return records.selectExpr(*RECORD_ORDER, f"{without_return} AS record_text")
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    before = {"record_no": running_sum(F.lit(1)), "turned": running_sum(F.expr("int(turns)"))}
-    counted = with_preceding(lines, ["file_name"], ["place"], before).fillna(0, list(before))
-    counted = materialize(counted.drop("place"))
-
-    is_part = F.expr("turns OR turned % 2 = 1")
-    parts = counted.where(is_part).groupBy("file_name", F.expr("turned div 2"))
-    unclosed = parts.agg(
-        F.min("record_no").alias("record_no"),
-        F.expr(f"count_if(turns) < 2 OR sum(octet_length(line) + 1) > {MAX_RECORD_BYTES} AS open"),
-    ).where("open")
-    if first := unclosed.first():
-        line_no = first.record_no + 1
-        raise ValueError(f"{first.file_name}: the quote on line {line_no} is not closed")
+def _quoted_spans(odd: DataFrame) -> DataFrame:
+    """Pair the lines with an odd number of quotes into (file_name, first_line, last_line).
 
-    in_order = F.sort_array(F.collect_list(F.struct("record_no", "line")))
-    joined = parts.agg(
-        F.min("record_no").alias("record_no"), F.array_join(in_order["line"], "\n").alias("line")
+    A line with a stray quote, as in 5" pipe, is left out: it neither opens a quoted cell nor
+    comes after a line that does.
+    """
+    shapes = odd.select(*RECORD_ORDER, ends_inside_quotes(F.col("line")).alias("opens"))
+    turns = with_previous(shapes, _FILE, ["record_no"], ["opens"]).where("opens OR previous.opens")
+    spans = materialize(
+        with_row_number(materialize(turns), _FILE, ["record_no"], "turn")
+        .groupBy("file_name", F.expr("(turn + 1) div 2 AS pair"))
+        .agg(F.min("record_no").alias("first_line"), F.max("record_no").alias("last_line"))
     )
-    record = ["file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record_text")]
-    return counted.where(~is_part).select(*record).unionByName(joined.select(*record))
+    unclosed = spans.where(f"last_line - first_line NOT BETWEEN 1 AND {MAX_RECORD_LINES}")
+    if runaway := unclosed.first():
+        line_no = runaway.first_line + 1
+        raise ValueError(f"{runaway.file_name}: the quote on line {line_no} is not closed")
+    return spans

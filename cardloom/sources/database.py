@@ -40,7 +40,8 @@ class Database:
         home = folder.path.removeprefix("file:")
         set_jvm_property(spark, "derby.stream.error.file", f"{home}/derby.log")
         # Derby cannot compare the unbounded text columns that Spark creates in it.
-        return cls(spark, f"jdbc:derby:{home}/data;create=true", {"pushDownPredicate": "false"})
+        options = {"pushDownPredicate": "false"}
+        return cls(spark, f"jdbc:derby:{home}/data;create=true", options, connections=4)
 
     def transaction_table(self, name: str, profile: Profile = PROFILE_A) -> DatabaseTable:
         return DatabaseTable(self, name, profile.columns, writers=self.connections)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.analytics import quality
+from cardloom.analytics import losses, quality
+from cardloom.operators import arrivals
 from cardloom.plans import maintenance
 from cardloom.plans.ingest import import_transactions
 from cardloom.runtime.scratch import scratch_path
@@ -46,3 +47,25 @@ def raw_quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's transactions were stored, to decide when a period can be closed."""
     return quality.ingest_lag(read_table(spark, data_dir, "raw_transactions"))
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields get records and messages rejected, per file and topic partition."""
+    return losses.rejection_summary(_all_arrivals(spark, data_dir).where("NOT valid"))
+
+
+def lost_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction numbers that only ever arrived damaged and that the store does not hold."""
+    stored = read_table(spark, data_dir, "raw_transactions")
+    return losses.lost_transactions(_all_arrivals(spark, data_dir), stored)
+
+
+def shortened_card_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card numbers cut to six digits by scientific notation, restored from the holder's rows."""
+    return losses.recover_shortened_cards(read_table(spark, data_dir, "raw_transactions"))
+
+
+def _all_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = arrivals.from_records(read_table(spark, data_dir, "csv_records"))
+    messages = arrivals.from_messages(read_table(spark, data_dir, "topic_messages"))
+    return records.drop("arrival").unionByName(messages.drop("arrival"))

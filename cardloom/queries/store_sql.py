@@ -1,5 +1,6 @@
 """The results of `store` in DuckDB SQL."""
 
+from cardloom.queries.ingest_sql import FILE_LOAD, TOPIC_LOAD
 from cardloom.queries.shared_sql import EVENT_QUARTER, FIELD_LIST, MESSAGES, RECORDS
 from cardloom.schemas import PROFILE_A
 
@@ -74,3 +75,35 @@ SELECT event_month, count(*) AS row_count, count(*) FILTER (delay < 0) AS early_
     list(delay ORDER BY delay)[(99 * count(*) + 99) // 100] AS p99_lag,
     max(delay) AS max_lag
 FROM lags GROUP BY event_month"""
+
+_ARRIVALS = f"""
+arrivals AS (
+    ({FILE_LOAD} SELECT file_name AS source, record_no AS position, trans_num, reasons FROM checked)
+    UNION ALL
+    ({TOPIC_LOAD} SELECT msg_partition::VARCHAR, msg_offset, trans_num, reasons FROM checked))"""
+
+REJECTION_SUMMARY = f"""
+WITH {_ARRIVALS}
+SELECT source, reason, count(*) AS rejected_rows,
+    count(*) FILTER (NOT contains(reasons, ',')) AS sole_fault_rows, min(position) AS first_position
+FROM (SELECT *, unnest(string_split(reasons, ',')) AS reason FROM arrivals WHERE reasons <> '')
+GROUP BY source, reason"""
+
+LOST_TRANSACTIONS = f"""
+WITH {_ARRIVALS}
+SELECT trans_num, count(*) OVER copies AS attempts, source, position, reasons
+FROM arrivals ANTI JOIN raw_transactions USING (trans_num) WHERE trans_num IS NOT NULL
+WINDOW copies AS (PARTITION BY trans_num)
+QUALIFY min(reasons) OVER copies <> '' AND row_number() OVER (copies ORDER BY source, position) = 1
+"""
+
+SHORTENED_CARD_RECOVERY = """
+WITH cards AS (
+    SELECT *, round(cc_num::HUGEINT, 6 - length(cc_num::VARCHAR)::INTEGER) AS shortened
+    FROM raw_transactions WHERE cc_num >= 1000000000000)
+SELECT s.id, s.cc_num, count(DISTINCT w.cc_num) AS candidates,
+    if(candidates = 1, min(w.cc_num), NULL) AS recovered_cc_num
+FROM cards s
+LEFT JOIN cards w ON w.shortened = s.cc_num AND w.cc_num <> s.cc_num
+    AND w."first" = s."first" AND w."last" = s."last" AND w.dob = s.dob
+WHERE s.cc_num = s.shortened GROUP BY s.id, s.cc_num"""

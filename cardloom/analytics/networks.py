@@ -11,6 +11,7 @@ from cardloom.functions.measures import MONEY_TOTAL
 from cardloom.operators.projection import union_all
 from cardloom.operators.totals import totals
 from cardloom.runtime.scratch import materialize, persisted
+from cardloom.runtime.sizing import shuffle_width
 from cardloom.scaling.components import connected_components
 from cardloom.scaling.joins import SALT, HotKeys, join_skewed
 
@@ -110,7 +111,8 @@ def _outgoing(links: DataFrame, hot: HotKeys) -> DataFrame:
     """The links with their source node's `degree`, partitioned by that node and its salt."""
     degrees = links.groupBy(*hot.keys).agg(F.count("*").alias("degree"))
     keys = [*hot.keys, SALT]
-    placed = hot.spread(links.select("card", "merchant")).repartition(hot.pieces, *keys)
+    salted = hot.spread(links.select("card", "merchant"))
+    placed = salted.repartition(shuffle_width(links.sparkSession), *keys)
     return placed.join(hot.replicate(degrees), keys)
 
 

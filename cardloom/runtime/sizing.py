@@ -4,9 +4,6 @@ import re
 
 from pyspark.sql import SparkSession
 
-# So few rows are not worth dividing, however they are spread over keys.
-FEW_ROWS = 3_000
-
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle should be able to keep busy."""

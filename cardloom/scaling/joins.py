@@ -10,19 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.runtime.scratch import materialize
-from cardloom.runtime.sizing import FEW_ROWS, broadcast_limit, shuffle_width
+from cardloom.runtime.sizing import broadcast_limit, shuffle_width
 
 SALT = "_salt"
 
-# A key is hot if it fills about a quarter of a shuffle partition or more.
+# A key is hot if it fills a quarter of a shuffle partition and has enough rows to divide.
+MIN_HOT_ROWS = 20_000
+_HOT_SHARE_OF_PARTITION = 0.25
+_MIN_PIECE_ROWS = 1_000
 _PROBES_PER_PARTITION = 64
-_HOT_PROBES = 16
 _WORD_BYTES = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too large for one task, known by their hashes.
+    """The hashes of the keys too large for one task, and the `pieces` to divide them into.
 
     They are estimated from a bounded probe of the rows. The estimate decides only how work is
     divided: every row is processed, and results are the same whichever keys are taken for hot.
@@ -35,13 +37,11 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         width, total = shuffle_width(rows.sparkSession), rows.count()
-        if total <= FEW_ROWS:
-            return cls(tuple(keys), (), width)
-        probes = width * _PROBES_PER_PARTITION
-        hashes = rows.select(F.xxhash64(*keys))
-        probe = hashes.sample(min(1.0, probes / total), seed=1).limit(2 * probes)
-        seen = Counter(row[0] for row in probe.collect())
-        return cls(tuple(keys), tuple(key for key, n in seen.items() if n >= _HOT_PROBES), width)
+        threshold = max(MIN_HOT_ROWS, _HOT_SHARE_OF_PARTITION * total / width)
+        sizes = _estimate_sizes(rows, keys, total, width) if total >= threshold else {}
+        hot = {key: size for key, size in sizes.items() if size >= threshold}
+        pieces = min(width, sum(hot.values()) // _MIN_PIECE_ROWS)
+        return cls(tuple(keys), tuple(hot), max(pieces, 1))
 
     def is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(*self.hashes) if self.hashes else F.lit(False)
@@ -124,6 +124,14 @@ def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return history.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def _estimate_sizes(rows: DataFrame, keys: Sequence[str], total: int, width: int) -> dict[int, int]:
+    """Rows per key hash, from a probe whose size depends on the cluster and not on the data."""
+    probes = min(total, width * _PROBES_PER_PARTITION)
+    probe = rows.select(F.xxhash64(*keys)).sample(probes / total, seed=1).limit(2 * probes)
+    hits = Counter(row[0] for row in probe.collect())
+    return {key: count * total // probes for key, count in hits.items()}
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """A word for each column plus the text of all values, which exceeds their stored size."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _WORD_BYTES * len(rows.columns)

@@ -1,9 +1,9 @@
-"""Ordered scans per key that never put a large key into one task.
+"""Ordered scans per key that never put a hot key into one task.
 
-A plain window sends all rows of a key to the same task. Here a large key is cut into slices along
-its sort order. Each slice is scanned by a window of its own and completed with a one-row summary
-of the slices before it. Cuts fall between any two rows, so even a key whose rows all share one
-timestamp is divided. Where they fall never changes a result.
+Ordinary keys get a plain window. The rows of hot keys are range-partitioned into slices along their
+sort order. Each slice is scanned by a window of its own and completed with a one-row summary of the
+slices before it. Slices may end between any two rows, so even a key whose rows all share one
+timestamp is divided. Where they end never changes a result.
 
 The input is read more than once, so materialize it first if it is costly.
 """
@@ -15,15 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardloom.runtime.scratch import materialize
-from cardloom.runtime.sizing import FEW_ROWS, shuffle_width
 from cardloom.scaling.joins import HotKeys, join_null_safe
 
-MIN_SLICE_ROWS = 1_000
-# Bounds both broadcasts below: the cuts, and the summaries, of which there is one per slice.
-MAX_CUTS = 100_000
-
-_SLICES_PER_PARTITION = 16
-_MIN_CUTS_PER_KEY = 3
 _SLICE = "_slice"
 
 
@@ -50,27 +43,11 @@ def with_preceding(
 
     `order` lists ascending columns that tell all rows of a key apart.
     """
-    cuts = _cut_points(rows, keys, order)
-    if cuts is None:
-        return rows.withColumns(_over(measures, _earlier_rows(keys, order)))
-
-    sliced = _with_slice(rows, keys, order, cuts)
-    slice_keys = [*keys, _SLICE]
-    summaries = (
-        sliced.where("_is_cut")
-        .groupBy(*slice_keys)
-        .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-    )
-    earlier_slices = _earlier_rows(keys, [_SLICE])
-    carried = summaries.select(
-        *slice_keys,
-        *[m.aggregate(name).over(earlier_slices).alias(f"_{name}") for name, m in measures.items()],
-    )
-    scanned = sliced.withColumns(_over(measures, _earlier_rows(slice_keys, order)))
-    return join_null_safe(scanned, F.broadcast(carried), slice_keys, "left").select(
-        *rows.columns,
-        *[m.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, m in measures.items()],
-    )
+    hot = HotKeys.find(rows, keys)
+    ordinary = rows.where(~hot.is_hot()).withColumns(_over(measures, _earlier_rows(keys, order)))
+    if not hot.hashes:
+        return ordinary
+    return ordinary.unionByName(_scan_in_slices(rows.where(hot.is_hot()), hot, order, measures))
 
 
 def with_previous(
@@ -102,78 +79,68 @@ def with_lagged(
     lags is a sliding window, at a cost that does not depend on how many rows the window holds.
     """
     by_time = Window.partitionBy(*keys).orderBy(instant)
-    windowed = {
-        f"{name}_{lag_name}": column
-        for lag_name, lag in lags.items()
-        for name, column in _over(
-            measures, by_time.rangeBetween(Window.unboundedPreceding, -lag)
-        ).items()
-    }
+    windowed = {}
+    for lag_name, lag in lags.items():
+        totals = _over(measures, by_time.rangeBetween(Window.unboundedPreceding, -lag))
+        windowed |= {f"{name}_{lag_name}": total for name, total in totals.items()}
+
     hot = HotKeys.find(rows, keys)
     ordinary = rows.where(~hot.is_hot()).withColumns(windowed)
     if not hot.hashes:
         return ordinary
     return ordinary.unionByName(
-        _lagged_on_timeline(rows.where(hot.is_hot()), keys, instant, lags, measures)
+        _lagged_in_slices(rows.where(hot.is_hot()), hot, instant, lags, measures)
+    )
+
+
+def _scan_in_slices(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], measures: Mapping[str, Running]
+) -> DataFrame:
+    # Written out, so that the scan and the summaries are sure to see the same slices.
+    ranges = rows.repartitionByRange(hot.pieces, *hot.keys, *order)
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    slice_keys = [*hot.keys, _SLICE]
+
+    summaries = sliced.groupBy(*slice_keys).agg(
+        *[m.aggregate(m.value).alias(name) for name, m in measures.items()]
+    )
+    earlier_slices = _earlier_rows(hot.keys, [_SLICE])
+    carried = summaries.select(
+        *slice_keys,
+        *[m.aggregate(name).over(earlier_slices).alias(f"_{name}") for name, m in measures.items()],
+    )
+    scanned = sliced.repartitionById(hot.pieces, _SLICE).withColumns(
+        _over(measures, _earlier_rows(slice_keys, order))
+    )
+    # There are at most as many summaries as slices plus hot keys, whatever the number of rows.
+    return join_null_safe(scanned, F.broadcast(carried), slice_keys, "left").select(
+        *rows.columns,
+        *[m.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, m in measures.items()],
     )
 
 
-def _lagged_on_timeline(
+def _lagged_in_slices(
     rows: DataFrame,
-    keys: Sequence[str],
+    hot: HotKeys,
     instant: str,
     lags: Mapping[str, int],
     measures: Mapping[str, Running],
 ) -> DataFrame:
-    """`with_lagged` as one scan that can be sliced.
+    """`with_lagged` as a single scan along a timeline.
 
     Each row appears once per lag, delayed by it, to contribute its values. It appears once more
     at its own instant, after all contributions of that instant, to pick up the results.
     """
     delays = F.array(*[F.lit(lag).cast("bigint") for lag in (*lags.values(), 0)])
     events = rows.select("*", F.posexplode(delays).alias("_role", "_delay"))
-    events = events.withColumn("_at", F.col(instant) + F.col("_delay"))
+    events = events.withColumn("_at", F.col(instant) + F.col("_delay")).drop("_delay")
     contributions = {
         f"{name}_{lag_name}": m._replace(value=F.when(F.expr(f"_role = {role}"), m.value))
         for role, lag_name in enumerate(lags)
         for name, m in measures.items()
     }
-    scanned = with_preceding(events, keys, ["_at", "_role", "id"], contributions)
-    return scanned.where(F.col("_role") == len(lags)).drop("_role", "_delay", "_at")
-
-
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Sorted cut positions for each large key, or None if the whole input is small."""
-    total = rows.count()
-    if total <= FEW_ROWS:
-        return None
-    limit = _cut_limit(rows)
-    slice_rows = max(MIN_SLICE_ROWS, 2 * total // limit)
-    positions = rows.select(*keys, F.struct(*order).alias("position"))
-    return materialize(
-        positions.sample(1 / slice_rows, seed=1)
-        .limit(limit)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
-        .where(F.size("_cuts") >= _MIN_CUTS_PER_KEY)
-    )
-
-
-def _cut_limit(rows: DataFrame) -> int:
-    return min(MAX_CUTS, 2 * _SLICES_PER_PARTITION * shuffle_width(rows.sparkSession))
-
-
-def _with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame
-) -> DataFrame:
-    """Count, by binary search, the cuts of its key that each row has reached."""
-    position = f"struct({', '.join(f'`{column}`' for column in order)})"
-    sliced = join_null_safe(rows, F.broadcast(cuts), keys, "left").withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(_cut_limit(rows).bit_length())):
-        ahead = f"{_SLICE} + {1 << bit}"
-        reached = f"get(_cuts, {ahead} - 1) <= {position}"
-        sliced = sliced.withColumn(_SLICE, F.expr(f"if({reached}, {ahead}, {_SLICE})"))
-    return sliced.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
+    scanned = _scan_in_slices(events, hot, ["_at", "_role", "id"], contributions)
+    return scanned.where(F.col("_role") == len(lags)).drop("_role", "_at")
 
 
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

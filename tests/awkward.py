@@ -113,11 +113,11 @@ def _with_audit(rows, random):
 
 
 def _store(random):
-    """Over half of the rows are one card's, and a third are copies of one of its purchases."""
+    """Over half of the rows are one card's, and most of those are copies of one purchase."""
     purchase = _transaction(random) | {EVENT_TIME: HOT_INSTANT, "cc_num": HOT_CARD, "amt": "10.00"}
     purchase |= {"merchant": "Hub", "street": "1 Depot", "state": "TX"}
     purchase |= dict.fromkeys(COORDINATES, "1.000000")
-    copies = [purchase | {"trans_num": random.choice([None, None, f"c{n}"])} for n in range(4000)]
+    copies = [purchase | {"trans_num": None if n % 5 else f"c{n}"} for n in range(5000)]
     return _with_audit([_transaction(random) for _ in range(8000)] + copies, random)
 
 

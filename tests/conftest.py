@@ -5,6 +5,7 @@ import pytest
 
 from cardloom.runtime.scratch import scratch_scope
 from cardloom.runtime.session import build_session
+from cardloom.scaling import joins
 from tests.awkward import write_awkward_tables
 
 
@@ -25,6 +26,14 @@ def spark():
         yield session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_keys_count_as_hot():
+    """Lets tables of test size take the salted and sliced paths that large ones take."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MIN_HOT_ROWS", 3_000)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -60,6 +60,15 @@ def test_text_is_parsed_once_by_code_that_the_jvm_compiles(spark, data_dir, sett
         assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
+def test_the_plan_for_a_hot_card_does_not_grow_with_the_cluster(spark, awkward_dir, setting):
+    def operators(partitions):
+        setting("spark.sql.shuffle.partitions", partitions)
+        plan = physical_plan(all_queries()["card_velocity_windows"](spark, awkward_dir))
+        return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+
+    assert operators("20000") == operators("8")
+
+
 def test_a_lookup_filters_at_the_scan_and_takes_a_top_k(spark, data_dir):
     plan = physical_plan(all_queries()["feature_history_lookup"](spark, data_dir))
     assert "EqualTo(quarter_label,2024-Q1)" in plan and "EqualTo(state,CA)" in plan
@@ -89,6 +98,6 @@ def test_the_merchant_ranking_is_cut_before_its_shuffle(spark, data_dir):
         "snapshot_drift",
     ],
 )
-def test_no_pairing_of_all_rows_and_no_python_per_row(spark, data_dir, name):
-    plan = physical_plan(all_queries()[name](spark, data_dir))
+def test_no_pairing_of_all_rows_and_no_python_per_row(spark, awkward_dir, name):
+    plan = physical_plan(all_queries()[name](spark, awkward_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)

@@ -19,6 +19,8 @@ MIN_HOT_ROWS = 20_000
 _HOT_SHARE_OF_PARTITION = 0.25
 _MIN_PIECE_ROWS = 1_000
 _PROBES_PER_PARTITION = 64
+# Salts are hashed to partitions, so it takes several per piece to fill them evenly.
+_SALTS_PER_PIECE = 4
 _WORD_BYTES = 8
 
 
@@ -48,12 +50,12 @@ class HotKeys:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal each hot key's rows, which should differ in some column, over the salts."""
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self.pieces))
+        salt = F.pmod(F.hash(*rows.columns), F.lit(self.pieces * _SALTS_PER_PIECE))
         return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each hot key's rows once per salt, to meet the rows that were spread."""
-        last = F.when(self.is_hot(), self.pieces - 1).otherwise(0)
+        last = F.when(self.is_hot(), self.pieces * _SALTS_PER_PIECE - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def join(

@@ -1,6 +1,7 @@
 """Read-only access to a data folder that holds each table as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom import schemas
 from cardloom.runtime.folders import Folder
@@ -16,6 +17,7 @@ TABLES = {
     "feature_requests": schemas.FEATURE_REQUESTS,
 }
 _UNPARSED = ("topic_messages", "csv_records")
+_MIN_SPREAD_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,9 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
-    """Read Parquet, and deal the rows over the cores if the files are too small to occupy them.
+    """Read Parquet, and deal the rows over the cores if too few row groups leave most idle.
 
     Parsing text costs much more per row than this shuffle.
     """
     scan = spark.read.schema(schemas.ddl(columns)).parquet(path)
-    return scan.hint("rebalance") if Folder(spark, path).size() < scan_capacity(spark) else scan
+    if not _MIN_SPREAD_BYTES < Folder(spark, path).size() < scan_capacity(spark):
+        return scan
+    cores = spark.sparkContext.defaultParallelism
+    busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if 2 * busy_tasks < cores else scan

@@ -6,6 +6,7 @@ from itertools import accumulate
 from math import ceil
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,9 @@ from cardloom.scaling.components import connected_components
 from cardloom.scaling.joins import HotKeys, join_dimension, join_skewed, narrow_to
 from cardloom.scaling.quantiles import exact_percentiles
 from cardloom.scaling.sequences import running_max, running_sum
-from tests.support import assert_same_rows, frame, physical_plan, tuples
+from cardloom.schemas import MESSAGES
+from cardloom.sources.dataset import read_for_parsing
+from tests.support import arrow_table, assert_same_rows, frame, physical_plan, tuples
 
 EVENTS = {"id": "bigint", "key": "string", "instant": "bigint", "value": "int"}
 
@@ -125,6 +128,15 @@ def test_only_what_fits_the_limit_is_broadcast(events, setting):
             assert ("Broadcast" in physical_plan(result)) == fits
 
 
+def test_a_single_large_row_group_is_dealt_over_the_cores_for_parsing(spark, tmp_path):
+    if spark.sparkContext.defaultParallelism < 3:
+        pytest.skip("needs three cores")
+    path, random = str(tmp_path / "messages.parquet"), Random(2)
+    payloads = [{"payload": random.randbytes(1000).hex()} for _ in range(5000)]
+    pq.write_table(arrow_table(MESSAGES, payloads), path)
+    assert largest_task_share(read_for_parsing(spark, path, MESSAGES)) < 0.4
+
+
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain = [(node, f"link {link}") for link in range(2000) for node in (link, link + 1)]
     hub = [(node, "hub") for node in range(10_000, 15_000)]

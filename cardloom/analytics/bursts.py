@@ -71,10 +71,10 @@ def session_parts(transactions: DataFrame) -> DataFrame:
     return cast_to(slots.withColumnsRenamed(names), SESSIONS)
 
 
-def extend_sessions(sessions: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def extend_sessions(sessions: DataFrame, parts: DataFrame) -> DataFrame:
     """Merge new `session_parts` into known sessions, across gaps of at most `SESSION_GAP`.
 
-    Returns the sessions that are new or changed, and the keys of those merged into an earlier one.
+    Returns the sessions that are new or changed, and those that were `absorbed` by an earlier one.
     """
     spans = parts.withColumn("is_new", F.lit(True)).unionByName(
         sessions.withColumn("is_new", F.lit(False))
@@ -84,14 +84,18 @@ def extend_sessions(sessions: DataFrame, parts: DataFrame) -> tuple[DataFrame, D
     continues = F.col("session_start") <= reached + F.lit(SESSION_GAP)
     opened = spans.withColumn("opening", F.when(continues, None).otherwise(F.col("session_start")))
     placed = opened.withColumn("merged_start", F.max("opening").over(in_order))
-    changed = (
-        placed.groupBy("cc_num", F.col("merged_start").alias("session_start"))
+    # A span counts toward its merged session; an absorbed one also appears under its own start.
+    starts = """
+        if(is_new OR merged_start = session_start,
+           array(merged_start), array(merged_start, session_start))"""
+    return (
+        placed.withColumn("session_start", F.explode(F.expr(starts)))
+        .groupBy("cc_num", "session_start", F.expr("session_start > merged_start AS absorbed"))
         .agg(
             F.max("session_end").alias("session_end"),
             *summed_columns(["txn_count", "total_amt", "fraud_count"]),
             F.max("is_new").alias("is_new"),
         )
-        .where("is_new")
+        .where("is_new OR absorbed")
+        .select(*SESSIONS, "absorbed")
     )
-    absorbed = placed.where("NOT is_new AND merged_start < session_start")
-    return cast_to(changed, SESSIONS), absorbed.select("cc_num", "session_start")

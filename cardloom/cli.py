@@ -1,7 +1,7 @@
 """Command line for the jobs: `python -m cardloom <command> --help`.
 
-Every command is safe to retry and exits with a non-zero status when a check fails, which is all
-that a scheduler needs.
+A command exits with a non-zero status when a check fails. A retry with the same --name, --position
+or --run-time adds nothing twice.
 """
 
 import argparse

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import fitted
@@ -21,6 +21,11 @@ def fenced(rows: DataFrame, costly: str) -> DataFrame:
     return rows.withColumn(costly, F.explode(F.array(costly)))
 
 
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

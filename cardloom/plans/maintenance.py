@@ -9,7 +9,7 @@ from cardloom.operators.dedup import keyless_copies
 from cardloom.operators.totals import total_columns
 from cardloom.plans.ingest import import_transactions
 from cardloom.runtime.scratch import materialize
-from cardloom.schemas import EVENT_TIME
+from cardloom.schemas import EVENT_TIME, TRANSACTION_KEY
 from cardloom.sources.tables import FolderTable, Table
 
 
@@ -40,5 +40,7 @@ def quarter_contents(table: FolderTable) -> DataFrame:
 def remove_keyless_copies(stored: DataFrame, cleaned: Table) -> DataFrame:
     """Write the store without repeated keyless rows to `cleaned`, and list what was left out."""
     copies = materialize(keyless_copies(stored))
-    import_transactions(stored.join(copies.select("id"), "id", "left_anti"), cleaned, "cleanup")
+    is_keyless = F.isnull(TRANSACTION_KEY)
+    originals = stored.where(is_keyless).join(copies.select("id"), "id", "left_anti")
+    import_transactions(stored.where(~is_keyless).unionByName(originals), cleaned, "cleanup")
     return copies

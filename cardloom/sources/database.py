@@ -8,11 +8,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-from cardloom.operators.projection import cast_to
+from cardloom.operators.projection import cast_to, no_rows
 from cardloom.runtime.folders import Folder, set_jvm_property
 from cardloom.runtime.scratch import runs_in_one_process, scratch_path
 from cardloom.schemas import PROFILE_A, Columns, Profile, SnapshotKind
 
+URL_SETTING = "spark.cardloom.database.url"
+
 _JDBC_DEFAULTS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
 
@@ -30,11 +32,17 @@ class Database:
     connections: int = 16
     generates_ids: bool = False
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> Database:
+        """The database whose JDBC URL the session has under `URL_SETTING`, else an embedded one."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(spark, url) if url else cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database inside Spark's own process, for trying the jobs in local mode."""
         if not runs_in_one_process(spark):
-            raise RuntimeError("executors cannot share an embedded database; pass a JDBC URL")
+            raise RuntimeError(f"executors cannot share an embedded database; set {URL_SETTING}")
         folder = Folder(spark, scratch_path(spark, "database"))
         folder.create()
         home = folder.path.removeprefix("file:")
@@ -65,8 +73,7 @@ class DatabaseTable:
     writers: int
 
     def create(self) -> Self:
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-        self._writer(self.database.spark.range(0).selectExpr(*nulls)).mode("ignore").save()
+        self._writer(no_rows(self.database.spark, self.columns)).mode("ignore").save()
         return self
 
     def read(self) -> DataFrame:

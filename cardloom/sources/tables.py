@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import quarter_label
-from cardloom.operators.projection import cast_to
+from cardloom.operators.projection import cast_to, no_rows
 from cardloom.runtime.folders import Folder, WorkFolder
 from cardloom.schemas import EVENT_TIME, PROFILE_A, Columns, Profile, SnapshotKind, ddl
 
@@ -71,6 +71,8 @@ class FolderTable:
         paths = self._commit_paths()
         chosen = paths.values() if commits is None else [paths[name] for name in commits]
         columns = {**self.columns, **dict.fromkeys(self.partitions, "string")}
+        if not chosen:
+            return no_rows(self.spark, columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder.path)
         return reader.parquet(*chosen).select(*columns)
 

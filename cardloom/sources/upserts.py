@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.totals import best_rows
@@ -37,13 +37,10 @@ class UpsertTable:
         """The current rows that share `keys`, some of the table's, with `batch`; maybe others."""
         return self._current(narrow_to(self._recent_log(), batch, keys))
 
-    def upsert(self, rows: DataFrame, commit: str, removed: DataFrame | None = None) -> None:
-        """Replace or add `rows` and drop the `removed` keys, all at once and once per name."""
+    def upsert(self, rows: DataFrame, commit: str, remove_if: Column | bool = False) -> None:
+        """Replace, add or remove the keys of `rows`, all at once and once per name."""
         version = len(self.commits())
-        changes = _versioned(rows, version, removed=False)
-        if removed is not None:
-            tombstones = _versioned(removed.select(*self.keys), version, removed=True)
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
+        changes = _versioned(rows, version, remove_if)
         if version and version % FULL_WRITE_INTERVAL == 0:
             log = self._recent_log()
             merged = self._current(log.unionByName(changes.select(*log.columns)))
@@ -59,5 +56,5 @@ class UpsertTable:
         return best_rows(log, self.keys, ["_version"]).where("NOT _removed").select(*self.columns)
 
 
-def _versioned(rows: DataFrame, version: int, removed: bool) -> DataFrame:
+def _versioned(rows: DataFrame, version: int, removed: Column | bool) -> DataFrame:
     return rows.withColumns({"_version": F.lit(version), "_removed": F.lit(removed)})

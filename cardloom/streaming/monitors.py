@@ -82,8 +82,8 @@ def start_card_sessions(
         if name in table.commits():
             return
         with persisted(bursts.session_parts(batch)) as parts:
-            changed, replaced = bursts.extend_sessions(table.read_near(parts, ["cc_num"]), parts)
-            table.upsert(changed, name, removed=replaced)
+            changes = bursts.extend_sessions(table.read_near(parts, ["cc_num"]), parts)
+            table.upsert(changes, name, remove_if=changes["absorbed"])
 
     needed = transactions.select("cc_num", EVENT_TIME, "amt", "is_fraud")
     return start_stream(needed, checkpoint, write, interval)

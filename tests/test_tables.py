@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cardloom.plans.maintenance import read_quarter, remove_keyless_copies
 from cardloom.runtime.scratch import materialize
@@ -67,8 +68,8 @@ def test_upserts_behave_like_a_dictionary_across_full_writes(spark, tmp_path, mo
         gone, *changed = random.sample([None, "", "a", "A", "b"], 3)
         expected.pop(gone, None)
         expected.update(dict.fromkeys(changed, step))
-        rows = frame(spark, PAIRS, [{"key": key, "value": step} for key in changed])
-        table.upsert(rows, f"step-{step}", removed=frame(spark, PAIRS, [{"key": gone}]))
+        rows = [{"key": gone}, *[{"key": key, "value": step} for key in changed]]
+        table.upsert(frame(spark, PAIRS, rows), f"step-{step}", remove_if=F.isnull("value"))
         table.upsert(frame(spark, PAIRS, [{"key": "retry"}]), f"step-{step}")
         assert_same_rows(tuples(table.read()), list(expected.items()))
     assert all("step-6" in path or "step-7" in path for path in table.read().inputFiles())

@@ -22,6 +22,7 @@ from cardloom.runtime.scratch import scratch_scope
 from cardloom.runtime.session import build_session
 from cardloom.schemas import CUMULATIVE, PROFILES, QUARTERLY, SnapshotKind
 from cardloom.sources.database import Database
+from cardloom.sources.dataset import is_parquet, read_parquet
 from cardloom.sources.tables import Table, snapshot_table
 from cardloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from cardloom.streaming.consumer import progress_table, start_consumer
@@ -51,38 +52,46 @@ def load(spark: SparkSession, args: Namespace) -> None:
     store.ledger.read([name]).orderBy("source").show(truncate=False)
 
 
+def import_store(spark: SparkSession, args: Namespace) -> None:
+    """Fill an empty store from a Parquet table of stored transactions, keeping their ids."""
+    store = _store(spark, args)
+    if not store.transactions.read_before("import").isEmpty():
+        raise ValueError(f"{args.store} already holds transactions")
+    rows = read_parquet(spark, args.source, store.profile.columns)
+    ingest.import_transactions(rows, store.transactions, "import")
+
+
 def features(spark: SparkSession, args: Namespace) -> None:
     """Append an all-history snapshot per category and state."""
-    source, snapshots = _store(spark, args).transactions, _snapshots(spark, args, CUMULATIVE)
+    snapshots = _snapshots(spark, args, CUMULATIVE).create()
     if args.database:
-        feature_runs.run_cumulative_on_extract(source, snapshots.create(), args.run_time)
+        source = _store(spark, args).transactions
+        feature_runs.run_cumulative_on_extract(source, snapshots, args.run_time)
     else:
-        feature_runs.run_cumulative(source.read(), snapshots.create(), args.run_time)
+        feature_runs.run_cumulative(_transactions(spark, args), snapshots, args.run_time)
 
 
 def quarter_features(spark: SparkSession, args: Namespace) -> None:
     """Append a snapshot of one quarter per category."""
     snapshots = _snapshots(spark, args, QUARTERLY).create()
-    transactions = _store(spark, args).transactions.read()
-    feature_runs.run_quarter(transactions, snapshots, args.run_time, args.for_quarter)
+    feature_runs.run_quarter(_transactions(spark, args), snapshots, args.run_time, args.for_quarter)
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Fail unless the store has rows and a snapshot is at most one day old."""
-    checks.require_rows(_store(spark, args).transactions.read())
-    checks.require_fresh(_snapshots(spark, args, CUMULATIVE).read(), args.run_time)
+    checks.require_rows(_transactions(spark, args))
+    checks.require_fresh(_history(spark, args), args.run_time)
 
 
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Print the stored features for a quarter and a state as JSON, newest first."""
-    history = _snapshots(spark, args, CUMULATIVE).read()
+    history = _history(spark, args)
     _print_document(serving.lookup_features(history, args.quarter, args.state, args.limit))
 
 
 def latest(spark: SparkSession, args: Namespace) -> None:
     """Print the latest snapshot as JSON."""
-    history = _snapshots(spark, args, CUMULATIVE).read()
-    _print_document(serving.latest_features(history), with_quarter=True)
+    _print_document(serving.latest_features(_history(spark, args)), with_quarter=True)
 
 
 def files_to_features(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +120,7 @@ def _moment(text: str) -> datetime:
 
 _OPTIONS = {
     "input": dict(required=True, help="a CSV file or a folder of them"),
+    "source": dict(required=True, help="a Parquet table with the store's 24 columns"),
     "name": dict(help="names this load, so that a retry under the same name repeats nothing"),
     "topic": dict(required=True, help="a topic folder, or a topic name with --kafka"),
     "kafka": dict(metavar="SERVERS", help="Kafka bootstrap servers"),
@@ -142,6 +152,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     publish: ("input", *_TOPIC, "name"),
     consume: (*_TOPIC, *_STORE, "position", "progress", "interval"),
     load: ("input", *_STORE, "name"),
+    import_store: ("source", *_STORE),
     features: (*_STORE, "snapshots", "run-time"),
     quarter_features: (*_STORE, "snapshots", "run-time", "for-quarter"),
     check: (*_STORE, "snapshots", "run-time"),
@@ -207,5 +218,17 @@ def _snapshots(spark: SparkSession, args: Namespace, kind: SnapshotKind) -> Tabl
     return snapshot_table(spark, args.snapshots, kind)
 
 
+def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
+    if is_parquet(args.store):
+        return read_parquet(spark, args.store, PROFILES[args.profile].columns)
+    return _store(spark, args).transactions.read()
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    if is_parquet(args.snapshots):
+        return read_parquet(spark, args.snapshots, CUMULATIVE.columns)
+    return _snapshots(spark, args, CUMULATIVE).read()
+
+
 def _print_document(answer: DataFrame, with_quarter: bool = False) -> None:
     print(serving.result_document(answer, with_quarter).first().document)

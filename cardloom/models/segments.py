@@ -11,7 +11,7 @@ from cardloom.schemas import EVENT_TIME, HAS_CARD_AND_TIME
 
 TRAITS = ("log_count", "log_amt", "night_share")
 
-# K-means is started again, at most this often, while its segments leave more variance than that.
+# K-means is started again while it leaves a segment empty or too much of the variance unexplained.
 _MAX_STARTS = 5
 _GOOD_VARIANCE_LEFT = 0.45
 # A smaller spread is rounding noise in a constant trait.
@@ -47,9 +47,13 @@ def card_segments(transactions: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def _best_of_starts(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
-    models = []
+    fits = []
     for seed in range(_MAX_STARTS):
-        models.append(KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment").fit(points))
-        if models[-1].summary.trainingCost <= _GOOD_VARIANCE_LEFT * total_variance:
+        k_means = KMeans(k=segments, seed=seed, initSteps=2 + seed, tol=0.02)
+        model = k_means.setPredictionCol("segment").fit(points)
+        unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
+        variance_left = model.summary.trainingCost / total_variance
+        fits.append(((unused, variance_left), model))
+        if not unused and variance_left <= _GOOD_VARIANCE_LEFT:
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return min(fits, key=lambda fit: fit[0])[1]

@@ -27,7 +27,7 @@ from cardloom.operators.projection import union_all
 from cardloom.operators.versions import with_features_as_of
 from cardloom.runtime.scratch import materialize
 from cardloom.schemas import EVENT_TIME
-from cardloom.sources.tables import FolderTable
+from cardloom.sources.tables import FolderTable, new_name
 
 # Fitting runs many short jobs in turn, so a few models at a time use a cluster better than one.
 PARALLEL_FITS = 4
@@ -70,7 +70,7 @@ def train_and_score(
 
     later = rows.where(F.col(EVENT_TIME) >= timestamp(cutoff))
     scores = FolderTable(rows.sparkSession, scores_path, _SCORES).create()
-    name = f"from-{cutoff:%Y%m%dT%H%M%S}"
+    name = new_name("scores")
     scores.append(FraudModel.load(model_path).score(later), name)
     return scores.read([name])
 
@@ -92,9 +92,10 @@ def backtest(transactions: DataFrame, quarters: Sequence[Quarter], scores_path:
 
     scores = FolderTable(spark, scores_path, {"test_quarter": "string", **_SCORES}).create()
     trained = sorted(Quarter.parse(row.test_quarter) for row in learnable)
-    for quarter, scored in zip(trained, _in_parallel(spark, scored_quarter, trained)):
-        scores.append(scored, quarter.label)
-    return sizes.join(roc_auc(scores.read(), ["test_quarter"]), "test_quarter", "left")
+    names = [new_name(quarter.label) for quarter in trained]
+    for name, scored in zip(names, _in_parallel(spark, scored_quarter, trained)):
+        scores.append(scored, name)
+    return sizes.join(roc_auc(scores.read(names), ["test_quarter"]), "test_quarter", "left")
 
 
 def select_model(

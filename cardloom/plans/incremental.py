@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from cardloom.operators import features
 from cardloom.operators.projection import conform
 from cardloom.operators.totals import TOTALS, best_rows, summed_columns, totals
-from cardloom.plans.ingest import new_name
 from cardloom.runtime.folders import Folder
 from cardloom.scaling.joins import join_null_safe
 from cardloom.schemas import CUMULATIVE, GROUP
-from cardloom.sources.tables import FolderTable
+from cardloom.sources.tables import FolderTable, new_name
 from cardloom.sources.upserts import UpsertTable
 
 _GROUP_COLUMNS = dict.fromkeys(GROUP, "string")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from cardloom.runtime.folders import Folder
 from cardloom.runtime.scratch import materialize, scratch_scope
 from cardloom.schemas import EVENT_TIME, LOAD_LEDGER, PROFILE_A, QUARANTINE, RECORD_ORDER, Profile
 from cardloom.sources.csv_files import read_deliveries
-from cardloom.sources.tables import FolderTable, Table, transaction_table
+from cardloom.sources.tables import FolderTable, Table, new_name, transaction_table
 from cardloom.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -114,10 +113,6 @@ def import_transactions(stored: DataFrame, table: Table, name: str = "import") -
     table.create().append(stored, name)
 
 
-def new_name(prefix: str) -> str:
-    return f"{prefix}-{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-
-
 def _load_counts(batch: DataFrame, fresh: DataFrame, name: str) -> DataFrame:
     received = batch.selectExpr("source", "position", "valid")
     inserted = fresh.selectExpr("source", "true AS is_inserted")

@@ -16,7 +16,7 @@ from cardloom.runtime.scratch import materialize
 from cardloom.scaling.joins import join_dimension
 from cardloom.scaling.sequences import with_previous, with_row_number
 from cardloom.schemas import CSV_RECORDS, RECORD_ORDER
-from cardloom.sources.dataset import read_for_parsing
+from cardloom.sources.dataset import is_parquet, read_for_parsing
 
 # A longer record means that a quote was left open and is swallowing the records after it.
 MAX_RECORD_LINES = 10_000
@@ -29,7 +29,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     root = Folder(spark, path)
     if not root.exists():
         raise FileNotFoundError(f"no delivery found at {path}")
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return read_for_parsing(spark, path, CSV_RECORDS)
     return _assemble_records(_numbered_lines(root))
 

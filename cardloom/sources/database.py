@@ -47,9 +47,7 @@ class Database:
         folder.create()
         home = folder.path.removeprefix("file:")
         set_jvm_property(spark, "derby.stream.error.file", f"{home}/derby.log")
-        # Derby cannot compare the unbounded text columns that Spark creates in it.
-        options = {"pushDownPredicate": "false"}
-        return cls(spark, f"jdbc:derby:{home}/data;create=true", options, connections=4)
+        return cls(spark, f"jdbc:derby:{home}/data;create=true", connections=4)
 
     def transaction_table(self, name: str, profile: Profile = PROFILE_A) -> DatabaseTable:
         return DatabaseTable(self, name, profile.columns, writers=self.connections)
@@ -112,4 +110,7 @@ class DatabaseTable:
 
     def _options(self, relation: str) -> dict[str, str]:
         database = self.database
-        return {**_JDBC_DEFAULTS, **database.options, "url": database.url, "dbtable": relation}
+        # Derby cannot compare the unbounded text columns that Spark creates in it.
+        can_filter = not database.url.startswith("jdbc:derby:")
+        defaults = {**_JDBC_DEFAULTS, "pushDownPredicate": str(can_filter).lower()}
+        return {**defaults, **database.options, "url": database.url, "dbtable": relation}

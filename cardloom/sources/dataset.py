@@ -1,4 +1,4 @@
-"""Read-only access to a data folder that holds each table as `<name>.parquet`."""
+"""Read-only access to plain Parquet tables. A data folder holds each as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path, columns = table_path(data_dir, name), TABLES[name]
-    if name in _UNPARSED:
-        return read_for_parsing(spark, path, columns)
+    read = read_for_parsing if name in _UNPARSED else read_parquet
+    return read(spark, table_path(data_dir, name), TABLES[name])
+
+
+def is_parquet(path: str) -> bool:
+    """Whether a path names a plain Parquet table, be it one file or a folder of them."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def read_parquet(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
     return spark.read.schema(schemas.ddl(columns)).parquet(path)
 
 
@@ -36,7 +43,7 @@ def read_for_parsing(spark: SparkSession, path: str, columns: schemas.Columns) -
 
     Parsing text costs much more per row than this shuffle.
     """
-    scan = spark.read.schema(schemas.ddl(columns)).parquet(path)
+    scan = read_parquet(spark, path, columns)
     if not _MIN_SPREAD_BYTES < Folder(spark, path).size() < scan_capacity(spark):
         return scan
     cores = spark.sparkContext.defaultParallelism

@@ -11,11 +11,12 @@ import re
 from collections.abc import Collection, Mapping
 from itertools import takewhile
 from typing import Protocol, Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.times import quarter_label
+from cardloom.functions.times import quarter_label, utc_now
 from cardloom.operators.projection import cast_to, no_rows
 from cardloom.runtime.folders import Folder, WorkFolder
 from cardloom.schemas import EVENT_TIME, PROFILE_A, Columns, Profile, SnapshotKind, ddl
@@ -111,10 +112,18 @@ class FolderTable:
         staging.publish_as(target)
 
     def _commit_paths(self) -> dict[str, str]:
-        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, self.folder.names()))
+        visible = [name for name in self.folder.names() if not name.startswith(("_", "."))]
+        matches = [_COMMIT_FOLDER.fullmatch(name) for name in visible]
+        if not all(matches):
+            raise ValueError(f"{self.folder.path} holds files that are not writes to this table")
         return {match[1]: self.folder.child(match[0]).path for match in matches}
 
 
+def new_name(prefix: str) -> str:
+    """A name for a write that is not the retry of another."""
+    return f"{prefix}-{utc_now():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+
+
 def transaction_table(spark: SparkSession, path: str, profile: Profile = PROFILE_A) -> FolderTable:
     """A transaction store divided by `event_quarter`, so that a quarter can be read alone."""
     return FolderTable(spark, path, profile.columns, {"event_quarter": quarter_label(EVENT_TIME)})

@@ -5,6 +5,9 @@ import json
 import pytest
 
 from cardloom import cli
+from cardloom.sources.database import Database
+from cardloom.sources.dataset import table_path
+from tests.support import stored_rows
 
 DELIVERY = """\
 trans_num,trans_date_trans_time,cc_num,category,state,amt,is_fraud,street
@@ -70,6 +73,27 @@ def test_all_stages_at_once_can_be_repeated(run):
         assert json.loads(printed)["data"] == [SERVED]
 
 
+def test_existing_parquet_tables_can_be_read_and_imported(run, data_dir):
+    stored = table_path(data_dir, "raw_transactions")
+    history = table_path(data_dir, "feature_history")
+    run(f"check --store {stored} --snapshots {history} --run-time 2024-12-21")
+    assert json.loads(run(f"lookup --snapshots {history} --limit 3"))["count"] == 3
+    for _ in range(2):
+        run(f"import-store --source {stored} --store @store")
+    run("features --store @store --snapshots @features")
+    served = json.loads(run("latest --snapshots @features"))["data"]
+    expected = len(stored_rows(data_dir, "raw_transactions"))
+    assert sum(row["total_transactions"] for row in served) == expected
+
+
+def test_the_same_commands_work_against_a_database(run, spark):
+    database = f"--database {Database.embedded(spark).url}"
+    run(f"load --input @may.csv --store @store {database}")
+    run(f"import-store --source @other.parquet --store @store {database}", status=1)
+    run(f"features --store @store --snapshots features {database} {AT}")
+    assert json.loads(run(f"lookup --snapshots features --state ca {database}"))["data"] == [SERVED]
+
+
 def test_a_report_is_written_where_asked(run, spark, data_dir, tmp_path):
     run(f"report --query raw_column_profile --data {data_dir} --output @profile")
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 22

@@ -182,6 +182,8 @@ def test_segments_of_few_or_equal_cards(spark):
     assert (segments_of(), segments_of(5, 5)) == ([], [0, 0])
     cheap, also_cheap, dear = segments_of(5, 5, 900)
     assert cheap == also_cheap != dear
+    nearly_equal = [f"100.{cents:02d}" for cents in range(18)]
+    assert set(segments_of(*nearly_equal, "0.01", 9_999_999)) == set(range(5))
 
 
 @pytest.mark.parametrize(("folder", "allowed"), [("data_dir", 1.1), ("large_data_dir", 0.8)])

@@ -33,6 +33,12 @@ def test_reading_a_table_that_was_never_created_fails(spark, tmp_path):
         FolderTable(spark, str(tmp_path / "typo"), IDS).read()
 
 
+def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="not writes to this table"):
+        FolderTable(spark, str(tmp_path / "plain"), IDS).read()
+
+
 def test_a_name_is_written_once_and_frames_keep_their_moment(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path), IDS)
     table.append(spark.range(2), "z")

@@ -1,47 +1,67 @@
-"""How well a score separates fraud from the rest. Only rows labelled 0 or 1 count."""
+"""How well a `score` separates fraud from the rest. Only rows labelled 0 or 1 count.
+
+`keys` tell apart the rules or models that are measured together. Scores are not binned.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.models.classifier import labelled
 from cardloom.operators.versions import with_features_as_of
 from cardloom.runtime.scratch import materialize
+from cardloom.scaling.joins import join_dimension
 from cardloom.scaling.sequences import running_sum, with_preceding
 from cardloom.schemas import EVENT_TIME, GROUP
 
+_CLASSES = ("frauds", "others")
+
 
 def roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the exact chance that a fraud outscores a non-fraud, ties counting half."""
-    levels = materialize(
-        labelled(scored)
-        .groupBy(*keys, "score")
-        .agg(F.expr("count_if(is_fraud = 1) AS frauds"), F.expr("count_if(is_fraud = 0) AS others"))
-    )
-    ranked = with_preceding(levels, keys, ["score"], {"beaten": running_sum(F.col("others"))})
-    wins = F.sum(F.expr("frauds * (coalesce(beaten, 0) + others / 2)"))
+    """Per key, the chance that a fraud outscores a non-fraud, ties counting half."""
+    wins = F.sum(F.expr("frauds * (lower_others + others / 2)"))
     pairs = F.sum("frauds").cast("double") * F.sum("others")
-    return ranked.groupBy(*keys).agg(F.try_divide(wins, pairs).alias("roc_auc"))
+    levels = _with_lower_rows(_score_levels(scored, keys), keys)
+    return levels.groupBy(*keys).agg(F.try_divide(wins, pairs).alias("roc_auc"))
+
+
+def threshold_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and distinct score, the precision and recall of alerting from that score upwards."""
+    levels = _score_levels(scored, keys)
+    totals = levels.groupBy(*keys).agg(*[F.sum(name).alias(f"all_{name}") for name in _CLASSES])
+    counted = join_dimension(_with_lower_rows(levels, keys), totals, keys).selectExpr(
+        *keys,
+        "score AS threshold",
+        "all_frauds - lower_frauds + all_others - lower_others AS flagged",
+        "all_frauds - lower_frauds AS caught",
+        "all_frauds",
+    )
+    return counted.selectExpr(
+        "* EXCEPT (all_frauds)",
+        "caught / flagged AS alert_precision",
+        "try_divide(caught, all_frauds) AS alert_recall",
+    )
 
 
 def served_rate_curve(transactions: DataFrame, history: DataFrame) -> DataFrame:
-    """Precision and recall of alerting on the fraud rate served at the time, per threshold."""
+    """The `threshold_curve` of the fraud rate that was served when each transaction happened."""
     rows = labelled(transactions).select("id", EVENT_TIME, *GROUP, "is_fraud")
-    levels = (
-        with_features_as_of(rows, history)
-        .where("fraud_rate IS NOT NULL")
-        .groupBy(F.col("fraud_rate").alias("threshold"))
-        .agg(F.count("*").alias("rows"), F.sum("is_fraud").alias("frauds"))
+    scored = with_features_as_of(rows, history).selectExpr(
+        "'served_rate' AS rule", "fraud_rate AS score", "is_fraud"
     )
-    # A served rate has four decimals, so this window sees some thousand rows at any scale.
-    downwards = Window.orderBy(F.desc("threshold"))
-    everything = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    flagged, caught = F.sum("rows").over(downwards), F.sum("frauds").over(downwards)
-    return levels.select(
-        "threshold",
-        flagged.alias("flagged"),
-        caught.alias("caught"),
-        (caught / flagged).alias("alert_precision"),
-        F.try_divide(caught, F.sum("frauds").over(everything)).alias("alert_recall"),
+    return threshold_curve(scored, ["rule"]).drop("rule")
+
+
+def _score_levels(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return materialize(
+        labelled(scored)
+        .where("score IS NOT NULL")
+        .groupBy(*keys, "score")
+        .agg(F.expr("count_if(is_fraud = 1) AS frauds"), F.expr("count_if(is_fraud = 0) AS others"))
     )
+
+
+def _with_lower_rows(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    lower = {f"lower_{name}": running_sum(F.col(name)) for name in _CLASSES}
+    return with_preceding(levels, keys, ["score"], lower).fillna(0, list(lower))

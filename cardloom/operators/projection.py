@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.measures import fitted
 from cardloom.functions.times import timestamp
-from cardloom.schemas import FIELDS, Columns
+from cardloom.schemas import FIELDS, Columns, ddl
 
 
 def fenced(rows: DataFrame, costly: str) -> DataFrame:
@@ -22,8 +22,7 @@ def fenced(rows: DataFrame, costly: str) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
-    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{ddl(columns)}>>")))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

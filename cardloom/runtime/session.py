@@ -9,6 +9,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of each column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream repeats the same plans in every batch; their generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # These apply only where neither the cluster nor the caller has chosen a value.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.times import Quarter, timestamp
 from cardloom.models import anomalies, forecast, risk_factors, segments, training
 from cardloom.models.classifier import OWN_INPUTS, FraudModel, logistic_regression
-from cardloom.models.evaluation import roc_auc
+from cardloom.models.evaluation import roc_auc, threshold_curve
 from cardloom.operators.checks import CheckFailed
 from cardloom.queries import ingest_sql, live, models, serving_sql
 from cardloom.queries.models import TRAINING_CUTOFF
@@ -45,6 +45,17 @@ def test_roc_auc_counts_ties_half_and_needs_both_labels(spark):
     assert tuples(roc_auc(scored, ["part"]), "part") == [("a", 0.875), ("b", None)]
 
 
+def test_curves_over_many_distinct_scores_are_exact(spark):
+    scored = spark.range(12_000).selectExpr(
+        "'model' AS part", "id div 2 AS score", "int(pmod(hash(id), 24000) < id) AS is_fraud"
+    )
+    rows = dicts(scored, "score")
+    assert column(roc_auc(scored, ["part"]), "roc_auc") == [pytest.approx(auc(rows))]
+    caught = np.cumsum([row["is_fraud"] for row in reversed(rows)])[1::2]
+    curve = threshold_curve(scored, ["part"]).select("flagged", "caught")
+    assert tuples(curve, "flagged") == list(zip(range(2, 12_001, 2), caught))
+
+
 def test_scores_rank_later_fraud_and_ignore_its_labels(spark, data_dir, stored, history, tmp_path):
     rows = [row for row in stored_rows(data_dir, "raw_transactions") if row[EVENT_TIME]]
     earlier = [row for row in rows if row[EVENT_TIME] < TRAINING_CUTOFF]

@@ -7,6 +7,7 @@ import pytest
 from cardloom.functions.times import Quarter
 from cardloom.operators import arrivals, dedup, features
 from cardloom.queries.catalog import all_queries
+from cardloom.scaling.joins import join_null_safe
 from cardloom.schemas import EVENT_TIME, PROFILES
 from cardloom.sources.dataset import read_table
 from cardloom.sources.tables import transaction_table
@@ -69,6 +70,12 @@ def test_the_plan_for_a_hot_card_does_not_grow_with_the_cluster(spark, awkward_d
     assert operators("20000") == operators("8")
 
 
+def test_a_join_with_an_empty_table_is_still_a_join_by_key(spark, tmp_path):
+    empty = transaction_table(spark, str(tmp_path)).read().select("id")
+    joined = join_null_safe(spark.range(3), empty, ["id"], "left_anti")
+    assert "NestedLoopJoin" not in physical_plan(joined)
+
+
 def test_a_lookup_filters_at_the_scan_and_takes_a_top_k(spark, data_dir):
     plan = physical_plan(all_queries()["feature_history_lookup"](spark, data_dir))
     assert "EqualTo(quarter_label,2024-Q1)" in plan and "EqualTo(state,CA)" in plan

@@ -1,12 +1,17 @@
 """Each operator applied to a corpus folder, as a function of `(spark, data_dir)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.llm.bounds import broadcast_if_small
 from cardloom.llm.bpe import tokenizer_file
 from cardloom.llm.corpus import read_corpus
 from cardloom.llm.decontamination import find_contamination
+from cardloom.llm.language_id import fit_profiles, identify_language
+from cardloom.llm.lm_scoring import cross_entropy_difference
+from cardloom.llm.near_duplicates import find_near_duplicates
 from cardloom.llm.packing import pack_documents
+from cardloom.llm.quality import assess_quality
 from cardloom.llm.token_counts import count_tokens
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -35,8 +40,39 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language by profiles that were learned without the fifth that is held out."""
+    docs = read_corpus(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
+    profiles = fit_profiles(docs.where("NOT held_out"))
+    return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its statistics, whether it is kept, and its distance from its group's norm."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = assess_quality(read_corpus(spark, data_dir))
+    distance = F.round("distance", 4).alias("distance")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", distance)
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its loss under a model of the texts labelled good, less that under one of all."""
+    good = read_corpus(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality")
+    docs = read_corpus(spark, data_dir).join(broadcast_if_small(good.distinct()), "doc_id", "left")
+    return cross_entropy_difference(docs, F.col("quality") == 1)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates, and whether it is the one to keep."""
+    return find_near_duplicates(read_corpus(spark, data_dir))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, its tokens, and whether they exceed the limit."""
     counted = count_tokens(read_corpus(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
     over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import Ragged, ranges, struct_of
 from cardloom.llm.simhash import MAX_WINDOW_WEIGHT, HammingIndex, window_fingerprints
-from cardloom.llm.tasks import as_text, with_text_fields
+from cardloom.llm.tasks import as_text, filter_rows, with_text_fields
 from cardloom.llm.text import bytes_matching, hash_spans, runs, shingles, utf8
 from cardloom.runtime.scratch import materialize
 
@@ -70,6 +70,17 @@ def find_contamination(
     return found.withColumn("contaminated", F.size("matches") > 0)
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
+    """The rows in which `find_contamination` finds nothing, with all their columns."""
+    return filter_rows(
+        docs,
+        ("text",),
+        lambda rows: find_contamination(rows, benchmark, rules).where("NOT contaminated"),
+    )
+
+
 def _search(docs: DataFrame, index: "ItemIndex") -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(index)
     # The new matches borrow the name of the other result column, so that no input column is lost.

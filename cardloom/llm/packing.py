@@ -85,6 +85,12 @@ def pack_documents(
     return map_batches(ordered, pack, _PIECES)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add `ids_crc32`, by which a piece can be checked without its ids."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
+
+
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
     """One row per sequence: `n_tokens`, the `doc_ids` and `offsets` of its pieces, and `token_ids`.
 

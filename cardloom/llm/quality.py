@@ -16,7 +16,7 @@ from cardloom.llm import text
 from cardloom.llm.arrays import GOLDEN, Ragged, positions_in, row_sums, struct_of, tally
 from cardloom.llm.bounds import broadcast_if_small
 from cardloom.llm.robust_covariance import fit_mcd, mahalanobis_distance
-from cardloom.llm.tasks import with_text_fields
+from cardloom.llm.tasks import filter_rows, with_text_fields
 from cardloom.runtime.scratch import materialize
 
 _WINDOW_WORDS = 8
@@ -77,9 +77,11 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     The texts are measured a second time, which costs less than shuffling them to meet verdicts.
     """
     norms = _fit_norms(_stored_statistics(docs), rules)
-    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text"))
-    measured = with_statistics(docs.select("text", "lang", "source", others.alias("others")))
-    return _judge(measured, norms, rules).where("kept").select("text", "others.*").to(docs.schema)
+    return filter_rows(
+        docs,
+        ("text", "lang", "source"),
+        lambda rows: _judge(with_statistics(rows), norms, rules).where("kept"),
+    )
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:

@@ -8,15 +8,21 @@ from cardloom.llm.bpe import tokenizer_file
 from cardloom.llm.corpus import read_corpus
 from cardloom.llm.decontamination import find_contamination
 from cardloom.llm.language_id import fit_profiles, identify_language
+from cardloom.llm.lexicon_learning import learn_lexicon
 from cardloom.llm.lm_scoring import cross_entropy_difference
 from cardloom.llm.near_duplicates import find_near_duplicates
-from cardloom.llm.packing import pack_documents
+from cardloom.llm.packing import pack_documents, with_checksums
+from cardloom.llm.pii import find_pii
+from cardloom.llm.pii_patterns import PATTERNS
+from cardloom.llm.pii_training import fit_pii_tagger
 from cardloom.llm.quality import assess_quality
 from cardloom.llm.token_counts import count_tokens
+from cardloom.llm.toxicity import score_toxicity
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+TOXIC_SCORE = 0.3
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +40,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     pieces = pack_documents(read_corpus(spark, data_dir), tokenizer_file(PACKING_TOKENIZER))
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
+    return with_checksums(pieces).drop("token_ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +70,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_corpus(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity by a lexicon learned without the quarter that is held out."""
+    held_out = _in_fold(2, of=4)
+    docs = read_corpus(spark, data_dir)
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    lexicon = learn_lexicon(docs.join(broadcast_if_small(labels.distinct()), "doc_id"))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return score_toxicity(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, its tokens, and whether they exceed the limit."""
     counted = count_tokens(read_corpus(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
@@ -74,5 +89,24 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the spans that patterns prove, and a list of all spans."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long")
+
+    docs, proven = read_corpus(spark, data_dir), F.filter("spans", lambda span: span["proven"])
+    return find_pii(docs, fit_pii_tagger(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

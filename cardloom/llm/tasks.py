@@ -1,7 +1,7 @@
 """Running numpy code inside Spark tasks, on slices of text that are small enough for a CPU cache."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from uuid import uuid4
 
@@ -26,8 +26,11 @@ def as_text(column: str) -> Column:
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold at most `limit` bytes before their last text."""
-    sizes = np.maximum(pc.binary_length(texts).to_numpy(), ROW_BYTES)
-    cuts = run_offsets(offsets_of(sizes)[:-1] // limit).tolist()
+    return sized_slices(pc.binary_length(texts).to_numpy(), limit)
+
+
+def sized_slices(row_bytes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    cuts = run_offsets(offsets_of(np.maximum(row_bytes, ROW_BYTES))[:-1] // limit).tolist()
     return map(slice, cuts, cuts[1:])
 
 
@@ -54,6 +57,14 @@ def with_text_fields(
     return docs.withColumn(holder, function(as_text("text"))).withColumns(added).drop(holder)
 
 
+def filter_rows(
+    docs: DataFrame, needed: Sequence[str], keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows that `keep` leaves. Columns that it does not need are renamed meanwhile."""
+    names = [name if name in needed else f"other_{n}" for n, name in enumerate(docs.columns)]
+    return keep(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],

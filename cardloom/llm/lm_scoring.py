@@ -24,7 +24,7 @@ from cardloom.runtime.scratch import materialize
 from cardloom.runtime.sizing import shuffle_width
 
 # No id is 0, so n-grams of different lengths never pack into the same key.
-_START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
+_OUTER_START, _START, _END, _UNKNOWN, _FIRST_WORD = range(1, 6)
 _ID_BITS = 16
 # A chunk of this size has at most 2 ** 16 documents, whose numbers fit beside a key.
 _CHUNK_BYTES = 4 << 20
@@ -109,6 +109,7 @@ def _encode(rows: DataFrame, vocabulary: pd.Index, order: int) -> DataFrame:
         tokens = _token_hashes(chunk["text"])
         offsets, predicted = offsets_of(tokens.lengths + order), tokens.lengths + 1
         ids = np.full(offsets[-1], _START, "<u2")
+        ids[offsets[:-1]] = _OUTER_START
         # An unknown token has the index -1, which becomes the id just before the first word's.
         found = vocabulary.get_indexer(tokens.values) + _FIRST_WORD
         ids[ranges(offsets[:-1] + order - 1, tokens.lengths)] = found

@@ -7,7 +7,6 @@ benchmark is sent to the executors, so the corpus is never shuffled.
 
 import math
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -57,7 +56,7 @@ def find_contamination(
     its `similarity`. Case, punctuation and spacing are ignored; a verbatim copy is always found.
 
     Texts and items that are null or have no word match nothing, and so does an empty benchmark.
-    Repeated items count once, and of equally good windows the first is reported. Long texts are
+    Repeated items count once, and of several verbatim copies the first is reported. Long texts are
     searched whole. Every row gives one row; other columns pass through unless they clash.
     """
     items = benchmark.select(F.col("item_id").cast("long"), as_text("text"))
@@ -104,26 +103,34 @@ class ItemIndex:
         words, weights = _weighted_words(texts)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         text_shingles = shingles(words, self._rules.shingle_words)
-        for row, item, start in sorted(set(self._candidates(words, weights))):
+        for row, item, start in self._candidates(words, weights):
+            _, _, to_beat = best[row].get(item, (None, None, 0.0))
+            if to_beat == 1:
+                continue
             first, end = max(start, 0), start + len(self._words[item])
             window = self._window_shingles(words[row], text_shingles[row], first, end)
             similarity = self._similarity(self._shingle_sets[item], window)
-            known = best[row].get(item)
-            if similarity >= self._rules.min_similarity and (not known or similarity > known[2]):
+            if similarity >= self._rules.min_similarity and similarity > to_beat:
                 best[row][item] = (self._item_ids[item], first, similarity)
         return pa.array([list(found.values()) for found in best], _ARROW_MATCHES)
 
-    def _candidates(self, words: Ragged, weights: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, item, word of the text at which the item would begin)."""
+    def _candidates(self, words: Ragged, weights: np.ndarray) -> list[tuple[int, int, int]]:
+        """(text, item, word of the text at which the item would begin), nearest first."""
         if not self._by_size:
-            return
+            return []
+        nearest: dict[tuple[int, int, int], int] = {}
         fingerprints = window_fingerprints(words.values, weights, list(self._by_size))
         for queries, (size, (index, items, shifts)) in zip(fingerprints, self._by_size.items()):
-            for starts, found in index.search(queries):
+            for starts, found, distances in index.search(queries):
                 rows = np.searchsorted(words.offsets, starts, side="right") - 1
                 begins = starts - words.offsets[rows] - shifts[found]
-                in_one_text = starts + size <= words.offsets[rows + 1]
-                yield from zip(*np.stack([rows, items[found], begins])[:, in_one_text].tolist())
+                hits = np.stack([distances, rows, items[found], begins])
+                hits = hits[:, starts + size <= words.offsets[rows + 1]]
+                hits = hits[:, np.lexsort(hits)]
+                is_nearest = np.diff(hits[1:], prepend=-1).any(axis=0)
+                for distance, *place in hits[:, is_nearest].T.tolist():
+                    nearest[*place] = min(distance, nearest.get(tuple(place), distance))
+        return sorted(nearest, key=lambda place: (nearest[place], place))
 
     def _window_shingles(self, words: np.ndarray, of_text: np.ndarray, first: int, end: int) -> set:
         window, width = words[first:end], self._rules.shingle_words

@@ -57,8 +57,8 @@ class HammingIndex:
         per_query = 1 + len(fingerprints) * len(flips) // _BLOCK_VALUES
         self._queries_at_once = max(_CANDIDATES_AT_ONCE // per_query, 1)
 
-    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of (query, fingerprint) positions. A pair comes once per block that finds it."""
+    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of (query, fingerprint, distance). A pair comes once per block that finds it."""
         for first in range(0, len(queries), self._queries_at_once):
             some = queries[first : first + self._queries_at_once]
             for keys, (filled, offsets, members) in zip(_blocks(some), self._tables):
@@ -70,7 +70,7 @@ class HammingIndex:
                 distances = np.bitwise_count(some[asking] ^ self._fingerprints.take(found))
                 near = np.flatnonzero(distances <= self._radius)
                 if len(near):
-                    yield first + asking[near], found[near]
+                    yield first + asking[near], found[near], distances[near]
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:

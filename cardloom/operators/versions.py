@@ -126,5 +126,5 @@ def with_latest_features(transactions: DataFrame, history: DataFrame) -> DataFra
 def _with_predecessor(rows: DataFrame, run: str) -> DataFrame:
     """The distinct runs, each with the one before it. Jobs add a few of them per quarter."""
     runs = rows.agg(F.sort_array(F.collect_set(run)).alias("runs"))
-    listed = runs.select("runs", F.posexplode("runs").alias("place", run))
-    return listed.selectExpr(run, "get(runs, place - 1) AS predecessor")
+    pairs = "transform(runs, (run, place) -> (run, get(runs, place - 1)))"
+    return runs.selectExpr(f"inline({pairs}) AS ({run}, predecessor)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -28,6 +29,10 @@ class Folder:
         """How many names the absolute path has."""
         return self._file_system.makeQualified(self._location).depth()
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
@@ -38,6 +43,37 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def mark_number(self, prefix: str, number: int) -> None:
+        """Keep a number in the name of an entry, where a listing is enough to read it."""
+        self.child(f"{prefix}{number}").create()
+
+    def marked_number(self, prefix: str) -> int | None:
+        marks = (name.removeprefix(prefix) for name in self.names() if name.startswith(prefix))
+        return next(map(int, marks), None)
+
+    def files(self) -> Iterator[tuple[str, Folder]]:
+        """The files at or below the path that are not empty, by their relative names."""
+        for entry in self._file_system.listStatus(self._location):
+            name, found = entry.getPath().getName(), Folder(self.spark, entry.getPath().toString())
+            if entry.isDirectory():
+                yield from ((f"{name}/{below}", file) for below, file in found.files())
+            elif entry.getLen():
+                yield name, found
+
+    def head(self, size: int) -> bytes:
+        """The first bytes of a file."""
+        stream = self._file_system.open(self._location)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def copy_to(self, target: Folder) -> Folder:
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        ends = (self._file_system, self._location, target._file_system, target._location)
+        copy(*ends, False, self.spark._jsc.hadoopConfiguration())
+        return target
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -5,10 +5,13 @@ import re
 from pyspark.sql import SparkSession
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle should be able to keep busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

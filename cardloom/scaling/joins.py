@@ -2,60 +2,71 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.runtime.scratch import materialize
+from cardloom.runtime.scratch import materialize_with
 from cardloom.runtime.sizing import broadcast_limit, shuffle_width
 
 SALT = "_salt"
 
-# A key is hot if it fills a quarter of a shuffle partition and has enough rows to divide.
+# A key is hot if it has enough rows to divide, and fills several shuffle partitions or a good
+# part of the table. There can be no more such keys than a quarter of the partitions, or sixteen.
 MIN_HOT_ROWS = 20_000
-_HOT_SHARE_OF_PARTITION = 0.25
-_MIN_PIECE_ROWS = 1_000
-_PROBES_PER_PARTITION = 64
-# Salts are hashed to partitions, so it takes several per piece to fill them evenly.
+_HOT_PARTITIONS = 4
+_HOT_SHARE_OF_TABLE = 1 / 16
+_MIN_SALT_ROWS = 250
+_PROBES_PER_HOT_KEY = 64
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PIECE = 4
 _WORD_BYTES = 8
+# A hash table keeps the key and a pointer for each row, in an array that is up to half empty.
+_HASH_TABLE_BYTES_PER_ROW = 5 * _WORD_BYTES
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys too large for one task, and the `pieces` to divide them into.
+    """The hashes of the keys too large for one task, each with the `salts` that its size needs.
 
     They are estimated from a bounded probe of the rows. The estimate decides only how work is
     divided: every row is processed, and results are the same whichever keys are taken for hot.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    pieces: int
+    salts: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         width, total = shuffle_width(rows.sparkSession), rows.count()
-        threshold = max(MIN_HOT_ROWS, _HOT_SHARE_OF_PARTITION * total / width)
-        sizes = _estimate_sizes(rows, keys, total, width) if total >= threshold else {}
-        hot = {key: size for key, size in sizes.items() if size >= threshold}
-        pieces = min(width, sum(hot.values()) // _MIN_PIECE_ROWS)
-        return cls(tuple(keys), tuple(hot), max(pieces, 1))
+        threshold = max(MIN_HOT_ROWS, total * min(_HOT_PARTITIONS / width, _HOT_SHARE_OF_TABLE))
+        sizes = _estimate_hot_sizes(rows, keys, total, threshold) if total >= threshold else {}
+        per_salt = max(total / width / _SALTS_PER_PIECE, _MIN_SALT_ROWS)
+        return cls(tuple(keys), {key: ceil(size / per_salt) for key, size in sizes.items()})
+
+    @property
+    def hashes(self) -> tuple[int, ...]:
+        return tuple(self.salts)
+
+    @property
+    def pieces(self) -> int:
+        """How many tasks the hot keys' rows can keep busy."""
+        return ceil(sum(self.salts.values()) / _SALTS_PER_PIECE)
 
     def is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(*self.hashes) if self.hashes else F.lit(False)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal each hot key's rows, which should differ in some column, over the salts."""
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self.pieces * _SALTS_PER_PIECE))
+        """Deal each hot key's rows, which should differ in some column, over its salts."""
+        salt = F.pmod(F.hash(*rows.columns), self._salt_count())
         return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each hot key's rows once per salt, to meet the rows that were spread."""
-        last = F.when(self.is_hot(), self.pieces * _SALTS_PER_PIECE - 1).otherwise(0)
+        last = F.when(self.is_hot(), self._salt_count() - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def join(
@@ -67,6 +78,10 @@ class HotKeys:
         joined = join_null_safe(self.spread(rows), self.replicate(lookup), keys, how, where)
         return joined.drop(SALT)
 
+    def _salt_count(self) -> Column:
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.salts.items())
+        return F.expr(f"map({entries})")[F.xxhash64(*self.keys)] if self.salts else F.lit(1)
+
 
 def join_null_safe(
     left: DataFrame,
@@ -108,33 +123,38 @@ def join_dimension(
     where: Column | None = None,
 ) -> DataFrame:
     """Like `join_skewed`, but without shuffling `rows` if the lookup proves to be small."""
-    lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+    lookup, size = materialize_with(lookup, _size_in_bytes(lookup))
+    if (size or 0) <= broadcast_limit(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(lookup), keys, how, where)
     return join_skewed(rows, lookup, keys, how, where)
 
 
-def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None = None
+) -> DataFrame:
     """Drop rows of a large table that cannot share a key with `batch`, without shuffling it.
 
     This is a prefilter: it keeps all matching rows and may keep others. It broadcasts one hash
     per row of the batch, and leaves the table as it is if those are too many.
     """
-    if batch.count() * _WORD_BYTES > broadcast_limit(batch.sparkSession):
+    rows = batch.count() if batch_rows is None else batch_rows
+    if rows * (_WORD_BYTES + _HASH_TABLE_BYTES_PER_ROW) > broadcast_limit(batch.sparkSession):
         return history
     wanted = batch.select(F.xxhash64(*keys).alias("_wanted"))
     return history.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def _estimate_sizes(rows: DataFrame, keys: Sequence[str], total: int, width: int) -> dict[int, int]:
-    """Rows per key hash, from a probe whose size depends on the cluster and not on the data."""
-    probes = min(total, width * _PROBES_PER_PARTITION)
-    probe = rows.select(F.xxhash64(*keys)).sample(probes / total, seed=1).limit(2 * probes)
-    hits = Counter(row[0] for row in probe.collect())
-    return {key: count * total // probes for key, count in hits.items()}
+def _estimate_hot_sizes(
+    rows: DataFrame, keys: Sequence[str], total: int, threshold: float
+) -> dict[int, float]:
+    """Rows per hot key's hash, from a probe whose size depends on the cluster, not on the data."""
+    share = min(_PROBES_PER_HOT_KEY / threshold, 1.0)
+    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=1)
+    sizes = probe.groupBy("key").agg(F.least(F.count("*") / share, F.lit(total)).alias("size"))
+    return dict(sizes.where(F.col("size") >= threshold).collect())
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def _size_in_bytes(rows: DataFrame) -> Column:
     """A word for each column plus the text of all values, which exceeds their stored size."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _WORD_BYTES * len(rows.columns)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    fixed = _WORD_BYTES * len(rows.columns) + _HASH_TABLE_BYTES_PER_ROW
+    return F.sum(F.octet_length(F.struct(*rows.columns).cast("string")) + fixed)

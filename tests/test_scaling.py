@@ -119,6 +119,16 @@ def test_a_salted_join_equals_a_plain_one(spark, events, rows, how):
     assert_same_rows(tuples(joined.select("id", "label")), expected)
 
 
+def test_salts_follow_a_keys_size_and_even_keys_get_none(spark, setting):
+    setting("spark.sql.shuffle.partitions", "2000")
+    lookup, rows = spark.range(2000).toDF("key"), spark.range(8_000_000)
+    even = HotKeys.find(rows.selectExpr("id % 2000 AS key"), ["key"])
+    assert even.replicate(lookup).count() == 2000
+    key = "CASE WHEN id < 800000 THEN 0 WHEN id < 880000 THEN 1 ELSE id % 2000 END AS key"
+    skewed = HotKeys.find(rows.selectExpr(key), ["key"])
+    assert sorted(skewed.salts.values()) == pytest.approx([80, 800], rel=0.2)
+
+
 def test_only_what_fits_the_limit_is_broadcast(events, setting):
     lookup = events.groupBy("key").count()
     for limit, size, fits in (("1MB", 2**20, True), ("100b", 100, False), ("-1", -1, False)):

@@ -1,6 +1,7 @@
 """The two wire formats, CSV records and JSON objects, as column expressions."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +18,14 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 _JSON_SPACE = r"[ \t\r\n]*+"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# Everything up to the next number outside strings, and that number if a value may end after it.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)({_JSON_NUMBER})(?={_JSON_SPACE}[,}}\]])'
+# Marks what the decoder adds to a payload. It is random, so that no sender can forge it.
+_MARK = uuid4().hex
 
 
 def csv_cells(record: Column) -> Column:
@@ -39,29 +45,36 @@ def has_odd_quotes(line: Column) -> Column:
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a record that starts with this line continues on the next."""
-    return line.rlike(_UNFINISHED_RECORD)
+    return line.contains('"') & line.rlike(_UNFINISHED_RECORD)
 
 
 def parse_json_envelope(payload: Column, members: Sequence[str]) -> Column:
     """Parse a payload for `json_object`, reading the named members as text.
 
-    `from_json` stops after the first value and ignores whatever follows. Wrapping the payload in
-    an outer document makes trailing text a syntax error.
+    `from_json` stops after the first value and ignores whatever follows. Here the payload is put in
+    a marked list before a marked object, which comes second only if the payload is one whole value.
+    Numbers are turned into marked strings, since the parser would make '12.5' of 12.50.
     """
-    wrapped = F.concat(F.lit('{"values":['), _quote_numbers(payload, members), F.lit('],"end":1}'))
-    body = ddl(dict.fromkeys(members, "string"))
-    schema = f"`values` array<struct<{body}>>, `end` int, damage string"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    quoted = F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    body = F.when(_may_hold_numbers(payload), quoted).otherwise(payload)
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), body, F.lit(f',{{"_end":"{_MARK}"}}]}}'))
+    schema = ddl(dict.fromkeys([*members, "_end"], "string"))
+    return F.from_json(wrapped, f"`{_MARK}` array<struct<{schema}>>, damage string", _STRICT_JSON)
 
 
-def json_object(envelope: Column) -> Column:
+def json_object(payload: Column, envelope: Column, members: Sequence[str]) -> Column:
     """The members as a struct, or null unless the payload was exactly one JSON object."""
-    intact = F.isnull(envelope["damage"]) & F.isnotnull(envelope["end"])
-    return F.when(intact & (F.size(envelope["values"]) == 1), F.get(envelope["values"], 0))
 
+    def as_written(parsed: Column) -> Column:
+        unmarked = (F.regexp_replace(parsed[n], f'"?{_MARK}(.+?){_MARK}"?', "$1") for n in members)
+        restored = F.struct(*(value.alias(name) for name, value in zip(members, unmarked)))
+        return F.when(_may_hold_numbers(payload), restored).otherwise(parsed.dropFields("_end"))
 
-def _quote_numbers(payload: Column, members: Sequence[str]) -> Column:
-    """Keep bare numbers as they were written; the parser would turn 12.50 into '12.5'."""
-    name = rf'"(?:{"|".join(members)})"{_JSON_SPACE}:{_JSON_SPACE}'
-    quoted = F.regexp_replace(payload, f"({name})({_JSON_NUMBER})", '$1"$2"')
-    return F.when(payload.rlike(rf":(?<![0-9]:){_JSON_SPACE}[-0-9]"), quoted).otherwise(payload)
+    values = envelope[_MARK]
+    is_whole = F.isnull(envelope["damage"]) & (F.get(values, 1)["_end"] == _MARK)
+    first = F.get(F.transform(F.slice(values, 1, 1), as_written), 0)
+    return F.when(is_whole & F.isnotnull(F.get(values, 0)), first)
+
+
+def _may_hold_numbers(payload: Column) -> Column:
+    return payload.contains("[") | payload.rlike(rf":(?<![0-9]:){_JSON_SPACE}[-0-9]")

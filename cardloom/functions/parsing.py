@@ -51,8 +51,13 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """Such a date, optionally followed by a space or T and H:mm, seconds and a fraction."""
-    return _year_first(_matching(text, f"{_DATE}(?:[ T]{_TIME})?")).try_cast("timestamp_ntz")
+    """Such a date, optionally followed by a space or T and H:mm, seconds and a fraction.
+
+    The fraction is rounded to the nearest microsecond.
+    """
+    cut_off = _year_first(_matching(text, f"{_DATE}(?:[ T]{_TIME})?")).try_cast("timestamp_ntz")
+    rounds_up = text.contains(".") & text.rlike(r"\.[0-9]{6}[5-9]")
+    return cut_off + rounds_up.cast("int") * F.expr("INTERVAL 1 MICROSECOND")
 
 
 def nearest_double(text: Column) -> Column:

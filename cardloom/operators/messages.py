@@ -16,9 +16,9 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> Data
     Fields bind to top-level members by exact name; of a repeated name the last counts. They are
     all null unless the payload is exactly one well-formed JSON object.
     """
-    envelope = parse_json_envelope(F.col("payload"), fields)
-    parsed = fenced(messages.withColumn("_parsed", envelope), "_parsed")
-    parsed = fenced(parsed.withColumn("_parsed", json_object(F.col("_parsed"))), "_parsed")
+    payload, envelope = F.col("payload"), F.col("_parsed")
+    parsed = fenced(messages.withColumn("_parsed", parse_json_envelope(payload, fields)), "_parsed")
+    parsed = fenced(parsed.withColumn("_parsed", json_object(payload, envelope, fields)), "_parsed")
     return parsed.select(*messages.columns, F.isnotnull("_parsed").alias("is_object"), "_parsed.*")
 
 

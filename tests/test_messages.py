@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,6 +35,11 @@ NOT_OBJECTS = [
     '{"amt": "1"}{"amt": "2"}',
     '{"amt": "1"},{"amt": "2"}',
     '{"amt": "1"}]}',
+    '{"amt":"1"}],"end":1} junk',
+    '{"amt":"1"}],"x":[1',
+    '{"amt":"1"},{"_end":"1"}] junk',
+    '],"values":[{"amt":"1"}',
+    '{1: 2, "amt": "1"}',
     '{"job": "line\nbreak", "amt": "1"}',
     '{"job": "bad\\q, "amt": "1"}',
 ]
@@ -50,6 +56,11 @@ AMOUNTS = {
     '{"\\u0061mt": "\\u00e9\\n\\"\\ud83d\\ude42"}': 'é\n"🙂',
     '{"amt": 12}': "12",
     '{"amt": 12.50}': "12.50",
+    '{"\\u0061mt":12.50}': "12.50",
+    '{"amt": {"zip": 12345, "amt": [1.50, "2"]}}': '{"zip":12345,"amt":[1.50,"2"]}',
+    '{"amt": "1", "_end": 2}': "1",
+    '{"amt": "1", "x": ' + "9" * 1200 + "}": "1",
+    '{"amt": "1", "x": ' + "[" * 1100 + "]" * 1100 + "}": "1",
     '{"amt":-1E400}': "-1E400",
     '{"amt": true}': "true",
     '{"amt": [1, {"a": null}]}': '[1,{"a":null}]',
@@ -79,6 +90,45 @@ def test_spacing_and_escapes_do_not_matter(spark, objects):
         assert [row[name] for name in FIELDS] == [sent.get(name) for name in FIELDS]
 
 
+def strict_json(text):
+    """Python's reading, with numbers as they were written; None if the text is not JSON."""
+    try:
+        return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=int)
+    except ValueError:
+        return None
+
+
+def test_whole_and_damaged_payloads_are_read_as_python_reads_them(spark):
+    random = Random(0)
+    names = ['"amt"', '"\\u0061mt"', '"zip"', '"job"', '"_end"', '"x1"']
+    leaves = ["12.50", "-0", "1E+2", "true", "null", '"7"', '"a\\":1,"', '"\\\\"', '"[2]"']
+    damage = [*'{}[],:"\\ 0.e-', "}]", '],"x":[1', ',{"_end":1}]', "NaN", ""]
+
+    def value(depth, kind=None):
+        kind, size = kind or random.choice("{[..." if depth else "."), random.randrange(4)
+        if kind == ".":
+            return random.choice(leaves)
+        if kind == "[":
+            return f"[{','.join(value(depth - 1) for _ in range(size))}]"
+        colon = random.choice([":", " :\n"])
+        members = (random.choice(names) + colon + value(depth - 1) for _ in range(size))
+        return f"{{{', '.join(members)}}}"
+
+    payloads = [value(3, "{") for _ in range(2000)]
+    for whole in payloads[:]:
+        at = random.randrange(len(whole))
+        payloads.append(whole[:at] + random.choice(damage) + whole[at + random.randrange(2) :])
+        payloads.append(whole + "".join(random.choices(damage, k=random.randint(1, 3))))
+
+    for row in dicts(decode_messages(messages(spark, payloads))):
+        sent = strict_json(row["payload"])
+        assert row["is_object"] == isinstance(sent, dict), row["payload"]
+        for name in ("amt", "zip", "job") if row["is_object"] else ():
+            is_text = isinstance(sent.get(name), str | None)
+            decoded = row[name] if is_text else strict_json(row[name])
+            assert decoded == sent.get(name), row["payload"]
+
+
 def test_stored_rows_survive_encoding_and_validation(spark, awkward_dir):
     stored = read_table(spark, awkward_dir, "raw_transactions").where("NOT state <=> 'C '")
     again = validate_messages(encode_messages(stored).select("payload"))

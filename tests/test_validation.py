@@ -64,6 +64,7 @@ PROFILE_A_CASES = [
     (EVENT_TIME, "6/21/2020 9:14", datetime(2020, 6, 21, 9, 14)),
     (EVENT_TIME, "2024-03-10T02:30:00.25", datetime(2024, 3, 10, 2, 30, 0, 250000)),
     (EVENT_TIME, "2024-03-10 02:30:00.1234564", datetime(2024, 3, 10, 2, 30, 0, 123456)),
+    (EVENT_TIME, "2024-03-31 23:59:59.99999951", datetime(2024, 4, 1)),
     (EVENT_TIME, "2024-12-25", datetime(2024, 12, 25)),
     *[
         (EVENT_TIME, f"2024{rest}", REJECTED)

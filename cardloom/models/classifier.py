@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,6 @@ CARD_INPUTS = {
     "new_merchant": "new_merchant",
 }
 
-_CATEGORY_BUCKETS = 4096
 _CATEGORY_SMOOTHING_ROWS = 50.0
 
 
@@ -77,9 +76,11 @@ class FraudModel:
             raise CheckFailed("there are no labelled transactions to train on")
         columns = {f"input_{name}": f"coalesce(double({sql}), 0)" for name, sql in inputs.items()}
         stages = [
-            _adding({"category_bucket": f"pmod(hash(category), {_CATEGORY_BUCKETS})"}),
+            # As JSON, null is a category too, and differs from every text.
+            _adding({"category_key": "to_json(array(category))"}),
+            StringIndexer(inputCol="category_key", outputCol="category_no", handleInvalid="keep"),
             TargetEncoder(
-                inputCol="category_bucket",
+                inputCol="category_no",
                 outputCol="category_rate",
                 handleInvalid="keep",
                 smoothing=_CATEGORY_SMOOTHING_ROWS,

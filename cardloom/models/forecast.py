@@ -1,12 +1,12 @@
 """Daily transaction counts per category, forecast by a multiplicative seasonal model.
 
-    forecast = the category's daily mean over the last year x month x weekday x yearly growth
+    forecast = the category's level x month x weekday x yearly growth
 
 The three factors are shared by all categories and pulled toward 1 where few rows support them.
+Every year is learned from, each weighing half as much as the next. Months with next to no volume
+that are followed by usual ones hold stray dates or an outage, and say nothing about the factors.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,60 +15,80 @@ from cardloom.runtime.scratch import materialize
 from cardloom.scaling.joins import join_null_safe
 from cardloom.schemas import EVENT_TIME
 
-# 52 weeks, so that a day and its counterpart a year earlier share their weekday.
-YEAR = timedelta(days=364)
 # Each factor is estimated as if this many more rows had shown no effect.
 PRIOR_ROWS = 60
+# A month is active if it has this share of the volume of the month that a typical row lies in.
+ACTIVE_SHARE = 0.1
+# Growth is taken to have lasted this long. Earlier years count at the level that it started from.
+TREND_YEARS = 10
 
 
-def forecast_volume(transactions: DataFrame, quarter: Quarter) -> DataFrame:
+def forecast_volume(
+    transactions: DataFrame, quarter: Quarter, yearly_decay: float = 0.5
+) -> DataFrame:
     """Each category's forecast and actual count for the days of `quarter`, from earlier events."""
-    first_day, last_day = quarter.start.date(), quarter.end.date()
+    first_day, last_day = F.lit(quarter.start.date()), F.lit(quarter.end.date())
     counts = materialize(
         transactions.where(F.col(EVENT_TIME) < timestamp(quarter.following.start))
         .groupBy("category", F.col(EVENT_TIME).cast("date").alias("day"))
         .count()
     )
     past = counts.where(F.col("day") < first_day)
-    earliest = past.agg(F.min("day")).first()[0] or first_day - YEAR
-    history_start = max(earliest, first_day - 2 * YEAR)
-    year_start = max(earliest, first_day - YEAR)
+    years_ago = F.ceil(F.months_between(first_day, F.trunc("day", "month")) / 12)
+    weight = F.when(F.col("day") < first_day, F.pow(F.lit(yearly_decay), years_ago - 1))
 
-    last_year_rows = F.sum(F.when(F.col("day") >= year_start, F.col("count")).otherwise(0))
-    levels = past.groupBy("category").agg(
-        (last_year_rows / (first_day - year_start).days).alias("daily_mean")
-    )
-    calendar = (
-        transactions.sparkSession.tvf.explode(F.sequence(F.lit(history_start), F.lit(last_day)))
-        .toDF("day")
-        .join(past.groupBy("day").agg(F.sum("count").alias("rows")), "day", "left")
-        .withColumn("rows", F.when(F.col("day") < first_day, F.zeroifnull("rows")))
-    )
-    factors = _day_factors(calendar, in_last_year=F.col("day") >= year_start)
-    days = levels.withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    daily = past.groupBy("day").agg(F.sum("count").alias("rows"))
+    months = materialize(_active_months(daily))
+    calendar = _calendar(months, last_day).join(daily, "day", "left").fillna({"rows": 0})
+    trend = F.pow(_yearly_growth(months), -F.least(years_ago, F.lit(TREND_YEARS)))
+    factors = _with_seasons(calendar.withColumns({"weight": weight, "factor": trend}))
+
+    exposure = factors.agg(F.sum(F.col("weight") * F.col("factor"))).scalar()
+    levels = past.groupBy("category").agg(F.sum(weight * F.col("count")).alias("volume"))
+    days = levels.withColumn("day", F.explode(F.sequence(first_day, last_day)))
     compared = join_null_safe(days.join(factors, "day"), counts, ["category", "day"], "left")
-    return compared.selectExpr(
+    forecast = F.zeroifnull(F.try_divide("volume", exposure)) * F.col("factor")
+    return compared.select(
         "category",
-        "day AS forecast_date",
-        "coalesce(`count`, 0) AS actual_count",
-        "daily_mean * factor AS forecast_count",
+        F.col("day").alias("forecast_date"),
+        F.zeroifnull("count").alias("actual_count"),
+        F.round(forecast, 6).alias("forecast_count"),
+    )
+
+
+def _active_months(daily: DataFrame) -> DataFrame:
+    months = daily.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.sum("rows").alias("rows"), F.min("day").alias("first_day")
     )
+    typical = months.agg(F.percentile("rows", 0.5, F.col("rows"))).scalar()
+    return months.where(F.col("rows") >= ACTIVE_SHARE * typical)
+
+
+def _calendar(months: DataFrame, last_day: Column) -> DataFrame:
+    """The days of the active months from their first row on, and all days after them."""
+    began, latest = (months.agg(end).scalar() for end in (F.min("first_day"), F.max("month")))
+    end = F.when(F.col("month") == latest, last_day).otherwise(F.last_day("month"))
+    spans = months.select(F.greatest("month", began).alias("start"), end.alias("end"))
+    return spans.select(F.explode(F.sequence("start", "end")).alias("day"))
+
 
+def _yearly_growth(months: DataFrame) -> Column:
+    """The median ratio of an active month to the same month a year earlier."""
+    year_before = months.selectExpr("add_months(month, 12) AS month", "rows AS was")
+    ratio = F.median(_shrunk_ratio(F.col("rows"), F.col("was")))
+    return F.coalesce(months.join(year_before, "month").agg(ratio).scalar(), F.lit(1.0))
 
-def _day_factors(calendar: DataFrame, in_last_year: Column) -> DataFrame:
-    """The combined factor of each day, given the `rows` per day, which are null in the future."""
-    year_before = calendar.selectExpr(f"date_add(day, {YEAR.days}) AS day", "rows AS was")
-    compared = calendar.where("rows IS NOT NULL").join(year_before, "day")
-    growth = compared.agg(_shrunk_ratio(F.sum("rows"), F.sum("was"))).scalar()
 
-    days = calendar.withColumn("rows", F.when(in_last_year, F.col("rows")))
-    days = days.withColumns({"mean": days.agg(F.avg("rows")).scalar(), "factor": F.lit(1.0)})
+def _with_seasons(days: DataFrame) -> DataFrame:
+    """Multiply each day's `factor` by those of its weekday and month."""
+    observed, exposure = (F.sum(F.col("weight") * F.col(name)) for name in ("rows", "factor"))
+    days = materialize(days)
+    days = days.withColumn("level", days.agg(F.try_divide(observed, exposure)).scalar())
     for season in (F.weekday("day"), F.month("day")):
         alike = Window.partitionBy(season)
-        expected = F.sum(F.expr("if(rows IS NULL, NULL, mean * factor)")).over(alike)
-        observed = F.sum("rows").over(alike)
-        days = days.withColumn("factor", F.col("factor") * _shrunk_ratio(observed, expected))
-    return days.select("day", (F.col("factor") * growth).alias("factor"))
+        effect = _shrunk_ratio(observed.over(alike), F.col("level") * exposure.over(alike))
+        days = days.withColumn("factor", F.col("factor") * effect)
+    return materialize(days.select("day", "weight", "factor"))
 
 
 def _shrunk_ratio(observed: Column, expected: Column) -> Column:

@@ -65,7 +65,7 @@ def train_and_score(
 ) -> DataFrame:
     """Train on events before `cutoff`, save the model, and score all later events with it."""
     fields = transactions.select("id", "is_fraud", "state", *OWN_FIELDS)
-    rows = with_features_as_of(fields, history)
+    rows = materialize(with_features_as_of(fields, history))
     FraudModel.train(_before(rows, cutoff), {**OWN_INPUTS, **SERVED_INPUTS}).save(model_path)
 
     later = rows.where(F.col(EVENT_TIME) >= timestamp(cutoff))

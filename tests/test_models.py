@@ -211,6 +211,29 @@ def test_the_forecast_beats_last_years_mean(spark, request, folder, allowed):
     assert error <= allowed * sum((last_year[c] / 366 - actual) ** 2 for c, _, actual, _ in result)
 
 
+def test_stray_dates_do_not_move_the_forecast(spark, large_data_dir):
+    rows, quarter = read_table(spark, large_data_dir, "raw_transactions"), Quarter.parse("2024-Q4")
+    strays = transactions(spark, [{EVENT_TIME: datetime(y, 1, 1)} for y in (1970, 2021, 2022)])
+    order = ("category", "forecast_date")
+    plain, disturbed = (
+        column(forecast.forecast_volume(known, quarter), "forecast_count", *order)
+        for known in (rows, rows.unionByName(strays))
+    )
+    assert disturbed == pytest.approx(plain, rel=0.01)
+
+
+def test_an_older_year_contributes_its_season(spark):
+    days = spark.sql("SELECT explode(sequence(DATE '2020-10-01', DATE '2024-09-30')) AS day")
+    per_day = "if(trunc(day, 'month') = '2021-12-01', 300, 100)"
+    rows = days.selectExpr(
+        f"CAST(day AS timestamp_ntz) AS {EVENT_TIME}",
+        f"explode(array_repeat('fuel', {per_day})) AS category",
+    )
+    result = forecast.forecast_volume(rows, Quarter.parse("2024-Q4"))
+    october, *_, december = column(result, "forecast_count", "forecast_date")
+    assert october == pytest.approx(100, rel=0.02) and 120 < december < 135
+
+
 def test_the_forecast_quarter_affects_no_forecast(spark, awkward_dir):
     rows, quarter = read_table(spark, awkward_dir, "raw_transactions"), Quarter.parse("2024-Q4")
     order = ("category", "forecast_date")

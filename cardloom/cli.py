@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom import end_to_end
 from cardloom.functions.times import Quarter, as_utc, utc_now
-from cardloom.operators import checks, serving
-from cardloom.plans import feature_runs, ingest
+from cardloom.operators import arrivals, checks, serving
+from cardloom.plans import corrections, feature_runs, ingest
 from cardloom.queries.catalog import all_queries
 from cardloom.runtime.scratch import scratch_scope
 from cardloom.runtime.session import build_session
@@ -42,14 +42,15 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     """Load a topic into a store, from the saved position or else from the start."""
     progress = progress_table(spark, args.progress) if args.progress else None
     topic, store = _topic(spark, args), _store(spark, args)
-    start_consumer(topic, store, args.position, progress, args.interval).awaitTermination()
+    consumer = start_consumer(topic, store, args.position, progress, args.interval, args.batch_size)
+    consumer.awaitTermination()
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV deliveries straight into a store, and show the counts per file."""
     store = _store(spark, args)
     name = ingest.load_files(spark, args.input, store, args.name)
-    store.ledger.read([name]).orderBy("source").show(truncate=False)
+    ingest.delivery_report(store, name).orderBy("file_name").show(truncate=False)
 
 
 def import_store(spark: SparkSession, args: Namespace) -> None:
@@ -61,6 +62,23 @@ def import_store(spark: SparkSession, args: Namespace) -> None:
     ingest.import_transactions(rows, store.transactions, "import")
 
 
+def find_number(spark: SparkSession, args: Namespace) -> None:
+    """Show which load stored a transaction number, and how many later copies were ignored."""
+    store = ingest.Store.open(spark, args.store, PROFILES[args.profile])
+    ingest.update_register(store)
+    store.register.lookup(args.number).show(truncate=False)
+
+
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Apply a topic folder's re-sent amounts and labels to a new store, and snapshot that."""
+    sent = arrivals.from_messages(FolderTopic(spark, args.topic).read(), PROFILES[args.profile])
+    corrected = ingest.Store.open(spark, args.corrected, PROFILES[args.profile]).transactions
+    if not corrected.read_before(corrections.WRITE_NAME).isEmpty():
+        raise ValueError(f"{args.corrected} already holds transactions")
+    snapshots = _snapshots(spark, args, CUMULATIVE).create()
+    corrections.restate(_transactions(spark, args), sent, corrected, snapshots, args.run_time)
+
+
 def features(spark: SparkSession, args: Namespace) -> None:
     """Append an all-history snapshot per category and state."""
     snapshots = _snapshots(spark, args, CUMULATIVE).create()
@@ -127,6 +145,9 @@ _OPTIONS = {
     "position": dict(required=True, help="the folder that keeps the stream's position"),
     "progress": dict(help="a folder for running totals per partition"),
     "interval": dict(help="keep running, with a batch every so often, such as '1 minute'"),
+    "batch-size": dict(type=int, help="load this many messages at a time, saving progress between"),
+    "number": dict(required=True, help="a transaction number"),
+    "corrected": dict(required=True, help="a folder for the corrected store"),
     "store": dict(required=True, help="the store's folder"),
     "profile": dict(choices=sorted(PROFILES), default="a", help="the store's schema"),
     "snapshots": dict(required=True, help="the snapshots' folder, or table name with --database"),
@@ -150,9 +171,11 @@ _STORE = ("store", "profile", "table", *_DATABASE)
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     publish: ("input", *_TOPIC, "name"),
-    consume: (*_TOPIC, *_STORE, "position", "progress", "interval"),
+    consume: (*_TOPIC, *_STORE, "position", "progress", "interval", "batch-size"),
     load: ("input", *_STORE, "name"),
     import_store: ("source", *_STORE),
+    find_number: ("store", "profile", "number"),
+    correct: ("topic", *_STORE, "corrected", "snapshots", "run-time"),
     features: (*_STORE, "snapshots", "run-time"),
     quarter_features: (*_STORE, "snapshots", "run-time", "for-quarter"),
     check: (*_STORE, "snapshots", "run-time"),

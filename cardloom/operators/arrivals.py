@@ -11,11 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.functions.formats import ends_inside_quotes
 from cardloom.operators.messages import encode_messages
 from cardloom.operators.records import parse_records
 from cardloom.operators.validation import convert_profile, validate_fields, validate_messages
 from cardloom.schemas import FIELDS, MESSAGE_ORDER, PROFILE_A, RECORD_ORDER, Profile
 
+# The reason given for a record that ends inside quotes.
+CUT_OFF = "unclosed_quote"
+
 
 def from_messages(messages: DataFrame, profile: Profile = PROFILE_A) -> DataFrame:
     checked = validate_messages(messages, profile)
@@ -23,7 +27,9 @@ def from_messages(messages: DataFrame, profile: Profile = PROFILE_A) -> DataFram
 
 
 def from_records(records: DataFrame, profile: Profile = PROFILE_A) -> DataFrame:
-    checked = validate_fields(parse_records(records), profile)
+    reasons = F.when(ends_inside_quotes(F.col("record_text")), CUT_OFF).otherwise(F.col("reasons"))
+    checked = validate_fields(parse_records(records), profile).withColumn("reasons", reasons)
+    checked = checked.withColumn("valid", F.col("reasons") == "")
     return _arrivals(checked, F.col("file_name"), "record_no", RECORD_ORDER, "record_text")
 
 

@@ -4,6 +4,8 @@ Numbers compare exactly and '' is a number. Rows without one never conflict. An
 claims no number, so a later valid copy still gets in.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,21 @@ def first_per_transaction(valid: DataFrame) -> DataFrame:
     return _first_keyed(valid).unionByName(_keyless(valid))
 
 
-def new_transactions(valid: DataFrame, stored: DataFrame) -> DataFrame:
+def new_transactions(
+    valid: DataFrame,
+    stored: DataFrame,
+    rows: int | None = None,
+    align: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
     """`first_per_transaction`, less the numbers that are already stored.
 
-    Only the store's key column is read, and for a batch of ordinary size it is not shuffled.
+    Only the key column of `stored` is read. It is not shuffled if the batch is of ordinary size, or
+    if `align` partitions the batch like it. Giving the batch's `rows` saves counting them.
     """
-    known = _stored_keys(stored, valid)
-    return _first_keyed(valid).join(known, KEY, "left_anti").unionByName(_keyless(valid))
+    known = narrow_to(_keyed(stored).select(KEY), valid, [KEY], rows).toDF("_known")
+    # Not an anti join, which Spark would move ahead of the alignment.
+    checked = align(_first_keyed(valid)).join(known, F.col(KEY) == F.col("_known"), "left")
+    return checked.where("_known IS NULL").drop("_known").unionByName(_keyless(valid))
 
 
 def outcomes(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
@@ -36,7 +46,7 @@ def outcomes(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """
     rows = materialize(arrivals.select("arrival", KEY, "valid", "reasons"))
     claims = _keyed(rows.where("valid"))
-    known = _stored_keys(stored, claims).withColumn("is_stored", F.lit(True))
+    known = narrow_to(_keyed(stored), claims, [KEY]).select(KEY, F.lit(True).alias("is_stored"))
     holders = (
         claims.unionByName(known, allowMissingColumns=True)
         .groupBy(KEY)
@@ -104,7 +114,3 @@ def _keyless(rows: DataFrame) -> DataFrame:
 
 def _first_keyed(valid: DataFrame) -> DataFrame:
     return best_rows(_keyed(valid), [KEY], ["arrival"], F.min_by)
-
-
-def _stored_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return narrow_to(_keyed(stored).select(KEY), batch, [KEY]).distinct()

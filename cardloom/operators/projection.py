@@ -1,8 +1,9 @@
 """Projections that shape rows for the next step or for a table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from cardloom.functions.measures import fitted
 from cardloom.functions.times import timestamp
 from cardloom.schemas import FIELDS, Columns, ddl
 
+ROWS_PER_WRITER = 250_000
+
 
 def fenced(rows: DataFrame, costly: str) -> DataFrame:
     """The same rows, but with the `costly` column computed only once.
@@ -31,12 +34,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def text_fields(rows: DataFrame) -> list[Column]:
-    """The 22 fields of any frame as text, picked by exact name. Those it lacks are null."""
+    """The 22 fields of a frame as text. Those it lacks are null."""
     present = set(rows.columns)
     values = {name: f"`{name}`" if name in present else "NULL" for name in FIELDS}
     return [F.expr(f"CAST({value} AS string) AS `{name}`") for name, value in values.items()]
 
 
+def project_fields(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, and the 22 fields of any frame as text, picked by exact name."""
+    wanted = {*keep, *FIELDS}
+    # Spark ignores case in names, so the other columns are put out of the way by position.
+    names = [name if name in wanted else f"_{place}" for place, name in enumerate(rows.columns)]
+    return rows.toDF(*names).select(*keep, *text_fields(rows))
+
+
 def cast_to(rows: DataFrame, columns: Columns) -> DataFrame:
     """Select the given columns in their order and types, where values are known to fit."""
     casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()]
@@ -55,8 +66,16 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
 
 
 def add_audit_columns(
-    rows: DataFrame, last_id: int, written_at: str | None, now: datetime
+    rows: DataFrame, last_id: int, written_at: str | None, now: datetime, expected_rows: int = 0
 ) -> DataFrame:
-    """Give each row an `id` above `last_id`, with gaps, and `now` in the `written_at` column."""
+    """Give each row an `id` above `last_id`, and `now` in the `written_at` column.
+
+    The rows are dealt evenly over as many tasks as `expected_rows` needs, and the tasks take the
+    ids in turn, so hardly any is skipped. A recomputed task gets the same rows and the same ids.
+    """
+    tasks = max(ceil(expected_rows / ROWS_PER_WRITER), 1)
+    dealt = rows.repartition(tasks, *rows.columns)
+    task = F.spark_partition_id().cast("bigint")
+    turn = F.monotonically_increasing_id() - F.shiftleft(task, 33)
     stamp = {written_at: timestamp(now)} if written_at else {}
-    return rows.withColumns({"id": F.monotonically_increasing_id() + (last_id + 1), **stamp})
+    return dealt.withColumns({"id": turn * tasks + task + (last_id + 1), **stamp})

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.formats import csv_cells, csv_values
+from cardloom.functions.formats import csv_cells, csv_values, ends_inside_quotes
 from cardloom.operators.projection import fenced
 from cardloom.operators.totals import best_rows
 from cardloom.scaling.joins import join_dimension
@@ -27,13 +27,18 @@ def parse_records(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFra
 
 
 def encode_records(records: DataFrame) -> DataFrame:
-    """Each data record with a `payload`: a JSON object of strings, one member per header name."""
+    """Each data record with a `payload`: a JSON object of strings, one member per header name.
+
+    A record that is cut off inside quotes becomes a JSON string, which no consumer will store.
+    """
     members = F.array_distinct("names")
     layouts = _headers(records).select(
         "file_name", "header_no", members.alias("members"), _slots(members)
     )
     values = F.transform("slots", lambda slot: F.get("cells", slot))
-    payload = F.to_json(F.map_from_arrays("members", values))
+    text = F.col("record_text")
+    cut_off = F.when(ends_inside_quotes(text), F.to_json(text.cast("variant")))
+    payload = cut_off.otherwise(F.to_json(F.map_from_arrays("members", values)))
     return _data_records(records, layouts).select(*CSV_RECORDS, payload.alias("payload"))
 
 

@@ -15,9 +15,11 @@ from cardloom.operators.projection import add_audit_columns
 from cardloom.operators.records import encode_records
 from cardloom.operators.validation import split_rejects
 from cardloom.runtime.folders import Folder
-from cardloom.runtime.scratch import materialize, scratch_scope
-from cardloom.schemas import EVENT_TIME, LOAD_LEDGER, PROFILE_A, QUARANTINE, RECORD_ORDER, Profile
+from cardloom.runtime.scratch import materialize, materialize_with, scratch_scope
+from cardloom.schemas import LOAD_LEDGER, PROFILE_A, QUARANTINE, RECORD_ORDER, Profile
+from cardloom.schemas import TRANSACTION_KEY as KEY
 from cardloom.sources.csv_files import read_deliveries
+from cardloom.sources.register import KeyRegister
 from cardloom.sources.tables import FolderTable, Table, new_name, transaction_table
 from cardloom.sources.topics import Topic
 
@@ -26,9 +28,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Store:
-    """The stored transactions, the arrivals that were refused, and the counts of each load."""
+    """The transactions and their numbers, the refused arrivals, and the counts of each load.
+
+    A database has other writers and checks its own key column, so it gets no `register`.
+    """
 
     transactions: Table
+    register: KeyRegister | None
     quarantine: FolderTable
     ledger: FolderTable
     profile: Profile
@@ -42,11 +48,13 @@ class Store:
         transactions: Table | None = None,
     ) -> Store:
         """Create the tables under `path` if absent. `transactions` may be kept elsewhere."""
-        folder = Folder(spark, path)
+        folder, register = Folder(spark, path), None
         if transactions is None:
             transactions = transaction_table(spark, folder.child("transactions").path, profile)
+            register = KeyRegister(spark, folder.child("register").path, profile.types["amt"])
         return cls(
             transactions.create(),
+            register and register.create(),
             FolderTable(spark, folder.child("quarantine").path, QUARANTINE).create(),
             FolderTable(spark, folder.child("ledger").path, LOAD_LEDGER).create(),
             profile,
@@ -63,12 +71,11 @@ def load(batch: DataFrame, store: Store, name: str) -> None:
         log.info("load %s was completed before", name)
         return
     with scratch_scope(batch.sparkSession):
-        checked = materialize(batch)
+        checked, rows = materialize_with(batch, F.count_if("valid"))
         valid, rejects = split_rejects(checked)
-        fresh = materialize(new_transactions(valid, store.transactions.read_before(name)))
         quarantine(rejects, store.quarantine, name)
-        append_transactions(fresh, store.transactions, name)
-        store.ledger.append(_load_counts(checked, fresh, name), name)
+        insert = _insert_and_register if store.register else _insert_unregistered
+        store.ledger.append(_load_counts(checked, insert(valid, rows, store, name), name), name)
     log.info("load %s is complete", name)
 
 
@@ -80,11 +87,21 @@ def load_files(spark: SparkSession, path: str, store: Store, name: str | None =
     return name
 
 
+def delivery_report(store: Store, name: str) -> DataFrame:
+    """What a load did with each file that has data records. A `damaged` one ends inside quotes."""
+    cut_off = store.quarantine.read([name]).where(F.col("reasons") == arrivals.CUT_OFF)
+    damaged = cut_off.select("source", F.lit(True).alias("damaged")).distinct()
+    counts = store.ledger.read([name]).drop("last_position")
+    report = counts.join(damaged, "source", "left").fillna({"damaged": False})
+    return report.select(*counts.columns, "damaged").withColumnRenamed("source", "file_name")
+
+
 def publish_files(spark: SparkSession, path: str, topic: Topic, name: str | None = None) -> None:
     """Send every data record of the deliveries, in order and unchecked, as one JSON message."""
     with scratch_scope(spark):
-        messages = encode_records(read_deliveries(spark, path))
-        topic.publish(messages, RECORD_ORDER, name or new_name("files"))
+        # Sorting reads its input twice, and should not parse it twice.
+        messages = encode_records(read_deliveries(spark, path)).select(*RECORD_ORDER, "payload")
+        topic.publish(materialize(messages), RECORD_ORDER, name or new_name("files"))
 
 
 def migrate(rows: DataFrame, profile: Profile, store: Store, name: str | None = None) -> str:
@@ -98,14 +115,10 @@ def quarantine(rejects: DataFrame, table: FolderTable, name: str) -> None:
     table.append(rejects.withColumn("rejected_at", timestamp(utc_now())), name)
 
 
-def append_transactions(rows: DataFrame, table: Table, name: str) -> None:
-    """Append typed rows under new ids. They are read twice, so materialize costly ones first.
-
-    Tasks get equal stretches of event time, which gives few files per quarter however the rows
-    are spread. Ids are drawn after that shuffle, so a recomputed task cannot repeat one.
-    """
-    by_time = rows.repartitionByRange(F.col(EVENT_TIME), F.hash(*rows.columns))
-    table.append(add_audit_columns(by_time, table.last_id(), "ingested_at", utc_now()), name)
+def append_transactions(rows: DataFrame, table: Table, name: str, expected_rows: int) -> None:
+    """Append typed rows under new ids. `expected_rows` only decides how many tasks write them."""
+    stamped = add_audit_columns(rows, table.last_id(), "ingested_at", utc_now(), expected_rows)
+    table.append(stamped, name)
 
 
 def import_transactions(stored: DataFrame, table: Table, name: str = "import") -> None:
@@ -113,9 +126,33 @@ def import_transactions(stored: DataFrame, table: Table, name: str = "import") -
     table.create().append(stored, name)
 
 
+def update_register(store: Store, besides: str | None = None) -> None:
+    """Register the imports, and the loads that were interrupted before they got that far."""
+    registered = {besides, *store.register.loads()}
+    for name in store.transactions.commits():
+        if name not in registered:
+            store.register.record(store.transactions.read([name]), name)
+
+
+def _insert_and_register(valid: DataFrame, rows: int, store: Store, name: str) -> DataFrame:
+    """Returns the `source` and `amt` of what was inserted."""
+    table, register = store.transactions, store.register
+    update_register(store, besides=name)
+    append_transactions(register.new_among(valid, name, rows), table, name, rows)
+    register.record(table.read([name]), name, valid)
+    keyed, keyless = register.read([name]).where("id IS NOT NULL"), valid.where(F.isnull(KEY))
+    return keyed.select("source", "amt").union(keyless.select("source", "amt"))
+
+
+def _insert_unregistered(valid: DataFrame, rows: int, store: Store, name: str) -> DataFrame:
+    fresh = materialize(new_transactions(valid, store.transactions.read_before(name), rows))
+    append_transactions(fresh, store.transactions, name, rows)
+    return fresh
+
+
 def _load_counts(batch: DataFrame, fresh: DataFrame, name: str) -> DataFrame:
     received = batch.selectExpr("source", "position", "valid")
-    inserted = fresh.selectExpr("source", "true AS is_inserted")
+    inserted = fresh.selectExpr("source", "amt", "true AS is_inserted")
     counts = (
         received.unionByName(inserted, allowMissingColumns=True)
         .groupBy("source")
@@ -124,6 +161,7 @@ def _load_counts(batch: DataFrame, fresh: DataFrame, name: str) -> DataFrame:
             F.expr("count_if(NOT valid) AS rejected"),
             F.expr("count_if(valid) - count(is_inserted) AS duplicate"),
             F.expr("count(is_inserted) AS inserted"),
+            F.expr("sum(amt) AS inserted_amt"),
             F.expr("max(position) AS last_position"),
         )
     )

@@ -1,7 +1,10 @@
 """From CSV deliveries and messages to stored transactions."""
 
+from dataclasses import replace
 from datetime import datetime
+from math import ceil
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +12,30 @@ from cardloom.functions.measures import MONEY_TOTAL
 from cardloom.functions.times import timestamp
 from cardloom.operators import arrivals, dedup, messages, records, validation
 from cardloom.operators.projection import union_all
-from cardloom.plans import ingest
+from cardloom.operators.totals import summed_columns
+from cardloom.plans import corrections, ingest
 from cardloom.queries import sandbox
 from cardloom.runtime.scratch import materialize, scratch_path
-from cardloom.schemas import FIELDS, MESSAGE_POSITION, PROFILE_A, PROFILE_B, QUARANTINE
+from cardloom.schemas import (
+    CUMULATIVE,
+    FIELDS,
+    GROUP,
+    MESSAGE_POSITION,
+    PROFILE_A,
+    PROFILE_B,
+    QUARANTINE,
+)
 from cardloom.sources.csv_files import read_deliveries
 from cardloom.sources.dataset import read_table, table_path
-from cardloom.sources.tables import FolderTable
+from cardloom.sources.tables import FolderTable, transaction_table
 from cardloom.sources.upserts import UpsertTable
+from cardloom.streaming.backlog import batches_table
 from cardloom.streaming.consumer import progress_table, start_consumer
 from cardloom.streaming.replay import instalments, replay
 
 CONSUMER_STOP_TIME = datetime(2024, 12, 28)
+BACKLOG_BATCHES = 4
+SECOND_DELIVERY = "transactions_2024-10"
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +152,69 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([stopped, resumed, replayed])
 
 
+def stream_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the whole topic in four batches, the last interrupted once, and list the batches."""
+    store, topic = sandbox.store_copy(spark, data_dir), sandbox.topic_copy(spark, data_dir)
+    table, position = store.transactions, scratch_path(spark, "position")
+    waiting = topic.read().count()
+    size = max(ceil(waiting / BACKLOG_BATCHES), 1)
+
+    failing = sandbox.InterruptedTable(spark, table.folder.path, table.columns, table.partitions)
+    failing.intact_writes = len(table.commits()) + ceil(waiting / size) - 1
+    try:
+        doomed = replace(store, transactions=failing)
+        start_consumer(topic, doomed, position, batch_size=size).awaitTermination()
+    except StreamingQueryException as failure:
+        if InterruptedError.__name__ not in str(failure):
+            raise
+    start_consumer(topic, store, position, batch_size=size).awaitTermination()
+
+    writes = table.commits()
+    stored = union_all(
+        table.read(writes[:done]).select(F.lit(name).alias("load_name"), F.count("*").alias("rows"))
+        for done, name in enumerate(writes, start=1)
+    )
+    batches = batches_table(spark, position).read().join(store.ledger.read(), "load_name")
+    return (
+        batches.join(stored, "load_name")
+        .groupBy("batch_no")
+        .agg(
+            F.max("last.msg_partition").alias("last_partition"),
+            F.max("last.msg_offset").alias("last_offset"),
+            *summed_columns(["received", "rejected", "inserted"]),
+            F.sum("inserted_amt").cast(MONEY_TOTAL).alias("inserted_amt"),
+            F.max("rows").alias("stored_rows"),
+        )
+    )
+
+
+def key_register_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two deliveries and then the topic, and return the store's register of numbers."""
+    store, files = sandbox.store_copy(spark, data_dir), read_table(spark, data_dir, "csv_records")
+    batches = [
+        arrivals.from_records(files.where(F.col("file_name") < SECOND_DELIVERY)),
+        arrivals.from_records(files.where(F.col("file_name") >= SECOND_DELIVERY)),
+        arrivals.from_messages(read_table(spark, data_dir, "topic_messages")),
+    ]
+    for number, batch in enumerate(batches, start=1):
+        ingest.load(batch, store, str(number))
+    load_no = "coalesce(try_cast(load_name AS int), 0) AS load_no"
+    return store.register.entries().selectExpr("trans_num", load_no, "id", "amt", "ignored")
+
+
+def correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply re-sent amounts and labels to a copy of the store, and restate its features."""
+    restated = corrections.restate(
+        read_table(spark, data_dir, "raw_transactions"),
+        arrivals.from_messages(read_table(spark, data_dir, "topic_messages")),
+        transaction_table(spark, scratch_path(spark, "corrected")),
+        sandbox.empty_history(spark, CUMULATIVE),
+        sandbox.CUMULATIVE_RUN_TIME,
+    )
+    measures = ("avg_amt", "total_transactions", "fraud_count", "fraud_rate")
+    return restated.select(*GROUP, "changed_amounts", "changed_labels", *measures)
+
+
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingest would do with each message, and which earlier message beat a duplicate."""
     sent = arrivals.from_messages(read_table(spark, data_dir, "topic_messages"))

@@ -2,6 +2,7 @@
 
 from cardloom.queries.shared_sql import (
     FIELD_LIST,
+    GROUP_MEASURES,
     MESSAGES,
     RECORDS,
     checked,
@@ -76,6 +77,46 @@ UNION ALL
 SELECT 'replayed', (SELECT count(*) FROM messages), count(*), count(*) - count(trans_num), sum(amt)
 FROM (FROM inserted UNION ALL FROM inserted WHERE trans_num IS NULL)"""
 
+STREAM_BACKLOG_CATCHUP = f"""{TOPIC_LOAD},
+batches AS (
+    SELECT (arrival - 1) // (SELECT (count(*) + 3) // 4 FROM messages) + 1 AS batch_no,
+        arg_max(msg_partition, arrival) AS last_partition,
+        arg_max(msg_offset, arrival) AS last_offset, count(*) AS received,
+        count(*) FILTER (outcome = 'rejected') AS rejected,
+        count(*) FILTER (outcome IN ('new', 'keyless')) AS inserted,
+        sum(amt) FILTER (outcome IN ('new', 'keyless')) AS inserted_amt
+    FROM outcomes GROUP BY 1)
+SELECT *, (sum(inserted) OVER (ORDER BY batch_no))::BIGINT + (SELECT count(*) FROM raw_transactions)
+    AS stored_rows
+FROM batches"""
+
+# The ids of newly stored rows are free, so this leaves them out.
+REGISTERED_NUMBERS = f"""
+WITH {RECORDS}, {MESSAGES},
+sent AS (
+    SELECT *, if(file_name < 'transactions_2024-10', 1, 2) AS load_no FROM records
+    UNION ALL BY NAME SELECT *, 3 AS load_no FROM messages),
+{checked('sent')},
+seen AS (
+    SELECT trans_num, 0 AS load_no, id AS arrival, amt FROM raw_transactions
+    UNION ALL SELECT trans_num, load_no, arrival, amt FROM checked WHERE reasons = '')
+SELECT trans_num, min(load_no) AS load_no, min(arrival) FILTER (load_no = 0) AS id,
+    first(amt ORDER BY load_no, arrival) AS amt,
+    count(*) FILTER (load_no > 0) - sign(min(load_no)) AS ignored
+FROM seen WHERE trans_num IS NOT NULL GROUP BY trans_num"""
+
+CORRECTION_MERGE = f"""{TOPIC_LOAD},
+resent AS (
+    SELECT trans_num, arg_max(amt, arrival) AS new_amt, arg_max(is_fraud, arrival) AS new_label
+    FROM checked WHERE reasons = '' GROUP BY trans_num),
+corrected AS (
+    SELECT category, state, amt AS old_amt, is_fraud AS old_label, coalesce(new_amt, amt) AS amt,
+        coalesce(new_label, is_fraud) AS is_fraud
+    FROM raw_transactions LEFT JOIN resent USING (trans_num))
+SELECT category, state, count(*) FILTER (amt IS DISTINCT FROM old_amt) AS changed_amounts,
+    count(*) FILTER (is_fraud IS DISTINCT FROM old_label) AS changed_labels, {GROUP_MEASURES}
+FROM corrected GROUP BY category, state"""
+
 MESSAGE_OUTCOMES = f"""{TOPIC_LOAD}
 SELECT o.msg_partition, o.msg_offset, o.trans_num, o.outcome,
     f.msg_partition AS first_partition, f.msg_offset AS first_offset

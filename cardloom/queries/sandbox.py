@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.plans.ingest import Store, import_transactions
+from cardloom.runtime.folders import Folder, WorkFolder
 from cardloom.runtime.scratch import scratch_path
 from cardloom.schemas import CUMULATIVE, FIELDS, PROFILE_A, Profile, SnapshotKind
 from cardloom.sources.dataset import read_table
@@ -15,6 +16,20 @@ CUMULATIVE_RUN_TIME = datetime(2025, 1, 1)
 QUARTER_RUN_TIME = datetime(2024, 12, 31, 23, 59, 59)
 
 
+class InterruptedTable(FolderTable):
+    """Stops a write at the worst moment: its files are written, but not yet published.
+
+    The first `intact_writes` of the table go through.
+    """
+
+    intact_writes = 0
+
+    def _publish(self, staging: WorkFolder, target: Folder) -> None:
+        if len(self.commits()) >= self.intact_writes:
+            raise InterruptedError(f"stopped before publishing {target.path}")
+        super()._publish(staging, target)
+
+
 def empty_store(spark: SparkSession, profile: Profile = PROFILE_A) -> Store:
     return Store.open(spark, scratch_path(spark, "store"), profile)
 

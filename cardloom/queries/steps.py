@@ -25,7 +25,7 @@ from cardloom.operators.totals import totals
 from cardloom.plans import feature_runs, ingest
 from cardloom.queries import sandbox
 from cardloom.queries.sandbox import CUMULATIVE_RUN_TIME, QUARTER_RUN_TIME
-from cardloom.runtime.scratch import materialize, scratch_path
+from cardloom.runtime.scratch import materialize, materialize_with, scratch_path
 from cardloom.schemas import CUMULATIVE, EVENT_TIME, FIELDS, GROUP, MESSAGES, QUARTERLY
 from cardloom.sources.dataset import read_table
 from cardloom.sources.tables import FolderTable
@@ -42,8 +42,7 @@ _MESSAGE = ("arrival.msg_partition", "arrival.msg_offset", "trans_num")
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored row's 22 fields as the text that a sender would deliver."""
-    stored = scan_raw(spark, data_dir)
-    return stored.select("id", *projection.text_fields(stored))
+    return projection.project_fields(scan_raw(spark, data_dir), keep=["id"])
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +91,15 @@ def new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new transactions with the unused ids and the ingest time that they would get."""
     last_id = scan_raw(spark, data_dir).agg(F.max("id")).first()[0] or 0
-    new = new_transactions(spark, data_dir)
-    return projection.add_audit_columns(new, last_id, "ingested_at", CUMULATIVE_RUN_TIME)
+    new, rows = materialize_with(new_transactions(spark, data_dir), F.count("*"))
+    return projection.add_audit_columns(new, last_id, "ingested_at", CUMULATIVE_RUN_TIME, rows)
 
 
 def append_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the typed records to an empty store as they are, and read them back."""
     table = sandbox.empty_store(spark).transactions
-    ingest.append_transactions(cast_fields(spark, data_dir), table, "records")
+    records = read_table(spark, data_dir, "csv_records").count()
+    ingest.append_transactions(cast_fields(spark, data_dir), table, "records", records)
     return table.read().select(*FIELDS)
 
 
@@ -233,12 +233,14 @@ def append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows in the store, those in the run's quarter, and the rows that the run writes."""
-    stored = scan_raw(spark, data_dir).agg(F.count("*")).scalar()
-    written = category_quarter_features(spark, data_dir).selectExpr(
-        "coalesce(sum(total_transactions), 0) AS quarter_rows", "count(1) AS written_rows"
+    """Do the single-quarter run, and report the rows in the store and those it read and wrote."""
+    stored, history = scan_raw(spark, data_dir), sandbox.empty_history(spark, QUARTERLY)
+    report = feature_runs.run_quarter(stored, history, QUARTER_RUN_TIME)
+    return stored.agg(
+        F.count("*").alias("stored_rows"),
+        F.lit(report.rows_read).cast("bigint").alias("quarter_rows"),
+        F.lit(report.rows_written).cast("bigint").alias("written_rows"),
     )
-    return written.select(stored.alias("stored_rows"), "*")
 
 
 def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

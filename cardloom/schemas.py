@@ -166,5 +166,6 @@ LOAD_LEDGER: Columns = {
     "rejected": "bigint",
     "duplicate": "bigint",
     "inserted": "bigint",
+    "inserted_amt": "decimal(20,2)",
     "last_position": "bigint",
 }

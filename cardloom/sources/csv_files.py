@@ -2,109 +2,132 @@
 
 Spark's CSV source cannot do this job. It applies one header to all files, cannot tell an empty
 field from a missing one, and reads a whole file in one task once quoted line breaks are allowed.
-Here files are read as lines, in parallel. Only the lines of records that span several are shuffled
-to be joined again. A record's number is that of its first line, counted from 0.
+Here Spark's text source reads the files as lines, in parallel. Only the lines of records that span
+several are shuffled to be joined again. A record's number is that of its first line, from 0.
 """
 
+import re
+from codecs import BOM_UTF8
+from collections import defaultdict
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.formats import ends_inside_quotes, has_odd_quotes
-from cardloom.operators.projection import union_all
+from cardloom.operators.projection import no_rows, union_all
 from cardloom.runtime.folders import Folder
-from cardloom.runtime.scratch import materialize
+from cardloom.runtime.scratch import materialize, materialize_with, scratch_path
 from cardloom.scaling.joins import join_dimension
 from cardloom.scaling.sequences import with_previous, with_row_number
 from cardloom.schemas import CSV_RECORDS, RECORD_ORDER
 from cardloom.sources.dataset import is_parquet, read_for_parsing
 
-# A longer record means that a quote was left open and is swallowing the records after it.
-MAX_RECORD_LINES = 10_000
-
 _FILE = ["file_name"]
+# A first record (quoted cells, stray quotes, other text), and the two bytes that show how it ends.
+_HEADER = re.compile(rb'(?s)(?:(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])"|[^"\r\n])*+([\r\n].)')
+_HEADER_PEEKS = (1 << 12, 1 << 20)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, a folder of them, or a `.parquet` table that already holds records."""
+    """Read a CSV file, all files below a folder, or a `.parquet` table that already holds records.
+
+    Each file's records may end in LF, CRLF or CR. A line that opens a quote which the file never
+    closes is a record by itself, and loading rejects it.
+    """
     root = Folder(spark, path)
     if not root.exists():
         raise FileNotFoundError(f"no delivery found at {path}")
     if is_parquet(path):
         return read_for_parsing(spark, path, CSV_RECORDS)
-    return _assemble_records(_numbered_lines(root))
+    scans = list(_scans(root))
+    if not scans:
+        return no_rows(spark, CSV_RECORDS)
 
+    # Lines are written out first, so that their numbers cannot change if a task is rerun.
+    lines, odd_lines = materialize_with(union_all(scans), F.count_if("odd_quotes"))
+    records = _join_quoted_lines(_numbered(lines)) if odd_lines else _numbered(lines)
+    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    return records.selectExpr(*RECORD_ORDER, f"{without_return} AS record_text")
 
-def _numbered_lines(root: Folder) -> DataFrame:
-    """Lines are written out first, so that their numbers cannot change if a task is rerun."""
-    lines = materialize(
-        root.spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
+
+def _scans(root: Folder) -> Iterator[DataFrame]:
+    """The lines of all files, in one scan per kind of line end.
+
+    Spark passes over files whose names begin with _ or . so those are read from renamed copies.
+    """
+    copies, groups = Folder(root.spark, scratch_path(root.spark, "hidden")), defaultdict(list)
+    for name, file in root.files():
+        base = root
+        if re.search(r"(^|/)[_.][^/]*\Z", name):
+            base, file = copies, file.copy_to(copies.child(f"{name}/copy"))
+        groups[base, _line_end(file)].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path))
+
+    for (base, line_end), paths in groups.items():
+        name = _name_below(base)
+        yield root.spark.read.text(paths, lineSep=line_end).select(
+            (name if base is root else F.regexp_replace(name, r"/copy\z", "")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
+            F.lit(line_end).alias("line_end"),
             has_odd_quotes(F.col("value")).alias("odd_quotes"),
         )
-    )
-    blocks = lines.groupBy("path", "block").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-    )
-    last_line = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - 1
-    shifts = blocks.select(
-        "path",
-        "block",
-        _name_below(root).alias("file_name"),
-        (last_line - F.col("last_serial")).alias("shift"),
-    )
-    return join_dimension(lines, shifts, ["path", "block"]).selectExpr(
-        "file_name", "serial + shift AS record_no", "line", "odd_quotes"
-    )
+
+
+def _line_end(file: Folder) -> str:
+    """CR if the header ends in a lone CR. Otherwise LF, which serves for CRLF too."""
+    for size in _HEADER_PEEKS:
+        if header := _HEADER.match(file.head(size).removeprefix(BOM_UTF8)):
+            return "\r" if re.fullmatch(rb"\r[^\n]", header[1]) else "\n"
+    return "\n"
 
 
 def _name_below(root: Folder) -> Column:
     """A file's path within `root`, or its own name if `root` is that file."""
     prefix = rf"^[^/]*(?://[^/]*)?/(?:[^/]+/){{0,{root.depth()}}}"
-    encoded = F.regexp_replace("path", prefix, "")
+    encoded = F.regexp_replace("_metadata.file_path", prefix, "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """A record of several lines begins and ends with a line that has an odd number of quotes."""
-    odd, even = materialize(lines.where("odd_quotes")), lines.where("NOT odd_quotes")
-    spans = _quoted_spans(odd)
+def _numbered(lines: DataFrame) -> DataFrame:
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    )
+    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - 1
+    shifts = blocks.select("file_name", "block", (last_line - F.col("last_serial")).alias("shift"))
+    return join_dimension(lines, shifts, ["file_name", "block"]).selectExpr(
+        "file_name", "serial + shift AS record_no", "line", "line_end", "odd_quotes"
+    )
 
-    def lines_of_spans(numbers: str) -> DataFrame:
-        return spans.selectExpr("file_name", "first_line", f"explode({numbers}) AS record_no")
 
-    outer = lines_of_spans("array(first_line, last_line)")
-    inner = lines_of_spans("slice(sequence(first_line, last_line), 2, last_line - first_line - 1)")
-    marked = join_dimension(even, inner, RECORD_ORDER, "left")
-    parts = union_all(
-        [odd.join(outer, list(RECORD_ORDER), "left"), marked.where("first_line IS NOT NULL")]
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    members = _quoted_spans(lines.where("odd_quotes")).selectExpr(
+        "file_name", "first_line", "explode(sequence(first_line, last_line)) AS record_no"
     )
-    in_order = F.sort_array(F.collect_list(F.struct("record_no", "line")))
-    joined = parts.groupBy("file_name", F.expr("coalesce(first_line, record_no) AS record_no")).agg(
-        F.array_join(in_order["line"], "\n").alias("line")
+    marked = join_dimension(lines, members, RECORD_ORDER, "left")
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", "line")))["line"]
+    joined = (
+        marked.where("first_line IS NOT NULL")
+        .groupBy("file_name", "first_line", "line_end")
+        .agg(in_order.alias("lines"))
+        .selectExpr("file_name", "first_line AS record_no", "array_join(lines, line_end) AS line")
     )
-    records = union_all([marked.where("first_line IS NULL"), materialize(joined)])
-    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    return records.selectExpr(*RECORD_ORDER, f"{without_return} AS record_text")
+    return union_all([marked.where("first_line IS NULL"), materialize(joined)])
 
 
 def _quoted_spans(odd: DataFrame) -> DataFrame:
     """Pair the lines with an odd number of quotes into (file_name, first_line, last_line).
 
     A line with a stray quote, as in 5" pipe, is left out: it neither opens a quoted cell nor
-    comes after a line that does.
+    comes after a line that does. So is a last line that finds no partner.
     """
     shapes = odd.select(*RECORD_ORDER, ends_inside_quotes(F.col("line")).alias("opens"))
-    turns = with_previous(shapes, _FILE, ["record_no"], ["opens"]).where("opens OR previous.opens")
-    spans = materialize(
-        with_row_number(materialize(turns), _FILE, ["record_no"], "turn")
+    turns = with_previous(materialize(shapes), _FILE, ["record_no"], ["opens"])
+    turns = materialize(turns.where("opens OR previous.opens"))
+    return (
+        with_row_number(turns, _FILE, ["record_no"], "turn")
         .groupBy("file_name", F.expr("(turn + 1) div 2 AS pair"))
         .agg(F.min("record_no").alias("first_line"), F.max("record_no").alias("last_line"))
+        .where("last_line > first_line")
     )
-    unclosed = spans.where(f"last_line - first_line NOT BETWEEN 1 AND {MAX_RECORD_LINES}")
-    if runaway := unclosed.first():
-        line_no = runaway.first_line + 1
-        raise ValueError(f"{runaway.file_name}: the quote on line {line_no} is not closed")
-    return spans

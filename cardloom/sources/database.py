@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from cardloom.operators.projection import cast_to, no_rows
@@ -71,7 +73,15 @@ class DatabaseTable:
     writers: int
 
     def create(self) -> Self:
-        self._writer(no_rows(self.database.spark, self.columns)).mode("ignore").save()
+        """Spark cannot declare a generated column, so a table with one must exist already."""
+        if not self.database.generates_ids:
+            self._writer(no_rows(self.database.spark, self.columns)).mode("ignore").save()
+            return self
+        try:
+            self._reader(self.name).load()
+        except (Py4JJavaError, PySparkException) as problem:
+            hint = "a table that generates its ids must be created in the database"
+            raise ValueError(f"cannot read {self.name}; {hint}") from problem
         return self
 
     def read(self) -> DataFrame:
@@ -83,7 +93,7 @@ class DatabaseTable:
             upperBound=highest,
             numPartitions=max(1, min(self.database.connections, highest - lowest)),
         )
-        return cast_to(reader.load(), self.columns).where(f"id <= {highest}")
+        return cast_to(reader.load(), self.columns).where(f"id IS NULL OR id <= {highest}")
 
     def read_before(self, commit: str) -> DataFrame:
         return self.read()

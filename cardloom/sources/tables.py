@@ -13,7 +13,7 @@ from itertools import takewhile
 from typing import Protocol, Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.times import quarter_label, utc_now
@@ -23,6 +23,7 @@ from cardloom.schemas import EVENT_TIME, PROFILE_A, Columns, Profile, SnapshotKi
 
 _COMMIT_NAME = r"[A-Za-z0-9_.-]+"
 _COMMIT_FOLDER = re.compile(rf"commit=\d+-({_COMMIT_NAME})")
+_LAST_ID = "_last-id-"
 
 
 class Table(Protocol):
@@ -94,19 +95,25 @@ class FolderTable:
         stored = cast_to(rows, self.columns).withColumns(self.partitions)
         staging = WorkFolder(self.folder, "_staging")
         try:
-            stored.write.partitionBy(*self.partitions).mode("append").parquet(staging.path)
+            self._stage(stored, staging)
             self._publish(staging, self.folder.child(f"commit={len(earlier):09d}-{commit}"))
         except Exception:
             staging.discard()
             raise
 
     def last_id(self) -> int:
-        """Asks the newest write first, so that file statistics let Spark skip the older ones."""
-        commits, highest = self.commits(), 0
-        for names in filter(None, (commits[-1:], commits[:-1])):
-            higher = self.read(names).where(f"id > {highest}")
-            highest = higher.agg(F.max("id")).first()[0] or highest
-        return highest
+        """Each write notes the highest id so far, so no data file has to be opened."""
+        paths = list(self._commit_paths().values())
+        noted = Folder(self.spark, paths[-1]).marked_number(_LAST_ID) if paths else 0
+        return max(self.read().agg(F.max("id")).first()[0] or 0, 0) if noted is None else noted
+
+    def _stage(self, rows: DataFrame, staging: WorkFolder) -> None:
+        ids = Observation() if "id" in self.columns else None
+        if ids:
+            rows = rows.observe(ids, F.max("id").alias("highest"))
+        rows.write.partitionBy(*self.partitions).mode("append").parquet(staging.path)
+        if ids:
+            staging.mark_number(_LAST_ID, max(ids.get["highest"] or 0, self.last_id()))
 
     def _publish(self, staging: WorkFolder, target: Folder) -> None:
         staging.publish_as(target)

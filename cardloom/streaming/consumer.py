@@ -9,6 +9,7 @@ from cardloom.operators.totals import summed_columns
 from cardloom.plans.ingest import Store, load
 from cardloom.sources.topics import Topic
 from cardloom.sources.upserts import UpsertTable
+from cardloom.streaming.backlog import batches_table, unfinished_batches
 from cardloom.streaming.runner import start_stream
 
 _COUNTS = ("received", "rejected", "duplicate", "inserted")
@@ -26,20 +27,29 @@ def start_consumer(
     checkpoint: str,
     progress: UpsertTable | None = None,
     interval: str | None = None,
+    batch_size: int | None = None,
 ) -> StreamingQuery:
     """Load messages from the position saved in `checkpoint`, or else from the earliest.
 
     The store's own keys are the deduplication state. It never expires and includes what other
-    loads have stored, so there is no watermark and no message is too late.
+    loads have stored, so there is no watermark and no message is too late. With a `batch_size`,
+    waiting messages are loaded that many at a time, and the position is saved after each load.
     """
+    if batch_size is not None and batch_size < 1:
+        raise ValueError("the batch size must be at least 1")
+    batches = batches_table(store.ledger.spark, checkpoint)
 
-    def write(batch: DataFrame, name: str) -> None:
-        load(batch, store, name)
-        if progress:
-            progress.upsert(_advanced(progress.read(), store.ledger.read([name])), name)
+    def write(delivered: DataFrame, name: str) -> None:
+        # A delivery that was begun in one piece has to be finished in one piece.
+        size = None if batch_size and name in store.quarantine.commits() else batch_size
+        done = set((progress or store.ledger).commits())
+        for messages, load_name in unfinished_batches(delivered, name, size, batches, done):
+            load(arrivals.from_messages(messages, store.profile), store, load_name)
+            if progress:
+                totals = _advanced(progress.read(), store.ledger.read([load_name]))
+                progress.upsert(totals, load_name)
 
-    messages = arrivals.from_messages(topic.stream(), store.profile)
-    return start_stream(messages, checkpoint, write, interval)
+    return start_stream(topic.stream(), checkpoint, write, interval)
 
 
 def _advanced(totals: DataFrame, load_counts: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def run(spark, tmp_path, capsys, monkeypatch):
 def test_stage_by_stage(run):
     run("publish --input @may.csv --topic @topic")
     run(f"features --store @store --snapshots @features {AT}", status=1)
-    run("consume --topic @topic --store @store --position @position --progress @progress")
+    run("consume --topic @topic --store @store --position @at --progress @progress --batch-size 3")
+    assert "|10.00|1 " in run("find-number --store @store --number t1")
     run(f"features --store @store --snapshots @features {AT}")
     run(f"check --store @store --snapshots @features {AT}")
     run("check --store @store --snapshots @features --run-time 2024-07-02", status=1)
@@ -56,6 +57,9 @@ def test_stage_by_stage(run):
     found = json.loads(run("lookup --snapshots @features --quarter 2024-Q2 --state ca"))
     assert found == {"count": 1, "data": [SERVED]}
     run("lookup --snapshots @features --limit 5001", status=1)
+    run(f"correct --topic @topic --store @store --corrected @corrected --snapshots @restated {AT}")
+    assert json.loads(run("latest --snapshots @restated"))["data"] == [{**SERVED, "avg_amt": 59.5}]
+    run("correct --topic @topic --store @store --corrected @store --snapshots @restated", status=1)
     assert "0.333333" in run(f"topic-to-quarter --topic @topic --warehouse @second {AT}")
 
 

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from cardloom.operators.records import parse_records
-from cardloom.plans.ingest import publish_files
+from cardloom.plans.ingest import Store, delivery_report, load_files, publish_files
 from cardloom.queries.ingest import publish_csv_messages
 from cardloom.schemas import MESSAGE_ORDER, RECORD_ORDER
 from cardloom.sources.csv_files import read_deliveries
@@ -51,10 +51,10 @@ def test_empty_is_not_missing_and_text_stays_as_it_is(spark):
     assert parsed(records, "amt", "job") == list(expected.values())
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_a_file_split_over_many_tasks_is_read_exactly(spark, setting, tmp_path, line_end):
     random = Random(3)
-    pieces = ["a", "é", " ", ",", '"', "\n", "\r\n", "\\", '",', ',"']
+    pieces = ["a", "é", " ", ",", '"', "\n", "\r\n", "\r", "\\", '",', ',"']
     rows = [
         tuple("".join(random.choices(pieces, k=random.randrange(6))) for _ in range(3))
         for _ in range(4000)
@@ -84,10 +84,43 @@ def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path):
     assert jobs == [('pipe 5"',), ("b",), ("c\nd",), ('7" nail',), ("e",)]
 
 
-def test_an_unclosed_quote_is_reported_with_its_line(spark, tmp_path):
-    (tmp_path / "cut.csv").write_text('job,amt\na,1\n"b,2\nc,3\n')
-    with pytest.raises(ValueError, match="cut.csv: the quote on line 3"):
-        read_deliveries(spark, str(tmp_path))
+def test_a_field_may_hold_any_number_of_line_breaks(spark, tmp_path):
+    field = "line\n" * 20_000
+    (tmp_path / "f.csv").write_text(f'job,amt\n"{field}",1\nb,2\n')
+    assert parsed(read_deliveries(spark, str(tmp_path)), "job", "amt") == [(field, "1"), ("b", "2")]
+
+
+def test_every_file_is_read_whatever_its_name_and_line_end(spark, tmp_path):
+    names = [".b.csv", "_a.csv", "_old/c.csv", "d[1]{*} 5%.csv", "new/_e.csv"]
+    for number, name in enumerate(names):
+        end = ["\n", "\r", "\r\n"][number % 3]
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f'"odd\n\rname",x,amt{end},,{number}{end}', newline="")
+    (tmp_path / "_SUCCESS").touch()
+    records = parse_records(read_deliveries(spark, str(tmp_path)))
+    assert column(records, "file_name", "amt") == names
+    assert parsed(read_deliveries(spark, str(tmp_path / "_a.csv")), "amt") == [("1",)]
+    assert read_deliveries(spark, str(tmp_path / "_SUCCESS")).isEmpty()
+
+
+def test_a_cut_off_record_is_quarantined_and_all_others_are_loaded(spark, tmp_path):
+    (folder := tmp_path / "deliveries").mkdir()
+    (folder / "a.csv").write_text("amt,job\n1,a\n")
+    (folder / "cut.csv").write_text('amt,job\n2,"b\nb"\n3,"c')
+    (folder / "open.csv").write_text('amt,job\n4,"d\n5,e\n')
+    store = Store.open(spark, str(tmp_path / "store"))
+    report = delivery_report(store, load_files(spark, str(folder), store))
+    assert column(store.transactions.read(), "job", "amt") == ["a", "b\nb", "e"]
+    assert column(report, "damaged", "file_name") == [False, True, True]
+    assert tuples(store.quarantine.read().drop("rejected_at"), "source") == [
+        ("cut.csv", 3, '3,"c', "unclosed_quote"),
+        ("open.csv", 1, '4,"d', "unclosed_quote"),
+    ]
+
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    publish_files(spark, str(folder / "cut.csv"), topic)
+    payloads = map(json.loads, column(topic.read(), "payload", *MESSAGE_ORDER))
+    assert list(payloads) == [{"amt": "2", "job": "b\nb"}, '3,"c']
 
 
 def test_publishing_sends_every_record_in_order(spark, any_dir, tmp_path):

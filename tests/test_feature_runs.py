@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cardloom.functions.times import Quarter
-from cardloom.operators import arrivals, checks, features
+from cardloom.operators import arrivals, checks, features, serving
 from cardloom.operators.checks import CheckFailed
 from cardloom.plans import feature_runs
 from cardloom.plans.incremental import FeatureTotals
@@ -185,6 +186,23 @@ def test_ingest_and_retried_runs_work_against_a_database(spark, tmp_path):
     assert column(store.transactions.read(), "trans_num", "trans_num") == ["a", "b", "c"]
 
     snapshots = database.snapshot_table("snapshots", CUMULATIVE).create()
-    for written in (1, 0):
+    for counts in ((3, 1), (0, 0)):
         report = feature_runs.run_cumulative_on_extract(store.transactions, snapshots, NOON)
-        assert (report.rows_read, report.rows_written) == (3, written)
+        assert (report.rows_read, report.rows_written) == counts
+
+
+def test_generated_ids_need_an_existing_table_and_rows_without_an_id_are_still_read(spark):
+    database = Database.embedded(spark)
+    generating = replace(database, generates_ids=True).transaction_table("stored")
+    with pytest.raises(ValueError, match="must be created in the database"):
+        generating.create()
+    database.transaction_table("stored").create().append(transactions(spark, [{}] * 9), "with-ids")
+    generating.create().append(transactions(spark, [{"trans_num": "a"}]), "without")
+    assert column(generating.read(), "id", "id") == [None, *range(1, 10)]
+
+
+def test_the_preview_shows_twenty_of_more_groups(spark, quarter_history):
+    rows = transactions(spark, [{EVENT_TIME: NOON, "category": f"kind {n:02}"} for n in range(25)])
+    report = feature_runs.run_quarter(rows, quarter_history, NOON)
+    shown = column(serving.preview_features(report.snapshot, QUARTERLY.groups), "category")
+    assert report.rows_written == 25 and shown == [f"kind {n:02}" for n in range(20)]

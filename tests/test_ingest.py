@@ -1,16 +1,20 @@
 """Loading and consuming. The damaged messages are made up for the tests."""
 
+from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardloom.operators import arrivals
+from cardloom.operators import arrivals, projection
 from cardloom.plans.ingest import Store, import_transactions, load, migrate
-from cardloom.queries import steps, steps_sql
+from cardloom.queries import ingest, ingest_sql, steps, steps_sql
 from cardloom.schemas import EVENT_TIME, FIELDS, PROFILE_B
 from cardloom.sources.dataset import read_table
 from cardloom.sources.topics import FolderTopic
+from cardloom.streaming import consumer
+from cardloom.streaming.backlog import batches_table
 from cardloom.streaming.consumer import progress_table, start_consumer
 from cardloom.streaming.replay import instalments, replay
 from tests.support import (
@@ -38,6 +42,7 @@ SENT = [
     "{cut off",
 ]
 STORED_AMOUNTS = [0, 1, 3, 4, 5, 7, 7]
+NEW_NUMBERS = [("a", 1, 1), ("A", 3, 0), ("a ", 4, 0), ("", 5, 1)]
 COUNTS = ("received", "rejected", "duplicate", "inserted")
 
 
@@ -61,6 +66,10 @@ def fail(*_):
 def assert_loaded_once(store):
     assert column(store.transactions.read(), "amt", "amt") == STORED_AMOUNTS
     assert tuples(store.ledger.read().select(*COUNTS)) == [(11, 2, 3, 6)]
+    assert tuples(store.register.entries().drop("id"), "amt") == [
+        ("old", "import", 0, 1),
+        *[(key, store.ledger.commits()[0], *rest) for key, *rest in NEW_NUMBERS],
+    ]
     assert tuples(store.quarantine.read().drop("rejected_at"), "position") == [
         ("0", 0, '{"trans_num": "a", "amt": "bad"}', "amt"),
         ("0", 10, "{cut off", "payload"),
@@ -75,7 +84,7 @@ def test_the_first_valid_copy_of_each_new_number_is_stored(spark, store):
     assert len({row["id"] for row in new if row["id"] > 70 and row["ingested_at"] > NOON}) == 6
 
 
-@pytest.mark.parametrize("broken", ["quarantine", "transactions", "ledger"])
+@pytest.mark.parametrize("broken", ["quarantine", "transactions", "register", "ledger"])
 def test_a_load_interrupted_at_any_write_is_completed_by_a_retry(spark, store, monkeypatch, broken):
     batch = arrivals.from_messages(messages(spark, SENT))
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -86,6 +95,76 @@ def test_a_load_interrupted_at_any_write_is_completed_by_a_retry(spark, store, m
     assert_loaded_once(store)
 
 
+def test_another_load_sees_what_an_interrupted_one_stored(spark, store, monkeypatch):
+    first = arrivals.from_messages(messages(spark, SENT))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        record = store.register.record
+        patch.setattr(store.register, "record", lambda *args: fail() if args[2:] else record(*args))
+        load(first, store, "first")
+    load(arrivals.from_messages(messages(spark, [{"trans_num": "a", "amt": "9"}])), store, "second")
+    load(first, store, "first")
+    assert column(store.transactions.read(), "amt", "amt") == STORED_AMOUNTS
+    assert tuples(store.register.lookup("a").drop("id")) == [("a", "first", 1, 2)]
+
+
+def test_a_load_opens_no_file_of_the_transactions_before_it(spark, store, tmp_path):
+    load(arrivals.from_messages(messages(spark, SENT)), store, "first")
+    for path in Path(tmp_path / "store" / "transactions").rglob("*.parquet"):
+        path.write_text("made-up damage that any read of this file would trip over")
+    sent = messages(spark, [{"trans_num": key} for key in ("old", "a", "new")])
+    load(arrivals.from_messages(sent), store, "second")
+    assert tuples(store.transactions.read(["second"]).select("id", "trans_num")) == [(77, "new")]
+
+
+def test_a_malformed_message_cannot_displace_a_later_valid_one(spark, store):
+    sent = ['{"trans_num":"k","amt":"1"}],"end":1} junk', {"trans_num": "k", "amt": "2"}]
+    load(arrivals.from_messages(messages(spark, sent)), store, "batch")
+    assert column(store.transactions.read(["batch"]), "amt") == [2]
+    assert tuples(store.quarantine.read().select("payload", "reasons")) == [(sent[0], "payload")]
+
+
+def test_ids_stay_dense_when_many_tasks_write(spark, store, monkeypatch):
+    monkeypatch.setattr(projection, "ROWS_PER_WRITER", 200)
+    for name in "xyz":
+        sent = messages(spark, [{"trans_num": f"{name}{number}"} for number in range(1000)])
+        load(arrivals.from_messages(sent), store, name)
+    ids = column(store.transactions.read(), "id")
+    ranges = Counter(16 * number // (max(ids) + 1) for number in ids)
+    assert len(set(ids)) == 3001 and max(ids) < 4000 and max(ranges.values()) < 2 * len(ids) / 16
+
+
+def test_a_backlog_resumes_after_its_finished_batches(spark, store, topic, tmp_path, monkeypatch):
+    position, loaded = str(tmp_path / "at"), []
+
+    def load_but_fail_once(batch, *rest):
+        loaded.append(column(batch, "position", "position"))
+        return fail() if len(loaded) == 2 else load(batch, *rest)
+
+    topic.append(messages(spark, SENT).repartition(3), "sent")
+    monkeypatch.setattr(consumer, "load", load_but_fail_once)
+    with pytest.raises(StreamingQueryException):
+        start_consumer(topic, store, position, batch_size=4).awaitTermination()
+    start_consumer(topic, store, position, batch_size=99).awaitTermination()
+    assert loaded == [[0, 1, 2, 3], [4, 5, 6, 7], [4, 5, 6, 7], [8, 9, 10]]
+    saved = batches_table(spark, position).read().join(store.ledger.read(), "load_name")
+    assert column(saved.select("last.*"), "msg_offset", "msg_offset") == [3, 7, 10]
+    assert column(store.transactions.read(), "amt", "amt") == STORED_AMOUNTS
+
+
+def test_the_register_accounts_for_every_number_of_three_loads(spark, awkward_dir):
+    entries = ingest.key_register_ingest(spark, awkward_dir)
+    assert len(set(column(entries, "id")) - {None}) == entries.count()
+    old_id = "if(load_no = 0, id, NULL) AS id"
+    old_ids = entries.selectExpr("trans_num", "load_no", old_id, "amt", "ignored")
+    assert_matches_sql(old_ids, awkward_dir, ingest_sql.REGISTERED_NUMBERS)
+
+
+def test_fields_are_projected_by_exact_name(spark):
+    rows = spark.sql("SELECT 1 AS AMT, 2.50 AS amt, 'x' AS Job, 3 AS unknown, 4 AS id")
+    [projected] = dicts(projection.project_fields(rows, keep=["id"]))
+    assert projected == {"id": 4, **dict.fromkeys(FIELDS), "amt": "2.50"}
+
+
 def test_a_batch_repeated_after_a_crash_counts_once(spark, store, topic, tmp_path, monkeypatch):
     progress, position = progress_table(spark, str(tmp_path / "progress")), str(tmp_path / "at")
     topic.append(messages(spark, SENT), "sent")

@@ -10,6 +10,7 @@ from cardloom.queries.catalog import all_queries
 from cardloom.scaling.joins import join_null_safe
 from cardloom.schemas import EVENT_TIME, PROFILES
 from cardloom.sources.dataset import read_table
+from cardloom.sources.register import KeyRegister
 from cardloom.sources.tables import transaction_table
 from tests.support import NOON, physical_plan, transactions
 
@@ -45,6 +46,24 @@ def test_ingest_reads_only_the_stores_keys_and_narrows_them_before_any_shuffle(s
     assert "BroadcastHashJoin LeftSemi" in plan and "partial_min_by" in plan
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_registered_numbers_are_never_shuffled_and_one_is_found_in_its_bucket(
+    spark, data_dir, tmp_path, setting
+):
+    register = KeyRegister(spark, str(tmp_path), "decimal(10,2)").create()
+    register.record(read_table(spark, data_dir, "raw_transactions"), "one")
+    setting("spark.sql.shuffle.partitions", "20")
+    register.record(transactions(spark, [{"trans_num": key} for key in "123"]), "two")
+    batch = spark.range(5).selectExpr("string(id) AS trans_num", "id AS arrival")
+    fresh = register.new_among(batch, "three")
+    tree = physical_plan(fresh, "simple")
+    history_side = tree[tree.index("Range") : tree.index("FileScan")]
+    assert "Exchange" not in history_side and "Bucketed: true" in tree
+    assert sorted(row.trans_num for row in fresh.collect()) == ["0", "4"]
+    assert "SelectedBucketsCount: 1 out of 8" in physical_plan(register.lookup("2"))
+    assert register.lookup("2").first().load_name == "two"
+
+
 @pytest.mark.parametrize("profile", PROFILES.values(), ids=PROFILES)
 def test_text_is_parsed_once_by_code_that_the_jvm_compiles(spark, data_dir, setting, profile):
     setting("spark.sql.adaptive.enabled", "false")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cardloom.functions import measures
 from cardloom.functions.measures import MONEY_TOTAL
-from cardloom.functions.times import epoch_micros, from_epoch_micros, period_number
-from cardloom.operators.projection import cast_to
+from cardloom.functions.times import epoch_micros, from_epoch_micros, period_number, period_start
+from cardloom.operators.projection import cast_to, union_all
 from cardloom.operators.totals import summed_columns, total_columns, totals
 from cardloom.schemas import EVENT_TIME, HAS_CARD_AND_TIME, Columns
 
+MIN_ALERT_TRANSACTIONS = 5
 SESSION_GAP = timedelta(minutes=30)
 
 ALERTS: Columns = {
@@ -21,6 +22,16 @@ ALERTS: Columns = {
     "total_amt": MONEY_TOTAL,
 }
 
+# A card's totals per quarter of an hour, from which those of the sliding hours can be added up.
+SLOT = timedelta(minutes=15)
+SLOTS_PER_WINDOW = 4
+SLOTS: Columns = {
+    "cc_num": "bigint",
+    "slot_start": "timestamp_ntz",
+    "txn_count": "bigint",
+    "total_amt": MONEY_TOTAL,
+}
+
 SESSIONS: Columns = {
     "cc_num": "bigint",
     "session_start": "timestamp_ntz",
@@ -33,7 +44,7 @@ SESSIONS: Columns = {
 
 def velocity_alerts(
     transactions: DataFrame,
-    min_transactions: int = 5,
+    min_transactions: int = MIN_ALERT_TRANSACTIONS,
     window: str = "1 hour",
     slide: str = "15 minutes",
     max_lateness: str | None = None,
@@ -53,6 +64,29 @@ def velocity_alerts(
     )
 
 
+def slot_totals(transactions: DataFrame) -> DataFrame:
+    slot = period_start(EVENT_TIME, SLOT).alias("slot_start")
+    slots = transactions.where(HAS_CARD_AND_TIME).groupBy("cc_num", slot)
+    return slots.agg(F.count("*").alias("txn_count"), F.sum("amt").alias("total_amt"))
+
+
+def changed_alerts(known_slots: DataFrame, new_slots: DataFrame) -> DataFrame:
+    """The alerts of the windows that new `slot_totals` fall in. A slot may come in several rows."""
+    marked = [
+        slots.select(*SLOTS, F.lit(slots is new_slots).alias("is_new"))
+        for slots in (known_slots, new_slots)
+    ]
+    starts = F.array(*(F.col("slot_start") - F.lit(n * SLOT) for n in range(SLOTS_PER_WINDOW)))
+    return (
+        union_all(marked)
+        .withColumn("window_start", F.explode(starts))
+        .groupBy("cc_num", "window_start")
+        .agg(*summed_columns(["txn_count", "total_amt"]), F.max("is_new").alias("is_new"))
+        .where(F.col("is_new") & (F.col("txn_count") >= MIN_ALERT_TRANSACTIONS))
+        .select(*ALERTS)
+    )
+
+
 def session_parts(transactions: DataFrame) -> DataFrame:
     """Each card's rows per half hour on the clock, which always lie in one session.
 

@@ -1,6 +1,6 @@
 """A table with one current row per key, kept as an append-only log of changes."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +16,23 @@ FULL_WRITE_INTERVAL = 32
 
 
 class UpsertTable:
-    """An upsert writes only the changed rows; reading picks each key's newest version."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str]):
+    """An upsert writes only the changed rows; reading picks each key's newest version.
+
+    Files are divided by the text that `period` gives each row, so that a job can read a few alone.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        keys: Sequence[str],
+        period: Column | None = None,
+    ):
         self.columns = columns
         self.keys = keys
-        self._log = FolderTable(spark, path, {**columns, "_version": "int", "_removed": "boolean"})
+        logged = {**columns, "_version": "int", "_removed": "boolean"}
+        self._log = FolderTable(spark, path, logged, None if period is None else {"period": period})
 
     def create(self) -> Self:
         self._log.create()
@@ -33,16 +44,22 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self._current(self._recent_log())
 
-    def read_near(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The current rows that share `keys`, some of the table's, with `batch`; maybe others."""
-        return self._current(narrow_to(self._recent_log(), batch, keys))
+    def read_near(
+        self, batch: DataFrame, keys: Sequence[str], periods: Collection[str]
+    ) -> DataFrame:
+        """The current rows of some periods that share `keys` with `batch`; maybe others.
+
+        `keys` are some of the table's. If a row can move to another period, name that one too.
+        """
+        log = self._recent_log().where(F.col("period").isin(list(periods)))
+        return self._current(narrow_to(log, batch, keys))
 
     def upsert(self, rows: DataFrame, commit: str, remove_if: Column | bool = False) -> None:
         """Replace, add or remove the keys of `rows`, all at once and once per name."""
         version = len(self.commits())
         changes = _versioned(rows, version, remove_if)
         if version and version % FULL_WRITE_INTERVAL == 0:
-            log = self._recent_log()
+            log = self._recent_log().drop("period")
             merged = self._current(log.unionByName(changes.select(*log.columns)))
             changes = _versioned(merged, version, removed=False)
         self._log.append(changes, commit)

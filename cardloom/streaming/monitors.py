@@ -1,11 +1,13 @@
 """Aggregates that stay current while transactions arrive, however late or out of order.
 
 Each job upserts the groups that a batch changed into the table that its `*_table` function opens.
+What a job remembers is divided by event month, and a batch reads only the months that it touches.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardloom.analytics import bursts
@@ -13,19 +15,22 @@ from cardloom.functions import measures
 from cardloom.functions.measures import MONEY_TOTAL
 from cardloom.functions.times import period_start
 from cardloom.operators import arrivals
-from cardloom.operators.dedup import new_transactions
 from cardloom.operators.features import category_state_features
 from cardloom.operators.projection import conform
 from cardloom.operators.totals import summed_columns, totals
 from cardloom.runtime.folders import Folder
 from cardloom.runtime.scratch import persisted
+from cardloom.scaling.joins import narrow_to
 from cardloom.schemas import EVENT_TIME, GROUP, TRANSACTION_KEY
+from cardloom.sources.register import KeyTable
 from cardloom.sources.tables import FolderTable
 from cardloom.sources.upserts import UpsertTable
 from cardloom.streaming.runner import start_stream, start_upserts
 
 _HOUR = {"window_start": "timestamp_ntz", "category": "string"}
 _HOUR_TOTALS = {"total_transactions": "bigint", "total_amt": MONEY_TOTAL, "fraud_count": "bigint"}
+# The period of the few sessions that run from one month into another. Every batch reads it.
+_ACROSS_MONTHS = "across-months"
 
 
 def live_features_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -60,14 +65,34 @@ def start_velocity_alerts(
 ) -> StreamingQuery:
     """Alerts for cards that are busy within a sliding hour; late rows raise or update them.
 
-    Every window is remembered unless `max_lateness`, such as '90 days', lets old ones go.
+    Every row counts, so each card's totals per quarter of an hour are kept beside the stream's
+    position. With a `max_lateness`, such as '90 days', Spark's expiring state is used instead.
     """
-    alerts = bursts.velocity_alerts(transactions, max_lateness=max_lateness)
-    return start_upserts(alerts, table, checkpoint, interval)
+    if max_lateness:
+        alerts = bursts.velocity_alerts(transactions, max_lateness=max_lateness)
+        return start_upserts(alerts, table, checkpoint, interval)
+
+    spark, by_month = transactions.sparkSession, {"period": _month(F.col("slot_start"))}
+    path = Folder(spark, checkpoint).child("slots").path
+    slots = FolderTable(spark, path, bursts.SLOTS, by_month).create()
+
+    def write(batch: DataFrame, name: str) -> None:
+        if name in table.commits():
+            return
+        with persisted(bursts.slot_totals(batch)) as added:
+            months = _months_near(added, "slot_start", bursts.SLOTS_PER_WINDOW * bursts.SLOT)
+            near = slots.read_before(name).where(F.col("period").isin(months))
+            slots.append(added, name)
+            table.upsert(bursts.changed_alerts(narrow_to(near, added, ["cc_num"]), added), name)
+
+    needed = transactions.select("cc_num", EVENT_TIME, "amt")
+    return start_stream(needed, checkpoint, write, interval)
 
 
 def card_sessions_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, bursts.SESSIONS, ["cc_num", "session_start"]).create()
+    first, last = _month(F.col("session_start")), _month(F.col("session_end"))
+    period = F.when(first == last, first).otherwise(_ACROSS_MONTHS)
+    return UpsertTable(spark, path, bursts.SESSIONS, ["cc_num", "session_start"], period).create()
 
 
 def start_card_sessions(
@@ -82,7 +107,9 @@ def start_card_sessions(
         if name in table.commits():
             return
         with persisted(bursts.session_parts(batch)) as parts:
-            changes = bursts.extend_sessions(table.read_near(parts, ["cc_num"]), parts)
+            months = _months_near(parts, "session_start", 2 * bursts.SESSION_GAP)
+            near = table.read_near(parts, ["cc_num"], [*months, _ACROSS_MONTHS])
+            changes = bursts.extend_sessions(near, parts)
             table.upsert(changes, name, remove_if=changes["absorbed"])
 
     needed = transactions.select("cc_num", EVENT_TIME, "amt", "is_fraud")
@@ -90,7 +117,8 @@ def start_card_sessions(
 
 
 def hourly_features_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, {**_HOUR, **_HOUR_TOTALS}, list(_HOUR)).create()
+    period = _month(F.col("window_start"))
+    return UpsertTable(spark, path, {**_HOUR, **_HOUR_TOTALS}, list(_HOUR), period).create()
 
 
 def start_hourly_features(
@@ -102,21 +130,33 @@ def start_hourly_features(
     beside the stream's position.
     """
     counted_path = Folder(messages.sparkSession, checkpoint).child("counted").path
-    counted = FolderTable(messages.sparkSession, counted_path, {TRANSACTION_KEY: "string"}).create()
+    counted = KeyTable(messages.sparkSession, counted_path, details={}).create()
 
     def write(batch: DataFrame, name: str) -> None:
         if name in table.commits():
             return
-        with persisted(batch), persisted(new_transactions(batch, counted.read_before(name))) as new:
-            counted.append(new, name)
+        with persisted(batch), persisted(counted.new_among(batch, name)) as new:
+            numbers = new.where(F.isnotnull(TRANSACTION_KEY))
+            counted.append(numbers.withColumn("load_name", F.lit(name)), name)
             timed = new.where("window_start IS NOT NULL")
             added = totals(timed, list(_HOUR)).select(
                 *_HOUR, measures.total_transactions(), measures.total_amt(), measures.fraud_count()
             )
-            hours = added.unionByName(table.read_near(added, list(_HOUR)))
+            months = _months_near(timed, "window_start", timedelta())
+            hours = added.unionByName(table.read_near(added, list(_HOUR), months))
             table.upsert(hours.groupBy(*_HOUR).agg(*summed_columns(list(_HOUR_TOTALS))), name)
 
     hour = period_start(EVENT_TIME, timedelta(hours=1)).alias("window_start")
     valid = arrivals.from_messages(messages).where("valid")
     needed = valid.select("arrival", TRANSACTION_KEY, hour, "category", "amt", "is_fraud")
     return start_stream(needed, checkpoint, write, interval)
+
+
+def _month(moment: Column) -> Column:
+    return F.format_string("%04d-%02d", F.year(moment), F.month(moment))
+
+
+def _months_near(rows: DataFrame, moment: str, reach: timedelta) -> list[str]:
+    """The months within `reach` of any row. The calendar bounds their number."""
+    ends = F.array(*(_month(F.col(moment) + F.lit(shift)) for shift in (-reach, reach)))
+    return rows.select(F.explode(ends).alias("month")).agg(F.collect_set("month")).first()[0]

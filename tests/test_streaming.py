@@ -1,3 +1,4 @@
+import re
 from datetime import timedelta
 
 import pytest
@@ -11,7 +12,16 @@ from cardloom.sources.tables import snapshot_table, transaction_table
 from cardloom.sources.topics import FolderTopic
 from cardloom.streaming import enrichment, monitors
 from cardloom.streaming.replay import instalments, replay
-from tests.support import NOON, assert_matches_sql, column, frame, messages, transactions, tuples
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    column,
+    frame,
+    messages,
+    physical_plan,
+    transactions,
+    tuples,
+)
 
 STORE_MONITORS = {
     "features": (
@@ -106,6 +116,25 @@ def test_a_late_row_joins_two_sessions_and_an_earlier_one_moves_the_start(spark,
     assert sessions_after(-30, 45, 91) == [(-30, 5), (91, 2)]
 
 
+@pytest.mark.parametrize(("name", "counts"), [("alerts", [5, 6]), ("sessions", [1, 6])])
+def test_a_batch_reads_only_the_months_near_it(spark, store, tmp_path, monkeypatch, name, counts):
+    open_table, start, _ = STORE_MONITORS[name]
+    table, plans = open_table(spark, str(tmp_path / "result")), []
+    upsert, midnight = table.upsert, -12 * 60
+
+    def note_plan(rows, *rest, **options):
+        plans.append(physical_plan(rows))
+        upsert(rows, *rest, **options)
+
+    monkeypatch.setattr(table, "upsert", note_plan)
+    batches = [(-20, -10, -5, 200_000), (5,), (10, 29)]
+    parts = [purchases(spark, *(midnight + minute for minute in batch)) for batch in batches]
+    replay(parts, store, lambda: start(store.stream(), table, str(tmp_path / "at")))
+    [pruning] = re.findall(r"PartitionFilters: \[period.*", plans[-1])
+    assert sorted(re.findall(r"\d{4}-\d\d", pruning)) == ["2024-04", "2024-05"]
+    assert column(table.read(), "txn_count", "txn_count")[-2:] == counts
+
+
 @pytest.mark.parametrize(("max_lateness", "alerts"), [(None, [5] * 4), ("1 day", [])])
 def test_a_late_row_raises_an_alert_unless_lateness_is_limited(
     spark, store, tmp_path, max_lateness, alerts

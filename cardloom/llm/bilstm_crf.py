@@ -4,7 +4,7 @@ Arrays are laid out as (time, ..., window), so that every operation runs along m
 An axis of length 2 holds the forward and the backward direction.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import cache
 from typing import NamedTuple
 
@@ -90,7 +90,8 @@ def train_tagger(
     for step, (symbols, truth) in zip(range(1, steps + 1), batches):
         slopes = gradients(tagger, symbols, truth)
         norm = np.sqrt(sum(np.square(slope).sum() for slope in slopes))
-        size = rate * min(1, 2 * (1 - step / (steps + 1))) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        unbiasing = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        size = rate * unbiasing * min(1, 2 * (1 - step / (steps + 1)))
         for values, slope, mean, square in zip(tagger, slopes, means, squares):
             clipped = slope / max(1, norm / 5)
             mean += 0.1 * (clipped - mean)
@@ -113,7 +114,8 @@ def initial_tagger(tags: int, hidden: int, width: int) -> Tagger:
 def gradients(tagger: Tagger, symbols: np.ndarray, truth: np.ndarray) -> Tagger:
     """The slope of the true tags' negative log-likelihood per window, for each parameter."""
     trace = []
-    by_emission, by_transition = _crf_gradients(tagger.emissions(symbols, trace), tagger.transitions, truth)
+    emissions = tagger.emissions(symbols, trace)
+    by_emission, by_transition = _crf_gradients(emissions, tagger.transitions, truth)
     hidden = tagger.output.shape[-1]
     by_gates, by_output = np.zeros_like(tagger.gates), np.zeros_like(tagger.output)
     by_vector = np.zeros((len(tagger.embedding), *symbols.shape), np.float32)
@@ -125,7 +127,9 @@ def gradients(tagger: Tagger, symbols: np.ndarray, truth: np.ndarray) -> Tagger:
         by_output += by_score @ (show * squashed).mT
         by_state = by_state + tagger.output.mT @ by_score
         by_cell = by_cell + by_state * show * (1 - squashed**2)
-        by_sum = np.stack([by_cell * news, by_cell * earlier_cell, by_state * squashed, by_cell * admit])
+        by_sum = np.stack(
+            [by_cell * news, by_cell * earlier_cell, by_state * squashed, by_cell * admit]
+        )
         by_sum[:3] *= 2 * gates[:3] * (1 - gates[:3])
         by_sum[3] *= 1 - news**2
         by_gates += by_sum @ inputs.mT
@@ -133,7 +137,7 @@ def gradients(tagger: Tagger, symbols: np.ndarray, truth: np.ndarray) -> Tagger:
         by_vector[:, step] += by_inputs[0, hidden:-1]
         by_vector[:, -1 - step] += by_inputs[1, hidden:-1]
         by_state, by_cell = by_inputs[:, :hidden], by_cell * keep
-    by_symbol = [np.bincount(symbols.ravel(), row.ravel(), _features().shape[1]) for row in by_vector]
+    by_symbol = [np.bincount(symbols.ravel(), row.ravel(), len(_features())) for row in by_vector]
     by_embedding = np.array(by_symbol) @ _features().T
     return Tagger(by_embedding, by_gates, by_output, by_emission.sum(axis=(0, 2)), by_transition)
 

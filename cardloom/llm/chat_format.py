@@ -48,8 +48,8 @@ def format_conversations(
     turns into rows that follow each other in order of `part`.
 
     A null text or role is empty, and rows without a conversation id form one conversation. Rows
-    without a turn come last, in a part of their own. Rows with equal turns are all kept, in order of
-    role and text. Other columns are ignored, and no rows give no rows.
+    without a turn come last, in a part of their own. Rows with equal turns are all kept, in order
+    of role and text. Other columns are ignored, and no rows give no rows.
     """
     ids = (F.col(name).cast("long") for name in ("conv_id", "turn"))
     stretch = F.expr(f"coalesce(turn, {2**63 - 1}) div {part_turns}")
@@ -57,8 +57,8 @@ def format_conversations(
     size = F.octet_length("role") + F.octet_length("text") + _TEMPLATE_BYTES_PER_TURN
     in_order = Window.partitionBy("conv_id", "turns").orderBy("turn", "role", "text")
     before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
-    parts = rows.withColumn("bytes", F.floor(before / part_bytes)).groupBy("conv_id", "turns", "bytes")
-    gathered = parts.agg(
+    parts = rows.withColumn("bytes", F.floor(before / part_bytes))
+    gathered = parts.groupBy("conv_id", "turns", "bytes").agg(
         F.struct("turns", "bytes").alias("part"),
         F.sum(size).alias("size"),
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("rows"),

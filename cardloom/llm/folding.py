@@ -1,4 +1,4 @@
-"""Reducing texts to a spelling in which look-alike words are equal: `1d10t`, `ÍDIОT` and `idiot`."""
+"""Reducing texts to a spelling in which look-alike words are equal, as `1d10t` and `idiot` are."""
 
 import sys
 import unicodedata

@@ -50,7 +50,8 @@ def fit_profiles(docs: DataFrame, size: int = 1000, longest_gram: int = 4) -> La
             for rows in slices(batch["text"], _SLICE_BYTES):
                 langs = batch["lang"][rows].dictionary_encode()
                 owners, grams, n = count_grams(batch["text"][rows], langs.indices, longest_gram)
-                parts.append(pa.table({"lang": langs.dictionary.take(owners), "gram": grams, "n": n}))
+                lang = langs.dictionary.take(owners)
+                parts.append(pa.table({"lang": lang, "gram": grams, "n": n}))
             groups = pa.concat_tables(parts).group_by(["lang", "gram"], use_threads=False)
             yield from groups.aggregate([("n", "sum")]).to_batches()
 

@@ -1,4 +1,4 @@
-"""Learning a toxicity lexicon from labelled texts: its terms, their exceptions, and their weights."""
+"""Learning a toxicity lexicon from labelled texts: its terms, exceptions and weights."""
 
 from collections import Counter
 from collections.abc import Iterator
@@ -88,7 +88,8 @@ def _term_ratios(sample: DataFrame, rules: LearningRules) -> dict[str, float]:
     term = F.explode(F.array(word, *stems))
     terms = counts.groupBy("word").agg(*sums).withColumn("term", term).where("term IS NOT NULL")
     share = all_bad / (all_bad + all_good)
-    evidence = 2 * (_surprise(bad, (bad + good) * share) + _surprise(good, (bad + good) * (1 - share)))
+    expected = (bad + good) * share
+    evidence = 2 * (_surprise(bad, expected) + _surprise(good, bad + good - expected))
     ratio = (bad + share) / all_bad / ((good + 1 - share) / all_good)
     marked = terms.groupBy("term").agg(*sums)
     marked = marked.where((ratio >= rules.min_ratio) & (evidence >= rules.min_evidence))
@@ -133,10 +134,12 @@ def _fit_weights(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
         return struct_of(terms=terms, densities=densities)
 
     measured = with_text_fields(sample, measure, "terms array<long>, densities array<double>")
-    table = measured.drop("text").toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
-    terms, densities = (Ragged.from_arrow(table[n].combine_chunks()) for n in ("terms", "densities"))
+    fixed_order = [("family", "ascending"), ("toxic", "ascending")]
+    table = measured.drop("text").toArrow().sort_by(fixed_order)
+    terms = Ragged.from_arrow(table["terms"].combine_chunks())
+    densities = table["densities"].combine_chunks().flatten().to_numpy()
     priors = np.array(list(lexicon.weights.values()))
-    weights, bias = _regress(terms, densities.values, table["toxic"].to_numpy(), priors, lexicon.bias)
+    weights, bias = _regress(terms, densities, table["toxic"].to_numpy(), priors, lexicon.bias)
     return Lexicon(dict(zip(numbers, weights.tolist())), lexicon.exceptions, bias)
 
 

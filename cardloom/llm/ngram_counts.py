@@ -49,7 +49,8 @@ def with_totals(
     twice = sent.withColumn("asking", F.explode(F.lit([False, True])))
     answers = map_batches(twice.sortWithinPartitions("asking"), _answer, _PARCELS)
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "parcel")))["parcel"]
-    return chunks.join(answers.groupBy("chunk").agg(in_order.alias("totals")).hint("merge"), "chunk")
+    totals = answers.groupBy("chunk").agg(in_order.alias("totals"))
+    return chunks.join(totals.hint("merge"), "chunk")
 
 
 def read_totals(chunk: pa.RecordBatch, keys: np.ndarray, buckets: int) -> np.ndarray:

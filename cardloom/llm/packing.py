@@ -60,10 +60,10 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document in a sequence.
 
-    A document is its token ids followed by `rules.end_id`, `doc_tokens` in all. A piece has `length`
-    of them from `start` on, as little-endian 32-bit `token_ids`, and lies at `offset` in its
-    sequence. Sequence ids ascend with the documents, with gaps between shards. The result does not
-    depend on how the input is partitioned.
+    A document is its token ids followed by `rules.end_id`, `doc_tokens` in all. A piece has
+    `length` of them from `start` on, as little-endian 32-bit `token_ids`, and lies at `offset` in
+    its sequence. Sequence ids ascend with the documents, with gaps between shards. The result does
+    not depend on how the input is partitioned.
 
     A null or empty text is just the end id, and a long one spans many sequences. Rows without an id
     come first. Rows that share an id are each packed, in order of a hash of their text. Other

@@ -21,6 +21,7 @@ from cardloom.llm.tasks import with_text_fields
 from cardloom.llm.text import code_points
 from cardloom.llm.window_tagging import tag_texts
 
+_SHORTEST_VALUE = len("a@b.c")
 _SPANS = "array<struct<kind: string, start: long, end: long, proven: boolean>>"
 _ARROW_SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "proven": pa.bool_()})
@@ -46,20 +47,24 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return with_text_fields(docs, find, f"spans {_SPANS}")
 
 
-def redact_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def redact_pii(docs: DataFrame, tagger: Tagger, length_column: str | None = None) -> DataFrame:
     """Replace each span that `find_pii` finds by its kind, as in `<EMAIL>`.
 
-    Spans that overlap become one placeholder. Texts without a span, null ones too, stay as they
-    are, and so do all other columns.
+    Spans that overlap become one placeholder. A changed text's new length goes to `length_column`.
+    Rows without a span, null texts too, stay as they are, and so do all other columns.
     """
     changed = f"redacted_{uuid4().hex}"
 
     def redact(texts: pa.StringArray) -> pa.StructArray:
-        found = (proven + added for proven, added in _spans(texts, tagger))
-        redacted = [_redact(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]
+        redacted = [
+            _redact(text.as_py(), proven + added) if proven or added else None
+            for text, (proven, added) in zip(texts, _spans(texts, tagger))
+        ]
         return struct_of(**{changed: pa.array(redacted, pa.string())})
 
     marked = with_text_fields(docs, redact, f"{changed} string")
+    if length_column:
+        marked = marked.withColumn(length_column, F.coalesce(F.length(changed), length_column))
     return marked.withColumn("text", F.coalesce(changed, "text")).drop(changed)
 
 
@@ -69,8 +74,10 @@ def _spans(texts: pa.StringArray, tagger: Tagger) -> list[tuple[list[Span], list
     found = tag_texts(tagger, Ragged(symbols_of(chars.values), chars.offsets))
     tagged: list[list[Span]] = [[] for _ in range(len(texts))]
     for row, tag, start, end in zip(*(column.tolist() for column in found)):
-        tagged[row].append(Span(KINDS[tag - 1], start, end))
-    return [(proven, _apart_from(proven, more)) for proven, more in zip(pattern_spans(texts), tagged)]
+        if end - start >= _SHORTEST_VALUE:
+            tagged[row].append(Span(KINDS[tag - 1], start, end))
+    proven = pattern_spans(texts)
+    return list(zip(proven, map(_apart_from, proven, tagged)))
 
 
 def _apart_from(taken: list[Span], candidates: list[Span]) -> list[Span]:

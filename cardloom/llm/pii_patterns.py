@@ -41,7 +41,7 @@ PATTERNS: dict[str, tuple[str, Callable[[str], bool]]] = {
 
 
 def pattern_spans(texts: pa.StringArray) -> list[list[Span]]:
-    """Per text, by kind and then start: the leftmost non-overlapping matches that pass the check."""
+    """Per text, by kind and start: the leftmost non-overlapping matches that pass the check."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, passes) in PATTERNS.items():
         has_match = pc.match_substring_regex(texts, pattern.replace("(*SKIP)", ""))

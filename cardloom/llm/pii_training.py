@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cardloom.llm.bilstm_crf import Tagger, symbols_of, train_tagger
 from cardloom.llm.bounds import bounded_sample
 from cardloom.llm.pii_patterns import PATTERNS, Span
-from cardloom.llm.tasks import as_text
 from cardloom.llm.window_tagging import MARGIN, PADDING
 
 KINDS = (*PATTERNS, "secret")
@@ -53,17 +52,22 @@ _HARMLESS_SHAPES = (
     *("(20##)", "[##]", "19##-20##", "##-##", "+#", "+##", "{w}#", "{w}-##", "{w} = #", "{w}_{w}"),
     *("@{w}", "{w}.com", "https://www.{w}.org/{w}/##", "({w})", '"{w}"', "{w}{w}{w}{w}", "{w}/{w}"),
 )
-_SURROUNDINGS = (*[("", "")] * 6, ("", "."), ("", ","), ("", "!"), ("<", ">"), ('= "', '"'), (": ", ";"))
-_PASSAGE_CHARS = 400
+_SURROUNDINGS = (
+    *[("", "")] * 6,
+    *[("", "."), ("", ","), ("", "!"), ("<", ">"), ('= "', '"'), (": ", ";")],
+)
+_PASSAGE_BYTES = 400
 _TRAINING_WINDOW, _WINDOWS_PER_BATCH = 80, 64
 
 
 def fit_pii_tagger(docs: DataFrame, max_passages: int = 4000, examples: int = 8000) -> Tagger:
     """Train on values planted in one passage from each of at most `max_passages` texts."""
-    texts = bounded_sample(docs.select(as_text("text")), max_passages)
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1)))
-    passages = texts.select(F.substr("text", start + 1, F.lit(_PASSAGE_CHARS))).collect()
-    return train_on_spans(planted_examples(sorted(row[0] for row in passages), examples))
+    data = F.col("text").cast("binary")
+    start = F.pmod(F.xxhash64(data), F.greatest(F.length(data) - _PASSAGE_BYTES, F.lit(1)))
+    cut = docs.select(F.substr(data, start + 1, F.lit(_PASSAGE_BYTES)).alias("passage")).dropna()
+    sample = bounded_sample(cut, max_passages).collect()
+    passages = [row.passage.decode(errors="ignore") for row in sample]
+    return train_on_spans(planted_examples(passages, examples))
 
 
 def train_on_spans(examples: Iterable[Example], steps: int = 400) -> Tagger:
@@ -92,8 +96,7 @@ def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> Iter
     Words that might be real personal data are taken out first, since they would have no label.
     """
     draw = random.Random(seed)
-    cleaned = ([w for w in re.findall(r"\S+\s", text) if not re.search(r"@|\d\d", w)] for text in passages)
-    carriers = [words for words in cleaned if words]
+    carriers = [words for words in map(_harmless_words, passages) if words]
     carriers += [_made_up_words(draw) for _ in range(50 + len(carriers) // 4)]
     for _ in range(count):
         words, text, spans = draw.choice(carriers), "", []
@@ -109,6 +112,10 @@ def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> Iter
         yield text[:-1], spans
 
 
+def _harmless_words(passage: str) -> list[str]:
+    return [word for word in re.findall(r"\S+\s", passage) if not re.search(r"@|\d\d", word)]
+
+
 def _fill(shape: str, words: Sequence[str], draw: random.Random) -> str:
     def field(match: re.Match) -> str:
         match match[1]:

@@ -62,10 +62,10 @@ class QualityRules:
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row: `doc_id`, `lang`, `source`, the statistics, `base_failed`, `distance` and `kept`.
 
-    Null and empty texts have no words and fail the base rules. Long texts are measured whole. A null
-    language or source is a value like any other, and a null id passes through. Repeated rows each
-    get the same verdict. Other columns are ignored. Where even the whole corpus is too small for an
-    estimate, the distance is null and only the base rules apply.
+    Null and empty texts have no words and fail the base rules. Long texts are measured whole. A
+    null language or source is a value like any other, and a null id passes through. Repeated rows
+    each get the same verdict. Other columns are ignored. Where even the whole corpus is too small
+    for an estimate, the distance is null and only the base rules apply.
     """
     statistics = _stored_statistics(docs)
     return _judge(statistics, _fit_norms(statistics, rules), rules)

@@ -38,13 +38,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     pieces = pack_documents(read_corpus(spark, data_dir), tokenizer_file(PACKING_TOKENIZER))
     return with_checksums(pieces).drop("token_ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its language by profiles that were learned without the fifth that is held out."""
+    """Per document: its language by profiles learned without the fifth that is held out."""
     docs = read_corpus(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
     profiles = fit_profiles(docs.where("NOT held_out"))
     return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
@@ -59,7 +59,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its loss under a model of the texts labelled good, less that under one of all."""
+    """Per document: its loss under a model of the good texts, less that under a model of all."""
     good = read_corpus(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality")
     docs = read_corpus(spark, data_dir).join(broadcast_if_small(good.distinct()), "doc_id", "left")
     return cross_entropy_difference(docs, F.col("quality") == 1)
@@ -90,7 +90,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the spans that patterns prove, and a list of all spans."""
+    """Per document: counts and a digest of the spans that patterns prove, and all spans."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

@@ -13,7 +13,9 @@ _WORDS_AT_ONCE = 2048
 _CANDIDATES_AT_ONCE = 1 << 15
 
 
-def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+def window_fingerprints(
+    hashes: np.ndarray, weights: np.ndarray, sizes: Sequence[int]
+) -> np.ndarray:
     """For each size and start, the 64 bits on which most of the window's weight agrees.
 
     A window's votes are the difference of two running totals, so its size costs nothing. Four
@@ -41,7 +43,7 @@ class HammingIndex:
     """Finds every indexed fingerprint within `radius` bits (Norouzi, Punjani and Fleet, CVPR 2012).
 
     Fingerprints that differ in at most `radius` bits differ in at most `radius // 4` bits of one of
-    their four blocks. Each is filed under all block values that near, so a query needs four lookups.
+    their four blocks. Each is filed under all block values that near, so a query is four lookups.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):

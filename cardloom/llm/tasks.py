@@ -1,4 +1,4 @@
-"""Running numpy code inside Spark tasks, on slices of text that are small enough for a CPU cache."""
+"""Running numpy code inside Spark tasks, on slices of text of bounded size."""
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence

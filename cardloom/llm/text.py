@@ -26,9 +26,10 @@ class Spans:
 
 
 def utf8(texts: pa.Array) -> Ragged:
-    """The bytes of string or binary values without nulls. Nothing is copied."""
+    """The bytes of strings without nulls. Nothing is copied."""
     _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
+    every_bound = np.frombuffer(offsets, "i8" if pa.types.is_large_string(texts.type) else "i4")
+    bounds = every_bound[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
@@ -94,7 +95,8 @@ def hash_spans(data: Ragged, spans: Spans) -> Ragged:
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     owners, skipped = np.repeat(long, further), 8 * ranges(1, further)
-    np.add.at(hashes, owners, hash_chunks(spans.starts[owners] + skipped, lengths[owners] - skipped))
+    later_chunks = hash_chunks(spans.starts[owners] + skipped, lengths[owners] - skipped)
+    np.add.at(hashes, owners, later_chunks)
     return Ragged(hashes, spans.offsets)
 
 

@@ -71,7 +71,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Every row gives one row; other columns pass through unless they have one of the two names.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(lexicon)
-    return with_text_fields(docs, lambda texts: shipped.value.score(texts), "score double, n_hits long")
+    fields = "score double, n_hits long"
+    return with_text_fields(docs, lambda texts: shipped.value.score(texts), fields)
 
 
 def length_factor(folded: str) -> float:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cardloom.llm.arrays import Ragged, offsets_of, ranges
+from cardloom.llm.arrays import Ragged, offsets_of, owners_of, ranges
 from cardloom.llm.bilstm_crf import Tagger
 from cardloom.llm.text import Spans, runs
 
@@ -50,8 +50,9 @@ def tag_texts(tagger: Tagger, symbols: Ragged) -> TaggedSpans:
     in_text[positions] = True
     tags = _reconcile(tagger, stitched, runs(doubtful[MARGIN:-MARGIN] & in_text, offsets))
     spans = runs(tags, offsets)
-    rows = Ragged(spans.starts, spans.offsets).owners
-    return TaggedSpans(rows, tags[spans.starts], spans.starts - offsets[rows], spans.ends - offsets[rows])
+    rows = owners_of(spans.offsets)
+    origins = offsets[rows]
+    return TaggedSpans(rows, tags[spans.starts], spans.starts - origins, spans.ends - origins)
 
 
 def _reconcile(tagger: Tagger, stitched: np.ndarray, stretches: Spans) -> np.ndarray:

@@ -86,4 +86,4 @@ AWKWARD_ROWS = _awkward_rows()
 
 
 def with_clashing_columns(rows):
-    return rows.withColumns({name: F.create_map(F.lit(name), F.lit(1)) for name in CLASHING_COLUMNS})
+    return rows.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.expr("map('any', 1)")))

@@ -25,6 +25,10 @@ def matches(items, texts, rules=MatchRules()):
     return [[tuple(match.values()) for match in row] for row in found]
 
 
+def item_ids(found):
+    return column(found.select("doc_id", "matches.item_id"), "item_id", "doc_id")
+
+
 def benchmark(spark, texts):
     rows = [{"item_id": number, "text": text} for number, text in enumerate(texts)]
     return frame(spark, TABLES["benchmark"], rows)
@@ -98,7 +102,7 @@ def test_a_large_benchmark_takes_several_passes_with_the_same_result(spark):
     items = [prose(random, 20) for _ in range(9)]
     docs = documents(spark, [" ".join(items), prose(random, 99)])
     found = find_contamination(docs, benchmark(spark, items), MatchRules(pass_bytes=500))
-    assert column(found.select("doc_id", "matches.item_id"), "item_id", "doc_id") == [[*range(9)], []]
+    assert item_ids(found) == [[*range(9)], []]
 
 
 def test_the_query_flags_the_documents_that_hold_items_without_a_shuffle(spark, data_dir):
@@ -118,7 +122,7 @@ def test_awkward_rows(spark, awkward_docs, no_docs):
     ending = AWKWARD_ROWS[3]["text"][-200:].split(" ", 1)[1]
     items = benchmark(spark, [None, "", "...", ending, AWKWARD_ROWS[4]["text"]])
     found = find_contamination(awkward_docs, items.union(items)).where("contaminated")
-    assert column(found.select("doc_id", "matches.item_id"), "item_id", "doc_id") == [[3], *[[4]] * 3]
+    assert item_ids(found) == [[3], *[[4]] * 3]
     clean = drop_contaminated(awkward_docs, items)
     assert clean.schema == awkward_docs.schema and clean.count() == len(AWKWARD_ROWS) - 4
     assert drop_contaminated(awkward_docs, items.limit(0)).count() == len(AWKWARD_ROWS)

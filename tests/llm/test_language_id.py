@@ -18,9 +18,15 @@ def gram_hash(gram):
     return value >> 32
 
 
+def labelled(spark, texts):
+    return documents(spark, [{"lang": lang, "text": text} for lang, text in texts.items()])
+
+
 def profile(text, size):
     padded = [f"\0{word}\0" for word in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
-    grams = Counter(w[i : i + n] for w in padded for n in range(1, 5) for i in range(len(w) - n + 1))
+    grams = Counter(
+        word[at : at + n] for word in padded for n in range(1, 5) for at in range(len(word) - n + 1)
+    )
     del grams["\0"]
     ranked = sorted(grams, key=lambda gram: (-grams[gram], gram_hash(gram)))
     return {gram: rank for rank, gram in enumerate(ranked[:size])}
@@ -31,7 +37,7 @@ def test_scores_follow_from_the_out_of_place_distance(spark):
     spellings = {"aa": {}, "bb": str.maketrans("ae", "äy"), "cc": str.maketrans("kmo", "ждо")}
     known = {lang: prose(random, 800).translate(table) for lang, table in spellings.items()}
     texts = [prose(random, n).translate(table) for table in spellings.values() for n in (1, 7, 300)]
-    learned = fit_profiles(documents(spark, [{"lang": k, "text": v} for k, v in known.items()]), 400)
+    learned = fit_profiles(labelled(spark, known), 400)
     result = identify_language(documents(spark, texts), learned, document_grams=50)
 
     profiles = {lang: profile(text, 400) for lang, text in known.items()}
@@ -55,10 +61,11 @@ def test_the_query_is_right_on_held_out_documents(spark, data_dir):
 
 def test_ties_texts_without_letters_and_late_evidence(spark):
     known = {"b": "same", "a": "same", "c": "ülü", None: "ülü ülü", "digits": "12"}
-    learned = fit_profiles(documents(spark, [{"lang": k, "text": v} for k, v in known.items()]))
+    learned = fit_profiles(labelled(spark, known))
     docs = documents(spark, ["same", "12 \u0301!", "中", "same " * 500 + "ülü " * 5000])
     assert learned.languages == ["a", "b", "c"]
-    assert column(identify_language(docs, learned, 8), "lang_pred", "doc_id") == ["a", "und", "a", "c"]
+    result = identify_language(docs, learned, document_grams=8)
+    assert column(result, "lang_pred", "doc_id") == ["a", "und", "a", "c"]
 
 
 def test_awkward_rows(awkward_docs, no_docs):

@@ -19,7 +19,7 @@ def plain_losses(texts, in_target, settings):
     frequent = Counter(t for row, wanted in zip(tokens, in_target) if wanted for t in row)
     known = {token for token, count in frequent.items() if count >= settings.min_count}
     starts = ["<start>"] * (settings.order - 1)
-    padded = [[*starts, *(t if t in known else "<unknown>" for t in row), "<end>"] for row in tokens]
+    padded = [[*starts, *(t if t in known else "<rare>" for t in row), "<end>"] for row in tokens]
     events = [list(zip(*(row[n:] for n in range(settings.order)))) for row in padded]
 
     def loss(own, seen, size):
@@ -63,7 +63,7 @@ def test_trigrams_of_the_highest_ids_are_kept_apart(spark):
 
 
 def test_the_query_ranks_good_documents_before_bad_ones(spark, data_dir):
-    scores = {row["doc_id"]: row["score"] for row in dicts(queries.target_likeness(spark, data_dir))}
+    scores = dict(tuples(queries.target_likeness(spark, data_dir).select("doc_id", "score")))
     labels = stored_rows(data_dir, "labels")
     bad, good = ([scores[row["doc_id"]] for row in labels if row["quality"] == n] for n in (0, 1))
     assert len(scores) == len(stored_rows(data_dir, "documents"))

@@ -101,7 +101,8 @@ def test_viterbi_finds_the_best_of_all_paths(untrained, lean_to_outside):
 
 def test_patterns_find_what_plain_regular_expressions_do():
     random = Random(0)
-    pieces = [*"a@._+- (é", "1.2", ".255", "256", "0007", "4111111111111111", "+1 555 0100", "a@b.c"]
+    numbers = ["1.2", ".255", "256", "0007", "4111111111111111", "+1 555 0100"]
+    pieces = [*"a@._+- (é", *numbers, "a@b.c"]
     texts = ["".join(random.choices(pieces, k=12)) for _ in range(4000)]
     assert pattern_spans(batch(texts)) == list(map(plain_spans, texts))
 

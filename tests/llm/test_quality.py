@@ -78,7 +78,8 @@ def test_what_is_normal_depends_on_the_source(spark):
     def stutter(text):
         return " ".join(word for word in text.split() for _ in range(3))
 
-    kept = [*some(400, "web"), *some(80, "telex", str.upper), *some(2, None), *some(2, "a", lang="b")]
+    in_small_groups = [*some(2, None), *some(2, "a", lang="b")]
+    kept = [*some(400, "web"), *some(80, "telex", str.upper), *in_small_groups]
     rejected = [
         *some(9, "web", str.upper),
         *some(9, "web", lambda text: text.replace(" ", " | ")),
@@ -99,7 +100,7 @@ def test_the_query_agrees_with_plain_counts_and_with_the_labels(spark, data_dir)
         assert tuple(row[name] for name in BASE) == expected
         assert row["base_failed"] == (expected[0] < 20 or 100 * expected[4] > 30 * expected[0])
         assert not (row["base_failed"] and row["kept"])
-    labelled = [(verdicts[row["doc_id"]], row["quality"]) for row in stored_rows(data_dir, "labels")]
+    labelled = [(verdicts[r["doc_id"]], r["quality"]) for r in stored_rows(data_dir, "labels")]
     right = [row["kept"] == quality for row, quality in labelled if not row["base_failed"]]
     assert sum(right) >= 0.99 * len(right)
 

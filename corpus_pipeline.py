@@ -3,13 +3,12 @@
     python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 Every stage reads what the one before it wrote to the shared checkpoint folder, so a lost executor
-costs only the tasks that it was running. All stages but the last return the columns they were given.
+never costs an earlier stage. All stages but the last return the columns that they were given.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardloom.llm.bpe import tokenizer_file
 from cardloom.llm.corpus import read_corpus
@@ -41,8 +40,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders. Every row stays, and `n_chars` follows its text."""
-    redacted = redact_pii(docs, fit_pii_tagger(docs))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    return redact_pii(docs, fit_pii_tagger(docs), length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

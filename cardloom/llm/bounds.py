@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.runtime.scratch import materialize
 from cardloom.runtime.sizing import broadcast_limit
 
 # A broadcast of this size is worth it where it saves shuffling whole texts.
@@ -17,6 +18,15 @@ def broadcast_if_small(lookup: DataFrame, row_bytes: int = 32) -> DataFrame:
     return F.broadcast(lookup) if allowed else lookup
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate of theirs without bringing all rows of a key together.
+
+    Adaptive execution splits the hot keys of a join, but not while an aggregate feeds it directly.
+    Storing the aggregate lifts that, and shows whether it is small enough to broadcast instead.
+    """
+    return rows.join(broadcast_if_small(materialize(summary)), key, how)
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most `limit` distinct rows, chosen by their hash so that every run picks the same."""
     draw = F.pmod(F.xxhash64(*rows.columns), max(rows.count(), 1))

@@ -7,8 +7,7 @@
 4. Where a list still holds documents of different groups, their packs are compared in the same way.
 
 Step 3 settles groups of any size in linear time, and step 4 finds every link that it left. No list
-is cut short, and pairs of documents never leave a task. Joins on frequent values are plain
-equi-joins, which adaptive execution splits.
+is cut short, and pairs of documents never leave a task.
 """
 
 from collections.abc import Iterator
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import Ragged, struct_of
-from cardloom.llm.bounds import broadcast_if_small
+from cardloom.llm.bounds import broadcast_if_small, join_summary
 from cardloom.llm.sketches import Similarity, bottom_k, merge_similar, shingle_sets
 from cardloom.llm.tasks import map_batches, with_text_fields
 from cardloom.runtime.scratch import materialize
@@ -98,7 +97,8 @@ def _sketch(texts: DataFrame, rule: Similarity) -> DataFrame:
 def _exact_copies(sketches: DataFrame) -> DataFrame:
     ids = sketches.select("doc_id", "digest")
     ends = ids.groupBy("digest").agg(F.min("doc_id").alias("linked"), F.max("doc_id").alias("last"))
-    return ids.join(ends.where("linked < last").drop("last"), "digest").where("linked < doc_id")
+    copied = ends.where("linked < last").drop("last")
+    return join_summary(ids, copied, "digest").where("linked < doc_id")
 
 
 def _suspects(originals: DataFrame, rule: Similarity) -> DataFrame:
@@ -110,7 +110,7 @@ def _suspects(originals: DataFrame, rule: Similarity) -> DataFrame:
     postings = originals.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
     needed = F.least(F.ceil(F.min("n_shingles") * rule.min_percent / 100), F.lit(rule.min_matches))
-    shared = postings.join(lists.where("size > 1"), "value").groupBy("doc_id")
+    shared = join_summary(postings, lists.where("size > 1"), "value").groupBy("doc_id")
     summary = shared.agg(
         F.mode("head", deterministic=True).alias("anchor"),
         (F.max("n_shingles") + _SHINGLES_PER_DOCUMENT).alias("weight"),
@@ -124,7 +124,8 @@ def _suspects(originals: DataFrame, rule: Similarity) -> DataFrame:
 def _with_blocks(rows: DataFrame, family: str) -> DataFrame:
     """Deal each family's rows over as many `blocks` as their weight needs."""
     blocks = rows.groupBy(family).agg(F.ceil(F.sum("weight") / PACK_SHINGLES).alias("blocks"))
-    return rows.join(blocks, family).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    sized = join_summary(rows, blocks.where("blocks > 1"), family, "left").fillna({"blocks": 1})
+    return sized.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
 
 def _packs_by_anchor(texts: DataFrame, suspects: DataFrame, rule: Similarity) -> DataFrame:
@@ -186,7 +187,7 @@ def _across_groups(rows: DataFrame, values: str) -> DataFrame:
     """(doc_id, label, value) for the elements of an array column that several labels have."""
     held = rows.select("doc_id", "label", F.explode(values).alias("value"))
     spread = held.groupBy("value").agg((F.min("label") < F.max("label")).alias("several"))
-    return held.join(spread.where("several"), "value", "left_semi")
+    return join_summary(held, spread.where("several"), "value", "left_semi")
 
 
 def _overlapping_packs(contenders: DataFrame) -> DataFrame:
@@ -198,7 +199,7 @@ def _overlapping_packs(contenders: DataFrame) -> DataFrame:
     totals = contenders.groupBy("label").agg(F.sum("weight").alias("total"))
     large = totals.where(F.col("total") > PACK_SHINGLES // 4)
     large = large.select("label", F.struct("total", "label").alias("whole"))
-    grouped = contenders.drop("shingles").join(large, "label", "left")
+    grouped = join_summary(contenders.drop("shingles"), large, "label", "left")
     family = F.xxhash64("whole", F.when(F.isnull("whole"), F.col("anchor")))
     placed = _with_blocks(grouped.withColumn("family", family), "family")
     placed = materialize(placed.withColumn("pack", F.xxhash64("family", "block")).distinct())
@@ -233,6 +234,7 @@ def _components(links: DataFrame) -> DataFrame:
 
     found = connected_components(ties)
     least = found.groupBy("component").agg(F.min("node").alias("least"))
-    centres = found.join(least, "component").selectExpr("node AS hook", "least")
-    followed = hooks.join(centres, "hook", "left").selectExpr("doc_id", "coalesce(least, hook)")
+    centres = join_summary(found, least, "component").selectExpr("node AS hook", "least")
+    followed = join_summary(hooks, centres, "hook", "left")
+    followed = followed.selectExpr("doc_id", "coalesce(least, hook)")
     return followed.union(centres).toDF("doc_id", "linked").distinct()

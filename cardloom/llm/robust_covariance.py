@@ -10,6 +10,7 @@ The identity matrix is added to every covariance (Boudt et al., 2020), so that c
 do no harm. Scale each coordinate so that a difference of 1 is never remarkable.
 """
 
+import math
 from collections.abc import Iterator
 from statistics import NormalDist
 from typing import NamedTuple
@@ -20,14 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import row_sums, run_offsets
+from cardloom.llm.bounds import broadcast_if_small
 from cardloom.llm.tasks import map_batches
 from cardloom.runtime.scratch import materialize
 
 BLOCK_VECTORS = 4096
+# Vectors are far smaller than their texts, so they need far fewer tasks than a shuffle offers.
+_VECTORS_PER_TASK = 1 << 16
 _BANDS_PER_DOUBLING = 32
 _MAX_STEPS = 30
 # Steps end once they lower the logarithm of the determinant by less than this.
 _TOLERANCE = 0.01
+_ORIGIN = "group long, before double"
 _ESTIMATE = "center array<double>, whitening array<double>, log_determinant double"
 
 
@@ -47,20 +52,26 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float, min_vectors: int
     Equal vectors count once, so that a mass of copies cannot pass for the norm. Groups with fewer
     than `min_vectors` different ones get no estimate.
     """
-    sizes = points.groupBy("group").count().where(F.col("count") >= min_vectors)
-    sizes = materialize(sizes.select("group", F.ceil(sizes["count"] / BLOCK_VECTORS).alias("blocks")))
+    counts = points.groupBy("group").count().where(F.col("count") >= min_vectors)
+    sizes = materialize(counts.withColumn("blocks", F.ceil(F.col("count") / BLOCK_VECTORS)))
+    total = sizes.agg(F.sum("count")).first()[0] or 1
+    tasks = math.ceil(total / _VECTORS_PER_TASK)
+
     block = F.pmod(F.xxhash64("vector"), "blocks").alias("block")
     vectors = F.flatten(F.sort_array(F.collect_set("vector"))).alias("vectors")
-    blocks = materialize(points.join(sizes, "group").groupBy("group", "blocks", block).agg(vectors))
+    dealt = points.join(broadcast_if_small(sizes), "group").groupBy("group", "blocks", block)
+    blocks = materialize(dealt.agg(vectors).coalesce(tasks))
 
-    starts = materialize(_best_block_estimates(blocks, dimensions, support, min_vectors))
+    starts = _best_block_estimates(blocks, dimensions, support, min_vectors)
+    starts = materialize(starts.coalesce(tasks))
     settled, moving = starts.where("blocks = 1"), starts.where("blocks > 1")
     # One block's determinant says nothing about that of the whole group.
     moving = moving.withColumn("log_determinant", F.lit(np.inf))
     for _ in range(_MAX_STEPS):
         if moving.isEmpty():
             break
-        stepped = materialize(_step(blocks.where("blocks > 1"), moving, dimensions, support))
+        placed = blocks.where("blocks > 1").join(moving.select("group", *Estimate._fields), "group")
+        stepped = materialize(_step(placed, dimensions, support).coalesce(tasks))
         gains = F.col("before") - F.col("log_determinant") > _TOLERANCE
         settled = settled.unionByName(stepped.where(~gains), allowMissingColumns=True)
         moving = stepped.where(gains)
@@ -118,8 +129,8 @@ def _best_block_estimates(
     return groups.agg(F.sum("size").alias("size"), *best).where(F.col("size") >= min_vectors)
 
 
-def _step(blocks: DataFrame, estimates: DataFrame, dimensions: int, support: float) -> DataFrame:
-    """One concentration step over all blocks. `before` is the logarithm that it started from."""
+def _step(blocks: DataFrame, dimensions: int, support: float) -> DataFrame:
+    """One step from the estimates that the blocks carry. `before` is their `log_determinant`."""
     width = (dimensions + 1) * (dimensions + 2) // 2
 
     def sum_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,13 +150,12 @@ def _step(blocks: DataFrame, estimates: DataFrame, dimensions: int, support: flo
         for row, sums in _with_matrices(batches, "sums", width):
             yield pa.RecordBatch.from_pylist([row | _estimate_from_nearest(sums, support)._asdict()])
 
-    joined = blocks.join(estimates.select("group", *Estimate._fields), "group")
-    partial = map_batches(joined, sum_bands, "group long, before double, band long, sums array<double>")
+    partial = map_batches(blocks, sum_bands, f"{_ORIGIN}, band long, sums array<double>")
     totals = F.expr(f"array({', '.join(f'sum(sums[{index}])' for index in range(width))}) AS sums")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("band", "sums")))["sums"])
     bands = partial.groupBy("group", "before", "band").agg(totals)
     groups = bands.groupBy("group", "before").agg(in_order.alias("sums"))
-    return map_batches(groups, estimate_again, f"group long, before double, {_ESTIMATE}")
+    return map_batches(groups, estimate_again, f"{_ORIGIN}, {_ESTIMATE}")
 
 
 def _with_matrices(

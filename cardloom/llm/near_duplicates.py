@@ -129,7 +129,7 @@ def _with_blocks(rows: DataFrame, family: str) -> DataFrame:
 
 
 def _packs_by_anchor(texts: DataFrame, suspects: DataFrame, rule: Similarity) -> DataFrame:
-    """Only suspects need their full sets, which is cheaper to derive again than to store for all."""
+    """Only suspects need full sets, which are cheaper to derive again than to store for all."""
 
     def full_sets(batch: pa.StringArray) -> pa.StructArray:
         return struct_of(shingles=shingle_sets(batch, rule.shingle_words).to_arrow())

@@ -4,9 +4,10 @@ Patterns find what can be proven. A character tagger then reads every text and a
 other spellings, numbers that fail a check digit, and keys.
 """
 
+import re
 from bisect import bisect_left
-from itertools import accumulate
-from operator import attrgetter
+from itertools import accumulate, groupby
+from operator import attrgetter, itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
@@ -21,7 +22,14 @@ from cardloom.llm.tasks import with_text_fields
 from cardloom.llm.text import code_points
 from cardloom.llm.window_tagging import tag_texts
 
-_SHORTEST_VALUE = len("a@b.c")
+# The least that any spelling of a kind has. Fragments that the tagger marks without it are dropped.
+_NEEDED = {
+    "email": r"(?i)@|\Wat\W",
+    "ip": r"(?:\d\D*+){4}",
+    "card": r"(?:\d\D*+){12}",
+    "phone": r"(?:\d\D*+){7}",
+    "secret": r"^(?=\S{12})\D*+\d",
+}
 _SPANS = "array<struct<kind: string, start: long, end: long, proven: boolean>>"
 _ARROW_SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "proven": pa.bool_()})
@@ -73,9 +81,10 @@ def _spans(texts: pa.StringArray, tagger: Tagger) -> list[tuple[list[Span], list
     chars = code_points(texts)
     found = tag_texts(tagger, Ragged(symbols_of(chars.values), chars.offsets))
     tagged: list[list[Span]] = [[] for _ in range(len(texts))]
-    for row, tag, start, end in zip(*(column.tolist() for column in found)):
-        if end - start >= _SHORTEST_VALUE:
-            tagged[row].append(Span(KINDS[tag - 1], start, end))
+    for row, spans in groupby(zip(*(column.tolist() for column in found)), itemgetter(0)):
+        text = texts[row].as_py()
+        marked = (Span(KINDS[tag - 1], start, end) for _, tag, start, end in spans)
+        tagged[row] = [s for s in marked if re.search(_NEEDED[s.kind], text[s.start : s.end])]
     proven = pattern_spans(texts)
     return list(zip(proven, map(_apart_from, proven, tagged)))
 

@@ -22,8 +22,8 @@ KINDS = (*PATTERNS, "secret")
 
 type Example = tuple[str, Sequence[Span]]
 
-# In these shapes # is a digit, {w} a word, {b} a number up to 255, and {x8} or {a8} eight
-# hexadecimal or alphanumeric characters.
+# In these shapes # is a digit, {w} a word, {b} a number up to 255, and {x8}, {a8} or {r8} eight
+# hexadecimal characters, alphanumeric ones, or repeats of one letter.
 _SHAPES = {
     "email": (
         "{w}@{w}.com",
@@ -51,6 +51,7 @@ _HARMLESS_SHAPES = (
     *("#.#", "#.#.", "v#.##.#", "20##-0#-##", "##/##/20##", "##.##.20##", "##:##", "##:##:##"),
     *("(20##)", "[##]", "19##-20##", "##-##", "+#", "+##", "{w}#", "{w}-##", "{w} = #", "{w}_{w}"),
     *("@{w}", "{w}.com", "https://www.{w}.org/{w}/##", "({w})", '"{w}"', "{w}{w}{w}{w}", "{w}/{w}"),
+    *("{w}-{w}", "{w}" * 16, "{r100}", "-" * 40),
 )
 _SURROUNDINGS = (
     *[("", "")] * 6,
@@ -128,10 +129,12 @@ def _fill(shape: str, words: Sequence[str], draw: random.Random) -> str:
                 return word if word and draw.random() < 0.5 else _made_up_word(draw)
             case "x":
                 return "".join(draw.choices(string.hexdigits[:16], k=int(match[2])))
+            case "r":
+                return draw.choice(string.ascii_lowercase) * int(match[2])
             case _:
                 return "".join(draw.choices(string.ascii_letters + string.digits, k=int(match[2])))
 
-    value = re.sub(r"#|\{([wbxa])(\d*)}", field, shape)
+    value = re.sub(r"#|\{([wbxra])(\d*)}", field, shape)
     return value.upper() if draw.random() < 0.1 else value
 
 

@@ -148,7 +148,8 @@ def _step(blocks: DataFrame, dimensions: int, support: float) -> DataFrame:
 
     def estimate_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, sums in _with_matrices(batches, "sums", width):
-            yield pa.RecordBatch.from_pylist([row | _estimate_from_nearest(sums, support)._asdict()])
+            estimate = _estimate_from_nearest(sums, support)
+            yield pa.RecordBatch.from_pylist([row | estimate._asdict()])
 
     partial = map_batches(blocks, sum_bands, f"{_ORIGIN}, band long, sums array<double>")
     totals = F.expr(f"array({', '.join(f'sum(sums[{index}])' for index in range(width))}) AS sums")
@@ -175,7 +176,7 @@ def _moments(vectors: np.ndarray) -> np.ndarray:
 
 
 def _estimate_from_nearest(moments: np.ndarray, support: float) -> Estimate:
-    """Estimate from the first `support` of moments in order of distance, the last of them in part."""
+    """Estimate from the first `support` of moments in order of distance, the last one in part."""
     counts = moments[:, 0]
     room = support * counts.sum() - (np.cumsum(counts) - counts)
     sums = np.clip(room / counts, 0, 1) @ moments

@@ -136,7 +136,7 @@ def test_proven_spans_stay_and_the_tagger_adds_others(spark, tagger):
         "é😀 jo.doe@example.org or 555-010-4477, ok": "é😀 <EMAIL> or <PHONE>, ok",
         "to 10.0.0.1@example.org now": "to <EMAIL> now",
         f'token = "{KEY}" since 2024-05-17': 'token = "<SECRET>" since 2024-05-17',
-        "Version 2.0 costs $12.50": "Version 2.0 costs $12.50",
+        **{text: text for text in ("Version 2.0 costs $12.50", "AB-CD EF", "-" * 3000)},
     }
     docs = documents(spark, list(texts))
     assert column(redact_pii(docs, tagger), "text", "doc_id") == list(texts.values())

@@ -10,11 +10,12 @@ import pytest
 from cardloom.operators.records import parse_records
 from cardloom.plans.ingest import Store, delivery_report, load_files, publish_files
 from cardloom.queries.ingest import publish_csv_messages
-from cardloom.schemas import MESSAGE_ORDER, RECORD_ORDER
+from cardloom.queries.ingest_sql import SCAN_CSV_FILES
+from cardloom.schemas import FIELDS, MESSAGE_ORDER, RECORD_ORDER
 from cardloom.sources.csv_files import read_deliveries
 from cardloom.sources.dataset import table_path
 from cardloom.sources.topics import FolderTopic
-from tests.support import column, csv_records, dicts, stored_rows, tuples
+from tests.support import assert_matches_sql, column, csv_records, dicts, stored_rows, tuples
 
 
 def parsed(records, *fields):
@@ -123,6 +124,14 @@ def test_a_cut_off_record_is_quarantined_and_all_others_are_loaded(spark, tmp_pa
     assert list(payloads) == [{"amt": "2", "job": "b\nb"}, '3,"c']
 
 
+def test_deliveries_read_from_files_equal_their_records(spark, any_dir, tmp_path):
+    for row in sorted(stored_rows(any_dir, "csv_records"), key=lambda row: row["record_no"]):
+        with open(tmp_path / row["file_name"], "a", newline="", encoding="utf-8") as file:
+            file.write(row["record_text"] + "\n")
+    from_files = parse_records(read_deliveries(spark, str(tmp_path))).select("file_name", *FIELDS)
+    assert_matches_sql(from_files, any_dir, SCAN_CSV_FILES)
+
+
 def test_publishing_sends_every_record_in_order(spark, any_dir, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     publish_files(spark, table_path(any_dir, "csv_records"), topic)

@@ -9,15 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.geo import DEGREES_FROM_HOME
 from cardloom.operators.checks import CheckFailed
+from cardloom.runtime.scratch import scratch_path
 from cardloom.schemas import EVENT_TIME
 
 # From the row alone. `category_rate` is the category's fraud rate among the training rows.
@@ -89,7 +90,8 @@ class FraudModel:
             VectorAssembler(inputCols=list(columns), outputCol="features"),
             classifier or logistic_regression(),
         ]
-        return cls(Pipeline(stages=stages).fit(examples))
+        *preparation, fitted = Pipeline(stages=stages).fit(examples).stages
+        return cls(PipelineModel([*preparation, _without_summary(fitted, examples.sparkSession)]))
 
     @classmethod
     def load(cls, path: str) -> FraudModel:
@@ -106,6 +108,15 @@ class FraudModel:
         return scored.select(*transactions.columns, probability.alias("score"))
 
 
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """Saving drops the training summary. It holds the session, which Spark 4.1 can no longer send
+    to executors once an `Observation` has been used in it.
+    """
+    path = scratch_path(spark, "classifier")
+    model.save(path)
+    return model.load(path)
+
+
 def _adding(columns: Mapping[str, str]) -> SQLTransformer:
     added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

@@ -17,6 +17,7 @@ from cardloom.llm.arrays import offsets_of, run_offsets
 SLICE_BYTES = 1 << 20
 # Each row counts for at least this much, which bounds the number of rows in a slice.
 ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def as_text(column: str) -> Column:
@@ -49,7 +50,7 @@ def with_text_fields(
         parts = (batch[rows].cast(pa.string()) for rows in slices(batch, slice_bytes))
         return pa.concat_arrays([compute(texts) for texts in parts])
 
-    _offer_package(docs.sparkSession)
+    _prepare_session(docs.sparkSession)
     # Otherwise Spark would copy the function into a later filter on its fields and run it twice.
     function = F.arrow_udf(compute_in_slices, fields).asNondeterministic()
     holder = f"fields_{uuid4().hex}"
@@ -71,12 +72,18 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """`mapInArrow` for functions of this package."""
-    _offer_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
-def _offer_package(spark: SparkSession) -> None:
-    """Let Python workers import cardloom from a source folder where it is not installed."""
+def _prepare_session(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless their size was chosen, and let workers import cardloom.
+
+    A batch is held several times over outside the executor's heap. The import path only matters
+    where cardloom runs from a source folder without being installed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     environment = spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     source = str(Path(cardloom.__file__).resolve().parents[1])

@@ -19,6 +19,8 @@ from cardloom.llm.text import code_point_class, code_points
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
+# A language's n-grams are ranked in this many shares, and only the best of each are compared.
+_SHARES_PER_LANGUAGE = 16
 
 # One 64-bit sort key holds a row of a slice, the rank of a count, and an n-gram's hash.
 _SLICE_BYTES = 1 << 18
@@ -58,13 +60,17 @@ def fit_profiles(docs: DataFrame, size: int = 1000, longest_gram: int = 4) -> La
     labelled = docs.select(F.col("lang").cast("string"), as_text("text")).where("lang IS NOT NULL")
     counts = map_batches(labelled, count, "lang string, gram long, n_sum long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n_sum").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    ranked = totals.withColumn("rank", rank).where(F.col("rank") <= size)
+    share = Window.partitionBy("lang", F.col("gram") % _SHARES_PER_LANGUAGE)
+    place = F.row_number().over(share.orderBy(F.desc("n"), "gram"))
+    finalists = totals.withColumn("place", place).where(F.col("place") <= size)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("n"), "gram")))["gram"]
+    profiles = finalists.groupBy("lang").agg(F.slice(in_order, 1, size).alias("grams"))
+    ranked = profiles.select("lang", F.posexplode("grams").alias("rank", "gram"))
     table = ranked.limit(size * MAX_LANGUAGES + 1).toArrow().sort_by("gram")
     if len(table) > size * MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages, holders = np.unique(table["lang"].to_numpy(), return_inverse=True)
-    grams, ranks = table["gram"].to_numpy(), table["rank"].to_numpy() - 1
+    grams, ranks = table["gram"].to_numpy(), table["rank"].to_numpy()
     return LanguageProfiles(languages.tolist(), grams, holders, ranks, size, longest_gram)
 
 

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from cardloom.runtime.scratch import materialize
 from cardloom.runtime.sizing import broadcast_limit
 
-# A broadcast of this size is worth it where it saves shuffling whole texts.
+# A large broadcast is worth it where it saves shuffling whole texts, but not for narrow rows.
 MAX_BROADCAST_BYTES = 64 << 20
+_MAX_SUMMARY_BYTES = 8 << 20
 _HASH_TABLE_BYTES_PER_ROW = 48
 
 
-def broadcast_if_small(lookup: DataFrame, row_bytes: int = 32) -> DataFrame:
+def broadcast_if_small(
+    lookup: DataFrame, row_bytes: int = 32, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Mark a stored table of fixed-size rows for broadcast if it fits; else it will be shuffled."""
     size = lookup.count() * (row_bytes + _HASH_TABLE_BYTES_PER_ROW)
-    allowed = broadcast_limit(lookup.sparkSession) >= 0 and size <= MAX_BROADCAST_BYTES
+    allowed = broadcast_limit(lookup.sparkSession) >= 0 and size <= max_bytes
     return F.broadcast(lookup) if allowed else lookup
 
 
@@ -24,7 +27,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     Adaptive execution splits the hot keys of a join, but not while an aggregate feeds it directly.
     Storing the aggregate lifts that, and shows whether it is small enough to broadcast instead.
     """
-    return rows.join(broadcast_if_small(materialize(summary)), key, how)
+    stored = broadcast_if_small(materialize(summary), max_bytes=_MAX_SUMMARY_BYTES)
+    return rows.join(stored, key, how)
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:

@@ -2,30 +2,36 @@
 
 Windows of the items' sizes slide over every word of every document. A window whose SimHash is
 near an item's is a candidate, and the weighted Jaccard similarity of their shingles decides. The
-benchmark is sent to the executors, so the corpus is never shuffled.
+benchmark is sent to the executors, so the search shuffles nothing. One that is too large for that
+is sent in shares; each reads the corpus once and stores only what it finds.
 """
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import Ragged, ranges, struct_of
+from cardloom.llm.bounds import broadcast_if_small
 from cardloom.llm.simhash import MAX_WINDOW_WEIGHT, HammingIndex, window_fingerprints
 from cardloom.llm.tasks import as_text, filter_rows, with_text_fields
 from cardloom.llm.text import bytes_matching, hash_spans, runs, shingles, utf8
+from cardloom.operators.projection import union_all
 from cardloom.runtime.scratch import materialize
 
 _MATCHES = "array<struct<item_id: long, first_word: long, similarity: double>>"
 _ARROW_MATCHES = pa.list_(
     pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()})
 )
+_DIGEST_BYTES, _MATCH_BYTES = 96, 48
 _MAX_WORD_WEIGHT = 4
 _MAX_WINDOW = MAX_WINDOW_WEIGHT // _MAX_WORD_WEIGHT - 1
 
@@ -37,7 +43,7 @@ class MatchRules:
     Items of similar length share a window size, at most `size_step` times shorter than they are,
     and each of their stretches of that size is indexed. A step of 1 gives every length its own
     window. Verification always takes a window of the item's full length. Search time grows with
-    `radius` in steps of four bits, and with the benchmark, of which one pass takes `pass_bytes`.
+    `radius`, and with the benchmark, of which one pass takes `pass_bytes`.
     """
 
     radius: int = 11
@@ -62,11 +68,14 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("long"), as_text("text"))
     total_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0]
     passes = math.ceil((total_bytes or 1) / rules.pass_bytes)
-    found = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).distinct()
-        found = _search(materialize(found) if number else found, ItemIndex(share.toArrow(), rules))
-    return found.withColumn("contaminated", F.size("matches") > 0)
+    share = F.pmod(F.xxhash64("item_id", "text"), passes)
+    shares = (items.where(share == number).distinct().toArrow() for number in range(passes))
+    indexes = (ItemIndex(some, rules) for some in shares)
+    found = _search(docs, next(indexes))
+    if passes > 1:
+        found = _add_matches(found, _stored_matches(docs.select("text"), indexes))
+    matches = F.array_sort("matches")
+    return found.withColumns({"matches": matches, "contaminated": F.size("matches") > 0})
 
 
 def drop_contaminated(
@@ -82,13 +91,34 @@ def drop_contaminated(
 
 def _search(docs: DataFrame, index: "ItemIndex") -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(index)
-    # The new matches borrow the name of the other result column, so that no input column is lost.
-    searched = with_text_fields(
-        docs,
-        lambda texts: struct_of(contaminated=shipped.value.matches(texts)),
-        f"contaminated {_MATCHES}",
+    return with_text_fields(
+        docs, lambda texts: struct_of(matches=shipped.value.matches(texts)), f"matches {_MATCHES}"
     )
-    return searched.withColumn("matches", F.array_sort(F.concat("matches", "contaminated")))
+
+
+def _stored_matches(texts: DataFrame, indexes: Iterable["ItemIndex"]) -> DataFrame:
+    """(digest, matches) for each distinct text that has any. Workers hold one index at a time."""
+
+    def hits(index: ItemIndex) -> DataFrame:
+        found = _search(texts, index).where("size(matches) > 0")
+        return materialize(found.select(_text_digest().alias("digest"), "matches").distinct())
+
+    per_text = union_all(map(hits, indexes)).groupBy("digest")
+    return materialize(per_text.agg(F.flatten(F.collect_list("matches")).alias("matches")))
+
+
+def _add_matches(found: DataFrame, stored: DataFrame) -> DataFrame:
+    holder = f"stored_{uuid4().hex}"
+    per_text = math.ceil(stored.agg(F.avg(F.size("matches"))).first()[0] or 0)
+    row_bytes = _DIGEST_BYTES + per_text * _MATCH_BYTES
+    lookup = broadcast_if_small(stored.select(F.struct("*").alias(holder)), row_bytes)
+    joined = found.join(lookup, _text_digest() == F.col(holder)["digest"], "left")
+    matches = F.coalesce(F.concat("matches", F.col(holder)["matches"]), "matches")
+    return joined.withColumn("matches", matches).drop(holder)
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(as_text("text"), 256))
 
 
 class ItemIndex:

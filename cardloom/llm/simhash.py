@@ -42,21 +42,22 @@ def window_fingerprints(
 class HammingIndex:
     """Finds every indexed fingerprint within `radius` bits (Norouzi, Punjani and Fleet, CVPR 2012).
 
-    Fingerprints that differ in at most `radius` bits differ in at most `radius // 4` bits of one of
-    their four blocks. Each is filed under all block values that near, so a query is four lookups.
+    The four blocks get allowances that add up to `radius - 3` bits, so fingerprints within the
+    radius cannot exceed them all. Each is filed under every value within a block's allowance, and
+    a query is one lookup per block.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         self._tables = []
-        for block in _blocks(fingerprints):
+        for number, block in enumerate(_blocks(fingerprints)[: radius + 1]):
+            flips = values[np.bitwise_count(values) <= (radius - number) // _BLOCKS]
             keys = (block[:, None] ^ flips).ravel()
             members = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
             counts = np.bincount(keys, minlength=_BLOCK_VALUES)
             self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), members))
-        per_query = 1 + len(fingerprints) * len(flips) // _BLOCK_VALUES
+        per_query = 1 + max(len(members) for *_, members in self._tables) // _BLOCK_VALUES
         self._queries_at_once = max(_CANDIDATES_AT_ONCE // per_query, 1)
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardloom.llm import queries
+from cardloom.llm import decontamination, queries
 from cardloom.llm.corpus import TABLES
 from cardloom.llm.decontamination import (
     ItemIndex,
@@ -15,6 +15,7 @@ from cardloom.llm.decontamination import (
     find_contamination,
 )
 from cardloom.llm.simhash import HammingIndex, window_fingerprints
+from cardloom.runtime.scratch import materialize
 from tests.llm.samples import AWKWARD_ROWS, batch, documents, edited, prose, words
 from tests.support import column, dicts, frame, physical_plan, stored_rows
 
@@ -45,7 +46,7 @@ def test_fingerprints_are_the_weighted_majority_of_each_window():
             assert fingerprints[start] == sum(1 << int(bit) for bit in np.flatnonzero(majority))
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 11, 13])
+@pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 10, 11, 12, 13])
 def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     random = Random(radius)
     known = [random.getrandbits(64) for _ in range(300)]
@@ -105,6 +106,23 @@ def test_a_large_benchmark_takes_several_passes_with_the_same_result(spark):
     assert item_ids(found) == [[*range(9)], []]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["64m", "-1"])
+def test_further_passes_store_no_text_and_keep_every_row(
+    spark, awkward_docs, monkeypatch, setting, broadcast_limit
+):
+    def storing_no_text(rows):
+        assert rows.columns == ["digest", "matches"]
+        return materialize(rows)
+
+    monkeypatch.setattr(decontamination, "materialize", storing_no_text)
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    repeated = AWKWARD_ROWS[4]["text"].split()
+    items = benchmark(spark, [" ".join(repeated[start : start + 20]) for start in range(0, 40, 5)])
+    found = find_contamination(awkward_docs, items, MatchRules(pass_bytes=400))
+    assert found.columns == awkward_docs.columns and found.count() == len(AWKWARD_ROWS)
+    assert item_ids(found.where("contaminated")) == [[*range(8)]] * 3
+
+
 def test_the_query_flags_the_documents_that_hold_items_without_a_shuffle(spark, data_dir):
     items = {row["item_id"]: row["text"] for row in stored_rows(data_dir, "benchmark")}
     texts = {row["doc_id"]: row["text"] for row in stored_rows(data_dir, "documents")}

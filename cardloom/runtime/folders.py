@@ -40,8 +40,11 @@ class Folder:
         """The names of the folder's entries, sorted."""
         if not self.exists():
             raise FileNotFoundError(f"{self.path} does not exist")
-        entries = self._file_system.listStatus(self._location)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # The paths leave the JVM as one string, since a call per entry takes longer than listing.
+        paths_of = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_sequence = getattr(self.spark._jvm, "scala.Predef").genericWrapArray
+        listing = as_sequence(paths_of(self._file_system.listStatus(self._location))).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def mark_number(self, prefix: str, number: int) -> None:
         """Keep a number in the name of an entry, where a listing is enough to read it."""

@@ -11,8 +11,9 @@ from cardloom.scaling.joins import narrow_to
 from cardloom.schemas import Columns
 from cardloom.sources.tables import FolderTable
 
-# Every so many writes hold all current rows, so that readers can ignore the log before them.
-FULL_WRITE_INTERVAL = 32
+# Every 16th write takes in the last 16, every 256th the last 256, and so on. The copies of a row
+# and the writes that a reader opens both grow with the logarithm of the number of writes.
+MERGE_FACTOR = 16
 
 
 class UpsertTable:
@@ -56,22 +57,35 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, commit: str, remove_if: Column | bool = False) -> None:
         """Replace, add or remove the keys of `rows`, all at once and once per name."""
-        version = len(self.commits())
-        changes = _versioned(rows, version, remove_if)
-        if version and version % FULL_WRITE_INTERVAL == 0:
-            log = self._recent_log().drop("period")
-            merged = self._current(log.unionByName(changes.select(*log.columns)))
-            changes = _versioned(merged, version, removed=False)
-        self._log.append(changes, commit)
+        earlier = self.commits()
+        number = len(earlier) + 1
+        changes = rows.withColumns({"_version": F.lit(number), "_removed": F.lit(remove_if)})
+        untouched = number - _writes_covered(number)
+        if taken_in := _covering_writes(earlier, after=untouched):
+            log = self._log.read(taken_in).drop("period")
+            changes = self._newest(log.unionByName(changes.select(*log.columns)))
+        # A removal is needed only while an older write could still hold the key.
+        self._log.append(changes if untouched else changes.where("NOT _removed"), commit)
 
     def _recent_log(self) -> DataFrame:
-        commits = self.commits()
-        last_full = max(len(commits) - 1, 0) // FULL_WRITE_INTERVAL * FULL_WRITE_INTERVAL
-        return self._log.read(commits[last_full:])
+        return self._log.read(_covering_writes(self.commits()))
 
     def _current(self, log: DataFrame) -> DataFrame:
-        return best_rows(log, self.keys, ["_version"]).where("NOT _removed").select(*self.columns)
+        return self._newest(log).where("NOT _removed").select(*self.columns)
 
+    def _newest(self, log: DataFrame) -> DataFrame:
+        return best_rows(log, self.keys, ["_version"])
 
-def _versioned(rows: DataFrame, version: int, removed: Column | bool) -> DataFrame:
-    return rows.withColumns({"_version": F.lit(version), "_removed": F.lit(removed)})
+
+def _writes_covered(number: int) -> int:
+    """How many writes, itself included, the write with this number from 1 stands for."""
+    return 1 if number % MERGE_FACTOR else MERGE_FACTOR * _writes_covered(number // MERGE_FACTOR)
+
+
+def _covering_writes(commits: Sequence[str], after: int = 0) -> list[str]:
+    """The fewest writes that hold every change but those of the first `after` writes."""
+    covering, number = [], len(commits)
+    while number > after:
+        covering.append(commits[number - 1])
+        number -= _writes_covered(number)
+    return covering

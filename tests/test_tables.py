@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardloom.plans.maintenance import read_quarter, remove_keyless_copies
+from cardloom.runtime.folders import Folder
 from cardloom.runtime.scratch import materialize
 from cardloom.schemas import EVENT_TIME, PROFILE_A
 from cardloom.sources import upserts
@@ -67,10 +68,10 @@ def test_a_name_cannot_lead_out_of_the_table(spark, tmp_path):
         FolderTable(spark, str(tmp_path), IDS).append(spark.range(1), "../elsewhere")
 
 
-def test_upserts_behave_like_a_dictionary_across_full_writes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "FULL_WRITE_INTERVAL", 3)
+def test_upserts_behave_like_a_dictionary_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MERGE_FACTOR", 3)
     table, expected, random = UpsertTable(spark, str(tmp_path), PAIRS, ["key"]), {}, Random(1)
-    for step in range(8):
+    for step in range(10):
         gone, *changed = random.sample([None, "", "a", "A", "b"], 3)
         expected.pop(gone, None)
         expected.update(dict.fromkeys(changed, step))
@@ -78,7 +79,26 @@ def test_upserts_behave_like_a_dictionary_across_full_writes(spark, tmp_path, mo
         table.upsert(frame(spark, PAIRS, rows), f"step-{step}", remove_if=F.isnull("value"))
         table.upsert(frame(spark, PAIRS, [{"key": "retry"}]), f"step-{step}")
         assert_same_rows(tuples(table.read()), list(expected.items()))
-    assert all("step-6" in path or "step-7" in path for path in table.read().inputFiles())
+    assert all("step-8" in path or "step-9" in path for path in table.read().inputFiles())
+
+
+def test_a_merge_leaves_older_rows_alone_and_keeps_them_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MERGE_FACTOR", 3)
+    table = UpsertTable(spark, str(tmp_path), IDS, ["id"])
+    table.upsert(spark.range(1000), "step-0")
+    for step in range(1, 6):
+        table.upsert(spark.range(step, step + 1), f"step-{step}", remove_if=True)
+    [merged] = tmp_path.glob("*step-5")
+    assert column(spark.read.parquet(str(merged)), "id", "id") == [3, 4, 5]
+    assert column(table.read(), "id", "id") == [0, *range(6, 1000)]
+
+
+def test_entries_are_listed_under_their_exact_names(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).names() == []
+    names = sorted(["a b", "a,b", "50%", "%20", "_mark", "line\nbreak", "é"])
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert Folder(spark, str(tmp_path)).names() == names
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -11,6 +11,7 @@ from cardloom.functions.times import parse_quarter
 from cardloom.operators.serving import latest_run_time, latest_snapshot
 from cardloom.operators.totals import best_rows
 from cardloom.scaling.joins import join_dimension, join_null_safe
+from cardloom.scaling.sequences import with_previous
 from cardloom.schemas import EVENT_TIME, GROUP
 
 POINT_IN_TIME_FEATURES = ("quarter_label", "avg_amt", "fraud_rate", "avg_velocity_per_card")
@@ -124,7 +125,7 @@ def with_latest_features(transactions: DataFrame, history: DataFrame) -> DataFra
 
 
 def _with_predecessor(rows: DataFrame, run: str) -> DataFrame:
-    """The distinct runs, each with the one before it. Jobs add a few of them per quarter."""
-    runs = rows.agg(F.sort_array(F.collect_set(run)).alias("runs"))
-    pairs = "transform(runs, (run, place) -> (run, get(runs, place - 1)))"
-    return runs.selectExpr(f"inline({pairs}) AS ({run}, predecessor)")
+    """The distinct runs, each with the one before it."""
+    runs = rows.select(run, F.lit(0).alias("series")).distinct()
+    ordered = with_previous(runs, ["series"], [run])
+    return ordered.select(run, F.col("previous")[run].alias("predecessor"))

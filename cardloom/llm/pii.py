@@ -1,7 +1,7 @@
 """Finding and redacting e-mail and IP addresses, card and phone numbers, and secret keys.
 
 Patterns find what can be proven. A character tagger then reads every text and adds what they miss:
-other spellings, numbers that fail a check digit, and keys.
+other spellings, numbers that fail a check digit, keys, and any further kind that it was taught.
 """
 
 import re
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import Ragged, struct_of
-from cardloom.llm.bilstm_crf import Tagger, symbols_of
+from cardloom.llm.bilstm_crf import symbols_of
 from cardloom.llm.pii_patterns import Span, pattern_spans
-from cardloom.llm.pii_training import KINDS
+from cardloom.llm.pii_training import PiiTagger
 from cardloom.llm.tasks import with_text_fields
 from cardloom.llm.text import code_points
 from cardloom.llm.window_tagging import tag_texts
@@ -36,7 +36,7 @@ _ARROW_SPANS = pa.list_(
 )
 
 
-def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     """Add `spans`: (kind, start, end, proven) in code points, by kind and then by start.
 
     A span is `proven` if a pattern found it. Those all stay, and the tagger's are added where they
@@ -49,13 +49,14 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
             [(*span, True) for span in proven] + [(*span, False) for span in added]
             for proven, added in _spans(texts, tagger)
         ]
-        ordered = [sorted(row, key=lambda span: (KINDS.index(span[0]), span[1])) for row in rows]
+        rank = tagger.kinds.index
+        ordered = [sorted(row, key=lambda span: (rank(span[0]), span[1])) for row in rows]
         return struct_of(spans=pa.array(ordered, _ARROW_SPANS))
 
     return with_text_fields(docs, find, f"spans {_SPANS}")
 
 
-def redact_pii(docs: DataFrame, tagger: Tagger, length_column: str | None = None) -> DataFrame:
+def redact_pii(docs: DataFrame, tagger: PiiTagger, length_column: str | None = None) -> DataFrame:
     """Replace each span that `find_pii` finds by its kind, as in `<EMAIL>`.
 
     Spans that overlap become one placeholder. A changed text's new length goes to `length_column`.
@@ -76,19 +77,23 @@ def redact_pii(docs: DataFrame, tagger: Tagger, length_column: str | None = None
     return marked.withColumn("text", F.coalesce(changed, "text")).drop(changed)
 
 
-def _spans(texts: pa.StringArray, tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
+def _spans(texts: pa.StringArray, tagger: PiiTagger) -> list[tuple[list[Span], list[Span]]]:
     """Per text: the proven spans, and those that the tagger adds."""
     chars = code_points(texts)
-    found = tag_texts(tagger, Ragged(symbols_of(chars.values), chars.offsets))
+    found = tag_texts(tagger.network, Ragged(symbols_of(chars.values), chars.offsets))
     tagged: list[list[Span]] = [[] for _ in range(len(texts))]
     for row, spans in groupby(zip(*(column.tolist() for column in found)), itemgetter(0)):
         text = texts[row].as_py()
-        marked = (Span(KINDS[tag - 1], start, end) for _, tag, start, end in spans)
-        tagged[row] = [s for s in marked if re.search(_NEEDED[s.kind], text[s.start : s.end])]
+        marked = (Span(tagger.kinds[tag - 1], start, end) for _, tag, start, end in spans)
+        tagged[row] = [span for span in marked if _is_plausible(span, text)]
     proven = pattern_spans(texts)
     return list(zip(proven, map(_apart_from, proven, tagged)))
 
 
+def _is_plausible(span: Span, text: str) -> bool:
+    return bool(re.search(_NEEDED.get(span.kind, r"\w"), text[span.start : span.end]))
+
+
 def _apart_from(taken: list[Span], candidates: list[Span]) -> list[Span]:
     in_order = sorted(taken, key=attrgetter("start"))
     starts = [span.start for span in in_order]

@@ -8,9 +8,10 @@ import random
 import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.bilstm_crf import Tagger, symbols_of, train_tagger
@@ -57,11 +58,18 @@ _SURROUNDINGS = (
     *[("", "")] * 6,
     *[("", "."), ("", ","), ("", "!"), ("<", ">"), ('= "', '"'), (": ", ";")],
 )
-_PASSAGE_BYTES = 400
+_PASSAGE_BYTES, _LABELLED_CHARS = 400, 160
 _TRAINING_WINDOW, _WINDOWS_PER_BATCH = 80, 64
 
 
-def fit_pii_tagger(docs: DataFrame, max_passages: int = 4000, examples: int = 8000) -> Tagger:
+class PiiTagger(NamedTuple):
+    """The network's tags from 1 on stand for the `kinds`, which begin with `KINDS`."""
+
+    network: Tagger
+    kinds: tuple[str, ...]
+
+
+def fit_pii_tagger(docs: DataFrame, max_passages: int = 4000, examples: int = 8000) -> PiiTagger:
     """Train on values planted in one passage from each of at most `max_passages` texts."""
     data = F.col("text").cast("binary")
     start = F.pmod(F.xxhash64(data), F.greatest(F.length(data) - _PASSAGE_BYTES, F.lit(1)))
@@ -71,14 +79,35 @@ def fit_pii_tagger(docs: DataFrame, max_passages: int = 4000, examples: int = 80
     return train_on_spans(planted_examples(passages, examples))
 
 
-def train_on_spans(examples: Iterable[Example], steps: int = 400) -> Tagger:
-    """Train on texts in which every span of the `KINDS` is labelled."""
+def fit_on_labels(labelled: DataFrame, max_passages: int = 8000, steps: int = 400) -> PiiTagger:
+    """Train on rows of a `text` and its `spans` (kind, start, end), such as names or addresses.
+
+    Of at most `max_passages` passages, half lie around spans and half anywhere in a text. Rows with
+    a null text or null `spans` are ignored, and so are spans with a null field. Repeated rows count
+    once, and other columns are ignored. Without any span, the tagger finds nothing.
+    """
+    rows = labelled.select("text", "spans").dropna()
+    around = F.explode(F.transform("spans.start", lambda start: start - _LABELLED_CHARS // 3))
+    anywhere = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _LABELLED_CHARS, F.lit(1)))
+    examples = [
+        (passage, [Span(*span) for span in spans])
+        for first in (around, anywhere)
+        for passage, spans in bounded_sample(_passages(rows, first), max_passages // 2).collect()
+    ]
+    return train_on_spans(examples, steps)
+
+
+def train_on_spans(examples: Iterable[Example], steps: int = 400) -> PiiTagger:
+    """Train on texts in which every span is labelled. Kinds beyond `KINDS` are learned too."""
+    examples = list(examples) or [("", [])]
+    labels = {kind for _, spans in examples for kind, _, _ in spans}
+    kinds = (*KINDS, *sorted(labels.difference(KINDS)))
     texts, tags = [], []
     for number, (text, spans) in enumerate(examples):
         texts.append(text + chr(PADDING) * (1 if number % 4 else MARGIN))
         tags.append(np.zeros(len(texts[-1]), np.uint8))
         for kind, start, end in spans:
-            tags[-1][start:end] = 1 + KINDS.index(kind)
+            tags[-1][start:end] = 1 + kinds.index(kind)
     symbols = symbols_of(np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"))
     truth, draw = np.concatenate(tags), np.random.default_rng(0)
 
@@ -88,7 +117,7 @@ def train_on_spans(examples: Iterable[Example], steps: int = 400) -> Tagger:
             positions = (starts + np.arange(_TRAINING_WINDOW)[:, None]) % len(truth)
             yield symbols[positions], truth[positions]
 
-    return train_tagger(batches(), 1 + len(KINDS), steps)
+    return PiiTagger(train_tagger(batches(), 1 + len(kinds), steps), kinds)
 
 
 def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> Iterator[Example]:
@@ -113,6 +142,20 @@ def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> Iter
         yield text[:-1], spans
 
 
+def _passages(labelled: DataFrame, first: Column) -> DataFrame:
+    """The stretch of each text from `first` on, with the parts of its spans that lie there."""
+
+    def clipped(span: Column) -> Column:
+        start = F.greatest(span["start"] - F.col("first"), F.lit(0))
+        end = F.least(span["end"] - F.col("first"), F.length("passage"))
+        complete = F.isnotnull(span["kind"]) & (span["start"] < span["end"])
+        return F.when(complete & (start < end), F.struct(span["kind"], start, end))
+
+    placed = labelled.withColumn("first", first).withColumn("first", F.greatest("first", F.lit(0)))
+    cut = placed.withColumn("passage", F.substr("text", F.col("first") + 1, F.lit(_LABELLED_CHARS)))
+    return cut.select("passage", F.array_compact(F.transform("spans", clipped)).alias("spans"))
+
+
 def _harmless_words(passage: str) -> list[str]:
     return [word for word in re.findall(r"\S+\s", passage) if not re.search(r"@|\d\d", word)]
 

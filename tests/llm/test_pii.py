@@ -1,4 +1,4 @@
-"""All addresses, numbers and keys are made up for the tests."""
+"""All names, addresses, numbers and keys are made up for the tests."""
 
 import re
 from hashlib import sha256
@@ -13,10 +13,10 @@ from cardloom.llm.arrays import Ragged
 from cardloom.llm.bilstm_crf import gradients, initial_tagger, symbols_of
 from cardloom.llm.pii import find_pii, redact_pii
 from cardloom.llm.pii_patterns import pattern_spans
-from cardloom.llm.pii_training import KINDS, fit_pii_tagger, planted_examples
+from cardloom.llm.pii_training import KINDS, fit_on_labels, fit_pii_tagger, planted_examples
 from cardloom.llm.text import code_points
 from cardloom.llm.window_tagging import WINDOW, tag_texts
-from tests.llm.samples import AWKWARD_ROWS, batch, documents, prose
+from tests.llm.samples import AWKWARD_ROWS, batch, documents, prose, words
 from tests.support import assert_same_rows, column, dicts, stored_rows, tuples
 
 KEY = "9f2c41d07be35a68c1d94e0b7a3f5c82d6e1b049"
@@ -46,7 +46,7 @@ def plain_spans(text):
 
 def tagged(tagger, texts):
     chars = code_points(batch(texts))
-    found = tag_texts(tagger, Ragged(symbols_of(chars.values), chars.offsets))
+    found = tag_texts(tagger.network, Ragged(symbols_of(chars.values), chars.offsets))
     return {(row, KINDS[tag - 1], start, end) for row, tag, start, end in zip(*found)}
 
 
@@ -149,6 +149,27 @@ def test_proven_spans_stay_and_the_tagger_adds_others(spark, tagger):
     ]
 
 
+def test_new_kinds_are_learned_from_labelled_spans(spark):
+    random, rows, expected = Random(3), [], []
+    for _ in range(700):
+        before, after = f"{prose(random, 60)} é😀 Dr. ", f", {prose(random, 30)}"
+        name = " ".join(words(random, 2)).title()
+        rows.append((before + name + after, [("name", len(before), len(before + name))]))
+        expected.append(f"{before}<NAME>{after}")
+    odd_spans = [None, (None, 0, 2), ("name", None, 2), ("name", 0, None), ("name", 900, 999)]
+    odd = [(None, []), ("", []), ("unlabelled", None), ("short", odd_spans)]
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    clashing = ("1 AS first", "2 AS passage")
+    labelled = spark.createDataFrame(rows[100:] + odd, schema).selectExpr("*", *clashing)
+
+    tagger, held_out = fit_on_labels(labelled), documents(spark, [text for text, _ in rows[:100]])
+    assert tagger.kinds == (*KINDS, "name")
+    redacted = column(redact_pii(held_out, tagger), "text", "doc_id")
+    assert sum(text == wanted for text, wanted in zip(redacted, expected)) >= 97
+    untaught = fit_on_labels(labelled.limit(0), steps=50)
+    assert column(find_pii(held_out, untaught), "spans") == [[]] * 100
+
+
 def test_the_query_reports_the_patterns_spans_and_leaves_plain_prose_alone(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(data_dir, "documents")}
     rows = dicts(queries.personal_data(spark, data_dir))

@@ -1,5 +1,6 @@
 """Learning a toxicity lexicon from labelled texts: its terms, exceptions and weights."""
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,8 +27,9 @@ class LearningRules:
     """At most `max_examples` rows are learned from, and `max_entries` terms and exceptions kept.
 
     A term must be `min_ratio` times as common in toxic texts as in others, with a likelihood-ratio
-    statistic of `min_evidence`; chance alone reaches 20 about once in 100,000 words. An exception
-    is a use of a term that `min_innocent_uses` texts have, none of them toxic.
+    statistic of `min_evidence`; chance alone reaches 20 about once in 100,000 words. A stem must
+    reach that ratio without its most toxic continuation, so "trash" does not condemn "travel". An
+    exception is a use of a term that `min_innocent_uses` texts have, none of them toxic.
     """
 
     max_examples: int = 20_000
@@ -90,11 +92,33 @@ def _term_ratios(sample: DataFrame, rules: LearningRules) -> dict[str, float]:
     share = all_bad / (all_bad + all_good)
     expected = (bad + good) * share
     evidence = 2 * (_surprise(bad, expected) + _surprise(good, bad + good - expected))
-    ratio = (bad + share) / all_bad / ((good + 1 - share) / all_good)
+    ratio = _ratio(bad, good, share)
     marked = terms.groupBy("term").agg(*sums)
     marked = marked.where((ratio >= rules.min_ratio) & (evidence >= rules.min_evidence))
     best = marked.orderBy(F.desc(evidence), "term").limit(rules.max_entries)
-    return dict(best.select("term", F.ln(ratio)).collect())
+    holders = {row.term: (row.bad, row.good) for row in best.collect()}
+    return {
+        term: math.log(_ratio(*holders[term], share))
+        for term, rest in _beyond_longer_terms(holders).items()
+        if _ratio(*rest, share) >= rules.min_ratio
+    }
+
+
+def _ratio[Count: (Column, float)](bad: Count, good: Count, share: float) -> Count:
+    """How much commoner a term is in toxic texts, which have `share` of all words."""
+    return (bad + share) / share / ((good + 1 - share) / (1 - share))
+
+
+def _beyond_longer_terms(holders: dict[str, tuple[int, int]]) -> dict[str, tuple[int, int]]:
+    """Each term's toxic and harmless uses, less those of the most toxic term that continues it."""
+    strongest = dict.fromkeys(holders, (0, 0))
+    for term, uses in holders.items():
+        for stem in holders.keys() & {f"{term[:n]}*" for n in _STEM_LENGTHS} - {term}:
+            strongest[stem] = max(strongest[stem], uses)
+    return {
+        term: (bad - strongest[term][0], good - strongest[term][1])
+        for term, (bad, good) in holders.items()
+    }
 
 
 def _surprise(observed: Column, expected: Column) -> Column:

@@ -77,6 +77,7 @@ def test_terms_stems_and_exceptions_are_learned_and_copies_count_once(spark):
     texts = [around(words) for words in ("Z0RCH", "xwyunseen", "zorch pudding", "bystander")]
     scores = lexicon.score(batch(texts)).field("score").to_pylist()
     assert [score >= 0.3 for score in scores] == [True, True, False, False]
+    assert terms("zorba zorchard", lexicon) == []
 
 
 def test_the_query_is_right_on_held_out_documents(spark, large_data_dir):

@@ -28,8 +28,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Per conversation, read back from the output of `format_conversations` alone.
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the mask. A digest cannot be split, so the parts of
-    a conversation stream through one task, one at a time.
+    `loss_sha256` cover the unescaped text under the mask. Whole conversations are read where they
+    lie. A digest cannot be split, so the parts of any other stream through one task, one at a time.
     """
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,8 +38,10 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         digests = (_digest(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
         return (pa.RecordBatch.from_pylist(list(some), _DIGESTS) for some in batched(digests, 4096))
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(in_order, audit, from_arrow_schema(_DIGESTS).simpleString())
+    schema, cut = from_arrow_schema(_DIGESTS).simpleString(), formatted.where("NOT whole")
+    in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    of_whole = map_batches(formatted.where("whole"), audit, schema)
+    return of_whole.union(map_batches(in_order, audit, schema))
 
 
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import offsets_of, ranges, row_sums, struct_of
-from cardloom.llm.tasks import as_text, map_batches, sized_slices
+from cardloom.llm.bounds import broadcast_if_small
+from cardloom.llm.tasks import arrow_function, as_text, sized_slices
 from cardloom.llm.text import strings, utf8
+from cardloom.runtime.scratch import materialize
 
 # The template: what begins a conversation, and what stands before and after each role's text.
 BEGIN = "<s>"
@@ -31,10 +33,7 @@ MARKERS = {
 OTHER_ROLE = ("[ROLE]", "[/ROLE]", "[/TURN]")
 CONTROL_STRINGS = ("<s>", "</s>", "<<SYS>>", "<</SYS>>", "[INST]", "[/INST]", *OTHER_ROLE)
 
-_FORMATTED = (
-    "conv_id long, part struct<turns: long, bytes: long>, text string, "
-    "loss_spans array<struct<start: long, end: long>>"
-)
+_RENDERED = "text string, loss_spans array<struct<start: long, end: long>>"
 _TEMPLATE_BYTES_PER_TURN = 32
 
 
@@ -45,7 +44,8 @@ def format_conversations(
 
     The spans cover the assistant's texts, in code points with the end excluded. A conversation is
     one row unless it runs past `part_turns` turn numbers or `part_bytes`; then it is cut between
-    turns into rows that follow each other in order of `part`.
+    turns into rows that follow each other in order of `part`. Rows that are known to be a complete
+    conversation are marked `whole`, so that later steps need not look for the rest.
 
     A null text or role is empty, and rows without a conversation id form one conversation. Rows
     without a turn come last, in a part of their own. Rows with equal turns are all kept, in order
@@ -57,21 +57,33 @@ def format_conversations(
     size = F.octet_length("role") + F.octet_length("text") + _TEMPLATE_BYTES_PER_TURN
     in_order = Window.partitionBy("conv_id", "turns").orderBy("turn", "role", "text")
     before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
-    parts = rows.withColumn("bytes", F.floor(before / part_bytes))
-    gathered = parts.groupBy("conv_id", "turns", "bytes").agg(
-        F.struct("turns", "bytes").alias("part"),
+    all_turns = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Tested inside the window, so that filters for and against `whole` share the shuffle below it.
+    opening_size = F.sum(F.when(F.expr("turns = 0 AND conv_id IS NOT NULL"), size)).over(all_turns)
+    uncut = F.coalesce(opening_size <= part_bytes, F.lit(False))
+    parts = rows.withColumns({"bytes": F.floor(before / part_bytes), "uncut": uncut})
+    gathered = parts.groupBy("conv_id", "turns", "bytes", "uncut").agg(
         F.sum(size).alias("size"),
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("rows"),
     )
+    formatted = gathered.join(_continued(rows), ["conv_id", "turns"], "left").select(
+        "conv_id",
+        F.struct("turns", "bytes").alias("part"),
+        F.expr("uncut AND continued IS NULL AS whole"),
+        arrow_function(turns.sparkSession, _render, _RENDERED)("rows", "size").alias("rendered"),
+    )
+    return formatted.select("conv_id", "part", "whole", "rendered.*")
+
+
+def _continued(rows: DataFrame) -> DataFrame:
+    """Marks the first stretch of turn numbers of each conversation that has others."""
+    marks = rows.where("turns <> 0").selectExpr("conv_id", "0L AS turns", "true AS continued")
+    return broadcast_if_small(materialize(marks.distinct()))
 
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in map(batch.__getitem__, sized_slices(batch["size"].to_numpy())):
-                text, spans = assemble(some["rows"])
-                columns = [some["conv_id"], some["part"], text, spans]
-                yield pa.record_batch(columns, names=["conv_id", "part", "text", "loss_spans"])
 
-    return map_batches(gathered, render, _FORMATTED)
+def _render(conversations: pa.Array, sizes: pa.Array) -> pa.Array:
+    parts = (assemble(conversations[some]) for some in sized_slices(sizes.to_numpy()))
+    return pa.concat_arrays([struct_of(text=texts, loss_spans=spans) for texts, spans in parts])
 
 
 def assemble(conversations: pa.ListArray) -> tuple[pa.StringArray, pa.ListArray]:

@@ -50,9 +50,8 @@ def with_text_fields(
         parts = (batch[rows].cast(pa.string()) for rows in slices(batch, slice_bytes))
         return pa.concat_arrays([compute(texts) for texts in parts])
 
-    _prepare_session(docs.sparkSession)
     # Otherwise Spark would copy the function into a later filter on its fields and run it twice.
-    function = F.arrow_udf(compute_in_slices, fields).asNondeterministic()
+    function = arrow_function(docs.sparkSession, compute_in_slices, fields).asNondeterministic()
     holder = f"fields_{uuid4().hex}"
     added = {name: F.col(holder)[name] for name in function.returnType.names}
     return docs.withColumn(holder, function(as_text("text"))).withColumns(added).drop(holder)
@@ -66,6 +65,14 @@ def filter_rows(
     return keep(docs.toDF(*names)).select(*names).toDF(*docs.columns)
 
 
+def arrow_function(
+    spark: SparkSession, compute: Callable[..., pa.Array], result: str
+) -> Callable[..., Column]:
+    """`arrow_udf` for functions of this package."""
+    _prepare_session(spark)
+    return F.arrow_udf(compute, result)
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],

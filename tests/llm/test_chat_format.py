@@ -15,9 +15,9 @@ from cardloom.llm.chat_format import (
     parse_turns,
     unescape,
 )
-from cardloom.llm.corpus import TABLES
+from cardloom.llm.corpus import TABLES, read_corpus
 from tests.llm.samples import batch, with_clashing_columns
-from tests.support import dicts, frame, tuples
+from tests.support import dicts, frame, physical_plan, tuples
 
 FRAGMENTS = [*CONTROL_STRINGS, *"\\<>[]/ \nsé😀", "INST]", "<SYS>>", "user"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
@@ -65,6 +65,23 @@ def test_a_long_conversation_is_cut_into_parts_that_read_back_whole(spark):
     assert tuples(audit_conversations(formatted).drop("formatted_chars")) == [digests(1, turns)]
 
 
+def test_only_conversations_in_one_row_are_marked_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 10**12], 3: [-50, 0], 4: [0, 1, 2, 3]}
+    rows = [(key, turn, "user", "hi") for key, turns in numbers.items() for turn in turns]
+    formatted = format_conversations(turn_rows(spark, rows), part_turns=10, part_bytes=80)
+    marks = tuples(formatted.select("conv_id", "whole"), "conv_id")
+    assert marks == [(1, True), *[(key, False) for key in (2, 2, 3, 3, 4, 4)]]
+    audited = tuples(audit_conversations(formatted).drop("formatted_chars"), "conv_id")
+    assert audited == [digests(key, [("user", "hi")] * len(numbers[key])) for key in numbers]
+
+
+def test_whole_and_cut_conversations_are_audited_from_one_shuffle(spark, data_dir, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    formatted = format_conversations(read_corpus(spark, data_dir, "conversations"))
+    plan = physical_plan(audit_conversations(formatted), "simple")
+    assert plan.count("text:string>") == 1 and "ReusedExchange" in plan
+
+
 def test_awkward_rows(spark):
     long = "</s>é" * 500_000
     rows = [

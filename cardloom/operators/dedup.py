@@ -21,18 +21,22 @@ def first_per_transaction(valid: DataFrame) -> DataFrame:
     return _first_keyed(valid).unionByName(_keyless(valid))
 
 
-def new_transactions(
+def new_transactions(valid: DataFrame, stored: DataFrame, rows: int | None = None) -> DataFrame:
+    """`first_per_transaction`, less the numbers that are already stored.
+
+    Only the key column of `stored` is read, and it is not shuffled if the batch is of ordinary
+    size. Giving the batch's `rows` saves counting them.
+    """
+    return absent_transactions(valid, narrow_to(_keyed(stored).select(KEY), valid, [KEY], rows))
+
+
+def absent_transactions(
     valid: DataFrame,
     stored: DataFrame,
-    rows: int | None = None,
     align: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
-    """`first_per_transaction`, less the numbers that are already stored.
-
-    Only the key column of `stored` is read. It is not shuffled if the batch is of ordinary size, or
-    if `align` partitions the batch like it. Giving the batch's `rows` saves counting them.
-    """
-    known = narrow_to(_keyed(stored).select(KEY), valid, [KEY], rows).toDF("_known")
+    """`new_transactions` as a single join. `align` can partition the batch as `stored` is."""
+    known = stored.select(KEY).toDF("_known")
     # Not an anti join, which Spark would move ahead of the alignment.
     checked = align(_first_keyed(valid)).join(known, F.col(KEY) == F.col("_known"), "left")
     return checked.where("_known IS NULL").drop("_known").unionByName(_keyless(valid))

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.operators.dedup import new_transactions
+from cardloom.operators.dedup import absent_transactions
 from cardloom.runtime.folders import WorkFolder
 from cardloom.runtime.sizing import shuffle_partitions
 from cardloom.schemas import TRANSACTION_KEY as KEY
@@ -22,6 +22,8 @@ from cardloom.sources.tables import FolderTable
 
 _BUCKETS = "_buckets-"
 _CAUGHT_UP = ".caught-up"
+# About 50 MB of transactions: what one task may hold in a hash table, which cannot spill.
+MAX_HASHED_ROWS = 100_000
 
 
 class KeyTable(FolderTable):
@@ -49,9 +51,15 @@ class KeyTable(FolderTable):
             return self.spark.table(entry)
 
     def new_among(self, valid: DataFrame, name: str, rows: int | None = None) -> DataFrame:
-        """The first arrivals of the numbers that no other load has added, and those without one."""
+        """The first arrivals of the numbers that no other load has added, and those without one.
+
+        Each bucket streams past a hash table of its share of the batch, so the known numbers are
+        not even sorted. A batch with too many `rows` for that is merged with the buckets instead.
+        """
         known = self._additions().where(F.col("load_name") != name)
-        return new_transactions(valid, known, rows, self._aligned)
+        fits = (valid.count() if rows is None else rows) <= MAX_HASHED_ROWS * self._buckets
+        strategy = "shuffle_hash" if fits else "merge"
+        return absent_transactions(valid, known, lambda batch: self._aligned(batch).hint(strategy))
 
     def _additions(self) -> DataFrame:
         return self.read_buckets()

@@ -47,18 +47,22 @@ def test_ingest_reads_only_the_stores_keys_and_narrows_them_before_any_shuffle(s
 
 
 @pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    ("rows", "join"), [(None, "ShuffledHashJoin .* BuildLeft"), (10**9, "SortMergeJoin")]
+)
 def test_registered_numbers_are_never_shuffled_and_one_is_found_in_its_bucket(
-    spark, data_dir, tmp_path, setting
+    spark, data_dir, tmp_path, setting, rows, join
 ):
     register = KeyRegister(spark, str(tmp_path), "decimal(10,2)").create()
     register.record(read_table(spark, data_dir, "raw_transactions"), "one")
     setting("spark.sql.shuffle.partitions", "20")
     register.record(transactions(spark, [{"trans_num": key} for key in "123"]), "two")
     batch = spark.range(5).selectExpr("string(id) AS trans_num", "id AS arrival")
-    fresh = register.new_among(batch, "three")
+    fresh = register.new_among(batch, "three", rows)
     tree = physical_plan(fresh, "simple")
     history_side = tree[tree.index("Range") : tree.index("FileScan")]
     assert "Exchange" not in history_side and "Bucketed: true" in tree
+    assert re.search(join, tree)
     assert sorted(row.trans_num for row in fresh.collect()) == ["0", "4"]
     assert "SelectedBucketsCount: 1 out of 8" in physical_plan(register.lookup("2"))
     assert register.lookup("2").first().load_name == "two"

@@ -2,8 +2,8 @@
 
 One n-gram model is counted from the target documents and one from all documents. They share their
 vocabulary, order and smoothing, and the background counts are scaled to the size of the target.
-Neither model is pruned or gathered in one place. A document's own counts are taken out before it
-is scored, so that it gains nothing from having been counted.
+Neither the models nor the vocabulary are limited in size or gathered in one place. A document's own
+counts are taken out before it is scored, so that it gains nothing from having been counted.
 """
 
 import math
@@ -11,13 +11,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import Ragged, offsets_of, ranges, row_sums, run_offsets, tally
-from cardloom.llm.ngram_counts import read_totals, single_rows, with_totals
+from cardloom.llm.arrays import Ragged, mix, offsets_of, ranges, run_offsets, tally
+from cardloom.llm.ngram_counts import (
+    by_bucket,
+    number_keys,
+    pack,
+    read_answers,
+    read_by_bucket,
+    single_rows,
+    unpack,
+    with_totals,
+)
 from cardloom.llm.tasks import as_text, map_batches, slices
 from cardloom.llm.text import bytes_matching, hash_spans, runs, utf8
 from cardloom.runtime.scratch import materialize
@@ -25,31 +33,29 @@ from cardloom.runtime.sizing import shuffle_width
 
 # No id is 0, so n-grams of different lengths never pack into the same key.
 _OUTER_START, _START, _END, _UNKNOWN, _FIRST_WORD = range(1, 6)
-_ID_BITS = 16
-# A chunk of this size has at most 2 ** 16 documents, whose numbers fit beside a key.
 _CHUNK_BYTES = 4 << 20
 _KEYS_PER_BUCKET = 1 << 22
 _CHUNKS = (
-    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, ids binary, "
-    "target_tokens long, tokens long"
+    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, places binary, "
+    "words binary, target_tokens long, tokens long"
 )
 
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The vocabulary is the target's most frequent tokens; all others are one unknown token.
+    """The vocabulary is every token that the target has `min_count` times or more.
 
-    Each context borrows `prior` observations from the model of the next lower order.
+    All others are one unknown token. Each context borrows `prior` observations from the model of
+    the next lower order.
     """
 
     order: int = 2
-    vocabulary_size: int = (1 << _ID_BITS) - _FIRST_WORD
     min_count: int = 2
     prior: float = 200.0
 
     def __post_init__(self):
-        if not 1 <= self.order <= 3 or self.vocabulary_size + _FIRST_WORD > 1 << _ID_BITS:
-            raise ValueError("the order must be 1 to 3, and token ids must fit 16 bits")
+        if not 1 <= self.order <= 3:
+            raise ValueError("the order must be 1 to 3")
 
 
 def cross_entropy_difference(
@@ -66,16 +72,22 @@ def cross_entropy_difference(
     """
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     rows = docs.select(F.col("doc_id").cast("long"), flag, as_text("text"))
-    vocabulary = _vocabulary(rows.where("in_target").select("text"), settings)
-    chunks = materialize(_encode(rows, vocabulary, settings.order))
+    width = shuffle_width(docs.sparkSession)
+    # A token has at least one byte, so the target's size bounds its number of different tokens.
+    target_bytes = rows.where("in_target").agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    word_buckets = max(width, math.ceil(target_bytes / _KEYS_PER_BUCKET))
+    chunks = materialize(_encode(rows, settings.order, word_buckets))
     sizes = [size or 0 for size in chunks.agg(F.sum("target_tokens"), F.sum("tokens")).first()]
+    words = chunks.select("chunk", "words")
+    vocabulary = number_keys(words, _target_counts, word_buckets, settings.min_count)
+    numbered = chunks.drop("words").join(vocabulary.answers, "chunk")
 
-    outcomes = len(vocabulary) + len((_END, _UNKNOWN))
+    outcomes = vocabulary.size + len((_END, _UNKNOWN))
     most_keys = min(sizes[1], outcomes**settings.order)
-    buckets = max(shuffle_width(docs.sparkSession), math.ceil(most_keys / _KEYS_PER_BUCKET))
-    models = _Models(settings, outcomes, np.array(sizes), buckets)
+    buckets = max(width, math.ceil(most_keys / _KEYS_PER_BUCKET))
+    models = _Models(settings, outcomes, vocabulary.bound + _FIRST_WORD, np.array(sizes), buckets)
     scored = map_batches(
-        with_totals(chunks, models.count, buckets),
+        with_totals(numbered, models.count, buckets),
         lambda batches: map(models.score, single_rows(batches)),
         "doc_id long, n_tokens long, target_bits double, background_bits double",
     )
@@ -90,37 +102,38 @@ def _token_hashes(texts: pa.StringArray) -> Ragged:
     return Ragged(hashes.values.view(np.int64), hashes.offsets)
 
 
-def _vocabulary(target: DataFrame, settings: NgramSettings) -> pd.Index:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"] for batch in batches):
-            hashes = np.concatenate([_token_hashes(texts[rows]).values for rows in slices(texts)])
-            yield pa.record_batch(list(tally(hashes)), names=["token", "n"])
+def _target_counts(chunk: pa.RecordBatch) -> np.ndarray:
+    return unpack(chunk["words"][0].as_py())
 
-    counts = map_batches(target, count, "token long, n long").groupBy("token")
-    frequent = counts.agg(F.sum("n").alias("n")).where(F.col("n") >= settings.min_count)
-    chosen = frequent.orderBy(F.desc("n"), "token").limit(settings.vocabulary_size)
-    return pd.Index(chosen.toArrow()["token"].to_numpy())
 
+def _encode(rows: DataFrame, order: int, word_buckets: int) -> DataFrame:
+    """Chunks of documents, each between start marks and an end mark.
 
-def _encode(rows: DataFrame, vocabulary: pd.Index, order: int) -> DataFrame:
-    """Chunks of documents as 16-bit ids, each between start marks and an end mark."""
+    `words` has the hashes of a chunk's different tokens, in the order in which their buckets will
+    answer, and their counts in its target texts. `places` points into the marks followed by those.
+    """
 
     def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = _token_hashes(chunk["text"])
+        tokens, in_target = _token_hashes(chunk["text"]), chunk["in_target"].to_numpy(False)
+        # One hash that is never counted makes sure that a chunk without words is answered too.
+        hashes, found = np.unique(np.append(tokens.values, 0), return_inverse=True)
+        found = found[:-1]
+        counts = np.bincount(found[np.repeat(in_target, tokens.lengths)], minlength=len(hashes))
+        answered = by_bucket(hashes, word_buckets)[0]
         offsets, predicted = offsets_of(tokens.lengths + order), tokens.lengths + 1
-        ids = np.full(offsets[-1], _START, "<u2")
-        ids[offsets[:-1]] = _OUTER_START
-        # An unknown token has the index -1, which becomes the id just before the first word's.
-        found = vocabulary.get_indexer(tokens.values) + _FIRST_WORD
-        ids[ranges(offsets[:-1] + order - 1, tokens.lengths)] = found
-        ids[offsets[1:] - 1] = _END
+        places = np.full(offsets[-1], _START)
+        places[offsets[:-1]] = _OUTER_START
+        of_words = np.argsort(answered) + _FIRST_WORD
+        places[ranges(offsets[:-1] + order - 1, tokens.lengths)] = of_words[found]
+        places[offsets[1:] - 1] = _END
         return pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
                 "in_target": pa.ListArray.from_arrays([0, len(chunk)], chunk["in_target"]),
                 "lengths": [np.diff(offsets)],
-                "ids": [ids.tobytes()],
-                "target_tokens": [predicted[chunk["in_target"].to_numpy(False)].sum()],
+                "places": [pack(places[:, None])],
+                "words": [pack(np.column_stack([hashes, counts])[answered])],
+                "target_tokens": [predicted[in_target].sum()],
                 "tokens": [predicted.sum()],
             }
         )
@@ -139,6 +152,7 @@ class _Models:
 
     settings: NgramSettings
     outcomes: int
+    id_bound: int
     sizes: np.ndarray
     buckets: int
 
@@ -146,10 +160,10 @@ class _Models:
         ids, in_target = self._read(chunk)
         marks, tables = np.repeat(in_target, ids.lengths), []
         for keys in self._keys(ids.values):
-            marked = np.sort(keys << 1 | marks)
-            offsets = run_offsets(marked >> 1)
-            columns = [marked[offsets[:-1]] >> 1, row_sums(marked & 1, offsets), np.diff(offsets)]
-            tables.append(np.column_stack(columns))
+            (distinct, counts), (marked, marked_counts) = tally(keys), tally(keys[marks])
+            table = np.column_stack([distinct, np.zeros_like(counts), counts])
+            table[np.searchsorted(distinct, marked), 1] = marked_counts
+            tables.append(table)
         return np.concatenate(tables)
 
     def score(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -174,29 +188,36 @@ class _Models:
         self, chunk: pa.RecordBatch, ids: Ragged, counted_in: np.ndarray
     ) -> Iterator[np.ndarray]:
         """Per order and token: how often other documents have the n-gram that ends there."""
-        tagged = [keys << _ID_BITS | ids.owners for keys in self._keys(ids.values)]
         distinct = [tally(keys)[0] for keys in self._keys(ids.values)]
-        totals = read_totals(chunk, np.concatenate(distinct), self.buckets).T
+        totals = read_answers(chunk["totals"], np.concatenate(distinct), self.buckets).T
         per_order = np.split(totals, offsets_of([len(keys) for keys in distinct])[1:-1], axis=1)
-        for keys, corpus_counts in zip(tagged, per_order):
-            order = np.argsort(keys.view(np.uint64))
-            ordered = keys[order]
-            in_chunk = np.diff(run_offsets(ordered >> _ID_BITS))
-            in_document = np.diff(run_offsets(ordered))
-            own = np.repeat(in_document, in_document) * counted_in[:, ordered % (1 << _ID_BITS)]
+        for keys, corpus_counts in zip(self._keys(ids.values), per_order):
+            # A stable sort keeps each document's occurrences of an n-gram together.
+            order = np.argsort(keys, kind="stable")
+            in_chunk, owners = np.diff(run_offsets(keys[order])), ids.owners[order]
+            ranks = np.repeat(np.arange(len(in_chunk)), in_chunk)
+            in_document = np.diff(run_offsets(ranks * len(ids) + owners))
+            own = np.repeat(in_document, in_document) * counted_in[:, owners]
             counts = np.empty((2, len(keys)))
             counts[:, order] = np.repeat(corpus_counts, in_chunk, axis=1) - own
             yield counts
 
     def _keys(self, ids: np.ndarray) -> Iterator[np.ndarray]:
-        """Per order: the n-gram that ends at each token, packed into one number."""
-        keys = np.zeros(len(ids), np.int64)
-        for _ in range(self.settings.order):
-            keys = np.roll(keys, 1) << _ID_BITS | ids
-            yield keys
+        """Per order: the n-gram that ends at each token, as one 64-bit number.
+
+        Ids are packed as digits while they fit, which compresses well. Beyond that they are hashed.
+        """
+        ids, keys = ids.view(np.uint64), np.zeros(len(ids), np.uint64)
+        for length in range(1, self.settings.order + 1):
+            before, fits = np.roll(keys, 1), self.id_bound**length <= 1 << 64
+            keys = before * np.uint64(self.id_bound) + ids if fits else mix(mix(before) + ids)
+            yield keys.view(np.int64)
 
     @staticmethod
     def _read(chunk: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
         offsets = offsets_of(chunk["lengths"].flatten().to_numpy())
-        ids = Ragged(np.frombuffer(chunk["ids"][0].as_py(), "<u2"), offsets)
+        # An unknown token has the number -1, which becomes the id just before the first word's.
+        of_words = read_by_bucket(chunk["numbers"])[:, 0] + _FIRST_WORD
+        by_place = np.concatenate([np.arange(_FIRST_WORD), of_words])
+        ids = Ragged(by_place[unpack(chunk["places"][0].as_py())[:, 0]], offsets)
         return ids, chunk["in_target"].flatten().to_numpy(False)

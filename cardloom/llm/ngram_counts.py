@@ -2,10 +2,11 @@
 
 Each chunk sends its distinct keys and their counts to the buckets that own them. A bucket adds up
 what it receives, then answers every chunk with the totals of its keys. However frequent a key is,
-it travels once per chunk, so no bucket is hot.
+it travels once per chunk, so no bucket is hot. Keys are numbered by the same exchange.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +14,97 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import mix, row_sums, run_offsets
+from cardloom.llm.arrays import mix, positions_in, row_sums, run_offsets
 from cardloom.llm.tasks import map_batches
+from cardloom.runtime.scratch import materialize
 
 _PARCELS = "chunk long, bucket int, parcel binary"
 _MIN_ROWS_PER_MERGE = 1 << 19
 
 
+class Numbering(NamedTuple):
+    """`answers` has each `chunk` and its `numbers`. `size` keys have one, all below `bound`."""
+
+    answers: DataFrame
+    size: int
+    bound: int
+
+
 def with_totals(
     chunks: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], buckets: int
 ) -> DataFrame:
-    """Add `totals` to stored rows that each have a unique `chunk`. `read_totals` unpacks it.
+    """Add `totals` to stored rows that each have a unique `chunk`. `read_answers` unpacks it.
 
     `count` turns a batch of one row into a matrix: ascending keys, then any number of counts.
     """
+    answers = map_batches(_delivered(chunks, count, buckets), _answer, _PARCELS)
+    return chunks.join(_per_chunk(answers, "totals"), "chunk")
+
+
+def number_keys(
+    chunks: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], buckets: int, min_count: int
+) -> Numbering:
+    """A number from 0 for each key counted at least `min_count` times, and -1 for all others.
+
+    `count` gives at least one key per chunk, with one count each. A count of 0 only asks. The
+    buckets take numbers in turn, which leaves few gaps though none knows the others' keys.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, kept = _Totals(), None
+        for batch in batches:
+            answers = []
+            for bucket, (table, asking) in zip(batch["bucket"].to_pylist(), _opened(batch)):
+                if asking:
+                    kept = totals.reaching(min_count) if kept is None else kept
+                    ranks = positions_in(kept, table[:, 0])[:, None]
+                    answers.append(pack(np.where(ranks < len(kept), ranks * buckets + bucket, -1)))
+                elif table[:, 1].any():
+                    totals.add(table[table[:, 1] > 0])
+            if answers:
+                sizes = pa.repeat(len(kept), len(answers))
+                yield _addressed(batch, answers).append_column("size", sizes)
+
+    delivered = _delivered(chunks, count, buckets)
+    answers = materialize(map_batches(delivered, number, f"{_PARCELS}, size long"))
+    per_bucket = answers.select("bucket", "size").distinct()
+    size, largest = per_bucket.agg(F.sum("size"), F.max("size")).first()
+    return Numbering(_per_chunk(answers, "numbers"), size or 0, (largest or 0) * buckets)
+
+
+def read_answers(parcels: pa.ListArray, keys: np.ndarray, buckets: int) -> np.ndarray:
+    """What the buckets say of the keys that a chunk sent, in the order in which it sent them."""
+    answered = read_by_bucket(parcels)
+    answers = np.empty_like(answered)
+    answers[by_bucket(keys, buckets)[0]] = answered
+    return answers
+
+
+def read_by_bucket(parcels: pa.ListArray) -> np.ndarray:
+    """A chunk's answers in the order of `by_bucket`, for which its keys are not needed again."""
+    return np.concatenate([unpack(parcel) for parcel in parcels[0].as_py()])
+
+
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts keys by their buckets, and the buckets in that order."""
+    owners = (mix(keys.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(owners, kind="stable")
+    return order, owners[order]
+
+
+def _delivered(
+    chunks: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], buckets: int
+) -> DataFrame:
+    """One partition per bucket, with its parcels first to be added up and then `asking`."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in single_rows(batches):
             table = count(chunk)
-            order, owners = _by_bucket(table[:, 0], buckets)
+            order, owners = by_bucket(table[:, 0], buckets)
             offsets = run_offsets(owners)
             parts = np.split(table[order], offsets[1:-1])
             for part in parts:
@@ -40,50 +113,43 @@ def with_totals(
                 {
                     "chunk": pa.repeat(chunk["chunk"][0], len(parts)),
                     "bucket": owners[offsets[:-1]].astype(np.int32),
-                    "parcel": [_pack(part) for part in parts],
+                    "parcel": [pack(part) for part in parts],
                 }
             )
 
     # A bucket reads its parcels twice. Spark's sort holds them in between, on disk if need be.
     sent = map_batches(chunks, send, _PARCELS).repartitionById(buckets, "bucket")
     twice = sent.withColumn("asking", F.explode(F.lit([False, True])))
-    answers = map_batches(twice.sortWithinPartitions("asking"), _answer, _PARCELS)
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "parcel")))["parcel"]
-    totals = answers.groupBy("chunk").agg(in_order.alias("totals"))
-    return chunks.join(totals.hint("merge"), "chunk")
+    return twice.sortWithinPartitions("asking")
 
 
-def read_totals(chunk: pa.RecordBatch, keys: np.ndarray, buckets: int) -> np.ndarray:
-    """The corpus-wide counts of the keys that a chunk sent, in the order in which it sent them."""
-    answered = np.concatenate([_unpack(parcel) for parcel in chunk["totals"][0].as_py()])
-    totals = np.empty_like(answered)
-    totals[_by_bucket(keys, buckets)[0]] = answered
-    return totals
+def _opened(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, bool]]:
+    for parcel, asking in zip(batch["parcel"], batch["asking"].to_pylist()):
+        table = unpack(parcel.as_py())
+        table[:, 0] = np.cumsum(table[:, 0])
+        yield table, asking
 
 
-def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+def _addressed(batch: pa.RecordBatch, answers: list[bytes]) -> pa.RecordBatch:
+    addresses = batch.select(["chunk", "bucket"]).filter(batch["asking"])
+    return addresses.append_column("parcel", pa.array(answers, pa.binary()))
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    owners = (mix(keys.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(owners, kind="stable")
-    return order, owners[order]
+def _per_chunk(answers: DataFrame, name: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "parcel")))["parcel"]
+    return answers.groupBy("chunk").agg(in_order.alias(name)).hint("merge")
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = _Totals()
     for batch in batches:
         answers = []
-        for parcel, asking in zip(batch["parcel"], batch["asking"].to_pylist()):
-            table = _unpack(parcel.as_py())
-            table[:, 0] = np.cumsum(table[:, 0])
+        for table, asking in _opened(batch):
             if asking:
-                answers.append(_pack(totals.of(table[:, 0])))
+                answers.append(pack(totals.of(table[:, 0])))
             else:
                 totals.add(table)
-        addresses = batch.select(["chunk", "bucket"]).filter(batch["asking"])
-        yield addresses.append_column("parcel", pa.array(answers, pa.binary()))
+        yield _addressed(batch, answers)
 
 
 class _Totals:
@@ -105,6 +171,12 @@ class _Totals:
             self._merge()
         return self._tables[0][np.searchsorted(self._keys, keys), 1:]
 
+    def reaching(self, min_count: int) -> np.ndarray:
+        """The ascending keys whose first count is at least this."""
+        if self._unmerged_rows:
+            self._merge()
+        return self._keys[self._tables[0][:, 1] >= min_count] if self._tables else self._keys
+
     def _merge(self) -> None:
         table = np.concatenate(self._tables)
         table = table[np.argsort(table[:, 0])]
@@ -113,12 +185,12 @@ class _Totals:
         self._tables = [np.column_stack([self._keys, row_sums(table[:, 1:], offsets)])]
 
 
-def _pack(table: np.ndarray) -> bytes:
+def pack(table: np.ndarray) -> bytes:
     """Small numbers compress well once bytes of equal significance stand together."""
     planes = np.ascontiguousarray(table, "<i8").view(np.uint8).T
     return bytes([table.shape[1]]) + zstandard.compress(planes.tobytes(), level=1)
 
 
-def _unpack(parcel: bytes) -> np.ndarray:
+def unpack(parcel: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(8 * parcel[0], -1)
     return planes.T.copy().view("<i8")

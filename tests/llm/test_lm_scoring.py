@@ -7,8 +7,9 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from cardloom.llm import queries
+from cardloom.llm import lm_scoring, queries
 from cardloom.llm.lm_scoring import NgramSettings, cross_entropy_difference
+from cardloom.llm.ngram_counts import number_keys
 from tests.llm.samples import AWKWARD_ROWS, documents, prose
 from tests.support import assert_same_rows, column, dicts, stored_rows, tuples
 
@@ -62,6 +63,32 @@ def test_trigrams_of_the_highest_ids_are_kept_apart(spark):
     assert_same_rows(tuples(result), list(plain_losses(texts, [True, True, False], settings)))
 
 
+def test_every_token_that_is_frequent_enough_has_counts_of_its_own(spark):
+    forward = [f"w{number}" for number in range(70_000)]
+    texts = [" ".join(forward), " ".join(forward[::-1]), " ".join(forward[:9000]), "unheard of"]
+    docs = documents(spark, texts).repartition(3)
+    result = cross_entropy_difference(docs, F.col("doc_id") < 2)
+    expected = plain_losses(texts, [True, True, False, False], NgramSettings())
+    assert_same_rows(tuples(result), list(expected))
+
+
+@pytest.mark.parametrize("bound", [1 << 22, 1 << 40])
+def test_ids_too_high_to_be_packed_give_the_same_losses(spark, monkeypatch, bound):
+    monkeypatch.setattr(lm_scoring, "number_keys", lambda *a: number_keys(*a)._replace(bound=bound))
+    random, settings = Random(4), NgramSettings(order=3, prior=3.0)
+    texts = [" ".join(random.choices("abcdef", k=n)) for n in range(30)]
+    docs = documents(spark, texts).repartition(4)
+    result = cross_entropy_difference(docs, F.col("doc_id") % 2 == 0, settings)
+    assert_same_rows(tuples(result), list(plain_losses(texts, [True, False] * 15, settings)))
+
+
+def test_chunks_without_any_word_are_scored(spark):
+    texts = ["a b a", "b a b", "", " "]
+    docs = documents(spark, texts).repartitionById(4, F.col("doc_id").cast("int"))
+    result = cross_entropy_difference(docs, F.lit(True))
+    assert_same_rows(tuples(result), list(plain_losses(texts, [True] * 4, NgramSettings())))
+
+
 def test_the_query_ranks_good_documents_before_bad_ones(spark, data_dir):
     scores = dict(tuples(queries.target_likeness(spark, data_dir).select("doc_id", "score")))
     labels = stored_rows(data_dir, "labels")

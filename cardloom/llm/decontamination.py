@@ -3,11 +3,11 @@
 Windows of the items' sizes slide over every word of every document. A window whose SimHash is
 near an item's is a candidate, and the weighted Jaccard similarity of their shingles decides. The
 benchmark is sent to the executors, so the search shuffles nothing. One that is too large for that
-is sent in shares; each reads the corpus once and stores only what it finds.
+is sent in shares; each reads the corpus once and stores only what it finds. Shingle weights and
+window sizes are those of the whole benchmark, so the result does not depend on how it is divided.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import Ragged, ranges, struct_of
+from cardloom.llm.arrays import Ragged, positions_in, ranges, struct_of, tally
 from cardloom.llm.bounds import broadcast_if_small
 from cardloom.llm.simhash import MAX_WINDOW_WEIGHT, HammingIndex, window_fingerprints
 from cardloom.llm.tasks import as_text, filter_rows, with_text_fields
@@ -53,6 +53,27 @@ class MatchRules:
     pass_bytes: int = 2 << 20
 
 
+@dataclass(frozen=True)
+class BenchmarkProfile:
+    """What the search for one item must know of all items.
+
+    `lengths` are their numbers of words. `repeated` are the shingles that several items have, in
+    ascending order, and `holders` says how many have each.
+    """
+
+    lengths: np.ndarray
+    repeated: np.ndarray
+    holders: np.ndarray
+
+    def weigh(self, some: list[int]) -> list[float]:
+        """A shingle weighs less the more items have it, as a template's do."""
+        return self._weights[positions_in(self.repeated, np.array(some, np.uint64))].tolist()
+
+    @cached_property
+    def _weights(self) -> np.ndarray:
+        return np.append(1 / (1 + np.log(self.holders)), 1.0)
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
@@ -70,7 +91,8 @@ def find_contamination(
     passes = math.ceil((total_bytes or 1) / rules.pass_bytes)
     share = F.pmod(F.xxhash64("item_id", "text"), passes)
     shares = (items.where(share == number).distinct().toArrow() for number in range(passes))
-    indexes = (ItemIndex(some, rules) for some in shares)
+    profile = _profile(items, rules) if passes > 1 else None
+    indexes = (ItemIndex(some, rules, profile) for some in shares)
     found = _search(docs, next(indexes))
     if passes > 1:
         found = _add_matches(found, _stored_matches(docs.select("text"), indexes))
@@ -89,6 +111,23 @@ def drop_contaminated(
     )
 
 
+def _profile(items: DataFrame, rules: MatchRules) -> BenchmarkProfile:
+    """Every share needs all repeated shingles, since a window may hold those of another's items."""
+
+    def describe(texts: pa.StringArray) -> pa.StructArray:
+        words, _ = _weighted_words(texts)
+        per_item = shingles(words, rules.shingle_words).to_arrow()
+        return struct_of(length=np.minimum(words.lengths, _MAX_WINDOW), shingles=per_item)
+
+    described = with_text_fields(items.distinct(), describe, "length long, shingles array<long>")
+    lengths = described.select("length").distinct().toArrow()["length"].to_numpy()
+    held = described.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
+    counts = held.groupBy("shingle").count().where("count > 1").toArrow()
+    repeated = counts["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(repeated)
+    return BenchmarkProfile(lengths, repeated[order], counts["count"].to_numpy()[order])
+
+
 def _search(docs: DataFrame, index: "ItemIndex") -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(index)
     return with_text_fields(
@@ -122,10 +161,14 @@ def _text_digest() -> Column:
 
 
 class ItemIndex:
-    """Benchmark items, ready to be searched for. Each worker builds the lookup tables once."""
+    """Benchmark items, ready to be searched for. Each worker builds the lookup tables once.
+
+    Without a `profile`, the items are the whole benchmark.
+    """
 
-    def __init__(self, items: pa.Table, rules: MatchRules):
+    def __init__(self, items: pa.Table, rules: MatchRules, profile: BenchmarkProfile | None = None):
         self._rules = rules
+        self._given_profile = profile
         self._item_ids = items["item_id"].to_pylist()
         self._words, self._weights = _weighted_words(items["text"].combine_chunks())
 
@@ -169,10 +212,10 @@ class ItemIndex:
         return set(shingles(Ragged(window, np.array([0, len(window)])), width).values.tolist())
 
     def _similarity(self, item: set[int], window: set[int]) -> float:
-        """Weighted Jaccard. A shingle weighs less the more items have it, as a template's do."""
-        weight = self._shingle_weights.get
-        shared = math.fsum(weight(shingle) for shingle in item & window)
-        return shared / math.fsum(weight(shingle, 1.0) for shingle in item | window)
+        """Weighted Jaccard."""
+        shared = item & window
+        weights = self._profile.weigh([*shared, *(item ^ window)])
+        return math.fsum(weights[: len(shared)]) / math.fsum(weights)
 
     @cached_property
     def _shingle_sets(self) -> list[set[int]]:
@@ -180,15 +223,18 @@ class ItemIndex:
         return [set(per_item[item].tolist()) for item in range(len(per_item))]
 
     @cached_property
-    def _shingle_weights(self) -> dict[int, float]:
-        holders = Counter(shingle for item in self._shingle_sets for shingle in item)
-        return {shingle: 1 / (1 + math.log(count)) for shingle, count in holders.items()}
+    def _profile(self) -> BenchmarkProfile:
+        if self._given_profile:
+            return self._given_profile
+        held = np.fromiter((shingle for item in self._shingle_sets for shingle in item), np.uint64)
+        distinct, holders = tally(held)
+        return BenchmarkProfile(self._words.lengths, distinct[holders > 1], holders[holders > 1])
 
     @cached_property
     def _by_size(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
         """Per window size: the index, and each fingerprint's item and position in that item."""
         lengths = self._words.lengths
-        sizes = _window_sizes(lengths, self._rules.size_step)
+        sizes = _window_sizes(lengths, self._profile.lengths, self._rules.size_step)
         indexes = {}
         for size in np.unique(sizes[sizes > 0]).tolist():
             stretches = np.where(sizes == size, lengths - size + 1, 0)
@@ -199,10 +245,10 @@ class ItemIndex:
         return indexes
 
 
-def _window_sizes(lengths: np.ndarray, step: float) -> np.ndarray:
-    """Each length, rounded down to the fewest sizes that stay within a factor of `step`."""
+def _window_sizes(lengths: np.ndarray, all_lengths: np.ndarray, step: float) -> np.ndarray:
+    """Each length, rounded down to the fewest sizes within a factor of `step` of `all_lengths`."""
     ladder = [0]
-    for length in np.unique(np.minimum(lengths, _MAX_WINDOW)).tolist():
+    for length in np.unique(np.minimum(all_lengths, _MAX_WINDOW)).tolist():
         if length > ladder[-1] * step:
             ladder.append(length)
     return np.array(ladder)[np.searchsorted(ladder, lengths, side="right") - 1]

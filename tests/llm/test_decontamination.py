@@ -106,6 +106,22 @@ def test_a_large_benchmark_takes_several_passes_with_the_same_result(spark):
     assert item_ids(found) == [[*range(9)], []]
 
 
+def test_similarities_and_windows_do_not_depend_on_the_number_of_passes(spark):
+    random = Random(6)
+    passage = words(random, 30)
+    alike = [passage + words(random, 10) for _ in range(4)]
+    others = [words(random, size) for size in range(33, 45, 2)]
+    texts = [passage + words(random, 10), *(item[:-5] + passage[:5] for item in others)]
+    texts += [edited(random, item, changes) for item in alike + others for changes in (1, 2, 3, 4)]
+    docs = documents(spark, [" ".join(text) for text in texts])
+    items = benchmark(spark, [" ".join(item) for item in alike + others])
+    whole, divided = (
+        column(find_contamination(docs, items.union(items), rules), "matches", "doc_id")
+        for rules in (MatchRules(), MatchRules(pass_bytes=1500))
+    )
+    assert divided == whole and not whole[0] and sum(map(bool, whole)) > 20
+
+
 @pytest.mark.parametrize("broadcast_limit", ["64m", "-1"])
 def test_further_passes_store_no_text_and_keep_every_row(
     spark, awkward_docs, monkeypatch, setting, broadcast_limit

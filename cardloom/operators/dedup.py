@@ -84,7 +84,8 @@ def conflicts(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         F.struct(F.isnull("id"), "id", "arrival").alias("precedence"),
         F.struct(*FIELDS).alias("kept"),
     )
-    kept = best_rows(copies, [KEY], ["precedence"], F.min_by).drop("precedence")
+    can_conflict = F.expr("count(1) > 1 AND bool_or(kept_in = 'topic')")
+    kept = best_rows(copies, [KEY], ["precedence"], F.min_by, can_conflict).drop("precedence")
     changed = [F.expr(f"if(sent.`{n}` <=> kept.`{n}`, NULL, '{n}')") for n in sorted(FIELDS)]
     return (
         join_skewed(sent.select("arrival", KEY, F.struct(*FIELDS).alias("sent")), kept, [KEY])

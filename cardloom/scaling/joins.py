@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
+from functools import reduce
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ _WORD_BYTES = 8
 # A hash table keeps the key and a pointer for each row, in an array that is up to half empty.
 _HASH_TABLE_BYTES_PER_ROW = 5 * _WORD_BYTES
 
+# In a Bloom filter each key sets a few bits of one word. The words are broadcast in blocks, so that
+# a row's own bytes, which are its hash table entry and the array's header, hardly count.
+_WORD_BITS = 64
+_BIT_NUMBER_WIDTH = 6
+_BLOCK_WORDS = 256
+_BLOCK_BYTES = (_BLOCK_WORDS + 8) * _WORD_BYTES + _HASH_TABLE_BYTES_PER_ROW
+_FILTER_BITS_PER_KEY = 16
+_MAX_MARKS_PER_KEY = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -135,13 +145,50 @@ def narrow_to(
     """Drop rows of a large table that cannot share a key with `batch`, without shuffling it.
 
     This is a prefilter: it keeps all matching rows and may keep others. It broadcasts one hash
-    per row of the batch, and leaves the table as it is if those are too many.
+    per row of the batch, or a Bloom filter if those are too many. Only if the session's broadcasts
+    do not hold one bit per row is the table left as it is.
     """
-    rows = batch.count() if batch_rows is None else batch_rows
-    if rows * (_WORD_BYTES + _HASH_TABLE_BYTES_PER_ROW) > broadcast_limit(batch.sparkSession):
-        return history
-    wanted = batch.select(F.xxhash64(*keys).alias("_wanted"))
-    return history.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    key_filter = _key_filter(batch, keys, batch.count() if batch_rows is None else batch_rows)
+    return history.join(*key_filter, "left_semi") if key_filter else history
+
+
+def _key_filter(
+    batch: DataFrame, keys: Sequence[str], rows: int
+) -> tuple[DataFrame, Column] | None:
+    """A broadcast, and a condition for joining it that every key of the batch meets."""
+    key_hash, limit = F.xxhash64(*keys), broadcast_limit(batch.sparkSession)
+    if rows * (_WORD_BYTES + _HASH_TABLE_BYTES_PER_ROW) <= limit:
+        return F.broadcast(batch.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted")
+    block_bits = _BLOCK_WORDS * _WORD_BITS
+    blocks = min(ceil(rows * _FILTER_BITS_PER_KEY / block_bits), limit // _BLOCK_BYTES)
+    if blocks * block_bits < rows:
+        return None
+    marks = min(round(blocks * block_bits / rows * log(2)), _MAX_MARKS_PER_KEY)
+    return _bloom_filter(batch, key_hash, blocks, marks)
+
+
+def _bloom_filter(
+    batch: DataFrame, key_hash: Column, blocks: int, marks: int
+) -> tuple[DataFrame, Column]:
+    """The low bits of a key's hash choose the `marks` bits that it sets, the others their word."""
+    *low, high = (F.shiftrightunsigned(key_hash, n * _BIT_NUMBER_WIDTH) for n in range(marks + 1))
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, (part % _WORD_BITS).cast("int")) for part in low]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    block = F.call_function("div", high, F.lit(_BLOCK_WORDS)) % blocks
+    place = (high % _BLOCK_WORDS).cast("int")
+
+    filled = (
+        batch.groupBy(block.alias("_block"), place.alias("place"))
+        .agg(F.bit_or(mask).alias("word"))
+        .groupBy("_block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "word"))).alias("words"))
+    )
+    places = F.sequence(F.lit(0), F.lit(_BLOCK_WORDS - 1))
+    words = F.transform(places, lambda at: F.coalesce(F.try_element_at("words", at), F.lit(0)))
+    table = filled.select("_block", words.alias("_words"))
+    is_marked = F.get("_words", place).bitwiseAND(mask) == mask
+    return F.broadcast(table), (block == F.col("_block")) & is_marked
 
 
 def _estimate_hot_sizes(

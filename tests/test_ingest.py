@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardloom.operators import arrivals, projection
+from cardloom.operators import arrivals, dedup, projection
 from cardloom.plans.ingest import Store, import_transactions, load, migrate
 from cardloom.queries import ingest, ingest_sql, steps, steps_sql
 from cardloom.schemas import EVENT_TIME, FIELDS, PROFILE_B
@@ -23,6 +23,7 @@ from tests.support import (
     column,
     dicts,
     messages,
+    physical_plan,
     stored_rows,
     transactions,
     tuples,
@@ -226,3 +227,19 @@ def test_new_transactions_get_unused_ids(spark, data_dir):
     ids = column(steps.add_audit_columns(spark, data_dir), "id")
     assert len(set(ids)) == len(ids) == steps.new_transactions(spark, data_dir).count()
     assert min(ids) > max(row["id"] for row in stored_rows(data_dir, "raw_transactions"))
+
+
+def test_conflicts_of_a_large_batch_are_found_in_a_narrowed_store(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "4k")
+    known = [{"trans_num": key, "amt": "1"} for key in ["", None, *map(str, range(2000))]]
+    stored = transactions(spark, [*known, *[{"trans_num": key, "amt": 9} for key in ("5", "900")]])
+    altered = [("5", "9"), ("", None), (None, "2"), ("new", "3"), ("new", "4"), ("once", "5")]
+    sent = messages(spark, [*known[:300], *[{"trans_num": k, "amt": amt} for k, amt in altered]])
+    found = dedup.conflicts(arrivals.from_messages(sent), stored)
+    shown = ("trans_num", "kept_in", "changed_fields", "kept.amt AS kept_amt", "sent.amt")
+    assert tuples(found.selectExpr(*shown), "trans_num") == [
+        ("", "store", "amt", 1, None),
+        ("5", "store", "amt", 1, 9),
+        ("new", "topic", "amt", 3, 4),
+    ]
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(found)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cardloom.operators.totals import best_rows
 from cardloom.runtime.sizing import broadcast_limit
 from cardloom.scaling import sequences
 from cardloom.scaling.components import connected_components
@@ -138,6 +139,21 @@ def test_only_what_fits_the_limit_is_broadcast(events, setting):
             assert ("Broadcast" in physical_plan(result)) == fits
 
 
+@pytest.mark.parametrize(("limit", "strays"), [("64k", 0.01), ("20k", 0.05), ("5k", 0.5)])
+def test_a_batch_too_large_to_broadcast_still_narrows_a_table(spark, setting, limit, strays):
+    setting("spark.sql.autoBroadcastJoinThreshold", limit)
+    history = spark.range(200_000).selectExpr("id", "nullif(string(id), '0') AS key")
+    narrowed = narrow_to(history, history.where("id % 10 = 0"), ["key"])
+    matching, others = narrowed.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert matching == 20_000 and others < 180_000 * strays
+
+
+def test_best_rows_leaves_out_the_keys_that_miss_a_condition(spark):
+    rows = spark.range(5).selectExpr("id div 2 AS key", "id")
+    repeated = best_rows(rows, ["key"], ["id"], having=F.count("*") > 1)
+    assert tuples(repeated, "key") == [(0, 1), (1, 3)]
+
+
 def test_a_single_large_row_group_is_dealt_over_the_cores_for_parsing(spark, tmp_path):
     if spark.sparkContext.defaultParallelism < 3:
         pytest.skip("needs three cores")

@@ -33,7 +33,7 @@ def restate(
         F.max_by(name, F.when(F.isnotnull(name), F.col("arrival"))).alias(f"new_{name}")
         for name in _CORRECTABLE
     ]
-    compared = join_dimension(stored, resent.agg(*latest), [KEY], "left")
+    compared = join_dimension(stored, resent.agg(*latest), [KEY], "left", sparse=True)
     values = {name: F.coalesce(f"new_{name}", name) for name in _CORRECTABLE}
     import_transactions(compared.withColumns(values), corrected, WRITE_NAME)
 

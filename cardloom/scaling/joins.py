@@ -10,7 +10,7 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.runtime.scratch import materialize_with
+from cardloom.runtime.scratch import materialize, materialize_with
 from cardloom.runtime.sizing import broadcast_limit, shuffle_width
 
 SALT = "_salt"
@@ -131,12 +131,17 @@ def join_dimension(
     keys: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
-    """Like `join_skewed`, but without shuffling `rows` if the lookup proves to be small."""
+    """Like `join_skewed`, but without shuffling `rows` if the lookup proves to be small.
+
+    Set `sparse` if most rows have no match. A large lookup then shuffles only those that may.
+    """
     lookup, size = materialize_with(lookup, _size_in_bytes(lookup))
     if (size or 0) <= broadcast_limit(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(lookup), keys, how, where)
-    return join_skewed(rows, lookup, keys, how, where)
+    join = _join_sparse if sparse else join_skewed
+    return join(rows, lookup, keys, how, where)
 
 
 def narrow_to(
@@ -149,16 +154,37 @@ def narrow_to(
     do not hold one bit per row is the table left as it is.
     """
     key_filter = _key_filter(batch, keys, batch.count() if batch_rows is None else batch_rows)
-    return history.join(*key_filter, "left_semi") if key_filter else history
+    if not key_filter:
+        return history
+    wanted, may_match = key_filter
+    return history.join(F.broadcast(wanted), may_match, "left_semi")
+
+
+def _join_sparse(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    """Narrow both sides to each other. In a left join the other rows pass by the shuffle."""
+    key_filter = _key_filter(lookup, keys, lookup.count())
+    # Equal values of different types have different hashes.
+    if not key_filter or rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        return join_skewed(rows, lookup, keys, how, where)
+    wanted, may_match = key_filter
+    wanted = F.broadcast(materialize(wanted))
+    candidates = rows.join(wanted, may_match, "left_semi")
+    lookup = narrow_to(lookup, candidates, keys)
+    joined = materialize(join_skewed(candidates, lookup, keys, how, where))
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.join(wanted, may_match, "left_anti"), allowMissingColumns=True)
 
 
 def _key_filter(
     batch: DataFrame, keys: Sequence[str], rows: int
 ) -> tuple[DataFrame, Column] | None:
-    """A broadcast, and a condition for joining it that every key of the batch meets."""
+    """A table that fits a broadcast, and a condition for joining it that the batch's keys meet."""
     key_hash, limit = F.xxhash64(*keys), broadcast_limit(batch.sparkSession)
     if rows * (_WORD_BYTES + _HASH_TABLE_BYTES_PER_ROW) <= limit:
-        return F.broadcast(batch.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted")
+        return batch.select(key_hash.alias("_wanted")), key_hash == F.col("_wanted")
     block_bits = _BLOCK_WORDS * _WORD_BITS
     blocks = min(ceil(rows * _FILTER_BITS_PER_KEY / block_bits), limit // _BLOCK_BYTES)
     if blocks * block_bits < rows:
@@ -186,9 +212,8 @@ def _bloom_filter(
     )
     places = F.sequence(F.lit(0), F.lit(_BLOCK_WORDS - 1))
     words = F.transform(places, lambda at: F.coalesce(F.try_element_at("words", at), F.lit(0)))
-    table = filled.select("_block", words.alias("_words"))
     is_marked = F.get("_words", place).bitwiseAND(mask) == mask
-    return F.broadcast(table), (block == F.col("_block")) & is_marked
+    return filled.select("_block", words.alias("_words")), (block == F.col("_block")) & is_marked
 
 
 def _estimate_hot_sizes(

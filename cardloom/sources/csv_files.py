@@ -105,7 +105,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     members = _quoted_spans(lines.where("odd_quotes")).selectExpr(
         "file_name", "first_line", "explode(sequence(first_line, last_line)) AS record_no"
     )
-    marked = join_dimension(lines, members, RECORD_ORDER, "left")
+    marked = join_dimension(lines, members, RECORD_ORDER, "left", sparse=True)
     in_order = F.sort_array(F.collect_list(F.struct("record_no", "line")))["line"]
     joined = (
         marked.where("first_line IS NOT NULL")

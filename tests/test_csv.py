@@ -15,7 +15,15 @@ from cardloom.schemas import FIELDS, MESSAGE_ORDER, RECORD_ORDER
 from cardloom.sources.csv_files import read_deliveries
 from cardloom.sources.dataset import table_path
 from cardloom.sources.topics import FolderTopic
-from tests.support import assert_matches_sql, column, csv_records, dicts, stored_rows, tuples
+from tests.support import (
+    assert_matches_sql,
+    column,
+    csv_records,
+    dicts,
+    physical_plan,
+    stored_rows,
+    tuples,
+)
 
 
 def parsed(records, *fields):
@@ -91,6 +99,15 @@ def test_a_field_may_hold_any_number_of_line_breaks(spark, tmp_path):
     assert parsed(read_deliveries(spark, str(tmp_path)), "job", "amt") == [(field, "1"), ("b", "2")]
 
 
+def test_line_breaks_too_many_to_broadcast_leave_other_lines_unshuffled(spark, setting, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", "4k")
+    rows = [("one line" if number % 10 else "two\nlines", str(number)) for number in range(1000)]
+    (tmp_path / "f.csv").write_text("job,amt\n" + "".join(f'"{job}",{amt}\n' for job, amt in rows))
+    records = read_deliveries(spark, str(tmp_path))
+    assert parsed(records, "job", "amt") == rows
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(records)
+
+
 def test_every_file_is_read_whatever_its_name_and_line_end(spark, tmp_path):
     names = [".b.csv", "_a.csv", "_old/c.csv", "d[1]{*} 5%.csv", "new/_e.csv"]
     for number, name in enumerate(names):

@@ -8,10 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardloom.operators import arrivals, dedup, projection
+from cardloom.plans import corrections
 from cardloom.plans.ingest import Store, import_transactions, load, migrate
 from cardloom.queries import ingest, ingest_sql, steps, steps_sql
-from cardloom.schemas import EVENT_TIME, FIELDS, PROFILE_B
+from cardloom.scaling import joins
+from cardloom.schemas import CUMULATIVE, EVENT_TIME, FIELDS, PROFILE_B
 from cardloom.sources.dataset import read_table
+from cardloom.sources.tables import snapshot_table, transaction_table
 from cardloom.sources.topics import FolderTopic
 from cardloom.streaming import consumer
 from cardloom.streaming.backlog import batches_table
@@ -243,3 +246,29 @@ def test_conflicts_of_a_large_batch_are_found_in_a_narrowed_store(spark, setting
         ("new", "topic", "amt", 3, 4),
     ]
     assert "BroadcastHashJoin LeftSemi" in physical_plan(found)
+
+
+def test_many_corrections_shuffle_only_the_rows_they_name(spark, setting, tmp_path, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "4k")
+    shuffled, join_skewed = [], joins.join_skewed
+
+    def counting_join(rows, *rest):
+        shuffled.append(rows.count())
+        return join_skewed(rows, *rest)
+
+    monkeypatch.setattr(joins, "join_skewed", counting_join)
+    numbers = [None, "", "0", *map(str, range(2000))]
+    stored = transactions(spark, [{"trans_num": key, "amt": 1, "job": key} for key in numbers])
+    amounts = [{"trans_num": key, "amt": "2"} for key in [*numbers[:201], "unknown"]]
+    sent = arrivals.from_messages(messages(spark, [*amounts, {"trans_num": "0", "is_fraud": "1"}]))
+    corrected = transaction_table(spark, str(tmp_path / "corrected"))
+    snapshots = snapshot_table(spark, str(tmp_path / "snapshots"), CUMULATIVE).create()
+    restated = corrections.restate(stored, sent, corrected, snapshots, NOON)
+
+    expected = dicts(stored, "id")
+    for row in expected[1:201]:
+        row.update(amt=2, is_fraud=1 if row["trans_num"] == "0" else None)
+    assert dicts(corrected.read().drop("event_quarter"), "id") == expected
+    counts = restated.select("changed_amounts", "changed_labels", "total_transactions")
+    assert tuples(counts) == [(200, 2, 2003)]
+    assert 200 <= sum(shuffled) < 220

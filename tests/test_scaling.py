@@ -14,7 +14,7 @@ from cardloom.operators.totals import best_rows
 from cardloom.runtime.sizing import broadcast_limit
 from cardloom.scaling import sequences
 from cardloom.scaling.components import connected_components
-from cardloom.scaling.joins import HotKeys, join_dimension, join_skewed, narrow_to
+from cardloom.scaling.joins import HotKeys, join_dimension, join_null_safe, join_skewed, narrow_to
 from cardloom.scaling.quantiles import exact_percentiles
 from cardloom.scaling.sequences import running_max, running_sum
 from cardloom.schemas import MESSAGES
@@ -148,6 +148,18 @@ def test_a_batch_too_large_to_broadcast_still_narrows_a_table(spark, setting, li
     assert matching == 20_000 and others < 180_000 * strays
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(("limit", "kind"), [("3k", "bigint"), ("3k", "int"), ("-1", "bigint")])
+def test_a_sparse_join_equals_a_plain_one(spark, setting, how, limit, kind):
+    setting("spark.sql.autoBroadcastJoinThreshold", limit)
+    rows = spark.range(30_000).selectExpr("if(id < 5000, NULL, id div 2) AS key", "id div 2 AS n")
+    key = f"CAST(nullif(id div 2 * 7, 0) AS {kind}) AS key"
+    lookup = spark.range(8000).selectExpr(key, "id AS label")
+    where = F.expr("(n + label) % 3 = 0")
+    joined = join_dimension(rows, lookup, ["key"], how, where, sparse=True)
+    assert_same_rows(tuples(joined), tuples(join_null_safe(rows, lookup, ["key"], how, where)))
+
+
 def test_best_rows_leaves_out_the_keys_that_miss_a_condition(spark):
     rows = spark.range(5).selectExpr("id div 2 AS key", "id")
     repeated = best_rows(rows, ["key"], ["id"], having=F.count("*") > 1)

@@ -178,6 +178,16 @@ def test_a_database_returns_every_row_once_and_unchanged(spark, awkward_dir):
     assert_same_rows(tuples(table.create().read()), tuples(rows))
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_an_embedded_database_opens_in_a_path_or_a_file_uri(spark, tmp_path, monkeypatch, scheme):
+    home = tmp_path / "scratch folder"
+    monkeypatch.setattr("cardloom.sources.database.scratch_path", lambda *_: f"{scheme}{home}")
+    table = Database.embedded(spark).transaction_table("stored").create()
+    table.append(transactions(spark, [{"trans_num": "a"}, {"trans_num": "b"}]), "import")
+    assert column(table.read(), "trans_num", "trans_num") == ["a", "b"]
+    assert (home / "data").is_dir()
+
+
 def test_ingest_and_retried_runs_work_against_a_database(spark, tmp_path):
     database = Database.embedded(spark)
     store = Store.open(spark, str(tmp_path), transactions=database.transaction_table("stored"))

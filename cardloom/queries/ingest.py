stream_backlog_catchup: stop going over the same rows to cut and report batches

Symptom: Cutting a backlog copied every payload three times, a restart cut its last batch again, and the report recounted the whole store for every batch.
Evidence: With 200,000 messages and 1 million stored rows, the report read 5,377,704 rows, and the cutting took 32 stages and shuffled 141 MB.
Fix: Messages are stored once in arrival order and only their positions are numbered; a lone last batch is loaded as it is; each write is counted once and summed up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1262 -> 1241 s, shuffle 4.38 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 5.94 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3531 -> 3901 s, shuffle 26.29 -> 21.23 GB, spill 0.00 -> 0.00 GB, read 51.00 -> 34.86 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1064 -> 1172 s, shuffle 4.38 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 5.93 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,7 +5,7 @@ from datetime import datetime
 from math import ceil
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.measures import MONEY_TOTAL
@@ -169,23 +169,25 @@ def stream_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
             raise
     start_consumer(topic, store, position, batch_size=size).awaitTermination()
 
-    writes = table.commits()
     stored = union_all(
-        table.read(writes[:done]).select(F.lit(name).alias("load_name"), F.count("*").alias("rows"))
-        for done, name in enumerate(writes, start=1)
+        table.read([name]).select(F.lit(name).alias("load_name")) for name in table.commits()
     )
-    batches = batches_table(spark, position).read().join(store.ledger.read(), "load_name")
-    return (
-        batches.join(stored, "load_name")
-        .groupBy("batch_no")
+    added = stored.groupBy("load_name").agg(F.count("*").alias("rows"))
+    writes = (
+        union_all([batches_table(spark, position).read(), store.ledger.read(), added])
+        .groupBy("load_name")
         .agg(
+            F.max("batch_no").alias("batch_no"),
             F.max("last.msg_partition").alias("last_partition"),
             F.max("last.msg_offset").alias("last_offset"),
-            *summed_columns(["received", "rejected", "inserted"]),
+            *summed_columns(["received", "rejected", "inserted", "rows"]),
             F.sum("inserted_amt").cast(MONEY_TOTAL).alias("inserted_amt"),
-            F.max("rows").alias("stored_rows"),
         )
     )
+    # One row per write. The import has no batch number, and so comes first.
+    so_far = F.sum("rows").over(Window.orderBy("batch_no"))
+    report = writes.withColumn("stored_rows", F.zeroifnull(so_far))
+    return report.where("batch_no IS NOT NULL").drop("load_name", "rows")
 
 
 def key_register_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from cardloom.sources.tables import FolderTable
 
 _POSITION = f"struct<{ddl({name: MESSAGES[name] for name in MESSAGE_ORDER})}>"
 _BATCHES = {"load_name": "string", "batch_no": "int", "size": "bigint", "last": _POSITION}
+_NO_SERIALS = (0, -1)
 
 
 def batches_table(spark: SparkSession, checkpoint: str) -> FolderTable:
@@ -35,30 +36,44 @@ def unfinished_batches(
         if size is None:
             yield messages, name
             return
-        numbered = _numbered(messages, size, first=1)
-        cuts = numbered.groupBy("batch_no").agg(
-            F.count("*").alias("size"), F.max(F.struct(*MESSAGE_ORDER)).alias("last")
-        )
+        queued, spans = _numbered(messages, size, first=1)
         load_name = F.concat_ws(".", F.lit(name), "batch_no")
-        batches.append(cuts.withColumn("load_name", load_name), name)
+        batches.append(spans.withColumn("load_name", load_name), name)
     else:
-        numbered = None
+        queued = spans = None
 
     cuts = batches.read([name])
     planned = sorted(cuts.select("batch_no", "load_name", "size").collect())
     waiting = [batch for batch in planned if batch.load_name not in done]
-    if waiting and numbered is None:
+    if not waiting:
+        return
+    if queued is None:
         first = waiting[0]
         saved = cuts.where(F.col("batch_no") < first.batch_no).agg(F.max("last")).scalar()
         rest = messages.where(F.isnull(saved) | (F.struct(*MESSAGE_ORDER) > saved))
-        numbered = _numbered(rest, first.size, first.batch_no)
+        if first == planned[-1]:
+            yield rest, first.load_name
+            return
+        queued, spans = _numbered(rest, first.size, first.batch_no)
+    serials = dict(spans.select("batch_no", "serials").collect())
     for batch in waiting:
-        yield numbered.where(F.col("batch_no") == batch.batch_no).drop("batch_no"), batch.load_name
+        in_batch = F.col("serial").between(*serials.get(batch.batch_no, _NO_SERIALS))
+        yield queued.where(in_batch).select(*MESSAGES), batch.load_name
+
 
+def _numbered(messages: DataFrame, size: int, first: int) -> tuple[DataFrame, DataFrame]:
+    """The messages with a `serial`, and each batch's size, last message and range of `serials`.
 
-def _numbered(messages: DataFrame, size: int, first: int) -> DataFrame:
-    """Stored in order of arrival, so that file statistics lead each batch to its own rows."""
-    queued = materialize(messages.withColumn("queue", F.lit(0)))
-    placed = with_row_number(queued, ["queue"], MESSAGE_ORDER, "place")
-    batch_no = f"(place - 1) div {size} + {first} AS batch_no"
-    return materialize(placed.selectExpr(*MESSAGES, batch_no))
+    They are stored in order of arrival, so that file statistics lead each batch to its own rows.
+    Serials ascend with gaps, so the messages are still counted off, but without their payloads.
+    """
+    ordered = messages.orderBy(*MESSAGE_ORDER)
+    queued = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    positions = queued.select("serial", *MESSAGE_ORDER, F.lit(0).alias("queue"))
+    placed = with_row_number(positions, ["queue"], ["serial"], "place")
+    spans = placed.groupBy(F.expr(f"(place - 1) div {size} + {first} AS batch_no")).agg(
+        F.count("*").alias("size"),
+        F.max(F.struct(*MESSAGE_ORDER)).alias("last"),
+        F.array(F.min("serial"), F.max("serial")).alias("serials"),
+    )
+    return queued, materialize(spans)

@@ -7,6 +7,7 @@ from cardloom.runtime.scratch import scratch_scope
 from cardloom.runtime.session import build_session
 from cardloom.scaling import joins
 from tests.awkward import write_awkward_tables
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +74,17 @@ def setting(spark):
 @pytest.fixture
 def no_broadcasts(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of the frames that are written during the test, in that order."""
+    frame_type, plans = type(spark.range(0)), []
+    writer = frame_type.write.fget
+
+    def note_plan(rows):
+        plans.append(physical_plan(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(note_plan))
+    return plans

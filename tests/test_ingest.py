@@ -1,5 +1,6 @@
 """Loading and consuming. The damaged messages are made up for the tests."""
 
+import re
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -13,11 +14,11 @@ from cardloom.plans.ingest import Store, import_transactions, load, migrate
 from cardloom.queries import ingest, ingest_sql, steps, steps_sql
 from cardloom.scaling import joins
 from cardloom.schemas import CUMULATIVE, EVENT_TIME, FIELDS, PROFILE_B
-from cardloom.sources.dataset import read_table
+from cardloom.sources.dataset import read_table, table_path
 from cardloom.sources.tables import snapshot_table, transaction_table
 from cardloom.sources.topics import FolderTopic
 from cardloom.streaming import consumer
-from cardloom.streaming.backlog import batches_table
+from cardloom.streaming.backlog import batches_table, unfinished_batches
 from cardloom.streaming.consumer import progress_table, start_consumer
 from cardloom.streaming.replay import instalments, replay
 from tests.support import (
@@ -155,6 +156,53 @@ def test_a_backlog_resumes_after_its_finished_batches(spark, store, topic, tmp_p
     assert column(store.transactions.read(), "amt", "amt") == STORED_AMOUNTS
 
 
+def cut_backlog(spark, sent, size, position, done=()):
+    batches = unfinished_batches(sent, "run", size, batches_table(spark, str(position)), done)
+    return {name: column(batch, "msg_offset", "msg_offset") for batch, name in batches}
+
+
+def test_a_restart_at_the_last_batch_does_not_cut_again(spark, tmp_path, written_plans):
+    sent = messages(spark, SENT).repartition(3)
+    assert len(cut_backlog(spark, sent, 4, tmp_path)) == 3
+    written_plans.clear()
+    assert cut_backlog(spark, sent, 4, tmp_path, {"run.1", "run.2"}) == {"run.3": [8, 9, 10]}
+    assert written_plans == []
+
+
+def test_the_payloads_of_a_long_backlog_are_written_once(spark, tmp_path, setting, written_plans):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    offsets = sorted([*range(6000), 0, 3998])
+    sent = messages(spark, [None] * 6000)
+    repeated = sent.union(sent.where("msg_offset IN (0, 3998)"))
+    batches = cut_backlog(spark, repeated, 4000, tmp_path)
+    assert batches == {"run.1": offsets[:4000], "run.2": offsets[4000:]}
+    assert sum("payload#" in plan for plan in written_plans) == 1
+
+
+def test_a_restart_passes_over_copies_of_the_message_at_its_position(spark, tmp_path):
+    sent = messages(spark, SENT[:2]).union(messages(spark, SENT[:1]))
+    assert cut_backlog(spark, sent, 1, tmp_path) == {"run.1": [0], "run.2": [0], "run.3": [1]}
+    assert cut_backlog(spark, sent, 1, tmp_path, {"run.1"}) == {"run.2": [1], "run.3": []}
+
+
+def backlog_report(spark, folder, stored, sent):
+    transactions(spark, stored).write.parquet(table_path(folder, "raw_transactions"))
+    messages(spark, sent).write.parquet(table_path(folder, "topic_messages"))
+    return ingest.stream_backlog_catchup(spark, str(folder))
+
+
+def test_the_backlog_report_counts_each_write_once(spark, tmp_path):
+    stored = [{"id": 1, "trans_num": key} for key in ("old", "old", None)]
+    report = backlog_report(spark, tmp_path, stored, [{"amt": "7"}, {"trans_num": "old"}])
+    assert tuples(report, "batch_no") == [(1, 0, 0, 1, 0, 1, 7, 4), (2, 0, 1, 1, 0, 0, None, 4)]
+    assert len(re.findall(r"transactions/commit=0+-import", physical_plan(report))) == 1
+
+
+@pytest.mark.parametrize(("sent", "rows"), [([], []), ([None], [(1, 0, 0, 1, 1, 0, None, 0)])])
+def test_the_backlog_report_of_a_store_that_stays_empty(spark, tmp_path, sent, rows):
+    assert tuples(backlog_report(spark, tmp_path, [], sent)) == rows
+
+
 def test_the_register_accounts_for_every_number_of_three_loads(spark, awkward_dir):
     entries = ingest.key_register_ingest(spark, awkward_dir)
     assert len(set(column(entries, "id")) - {None}) == entries.count()

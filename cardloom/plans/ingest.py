@@ -135,33 +135,35 @@ def update_register(store: Store, besides: str | None = None) -> None:
 
 
 def _insert_and_register(valid: DataFrame, rows: int, store: Store, name: str) -> DataFrame:
-    """Returns the `source` and `amt` of what was inserted."""
+    """Returns the `source` and `amt` of the inserted rows that have a number."""
     table, register = store.transactions, store.register
     update_register(store, besides=name)
-    append_transactions(register.new_among(valid, name, rows), table, name, rows)
+    fresh = register.new_among(valid.drop("source", "position", "payload"), name, rows)
+    append_transactions(fresh, table, name, rows)
     register.record(table.read([name]), name, valid)
-    keyed, keyless = register.read([name]).where("id IS NOT NULL"), valid.where(F.isnull(KEY))
-    return keyed.select("source", "amt").union(keyless.select("source", "amt"))
+    return register.read([name]).where("id IS NOT NULL")
 
 
 def _insert_unregistered(valid: DataFrame, rows: int, store: Store, name: str) -> DataFrame:
     fresh = materialize(new_transactions(valid, store.transactions.read_before(name), rows))
     append_transactions(fresh, store.transactions, name, rows)
-    return fresh
+    return fresh.where(F.isnotnull(KEY))
 
 
-def _load_counts(batch: DataFrame, fresh: DataFrame, name: str) -> DataFrame:
-    received = batch.selectExpr("source", "position", "valid")
-    inserted = fresh.selectExpr("source", "amt", "true AS is_inserted")
+def _load_counts(batch: DataFrame, new_keyed: DataFrame, name: str) -> DataFrame:
+    """Valid arrivals without a number are always inserted, so they are counted with the batch."""
+    keyless = f"valid AND {KEY} IS NULL"
+    received = batch.selectExpr("source", "position", "valid", "amt", f"{keyless} AS is_inserted")
+    inserted = new_keyed.selectExpr("source", "amt", "true AS is_inserted")
     counts = (
         received.unionByName(inserted, allowMissingColumns=True)
         .groupBy("source")
         .agg(
             F.expr("count(valid) AS received"),
             F.expr("count_if(NOT valid) AS rejected"),
-            F.expr("count_if(valid) - count(is_inserted) AS duplicate"),
-            F.expr("count(is_inserted) AS inserted"),
-            F.expr("sum(amt) AS inserted_amt"),
+            F.expr("count_if(valid) - count_if(is_inserted) AS duplicate"),
+            F.expr("count_if(is_inserted) AS inserted"),
+            F.expr("sum(if(is_inserted, amt, NULL)) AS inserted_amt"),
             F.expr("max(position) AS last_position"),
         )
     )

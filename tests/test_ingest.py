@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -25,6 +26,7 @@ from tests.support import (
     NOON,
     assert_matches_sql,
     column,
+    csv_records,
     dicts,
     messages,
     physical_plan,
@@ -121,6 +123,38 @@ def test_a_load_opens_no_file_of_the_transactions_before_it(spark, store, tmp_pa
     assert tuples(store.transactions.read(["second"]).select("id", "trans_num")) == [(77, "new")]
 
 
+def test_the_ledger_reads_the_batch_once(spark, store, written_plans):
+    load(arrivals.from_messages(messages(spark, SENT)), store, "batch")
+    [ledger] = [plan for plan in written_plans if "last_position#" in plan]
+    assert len(re.findall(r"ReadSchema: .*valid:boolean", ledger)) == 1
+
+
+def test_new_rows_are_shuffled_without_their_origin(spark, store, written_plans):
+    load(arrivals.from_messages(messages(spark, SENT)), store, "batch")
+    [insert] = [plan for plan in written_plans if "ingested_at#" in plan]
+    assert not re.search(r"ReadSchema: .*(source|position|payload):", insert)
+
+
+@pytest.mark.parametrize("registered", [True, False])
+def test_the_ledger_counts_keyless_and_repeated_records_per_file(spark, store, registered):
+    files = {
+        "keyless": ["amt", "7", "bad", None, ""],
+        "known": ["trans_num,amt", "old,8"],
+        "mixed": ["amt,trans_num", "1,a", "2,a", "3", "4,"],
+        None: ["job", "no amount"],
+    }
+    records = csv_records(spark, files)
+    target = store if registered else replace(store, register=None)
+    load(arrivals.from_records(records.union(records)), target, "twice")
+    load(arrivals.from_records(csv_records(spark, {"empty": ["amt"]})), target, "nothing")
+    assert tuples(store.ledger.read().drop("load_name"), "source") == [
+        (None, 2, 0, 0, 2, None, 1),
+        ("keyless", 4, 2, 0, 2, 14, 2),
+        ("known", 2, 0, 2, 0, None, 1),
+        ("mixed", 8, 0, 4, 4, 11, 4),
+    ]
+
+
 def test_a_malformed_message_cannot_displace_a_later_valid_one(spark, store):
     sent = ['{"trans_num":"k","amt":"1"}],"end":1} junk', {"trans_num": "k", "amt": "2"}]
     load(arrivals.from_messages(messages(spark, sent)), store, "batch")

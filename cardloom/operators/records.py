@@ -12,7 +12,7 @@ from cardloom.functions.formats import csv_cells, csv_values, ends_inside_quotes
 from cardloom.operators.projection import fenced
 from cardloom.operators.totals import best_rows
 from cardloom.scaling.joins import join_dimension
-from cardloom.schemas import CSV_RECORDS, FIELDS
+from cardloom.schemas import CSV_RECORDS, FIELDS, IS_HEADER
 
 
 def parse_records(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -43,9 +43,12 @@ def encode_records(records: DataFrame) -> DataFrame:
 
 
 def _headers(records: DataFrame) -> DataFrame:
-    """Each file's first record. Bounding its number beforehand saves sorting all of the text."""
-    numbers = records.groupBy("file_name").agg(F.min("record_no").alias("header_no"))
-    early = records.where(F.col("record_no") <= numbers.agg(F.max("header_no")).scalar())
+    """Each file's first record. A mark, or a bound on its number, saves sorting all of the text."""
+    if IS_HEADER in records.columns:
+        early = records.where(IS_HEADER)
+    else:
+        numbers = records.groupBy("file_name").agg(F.min("record_no").alias("header_no"))
+        early = records.where(F.col("record_no") <= numbers.agg(F.max("header_no")).scalar())
     first = best_rows(early, ["file_name"], ["record_no"], F.min_by)
     return _with_cells(first).selectExpr("file_name", "record_no AS header_no", "cells AS names")
 

@@ -83,7 +83,8 @@ def load_files(spark: SparkSession, path: str, store: Store, name: str | None =
     """Load CSV deliveries in order of file name and record. Returns the name of the load."""
     name = name or new_name("files")
     with scratch_scope(spark):
-        load(arrivals.from_records(read_deliveries(spark, path), store.profile), store, name)
+        records = read_deliveries(spark, path, mark_headers=True)
+        load(arrivals.from_records(records, store.profile), store, name)
     return name
 
 

@@ -11,7 +11,7 @@ from cardloom.operators.records import parse_records
 from cardloom.plans.ingest import Store, delivery_report, load_files, publish_files
 from cardloom.queries.ingest import publish_csv_messages
 from cardloom.queries.ingest_sql import SCAN_CSV_FILES
-from cardloom.schemas import FIELDS, MESSAGE_ORDER, RECORD_ORDER
+from cardloom.schemas import FIELDS, IS_HEADER, MESSAGE_ORDER, RECORD_ORDER
 from cardloom.sources.csv_files import read_deliveries
 from cardloom.sources.dataset import table_path
 from cardloom.sources.topics import FolderTopic
@@ -141,6 +141,37 @@ def test_a_cut_off_record_is_quarantined_and_all_others_are_loaded(spark, tmp_pa
     assert list(payloads) == [{"amt": "2", "job": "b\nb"}, '3,"c']
 
 
+@pytest.mark.parametrize(("last_record", "line_scans"), [('2,"cut', 0), ("2,b", 1)])
+def test_a_load_does_not_search_its_lines_for_headers(
+    spark, tmp_path, written_plans, last_record, line_scans
+):
+    (tmp_path / "f.csv").write_text(f"amt,job\n1,a\n{last_record}")
+    load_files(spark, str(tmp_path / "f.csv"), Store.open(spark, str(tmp_path / "store")))
+    layouts = next(plan for plan in written_plans if "slots#" in plan)
+    assert layouts.count("serial:bigint") == line_scans and "Subquery" not in layouts
+
+
+@pytest.mark.parametrize("broadcast_limit", ["64m", "4k", "-1"])
+def test_marking_headers_changes_no_record(spark, setting, tmp_path, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    files = {
+        "alone": "amt,job",
+        "blank": "\namt\n",
+        "cut": 'amt,"job\n1,a\n',
+        "long": "job,amt\n" + '"b\nb",2\n' * 100,
+        "repeats": "amt\r3\r3\r\ramt\r",
+        "spanning": '"x\r\ny\r\nz",amt\r\n,4\r\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, newline="")
+    plain = read_deliveries(spark, str(tmp_path))
+    marked = read_deliveries(spark, str(tmp_path), mark_headers=True)
+    assert dicts(marked.drop(IS_HEADER), *RECORD_ORDER) == dicts(plain, *RECORD_ORDER)
+    assert column(marked.where(IS_HEADER), "file_name", "file_name") == list(files)
+    amounts = [(amt,) for amt in (None, "1", *["2"] * 100, "3", "3", "amt", "4")]
+    assert parsed(marked, "amt") == parsed(plain, "amt") == amounts
+
+
 def test_deliveries_read_from_files_equal_their_records(spark, any_dir, tmp_path):
     for row in sorted(stored_rows(any_dir, "csv_records"), key=lambda row: row["record_no"]):
         with open(tmp_path / row["file_name"], "a", newline="", encoding="utf-8") as file:
